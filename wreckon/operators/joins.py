@@ -71,6 +71,11 @@ def skew_join(
     return joined.drop("_left", "_right", "_copies", "_matched")
 
 
+def rows_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in the other frame, however often on either side."""
+    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def _is_broadcast_size(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wreckon.functions import labels
 from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
-from wreckon.operators.joins import count_combinations, skew_join
+from wreckon.operators.joins import count_combinations, rows_with_key_in, skew_join
 from wreckon.schema import FACTOR_COLUMNS
 from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.workspace import materialize
@@ -34,16 +34,20 @@ def two_wheelers(spark: SparkSession, source: Source) -> DataFrame:
     return open_catalog(spark, source).rows("units").where(labels.is_two_wheeler())
 
 
+def makes_in_fatal_no_airbag_crashes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each crash where a driver died and the airbag did not deploy, with each make in it."""
+    catalog = open_catalog(spark, source)
+    deaths = catalog.raw("persons").where(labels.is_driver_killed_without_airbag())
+    present = catalog.raw("units").select("crash_id", "veh_make_id")
+    return rows_with_key_in(present, deaths, ["crash_id"]).distinct()
+
+
 def fatal_no_airbag_makes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """The makes present in most crashes where a driver died and the airbag did not deploy.
 
     Any unit of the crash counts, and ``NA`` and null are ranked like real makes.
     """
-    catalog = open_catalog(spark, source)
-    deaths = catalog.raw("persons").where(labels.is_driver_killed_without_airbag())
-    present = catalog.raw("units").select("crash_id", "veh_make_id")
-    involved = skew_join(present, deaths.select("crash_id").distinct(), ["crash_id"], "left_semi")
-    crashes = involved.distinct().groupBy("veh_make_id").count()
+    crashes = makes_in_fatal_no_airbag_crashes(spark, source).groupBy("veh_make_id").count()
     return ranking.top_k(crashes, k, "count", "veh_make_id")
 
 
@@ -93,22 +97,26 @@ def casualty_makes(spark: SparkSession, source: Source, first: int = 3, last: in
     return ranking.rank_slice(makes, first, last, "tot_casualties", "veh_make_id")
 
 
+def ethnicities_by_body_style(spark: SparkSession, source: Source) -> DataFrame:
+    """For each known body style and ethnic group, the unit and person pairs that share a crash."""
+    catalog = open_catalog(spark, source)
+    units = catalog.rows("units", "crash_id", "veh_body_styl_id")
+    persons = catalog.rows("persons", "crash_id", "prsn_ethnicity_id")
+    return count_combinations(
+        "crash_id",
+        units.where(labels.is_known("veh_body_styl_id", labels.SENTINELS)),
+        persons.where(labels.is_known("prsn_ethnicity_id", labels.NOT_KNOWN)),
+    )
+
+
 def top_ethnicity_by_body_style(spark: SparkSession, source: Source) -> DataFrame:
     """For each body style, the ethnic group that most often shares a crash with it.
 
-    ``count`` is the number of such person and unit pairs, and ranks the styles.
+    ``count`` is the number of such unit and person pairs, and ranks the styles.
     """
-    catalog = open_catalog(spark, source)
-    style, ethnicity = "veh_body_styl_id", "prsn_ethnicity_id"
-    units = catalog.rows("units", "crash_id", style)
-    persons = catalog.rows("persons", "crash_id", ethnicity)
-    pairs = count_combinations(
-        "crash_id",
-        units.where(labels.is_known(style, labels.SENTINELS)),
-        persons.where(labels.is_known(ethnicity, labels.NOT_KNOWN)),
-    )
-    leaders = ranking.top_per_group(pairs, style, 1, "count", ethnicity).drop("place")
-    return ranking.rank_all(leaders, "count", style).orderBy("place")
+    pairs = ethnicities_by_body_style(spark, source)
+    leaders = ranking.top_per_group(pairs, "veh_body_styl_id", 1, "count", "prsn_ethnicity_id")
+    return ranking.rank_all(leaders.drop("place"), "count", "veh_body_styl_id").orderBy("place")
 
 
 def alcohol_zip_codes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -202,5 +210,5 @@ def _units_with_no_damage_notes(catalog: Catalog, condition: Column) -> DataFram
     notes = no_damage_notes(catalog)
     # Few crashes have such a note, so narrow the wide table before removing its repeats.
     units = catalog.raw("units").where(condition)
-    noted = skew_join(units, notes.select("crash_id").distinct(), ["crash_id"], "left_semi")
+    noted = rows_with_key_in(units, notes, ["crash_id"])
     return skew_join(noted.distinct(), notes, ["crash_id"], sized_by=[units, notes])

@@ -11,11 +11,14 @@ MALE_FATALITY_CRASHES = f"""
 
 TWO_WHEELERS = "SELECT DISTINCT * FROM units WHERE veh_body_styl_id LIKE '%MOTORCYCLE%'"
 
+MAKES_IN_FATAL_NO_AIRBAG_CRASHES = f"""
+    SELECT DISTINCT crash_id, veh_make_id FROM units
+    WHERE crash_id IN (SELECT crash_id FROM persons WHERE {sql.KILLED_WITHOUT_AIRBAG})
+"""
+
 FATAL_NO_AIRBAG_MAKES = ranked(
     f"""
-    SELECT veh_make_id, count(DISTINCT crash_id) AS "count" FROM units
-    WHERE crash_id IN (SELECT crash_id FROM persons WHERE {sql.KILLED_WITHOUT_AIRBAG})
-    GROUP BY veh_make_id
+    SELECT veh_make_id, count(*) AS "count" FROM ({MAKES_IN_FATAL_NO_AIRBAG_CRASHES}) GROUP BY 1
     """,
     '"count"',
     "veh_make_id",
@@ -44,14 +47,17 @@ CASUALTY_MAKES = ranked(
     last=5,
 )
 
-TOP_ETHNICITY_BY_BODY_STYLE = ranked(
-    f"""
+ETHNICITIES_BY_BODY_STYLE = f"""
     SELECT veh_body_styl_id, prsn_ethnicity_id, count(*) AS "count"
     FROM {UNITS} JOIN {PERSONS} USING (crash_id)
     WHERE veh_body_styl_id NOT IN {sql.SENTINELS} AND prsn_ethnicity_id NOT IN ('NA', 'UNKNOWN')
     GROUP BY veh_body_styl_id, prsn_ethnicity_id
-    QUALIFY row_number() OVER (
-        PARTITION BY veh_body_styl_id ORDER BY count(*) DESC, prsn_ethnicity_id) = 1
+"""
+
+TOP_ETHNICITY_BY_BODY_STYLE = ranked(
+    f"""
+    FROM ({ETHNICITIES_BY_BODY_STYLE}) QUALIFY row_number() OVER (
+        PARTITION BY veh_body_styl_id ORDER BY "count" DESC, prsn_ethnicity_id) = 1
     """,
     '"count"',
     "veh_body_styl_id",

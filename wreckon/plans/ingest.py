@@ -70,14 +70,10 @@ def preview_tables(spark: SparkSession, source: Source, rows: int = 5) -> DataFr
     return stack(*concurrently(spark, preview, TABLES).values())
 
 
-def delivered_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.read_archives(spark, locate(spark, data_dir, "archives"))
-
-
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract every archive to a folder of its own under ``files``, and list what came out."""
     folder = output_dir or new_folder(spark, "unpacked")
-    listing = archives.extract(delivered_archives(spark, data_dir), child(folder, "files"))
+    listing = archives.extract(archives.in_data_folder(spark, data_dir), child(folder, "files"))
     is_damaged = F.col("reason").isNotNull()
     archives.report_rejects(listing.where(is_damaged), child(folder, archives.REJECTS))
     return listing.where(~is_damaged).drop("stored_at", "reason")
@@ -88,14 +84,14 @@ def scan_zip_csv(
 ) -> DataFrame:
     """One table's records from all usable archives, repeats included, each with its archive."""
     rejects_dir = child(output_dir or new_folder(spark, "scan"), archives.REJECTS)
-    delivered = delivered_archives(spark, data_dir)
+    delivered = archives.in_data_folder(spark, data_dir)
     return archives.read_tables(delivered, rejects_dir, [table], origin=["archive_path"])[table]
 
 
 def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the usable archives into six stored tables without repeats, replacing earlier ones."""
     folder = output_dir or new_folder(spark, "catalog")
-    delivered = delivered_archives(spark, data_dir)
+    delivered = archives.in_data_folder(spark, data_dir)
     records = archives.read_tables(delivered, child(folder, archives.REJECTS))
     kept = Catalog.from_frames(records).deduplicate(spark, folder)
     return count_tables(kept, records).withColumnRenamed("raw_rows", "records_read")
@@ -111,7 +107,7 @@ def append_archives_to_catalog(
     """
     folder = output_dir or new_folder(spark, "catalog")
     initial = open_catalog(spark, data_dir)
-    records = archives.read_tables(delivered_archives(spark, data_dir), child(folder, archives.REJECTS))
+    records = archives.read_tables(archives.in_data_folder(spark, data_dir), child(folder, archives.REJECTS))
 
     def append(name: str) -> tuple:
         delivered = materialize(records[name].distinct())

@@ -11,7 +11,6 @@ from wreckon.functions.numbers import as_integer
 from wreckon.operators.frames import cells, literal_rows, stack
 from wreckon.operators.joins import skew_join
 from wreckon.operators.units import per_unit, unit_keys
-from wreckon.plans.ingest import delivered_archives
 from wreckon.schema import COLUMNS, MEMBERS, TABLES, UNIT_KEY
 from wreckon.sources import archives, csv_files
 from wreckon.sources.catalog import Source, open_catalog
@@ -25,7 +24,7 @@ _INJURY_PARTS = ["incap_injry_cnt", "nonincap_injry_cnt", "poss_injry_cnt"]
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's status, its bad members, and the earlier delivery that it repeats."""
-    checked = materialize(archives.inspect(delivered_archives(spark, data_dir)))
+    checked = materialize(archives.inspect(archives.in_data_folder(spark, data_dir)))
     originals = checked.groupBy("sha256").agg(
         F.min_by("archive_path", F.struct("delivered_at", "archive_path")).alias("original")
     )

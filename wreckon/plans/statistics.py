@@ -12,7 +12,7 @@ from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
 from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import shuffle_partitions, skew_join
+from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
 from wreckon.operators.units import per_unit, unit_keys
 from wreckon.schema import UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
@@ -87,7 +87,7 @@ def frequent_factor_sets(
 
     # A rare factor is in no frequent set, so even a catch-all crash holds only the frequent few.
     frequent = present.groupBy("factor").count().where(F.col("count") >= threshold)
-    kept = skew_join(present, frequent.select("factor"), ["factor"], "left_semi")
+    kept = rows_with_key_in(present, frequent, ["factor"])
     baskets = materialize(kept.groupBy("crash_id").agg(F.collect_list("factor").alias("items")))
     # Half a crash below the threshold, so that rounding the share cannot move it.
     support = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))

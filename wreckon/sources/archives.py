@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wreckon.filesystem import qualified
 from wreckon.schema import COLUMNS, MEMBERS, TABLES
 from wreckon.sources import file_tasks
-from wreckon.sources.files import expand_rows, has_suffix, list_files, stream_parquet
+from wreckon.sources.files import expand_rows, has_suffix, list_files, locate, stream_parquet
 from wreckon.sources.records import read_columns, split_lines
 from wreckon.sources.sinks import write_result
 from wreckon.workspace import materialize
@@ -48,6 +48,11 @@ def read_archives(spark: SparkSession, location: str, streaming: bool = False) -
     )
 
 
+def in_data_folder(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The archives that a data folder keeps in ``archives`` or ``archives.parquet``."""
+    return read_archives(spark, locate(spark, data_dir, "archives"), streaming)
+
+
 def inspect(archives: DataFrame, members: Mapping[str, str] = MEMBERS) -> DataFrame:
     """Each archive's SHA-256 and status, and the members that are absent or damaged."""
     return expand_rows(

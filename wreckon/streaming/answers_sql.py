@@ -1,15 +1,9 @@
 """In plain SQL, what the streams must have published once all their input has arrived."""
 
-from wreckon.functions import sql_text as sql
+from wreckon.functions.sql_text import ranked
+from wreckon.plans.drilldowns_sql import CASUALTIES_PER_MAKE
 
-CASUALTY_LEAGUE = sql.ranked(
-    f"""
-    SELECT veh_make_id, count(*) AS unit_rows, sum({sql.CASUALTIES}) AS tot_casualties
-    FROM {sql.UNITS} WHERE veh_make_id <> 'NA' GROUP BY veh_make_id
-    """,
-    "tot_casualties",
-    "veh_make_id",
-)
+CASUALTY_LEAGUE = ranked(CASUALTIES_PER_MAKE, "tot_casualties", "veh_make_id")
 
 DAILY_REVISIONS = """
     SELECT filed_at::DATE AS filed_day, count(*) AS revisions,

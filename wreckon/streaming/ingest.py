@@ -16,7 +16,6 @@ from wreckon.schema import COLUMNS, TABLES, UNIT_KEY
 from wreckon.sources import archives
 from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import Catalog
-from wreckon.sources.files import locate
 from wreckon.sources.records import parse_records
 from wreckon.streaming.runner import run_stream, stream_table
 from wreckon.streaming.upserts import UpsertTable
@@ -50,7 +49,7 @@ def stream_archive_ingest(
         concurrently(spark, write, tables)
         archives.log_rejects(tables[archives.REJECTS].read_batches(batch, batch))
 
-    arriving = archives.read_archives(spark, locate(spark, data_dir, "archives"), streaming=True)
+    arriving = archives.in_data_folder(spark, data_dir, streaming=True)
     rows = _rows_of_all_tables(archives.cut_into_pieces(arriving))
     unseen = rows.withColumn("digest", array_digest("values")).dropDuplicates(["table_name", "digest"])
     run_stream(spark, unseen.drop("digest").writeStream.foreachBatch(append), folder, watch)
