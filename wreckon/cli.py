@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wreckon").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session({"spark.app.name": "wreckon"}) as spark:
         try:
             execute(spark, arguments)
         finally:

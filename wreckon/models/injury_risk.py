@@ -1,8 +1,7 @@
 """The chance that a person is seriously hurt or killed, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from wreckon.functions import labels
 from wreckon.functions.digests import row_digest
 from wreckon.functions.numbers import as_integer
 from wreckon.models.holdout import is_held_out
+from wreckon.operators.frames import cells
 from wreckon.operators.units import per_unit
 from wreckon.schema import FACTOR_COLUMNS, UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
@@ -18,13 +18,15 @@ from wreckon.workspace import checkpoint, materialize
 SEVERE_INJURIES = ("SERIOUS", "KILLED")
 LESSER_INJURIES = ("UNHURT", "POSSIBLE", "MINOR")
 
-# Labels are hashed into this many weights, so the model's size does not depend on the data.
-HASHED_FEATURES = 1 << 12
+# A label gets a weight of its own if it has this share of the training rows. That allows at most
+# 200 per column, however many spellings the data has.
+MIN_LABEL_SHARE = 0.005
 # The ridge penalty, as a number of observations. It keeps a rare label's weight small.
 PRIOR_ROWS = 20
 
 _UNIT_COLUMNS = ["veh_body_styl_id", "veh_dmag_scl_1_id", "veh_dmag_scl_2_id", *FACTOR_COLUMNS]
 _PERSON_LABELS = ["prsn_type_id", "prsn_gndr_id", "prsn_rest_id", "prsn_airbag_id"]
+_PERSON_COLUMNS = ["prsn_injry_sev_id", "prsn_age", *_PERSON_LABELS]
 
 
 def injury_risk_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,16 +37,19 @@ def injury_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = open_catalog(spark, source)
     units = _sole_records(catalog.raw("units"), _UNIT_COLUMNS)
-    persons = _sole_records(catalog.raw("persons"), ["prsn_injry_sev_id", "prsn_age", *_PERSON_LABELS])
-    injury, predictors = F.col("prsn_injry_sev_id"), _predictors()
+    persons = _sole_records(catalog.raw("persons"), _PERSON_COLUMNS)
+    injury = F.col("prsn_injry_sev_id")
     severe = F.when(injury.isin(*SEVERE_INJURIES), True).when(injury.isin(*LESSER_INJURIES), False)
+    numbers, categories = _predictors()
     identity = [*UNIT_KEY, "held_out", "severe"]
     people = materialize(
         units.join(persons, UNIT_KEY)
-        .withColumns({"held_out": is_held_out(), "severe": severe, **predictors})
-        .select(*identity, *predictors)
+        .withColumns({"held_out": is_held_out(), "severe": severe, **numbers, **categories})
+        .select(*identity, *numbers, *categories)
     )
-    return _scored(people, list(predictors)).select(*identity, "probability")
+    training = people.where(~F.col("held_out") & F.col("severe").isNotNull())
+    probability = _learn_probability(training, list(numbers), list(categories))
+    return people.select(*identity, probability.alias("probability"))
 
 
 def _sole_records(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -57,35 +62,44 @@ def _sole_records(table: DataFrame, columns: list[str]) -> DataFrame:
     return records.where("is_sole").drop("is_sole")
 
 
-def _predictors() -> dict[str, Column]:
-    """Numbers enter the model as they are, and each text or flag value gets a weight of its own."""
-    first, second = labels.damage_level("veh_dmag_scl_1_id"), labels.damage_level("veh_dmag_scl_2_id")
-    age = as_integer("prsn_age")
-    return {
-        "first_damage": F.zeroifnull(first),
+def _predictors() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The numbers that enter the model as they are, and the labels that get a weight each."""
+    first = labels.damage_level("veh_dmag_scl_1_id")
+    numbers = {
+        "first_damage": first,
         "first_damage_missing": first.isNull(),
-        "second_damage": F.zeroifnull(second),
-        "alcohol": labels.has_factor("ALCOHOL").eqNullSafe(True),
-        "speed": labels.has_factor("SPEED").eqNullSafe(True),
-        "age_band": F.when(age.between(0, 120), F.floor(age / 20)).cast("string"),
-        **{name: F.upper(F.trim(name)) for name in ["veh_body_styl_id", *_PERSON_LABELS]},
+        "second_damage": labels.damage_level("veh_dmag_scl_2_id"),
+        "alcohol": labels.has_factor("ALCOHOL"),
+        "speed": labels.has_factor("SPEED"),
     }
+    age = as_integer("prsn_age")
+    categories = {name: F.upper(F.trim(name)) for name in ["veh_body_styl_id", *_PERSON_LABELS]}
+    categories["age_band"] = F.when(age.between(0, 120), F.floor(age / 20)).cast("string")
+    return {name: F.zeroifnull(value.cast("int")) for name, value in numbers.items()}, categories
 
 
-def _scored(people: DataFrame, predictors: list[str]) -> DataFrame:
+def _learn_probability(training: DataFrame, numbers: list[str], categories: list[str]) -> Column:
+    """The fitted model as a plain expression, so that scoring runs in generated code."""
     # People who agree in everything become one weighted row, so the solver's many passes read a
     # table that stops growing with the data.
-    training = people.where(~F.col("held_out") & F.col("severe").isNotNull())
     label = F.col("severe").cast("double").alias("label")
-    cases = checkpoint(training.groupBy(label, *predictors).count())
-
+    cases = checkpoint(training.groupBy(label, *numbers, *categories).count())
     outcomes = dict(cases.groupBy("label").sum("count").collect())
     observations = sum(outcomes.values())
     if len(outcomes) < 2:
-        smoothed_share = (outcomes.get(1.0, 0) + 1) / (observations + 2)
-        return people.withColumn("probability", F.lit(smoothed_share))
+        return F.lit((outcomes.get(1.0, 0) + 1) / (observations + 2))
 
-    hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / observations, tol=1e-4)
-    scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(people))
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    common_labels = (
+        cells(cases.select("count", *categories), ["count"])
+        .groupBy("column_name", "value")
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("value").isNotNull() & (F.col("rows") >= MIN_LABEL_SHARE * observations))
+    )
+    features = [F.col(name) for name in numbers]
+    for name, value, _ in sorted(common_labels.collect()):
+        features.append(F.col(name).eqNullSafe(value).cast("int"))
+
+    learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / observations, tol=1e-3)
+    model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -3,19 +3,17 @@
 1. The phrases that officers write most often are the *standard wordings*.
 2. Every charge is matched to the standard wording whose letter triples it covers best. That sees
    through typos, case, punctuation, statute numbers and added remarks.
-3. Standard wordings are grouped into offences by the words they share and by how they are used:
-   a driver is charged once with an offence, so its synonyms do not meet on one unit.
+3. Spark counts how often the standard wordings meet on one unit, and `wreckon.models.synonyms`
+   groups them into offences by those counts and by the words that they share.
 """
 
-import math
-from itertools import combinations
-
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import labels
+from wreckon.models.synonyms import group_wordings
 from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
 from wreckon.operators.frames import literal_rows
 from wreckon.operators.joins import skew_join
@@ -30,11 +28,6 @@ STANDARD_MIN_ROWS = 3
 STANDARD_MAX_LENGTH = 200
 # The share of a wording's letter triples that a charge must hold. One typo spoils three.
 MIN_COVERAGE = 0.6
-# Wordings exclude each other if chance would have them meet this often, and they hardly ever do.
-MIN_EXPECTED_MEETINGS = 6
-MAX_MEETING_RATIO = 0.1
-# Wordings that all exclude each other are synonyms if this share of them also share a word.
-MIN_RELATED_SHARE = 1 / 3
 
 
 def charge_offence_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,9 +51,9 @@ def charge_offence_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _phrase(column: str) -> Column:
-    """The text's words in upper case, without digits and punctuation."""
+    """The text's words in upper case, with no digits or punctuation but an abbreviation's dot."""
     spelt_out = F.replace(F.upper(column), F.lit("&"), F.lit(" AND "))
-    return F.trim(F.regexp_replace(spelt_out, r"\P{L}+", " "))
+    return F.array_join(F.regexp_extract_all(spelt_out, F.lit(r"(\p{L}+\.?)")), " ")
 
 
 def _triples(column: str) -> Column:
@@ -103,61 +96,9 @@ def _learn_offences(worded: DataFrame) -> DataFrame:
         observed[index[a], index[b]] = observed[index[b], index[a]] = meetings
     counts = np.array([units[name] for name in names], dtype=float)
     expected = np.outer(counts, counts) / (baskets.agg(F.sum("groups")).first()[0] or 1)
+    np.fill_diagonal(expected, 0)
 
-    offence = _group_wordings(names, _exclusive_families(observed, expected))
+    stop_words = {word.upper() for word in StopWordsRemover.loadDefaultStopWords("english")}
+    offence = group_wordings([set(name.split()) - stop_words for name in names], observed, expected)
     rows = [(name, names[offence[at]]) for at, name in enumerate(names)]
     return literal_rows(worded.sparkSession, rows, "wording string, offence string")
-
-
-def _exclusive_families(observed: np.ndarray, expected: np.ndarray) -> list[list[int]]:
-    """Sets of wordings that do not meet. Each, commonest first, joins the set it avoids most."""
-    families: list[list[int]] = []
-    for wording in range(len(observed)):
-        avoided = [
-            (chance, family)
-            for family in families
-            if (chance := expected[wording, family].sum()) >= MIN_EXPECTED_MEETINGS
-            and observed[wording, family].sum() <= MAX_MEETING_RATIO * chance
-        ]
-        if avoided:
-            max(avoided)[1].append(wording)
-        else:
-            families.append([wording])
-    return families
-
-
-def _group_wordings(names: list[str], families: list[list[int]]) -> np.ndarray:
-    """For each wording, the index of the first wording of its offence."""
-    stop_words = {word.upper() for word in StopWordsRemover.loadDefaultStopWords("english")}
-    words = [set(name.split()) - stop_words for name in names]
-    offence = np.arange(len(names))
-
-    def shared_words(a: int, b: int) -> int:
-        matches = [(x, y) for x in words[a] for y in words[b] if _is_same_word(x, y)]
-        return min(len({x for x, _ in matches}), len({y for _, y in matches}))
-
-    def merge(wordings) -> None:
-        joined = offence[list(wordings)]
-        offence[np.isin(offence, joined)] = joined.min()
-
-    for pair in combinations(range(len(names)), 2):
-        if shared_words(*pair) >= 2:
-            merge(pair)
-    # One shared word means little, as in SPEED and SPEEDOMETER, unless usage agrees.
-    for family in families:
-        related = [pair for pair in combinations(family, 2) if shared_words(*pair)]
-        is_one_offence = len(set().union(*related)) >= math.ceil(MIN_RELATED_SHARE * len(family))
-        for wordings in [family] if is_one_offence else related:
-            merge(wordings)
-    return offence
-
-
-def _is_same_word(a: str, b: str) -> bool:
-    """Whether the shorter word is the other's start (LIC), end (OVERSPEED) or consonants (SPD)."""
-    short, long = sorted((a, b), key=len)
-    consonants = long[0] + "".join(letter for letter in long[1:] if letter not in "AEIOU")
-    if len(short) < 3:
-        return short == long
-    return long.startswith(short) or consonants.startswith(short) or (
-        len(short) >= 5 and long.endswith(short)
-    )

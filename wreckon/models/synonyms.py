@@ -1,0 +1,118 @@
+"""Deciding which of a few hundred standard wordings name the same offence.
+
+The evidence is the words that they share and the company that they keep: `observed` holds how often
+two wordings were charged to one unit, and `expected` how often chance would have them be.
+"""
+
+from collections.abc import Iterable
+from itertools import combinations
+
+import numpy as np
+
+# Wordings exclude each other if chance would have them meet this often, and they hardly ever do.
+MIN_EXPECTED_MEETINGS = 6
+MAX_MEETING_RATIO = 0.1
+# Wordings that all exclude each other are synonyms if this share of them have a synonym already.
+MIN_RELATED_SHARE = 1 / 3
+# Two offences keep different company beyond this many standard deviations. Rates that differ by
+# less than the tolerance never count, since enough data makes any difference significant.
+MAX_DEVIATIONS = 3
+RATE_TOLERANCE = 0.15
+# A wording is placed by its company alone only after this many meetings.
+MIN_MEETINGS_TO_JUDGE = 300
+
+
+def group_wordings(words: list[set[str]], observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """For each wording, commonest first, the index of the first wording of its offence."""
+    offence = np.arange(len(words))
+    families = _exclusive_families(observed, expected)
+    met, by_chance = (
+        np.array([matrix[family].sum(axis=0) for family in families])
+        for matrix in (observed, expected)
+    )
+
+    def members(wording: int) -> np.ndarray:
+        return offence == offence[wording]
+
+    def merge(wordings: Iterable[int]) -> None:
+        joined = offence[list(wordings)]
+        offence[np.isin(offence, joined)] = joined.min()
+
+    def keep_same_company(a: int, b: int) -> bool:
+        sides = np.column_stack([members(a), members(b)])
+        return _have_equal_rates(met @ sides, by_chance @ sides)
+
+    shared = np.zeros_like(observed)
+    for a, b in combinations(range(len(words)), 2):
+        shared[a, b] = shared[b, a] = _shared_words(words[a], words[b])
+    for pair in np.argwhere(shared > 1):
+        merge(pair)
+
+    # One shared word means little, as in SPEED and SPEEDOMETER. It counts if usage agrees, and if
+    # a third wording has it too or the two exclude each other.
+    is_settled = (shared > 1).any(axis=1)
+    is_backed = (shared @ shared > 0) & ~np.logical_or.outer(is_settled, is_settled)
+    for family in families:
+        is_backed[np.ix_(family, family)] = True
+    for pair in np.argwhere(np.triu((shared == 1) & is_backed)):
+        if keep_same_company(*pair):
+            merge(pair)
+
+    # Nobody is charged twice with being drunk, so wordings that exclude each other may be synonyms.
+    for family in families:
+        if np.mean([members(wording).sum() > 1 for wording in family]) >= MIN_RELATED_SHARE:
+            merge(family)
+
+    # A wording that nothing else explains joins the only offence that is used the way it is.
+    established = np.flatnonzero(np.bincount(offence) > 1)
+    for wording, *alternatives in families:
+        is_alone = not alternatives and members(wording).sum() == 1
+        if is_alone and observed[wording].sum() >= MIN_MEETINGS_TO_JUDGE:
+            fitting = [other for other in established if keep_same_company(wording, other)]
+            if len(fitting) == 1:
+                merge([wording, *fitting])
+    return offence
+
+
+def _exclusive_families(observed: np.ndarray, expected: np.ndarray) -> list[list[int]]:
+    """Sets of wordings that do not meet. Each wording in turn joins the set that it avoids most."""
+    families: list[list[int]] = []
+    for wording in range(len(observed)):
+        avoided = [
+            (chance, family)
+            for family in families
+            if (chance := expected[wording, family].sum()) >= MIN_EXPECTED_MEETINGS
+            and observed[wording, family].sum() <= MAX_MEETING_RATIO * chance
+        ]
+        if avoided:
+            max(avoided)[1].append(wording)
+        else:
+            families.append([wording])
+    return families
+
+
+def _have_equal_rates(counts: np.ndarray, exposures: np.ndarray) -> bool:
+    """A chi-squared test of whether two columns of counts have the same rate in every row."""
+    usable = counts.any(axis=1) & exposures.all(axis=1)
+    counts, exposures = counts[usable], exposures[usable]
+    pooled = counts.sum(axis=1) / exposures.sum(axis=1)
+    variance = pooled * (1 / exposures).sum(axis=1) + (RATE_TOLERANCE * pooled) ** 2
+    statistic = (np.diff(counts / exposures).ravel() ** 2 / variance).sum()
+    return statistic <= len(pooled) + MAX_DEVIATIONS * np.sqrt(2 * len(pooled))
+
+
+def _shared_words(first: set[str], second: set[str]) -> int:
+    matches = [(a, b) for a in first for b in second if _is_same_word(a, b)]
+    return min(len({a for a, _ in matches}), len({b for _, b in matches}))
+
+
+def _is_same_word(a: str, b: str) -> bool:
+    """Whether one word is the other, part of it (OVERSPEED) or its abbreviation (LIC., SPD)."""
+    short, long = sorted((a, b), key=len)
+    consonants = "".join(letter for letter in long if letter not in "AEIOU")
+    return (
+        short == long
+        or (len(short) >= 4 and short in long)
+        or (len(short) >= 4 and short.endswith(".") and long.startswith(short[:-1]))
+        or (len(short) >= 3 and consonants.startswith(short))
+    )

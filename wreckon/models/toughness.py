@@ -1,6 +1,6 @@
 """Rating vehicle models by which comes off with less damage when two of them crash."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import labels
@@ -76,8 +76,6 @@ def _assess(meetings: DataFrame) -> tuple[DataFrame, float]:
         (F.sum(wins * (1 - chance)) + 1 - chance_against_one).alias("unexpected_wins"),
         (F.sum(losses * chance) + chance_against_one).alias("unexpected_losses"),
     )
-    # A maximum is safe to gather on the side, because a retried task cannot change it.
+    ratings = materialize(ratings)
     gap = F.abs(F.col("unexpected_wins") - F.col("unexpected_losses")) / (wins + 1)
-    worst = Observation()
-    ratings = materialize(ratings.observe(worst, F.zeroifnull(F.max(gap)).alias("gap")))
-    return ratings, worst.get["gap"]
+    return ratings, ratings.agg(F.zeroifnull(F.max(gap))).first()[0]

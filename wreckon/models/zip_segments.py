@@ -1,6 +1,6 @@
 """Grouping owner ZIP codes by their mix of risky behaviour, with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,16 @@ def zip_risk_segments(
         .repartition(POINT_PARTITIONS, "ownr_zip")
         .sortWithinPartitions("ownr_zip")
     )
-    if zips.isEmpty():
+    k = zips.select(*risks).distinct().limit(segments).count()
+    if k < 2:
         return zips.withColumn("segment", F.lit(0))
 
     points = VectorAssembler(inputCols=list(risks), outputCol="features").transform(zips)
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # Every initial step finds a new centre, so k of them suffice even among few points.
+        learner = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="segment")
+        return learner.fit(points)
 
     models = concurrently(spark, fit, range(STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

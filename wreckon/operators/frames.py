@@ -38,9 +38,10 @@ def distinct_records(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     This equals ``df.distinct().select(columns)``, but the other columns cross the shuffle as a
     single digest.
     """
-    if len(df.columns) - len(columns) <= COLUMNS_PER_DIGEST:
+    others = [column for column in df.columns if column not in columns]
+    if len(others) <= COLUMNS_PER_DIGEST:
         return df.distinct().select(*columns)
-    return df.select(*columns, row_digest(df.columns).alias("_digest")).distinct().drop("_digest")
+    return df.select(*columns, row_digest(others).alias("_digest")).distinct().drop("_digest")
 
 
 def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wreckon.functions import labels
 from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
+from wreckon.operators.frames import stack
 from wreckon.operators.joins import count_combinations, rows_with_key_in, skew_join
 from wreckon.schema import FACTOR_COLUMNS
 from wreckon.sources.catalog import Catalog, Source, open_catalog
@@ -90,11 +91,23 @@ def casualties_by_make(units: DataFrame) -> DataFrame:
     )
 
 
+def casualty_totals(catalog: Catalog, key: str) -> DataFrame:
+    """The injured plus dead per value of a unit column; null where no row has readable counts."""
+    hurt = F.coalesce(labels.casualties() != 0, F.lit(False))
+    columns = [key, "tot_injry_cnt", "death_cnt"]
+    # Most units have no casualties. Repeating a zero changes no sum, so they skip deduplication.
+    units = stack(
+        catalog.rows("units", *columns).where(hurt),
+        catalog.raw("units").select(*columns).where(~hurt),
+    )
+    return units.groupBy(key).agg(F.sum(labels.casualties()).alias("tot_casualties"))
+
+
 def casualty_makes(spark: SparkSession, source: Source, first: int = 3, last: int = 5) -> DataFrame:
     """The makes ranked third to fifth by injuries plus deaths."""
-    units = open_catalog(spark, source).rows("units", "veh_make_id", "tot_injry_cnt", "death_cnt")
-    makes = casualties_by_make(units).drop("unit_rows")
-    return ranking.rank_slice(makes, first, last, "tot_casualties", "veh_make_id")
+    makes = casualty_totals(open_catalog(spark, source), "veh_make_id")
+    known = makes.where(labels.is_known("veh_make_id"))
+    return ranking.rank_slice(known, first, last, "tot_casualties", "veh_make_id")
 
 
 def ethnicities_by_body_style(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wreckon.functions import labels
 from wreckon.functions.aggregates import total
 from wreckon.functions.numbers import as_integer
-from wreckon.operators.frames import stack
+from wreckon.operators.frames import literal_rows, stack
 from wreckon.sources.catalog import Source, open_catalog
 
 # A Theta sketch of 2^14 hashes is exact up to that many values, and off by about 0.8% beyond.
@@ -52,13 +52,15 @@ def approx_frequent_driver_zips(
     error = 3.5 / TRACKED_ITEMS
     if min_share < 4 * error:
         raise ValueError(f"The sketch cannot resolve a share below {4 * error}.")
-    persons = open_catalog(spark, source).raw("persons").where(F.col("drvr_zip").isNotNull())
+    zips = open_catalog(spark, source).raw("persons").select("drvr_zip").dropna()
+    # Spark cannot merge zero sketches, so one null row, which counts for nothing, is always there.
     partial = (
-        persons.withColumn("task", F.spark_partition_id() % MERGE_TASKS)
+        zips.union(literal_rows(spark, [(None,)], "drvr_zip string"))
+        .withColumn("task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("task")
         .agg(
             F.expr(f"approx_top_k_accumulate(drvr_zip, {TRACKED_ITEMS})").alias("sketch"),
-            F.count("*").alias("rows"),
+            F.count("drvr_zip").alias("rows"),
         )
     )
     merged = partial.agg(
@@ -69,6 +71,7 @@ def approx_frequent_driver_zips(
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_candidates}))", "total_rows")
         .toDF("drvr_zip", "estimated_rows", "total_rows")
+        .dropna()
         .where(F.col("estimated_rows") >= (min_share - error) * F.col("total_rows"))
     )
 

@@ -14,6 +14,7 @@ from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
 from wreckon.operators.frames import stack
 from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
 from wreckon.operators.units import per_unit, unit_keys
+from wreckon.plans.analyses import casualty_totals
 from wreckon.schema import UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.workspace import materialize
@@ -30,12 +31,7 @@ def top_makes_per_owner_zip(spark: SparkSession, source: Source, k: int = 3) ->
 
 def crashes_ranked_by_casualties(spark: SparkSession, source: Source) -> DataFrame:
     """Every crash with its place by injuries plus deaths, so that any slice can be read off."""
-    units = open_catalog(spark, source).rows("units", "crash_id", "tot_injry_cnt", "death_cnt")
-    crashes = (
-        units.where(F.col("crash_id").isNotNull())
-        .groupBy("crash_id")
-        .agg(F.sum(labels.casualties()).alias("tot_casualties"))
-    )
+    crashes = casualty_totals(open_catalog(spark, source), "crash_id").dropna(subset=["crash_id"])
     return ranking.rank_all(crashes, "tot_casualties", "crash_id", place_type="long")
 
 

@@ -1,22 +1,27 @@
-"""A session with the settings that the jobs are designed for."""
+"""A session with the settings that suit the jobs. They give the same results in any other."""
 
-from pyspark import SparkConf
-from pyspark.core.context import SparkContext
+from collections.abc import Mapping
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Defaults only: whatever spark-submit or spark-defaults.conf sets wins.
+# Defaults only: whatever the caller, spark-submit or spark-defaults.conf sets wins.
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report compiles more stages than the usual hundred, and loops reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "wreckon") -> SparkSession:
-    SparkContext._ensure_initialized()
-    settings = SparkConf().setAppName(app_name)
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    chosen = list((settings or {}).items())
+    # What spark-submit has set can only be read once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
-        settings.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

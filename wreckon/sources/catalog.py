@@ -95,7 +95,8 @@ def _read(spark: SparkSession, name: str, location: str) -> DataFrame:
         if has_suffix(location, ".csv"):
             # Without enforceSchema, a file with another header fails instead of being mislabelled.
             return spark.read.csv(location, header=True, enforceSchema=False)
-        return spark.read.parquet(location)
+        # A table that grew in batches has their number as a column, which is no part of a record.
+        return spark.read.parquet(location).drop("batch")
     except AnalysisException as error:
         raise FileNotFoundError(f"Table {name} cannot be read from {location}.") from error
 

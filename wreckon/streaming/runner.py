@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +21,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 _SCHEMAS = {name: ", ".join(f"{c} string" for c in columns) for name, columns in COLUMNS.items()}
 _SCHEMAS["unit_revisions"] = (
     f"revision_id long, filed_at timestamp_ntz, received_at timestamp_ntz, {_SCHEMAS['units']}"
@@ -39,7 +42,7 @@ def run_stream(
     With an interval to `watch` by, such as ``"30 seconds"``, keep going instead.
     """
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
-    with _defaults(spark, STATE_DEFAULTS):
+    with _starting, _defaults(spark, STATE_DEFAULTS):
         query = writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
     try:
         query.awaitTermination()
