@@ -7,6 +7,7 @@ that each hold much of every table.
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 from tests.support import SOME_TIME, add_rows, csv_text, packed, write_tables, zip_bytes
@@ -114,6 +115,13 @@ def _random_revisions(chance: random.Random, units: list[dict]) -> list[dict]:
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     tables = {name: random_rows(chance, name, _ROW_COUNTS.get(name, 60)) for name in COLUMNS}
+    # A few plain two-unit crashes, which chance alone would seldom produce.
+    for crash, unit in product(["70", "71", "72"], "12"):
+        key = {"crash_id": crash, "unit_nbr": unit}
+        unit_row = key | {"contrib_factr_1_id": "GLARE" if unit == "1" else "NONE"}
+        person_row = key | {"prsn_type_id": "DRIVER", "prsn_age": chance.choice(["19", "20"])}
+        tables["units"].append(unit_row)
+        tables["persons"].append(person_row)
     tables["unit_revisions"] = _random_revisions(chance, tables["units"])
     deliveries = [{MEMBERS[name]: _random_csv(chance, name) for name in COLUMNS} for _ in range(5)]
     tables["archives"] = packed(

@@ -31,6 +31,7 @@ STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _statement_besi
     "stream_daily_revisions": answers_sql.DAILY_REVISIONS,
     "stream_latest_units": revisions_sql.WINNING_REVISIONS,
 }
+STATEMENTS |= {f"store_{name}": sql for name, sql in STATEMENTS.items() if f"store_{name}" in JOBS}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])

@@ -93,7 +93,7 @@ def test_rows_that_merely_hash_alike_are_not_taken_as_held(spark):
     # Spark's hash skips nulls, so these two rows share one.
     held = literal_rows(spark, [("a", None)], "x string, y string")
     incoming = literal_rows(spark, [("a", None), (None, "a"), (None, "a")], "x string, y string")
-    assert listed(frames.rows_not_in(incoming, held)) == [(None, "a")]
+    assert listed(joins.rows_not_in(incoming, held)) == [(None, "a")]
 
 
 def test_distinct_rows_are_found_behind_a_head_of_copies(spark):

@@ -21,7 +21,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 
 def test_cleaning_up_spares_folders_that_the_process_did_not_make(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(workspace, "_made_folders", [])
+    monkeypatch.setattr(workspace, "_made_folders", set())
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "wreckon-of-another-run").mkdir()
     own = workspace.materialize(spark.range(1)).inputFiles()[0]

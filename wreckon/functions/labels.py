@@ -25,6 +25,8 @@ PROVEN_INSURANCE = ("PROOF OF LIABILITY INSURANCE",)
 ANY_INSURANCE = ("PROOF OF LIABILITY INSURANCE", "INSURANCE BINDER", "LIABILITY INSURANCE POLICY")
 # Entries of a contributing-factor field that name no factor.
 NO_FACTOR = ("NA", "NONE")
+# A higher number in the age field is a code for an unknown age.
+MAX_AGE = 120
 
 
 def is_known(column: str, missing: Sequence[str] = ("NA",)) -> Column:
@@ -64,9 +66,9 @@ def has_factor(word: str, columns: Sequence[str] = FACTOR_COLUMNS) -> Column:
     return reduce(operator.or_, (F.col(column).contains(word) for column in columns))
 
 
-def named_factors() -> Column:
-    """A unit's contributing factors, the possible one included, as an array."""
-    return F.filter(F.array(*ALL_FACTOR_COLUMNS), lambda factor: ~factor.isin(*NO_FACTOR))
+def named_factors(columns: Sequence[str] = ALL_FACTOR_COLUMNS) -> Column:
+    """A unit's contributing factors as an array, by default with the merely possible one."""
+    return F.filter(F.array(*columns), lambda factor: ~factor.isin(*NO_FACTOR))
 
 
 def usable_vin() -> Column:

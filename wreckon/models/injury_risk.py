@@ -18,9 +18,8 @@ from wreckon.workspace import checkpoint, materialize
 SEVERE_INJURIES = ("SERIOUS", "KILLED")
 LESSER_INJURIES = ("UNHURT", "POSSIBLE", "MINOR")
 
-# A label gets a weight of its own if it has this share of the training rows. That allows at most
-# 200 per column, however many spellings the data has.
-MIN_LABEL_SHARE = 0.005
+# The commonest labels get a weight of their own; the rare spellings share the intercept.
+WEIGHTED_LABELS = 48
 # The ridge penalty, as a number of observations. It keeps a rare label's weight small.
 PRIOR_ROWS = 20
 
@@ -74,7 +73,7 @@ def _predictors() -> tuple[dict[str, Column], dict[str, Column]]:
     }
     age = as_integer("prsn_age")
     categories = {name: F.upper(F.trim(name)) for name in ["veh_body_styl_id", *_PERSON_LABELS]}
-    categories["age_band"] = F.when(age.between(0, 120), F.floor(age / 20)).cast("string")
+    categories["age_band"] = F.when(age.between(0, labels.MAX_AGE), F.floor(age / 20)).cast("string")
     return {name: F.zeroifnull(value.cast("int")) for name, value in numbers.items()}, categories
 
 
@@ -93,10 +92,11 @@ def _learn_probability(training: DataFrame, numbers: list[str], categories: list
         cells(cases.select("count", *categories), ["count"])
         .groupBy("column_name", "value")
         .agg(F.sum("count").alias("rows"))
-        .where(F.col("value").isNotNull() & (F.col("rows") >= MIN_LABEL_SHARE * observations))
+        .dropna()
+        .orderBy(F.desc("rows"), "column_name", "value")
     )
     features = [F.col(name) for name in numbers]
-    for name, value, _ in sorted(common_labels.collect()):
+    for name, value, _ in common_labels.take(WEIGHTED_LABELS):
         features.append(F.col(name).eqNullSafe(value).cast("int"))
 
     learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / observations, tol=1e-3)

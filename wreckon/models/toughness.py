@@ -8,10 +8,10 @@ from wreckon.operators.joins import skew_join
 from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.workspace import materialize
 
-MAX_ITERATIONS = 500
-# The share of the full update that an iteration takes. A half always converges. More is faster on
-# a well-mixed fleet, and is given up as soon as the error rises.
-BOLD_STEP, SAFE_STEP = 0.9, 0.5
+MAX_ITERATIONS = 1_000
+# The share of the full update that an iteration takes. A half never overshoots, but more is faster
+# on a well-mixed fleet, so the share starts high and is cut after each overshoot.
+FIRST_STEP, STEP_CUT, SAFE_STEP = 0.8, 0.1, 0.5
 
 _MODEL = ["veh_make_id", "veh_mod_id"]
 
@@ -26,19 +26,22 @@ def model_toughness_ratings(
     when every model's expected wins are within `tolerance` of its real ones.
     """
     meetings = materialize(_meetings(open_catalog(spark, source)))
-    current = meetings.withColumns({"strength": F.lit(1.0), "opponent_strength": F.lit(1.0)})
-    step, last_error = BOLD_STEP, float("inf")
+    start = {"strength": F.lit(1.0), "opponent_strength": F.lit(1.0), "move": F.lit(0.0)}
+    current, step, streak = meetings.withColumns(start), FIRST_STEP, 0
+    surplus = F.col("unexpected_wins") - F.col("unexpected_losses")
     for _ in range(MAX_ITERATIONS):
-        ratings, error = _assess(current)
-        if error <= tolerance:
+        ratings = materialize(_assess(current))
+        error, slope = ratings.agg(
+            F.max(F.abs(surplus) / (F.col("wins") + 1)), F.sum(surplus * F.col("move"))
+        ).first()
+        if error is None or error <= tolerance:
             return ratings.select("model.*", "duels", "wins", "strength")
-        if error >= last_error:
-            step = SAFE_STEP
-        last_error = error
-        # Newman, "Efficient computation of rankings from pairwise comparisons", 2023.
-        factor = (F.col("unexpected_wins") / F.col("unexpected_losses")) ** step
-        updated = ratings.select("model", (F.col("strength") * factor).alias("strength"))
-        current = skew_join(meetings, updated.toDF("opponent", "opponent_strength"), ["opponent"])
+        streak = streak + 1 if slope > 0 else 0
+        if slope < 0:
+            step = max(SAFE_STEP, step - STEP_CUT)
+        updated = _improve(ratings, step, momentum=max(0, (streak - 2) / (streak + 1)))
+        opponents = updated.drop("move").toDF("opponent", "opponent_strength")
+        current = skew_join(meetings, opponents, ["opponent"])
         current = skew_join(current, updated, ["model"], sized_by=[meetings])
     raise RuntimeError(f"The ratings did not settle in {MAX_ITERATIONS} iterations.")
 
@@ -65,17 +68,27 @@ def _meetings(catalog: Catalog) -> DataFrame:
     )
 
 
-def _assess(meetings: DataFrame) -> tuple[DataFrame, float]:
-    """How much of each model's wins and losses its strength fails to explain, and the worst gap."""
+def _assess(meetings: DataFrame) -> DataFrame:
+    """How much of each model's wins and losses the current strengths fail to explain."""
     strength, wins, losses = F.col("strength"), F.col("wins"), F.col("losses")
     chance = strength / (strength + F.col("opponent_strength"))
     chance_against_one = strength / (strength + 1)
-    ratings = meetings.groupBy("model", "strength").agg(
+    return meetings.groupBy("model", "strength", "move").agg(
         F.sum(wins + losses).alias("duels"),
         F.sum(wins).alias("wins"),
         (F.sum(wins * (1 - chance)) + 1 - chance_against_one).alias("unexpected_wins"),
         (F.sum(losses * chance) + chance_against_one).alias("unexpected_losses"),
     )
-    ratings = materialize(ratings)
-    gap = F.abs(F.col("unexpected_wins") - F.col("unexpected_losses")) / (wins + 1)
-    return ratings, ratings.agg(F.zeroifnull(F.max(gap))).first()[0]
+
+
+def _improve(ratings: DataFrame, step: float, momentum: float) -> DataFrame:
+    """Move each strength towards the one that would explain its model's results.
+
+    The update is Newman's ("Efficient computation of rankings from pairwise comparisons", 2023).
+    A share of the last move is repeated for as long as it pointed uphill, which carries a change
+    quickly along a chain of models that meet only their neighbours.
+    """
+    update = F.log(F.col("unexpected_wins") / F.col("unexpected_losses"))
+    move = step * update + momentum * F.col("move")
+    strength = F.col("strength") * F.exp(move)
+    return ratings.select("model", strength.alias("strength"), move.alias("move"))

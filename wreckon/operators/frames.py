@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,28 +32,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def distinct_records(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of each distinct row of a text table, in a batch or a stream.
+def narrowed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a text table, with one digest in place of all the others.
 
-    This equals ``df.distinct().select(columns)``, but the other columns cross the shuffle as a
-    single digest.
+    Rows stay as equal or different as they were, so repeats can be removed from the narrow table.
     """
     others = [column for column in df.columns if column not in columns]
     if len(others) <= COLUMNS_PER_DIGEST:
-        return df.distinct().select(*columns)
-    return df.select(*columns, row_digest(others).alias("_digest")).distinct().drop("_digest")
-
-
-def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
-    """The distinct rows of `incoming` that `held` lacks, where null equals null.
-
-    Only held rows that hash like an incoming row take part in the exact comparison. While the
-    incoming hashes are few, Spark broadcasts them and the held table is not shuffled at all.
-    """
-    columns = [quoted(column) for column in incoming.columns]
-    row_hash = F.expr(f"xxhash64({', '.join(columns)})").alias("_hash")
-    suspects = held.select(*columns, row_hash).join(incoming.select(row_hash), "_hash", "left_semi")
-    return incoming.distinct().subtract(suspects.drop("_hash").distinct())
+        return df
+    return df.select(*columns, row_digest(others).alias("_digest"))
 
 
 def first_distinct_rows(df: DataFrame, count: int) -> DataFrame:
@@ -67,9 +54,22 @@ def first_distinct_rows(df: DataFrame, count: int) -> DataFrame:
     return literal_rows(df.sparkSession, rows, df.schema.toDDL())
 
 
-def cells(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``column_name`` and ``value`` outside the kept columns, nulls included."""
-    others = [quoted(column) for column in df.columns if column not in keep]
-    names = F.lit([column for column in df.columns if column not in keep])
-    values = df.selectExpr(*keep, f"posexplode(array({', '.join(others)})) AS (_position, value)")
-    return values.select(*keep, names[F.col("_position")].alias("column_name"), "value")
+    others = [column for column in df.columns if column not in keep]
+    return df.select(*keep, _by_position(others)).select(*keep, _name_at_position(others), "value")
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` of each ``column_name``, in one pass over a text table."""
+    counts = df.select(_by_position(df.columns)).groupBy("_position", "value").count()
+    return counts.select(_name_at_position(df.columns), "value", "count")
+
+
+def _by_position(columns: list[str]) -> Column:
+    values = F.expr(f"array({', '.join(map(quoted, columns))})")
+    return F.posexplode(values).alias("_position", "value")
+
+
+def _name_at_position(columns: list[str]) -> Column:
+    return F.lit(columns)[F.col("_position")].alias("column_name")

@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of the node in a column. A node without edges is its own."""
     labels = connected_components(edges).withColumnRenamed("node", column)
-    return nodes.join(labels, column, "left").withColumn("component", F.coalesce("component", column))
+    labelled = nodes.join(labels, column, "left")
+    return materialize(labelled.withColumn("component", F.coalesce("component", column)))
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

@@ -7,8 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckon.functions.digests import quoted
+from wreckon.operators.frames import literal_rows, stack
+
 # A key is split over several tasks once it yields more rows than this.
-ROWS_PER_SPLIT = 200_000
+ROWS_PER_SPLIT = 100_000
+# Keys are sized from about this many of a split's rows. A wrong size costs time, never a row.
+PROBES_PER_SPLIT = 1_000
 # Bounds the broadcast list of split keys. A key beyond it holds under 1/10,000 of the rows and
 # is joined in the ordinary way.
 MAX_SPLIT_KEYS = 10_000
@@ -49,8 +54,8 @@ def skew_join(
     split. Adaptive execution alone does not do this for a side that was just grouped by the key.
 
     `sized_by` names the frames in which to count the keys: one that stands for the left side,
-    and a second if the right side repeats keys too. Raw tables are cheapest, because only their
-    key columns are read. The default is the left side itself.
+    and a second if the right side repeats keys too. The default is the left side itself; if that
+    is costly to compute, name the stored table behind it, of which only the keys are read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be split by key.")
@@ -59,7 +64,12 @@ def skew_join(
         return left.join(right, keys, how)
 
     counted = list(sized_by or [left])[: 2 if how in ("inner", "left") else 1]
-    splits = F.broadcast(_hot_key_splits(keys, *counted))
+    hot_keys = _hot_key_splits(keys, *counted)
+    if not (found := hot_keys.collect()):
+        return left.join(right, keys, how)
+
+    splits = literal_rows(left.sparkSession, found, hot_keys.schema.toDDL())
+    splits = F.broadcast(splits.select(F.struct(*keys).alias("_key"), "_left", "_right"))
     joined = _salted(left, keys, splits, "_left", "_right").join(
         _salted(right, keys, splits, "_right", "_left").withColumnRenamed("_copies", "_matched"),
         [*keys, "_left", "_right"],
@@ -76,6 +86,20 @@ def rows_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct rows of `incoming` that `held` lacks, where null equals null.
+
+    Only held rows that hash like an incoming row take part in the exact comparison. While the
+    incoming hashes are few, Spark broadcasts them and the held table is not shuffled at all.
+    """
+    columns = [quoted(column) for column in incoming.columns]
+    row_hash = F.expr(f"xxhash64({', '.join(columns)})").alias("_hash")
+    hashed = held.select(*columns, row_hash)
+    suspects = rows_with_key_in(hashed, incoming.select(row_hash), ["_hash"])
+    compared = stack(incoming, suspects).groupBy(*columns).agg(F.count("_hash").alias("_held"))
+    return compared.where(F.col("_held") == 0).drop("_held")
+
+
 def _is_broadcast_size(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
@@ -86,9 +110,14 @@ def _hot_key_splits(keys: list[str], left: DataFrame, right: DataFrame | None =
     rows = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
         rows = rows.union(right.dropna(subset=keys).select(*keys, F.lit(False)))
-    sizes = rows.groupBy(*keys).agg(
-        F.count_if("_is_left").cast("double").alias("_left"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_right"),
+    share = min(1.0, PROBES_PER_SPLIT / ROWS_PER_SPLIT)
+    sizes = (
+        rows.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(
+            F.greatest(F.count_if("_is_left") / share, F.lit(1)).alias("_left"),
+            F.greatest(F.count_if(~F.col("_is_left")) / share, F.lit(1)).alias("_right"),
+        )
     )
     output_rows = F.col("_left") * F.col("_right")
     most_splits = F.lit(4 * shuffle_partitions(left.sparkSession))
@@ -101,7 +130,7 @@ def _hot_key_splits(keys: list[str], left: DataFrame, right: DataFrame | None =
         .orderBy(output_rows.desc(), *keys)
         .limit(MAX_SPLIT_KEYS)
         .select(
-            F.struct(*keys).alias("_key"),
+            *keys,
             F.least(splits_for(output_rows), F.col("_left")).cast("int").alias("_left"),
             splits_for(F.col("_right")).cast("int").alias("_right"),
         )

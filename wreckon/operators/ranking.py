@@ -1,11 +1,14 @@
 """Rankings. All go by a measure descending, then a key ascending, with nulls last in both."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckon.workspace import materialize
+from wreckon.functions.aggregates import ordered_list
+from wreckon.operators.frames import literal_rows
+from wreckon.workspace import checkpoint
 
 # Rows per window when looking back along a sequence that may be too long for one task.
 ROWS_PER_BLOCK = 10_000
@@ -17,9 +20,10 @@ def ranking_order(measure: str, key: str) -> list[Column]:
 
 def top_k(df: DataFrame, k: int, measure: str, key: str) -> DataFrame:
     """The first k rows, led by their ``place``. Each task passes on only its own best k."""
-    order = ranking_order(measure, key)
-    place = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    best = df.orderBy(*ranking_order(measure, key)).limit(k)
+    ascending = [F.isnull(measure), -F.col(measure), F.isnull(key), F.col(key)]
+    rows = best.agg(ordered_list(F.struct("*"), *ascending).alias("rows"))
+    return rows.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("place"), "col.*")
 
 
 def rank_slice(df: DataFrame, first: int, last: int, measure: str, key: str) -> DataFrame:
@@ -55,25 +59,24 @@ def keep_top_values(
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total order, without moving them through one task.
+    """Sort all rows in a total order and number them from 1, without passing through one task.
 
     Rows are sorted into ranges and numbered within each. The ranges are written down once, since
     Spark samples their bounds afresh on every run, and each is shifted by the rows before it.
     """
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    # One row per range, which bounds both the window and the broadcast.
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-    last_number = F.sum("rows").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_number - F.col("last_id")).alias("_shift"))
-    number = F.col("_id") + F.col("_shift")
-    return ranges.join(F.broadcast(shifts), "_range").select(number.alias(name), *df.columns)
+    ranges = checkpoint(ranges.withColumns(marks))
+    # One row per partition, which bounds both what is collected and what is broadcast.
+    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_id")).collect())
+    last_numbers = accumulate(rows for _, rows, _ in sizes)
+    shifts = [(at, number - last_id) for (at, _, last_id), number in zip(sizes, last_numbers)]
+    lookup = F.broadcast(literal_rows(df.sparkSession, shifts, "_range int, _shift long"))
+    return ranges.join(lookup, "_range").select(F.expr("_id + _shift").alias(name), *df.columns)
 
 
 def rank_all(df: DataFrame, measure: str, key: str, place_type: str = "int") -> DataFrame:
-    """Every row, led by its ``place`` in the ranking."""
+    """Every row in the order of the ranking, led by its ``place``."""
     numbered = number_rows(df, ranking_order(measure, key), "place")
     return numbered.withColumn("place", F.col("place").cast(place_type))
 

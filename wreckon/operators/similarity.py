@@ -21,17 +21,18 @@ def one_substitution_pairs(codes: DataFrame, column: str) -> DataFrame:
     """
     code, start, position = F.col(column), F.col("_start"), F.col("position")
     length = F.length(code)
-    stretches = codes.withColumn(
-        "_start", F.explode(F.sequence(F.lit(1), length, F.lit(POSITIONS_PER_KEY)))
-    ).withColumn("_outside", _without(code, start, POSITIONS_PER_KEY))
-    stretch = ["_start", "_outside"]
-    close = stretches.withColumn("_peers", F.count("*").over(Window.partitionBy(*stretch)))
+    starts = F.sequence(F.lit(1), length, F.lit(POSITIONS_PER_KEY))
+    close = (
+        codes.withColumn("_start", F.explode(starts))
+        .withColumn("_outside", F.xxhash64(start, _without(code, start, POSITIONS_PER_KEY)))
+        .withColumn("_peers", F.count("*").over(Window.partitionBy("_outside")))
+    )
     last = F.least(start + POSITIONS_PER_KEY - 1, length)
-    # The finer key extends the coarse one, so this grouping needs no further shuffle.
+    # The exact key extends the hashed one, so this grouping needs no further shuffle.
     variants = (
         close.where(F.col("_peers") > 1)
         .withColumn("position", F.explode(F.sequence(start, last)))
-        .groupBy(*stretch, "position", _without(code, position, 1))
+        .groupBy("_outside", "position", _without(code, position, 1))
         .agg(F.collect_list(F.struct(*codes.columns)).alias("rows"))
         .where(F.size("rows") > 1)
     )

@@ -55,20 +55,21 @@ def fatal_no_airbag_makes(spark: SparkSession, source: Source, k: int = 5) -> Da
 def licence_types_by_crash(persons: DataFrame) -> DataFrame:
     """The licence types held by each crash's drivers. An identity card passes for a licence."""
     licensed = labels.is_car_driver() & labels.is_known("drvr_lic_type_id", labels.NO_LICENCE)
-    return persons.where(licensed).select("crash_id", "drvr_lic_type_id").dropna().distinct()
+    return persons.where(licensed).select("crash_id", "drvr_lic_type_id").dropna()
 
 
 def hit_and_run_wordings_by_crash(charges: DataFrame) -> DataFrame:
     """Each crash's hit-and-run charges as they were written."""
     filed = charges.where(labels.is_hit_and_run_charge())
-    return filed.select("crash_id", "charge").dropna().distinct()
+    return filed.select("crash_id", "charge").dropna()
 
 
 def licensed_hit_and_run(spark: SparkSession, source: Source) -> DataFrame:
     """Each hit-and-run charge with each licence type held by a driver in the same crash."""
     catalog = open_catalog(spark, source)
-    charges = hit_and_run_wordings_by_crash(catalog.raw("charges"))
-    matches = skew_join(charges, licence_types_by_crash(catalog.raw("persons")), ["crash_id"])
+    charges, licences = catalog.raw("charges"), licence_types_by_crash(catalog.raw("persons"))
+    wordings = hit_and_run_wordings_by_crash(charges)
+    matches = skew_join(wordings.distinct(), licences.distinct(), ["crash_id"], sized_by=[charges])
     return matches.select("crash_id", "drvr_lic_type_id", "charge")
 
 
@@ -129,7 +130,7 @@ def top_ethnicity_by_body_style(spark: SparkSession, source: Source) -> DataFram
     """
     pairs = ethnicities_by_body_style(spark, source)
     leaders = ranking.top_per_group(pairs, "veh_body_styl_id", 1, "count", "prsn_ethnicity_id")
-    return ranking.rank_all(leaders.drop("place"), "count", "veh_body_styl_id").orderBy("place")
+    return ranking.rank_all(leaders.drop("place"), "count", "veh_body_styl_id")
 
 
 def alcohol_zip_codes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:

@@ -18,7 +18,6 @@ THETA_LOG_SIZE = 14
 TRACKED_ITEMS = 10_000
 # Sketches are merged in this many tasks before the last merge, however many splits were read.
 MERGE_TASKS = 256
-MAX_AGE = 120
 
 
 def approx_distinct_by_make(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +85,7 @@ def age_quantiles(
     severity = "prsn_injry_sev_id"
     persons = open_catalog(spark, source).rows("persons", severity, "prsn_age")
     ages = persons.select(severity, as_integer("prsn_age").alias("age"))
-    histogram = ages.groupBy(severity, "age").count().where(F.col("age").between(0, MAX_AGE))
+    histogram = ages.groupBy(severity, "age").count().where(F.col("age").between(0, labels.MAX_AGE))
     group = Window.partitionBy(severity)
     running = histogram.withColumns(
         {"people": F.sum("count").over(group), "up_to_age": F.sum("count").over(group.orderBy("age"))}

@@ -8,8 +8,9 @@ from wreckon.functions import labels
 from wreckon.functions.aggregates import sorted_set_text, total
 from wreckon.functions.digests import row_digest
 from wreckon.functions.numbers import as_integer
-from wreckon.operators.frames import cells, literal_rows, stack
+from wreckon.operators.frames import cells, literal_rows, stack, value_counts
 from wreckon.operators.joins import skew_join
+from wreckon.operators.ranking import ranking_order
 from wreckon.operators.units import per_unit, unit_keys
 from wreckon.schema import COLUMNS, MEMBERS, TABLES, UNIT_KEY
 from wreckon.sources import archives, csv_files
@@ -20,6 +21,7 @@ from wreckon.sources.sinks import store, write_result
 from wreckon.workspace import concurrently, materialize, new_folder
 
 _INJURY_PARTS = ["incap_injry_cnt", "nonincap_injry_cnt", "poss_injry_cnt"]
+_LABELLED_TABLES = ["units", "persons", "endorsements", "restrictions"]
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,24 +99,17 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """For every column of the six tables, its nulls, sentinels, integers and distinct values."""
     catalog = open_catalog(spark, source)
     tables = concurrently(spark, catalog.rows, TABLES)
-    column = ["table_name", "column_name"]
-    values = stack(
-        *(cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
-    )
-    # Each distinct value is then tested once, and the columns of an empty table still get a row.
+    names = [(name, column) for name, table in tables.items() for column in table.columns]
+    # Each distinct value is tested once, and the columns of an empty table still get a row.
     tallies = stack(
-        values.groupBy(*column, "value").count(),
-        literal_rows(
-            spark,
-            [(name, column_name) for name, table in tables.items() for column_name in table.columns],
-            "table_name string, column_name string",
-        ),
+        literal_rows(spark, names, "table_name string, column_name string"),
+        *(value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()),
     )
 
     def rows_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
-    return tallies.groupBy(*column).agg(
+    return tallies.groupBy("table_name", "column_name").agg(
         total("count").alias("total_rows"),
         rows_where(F.col("value").isNull()).alias("null_rows"),
         rows_where(F.col("value").isin(*labels.SENTINELS)).alias("sentinel_rows"),
@@ -198,3 +193,43 @@ def reconcile_injury_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
     findings = units.select(*UNIT_KEY, "tot_injry_cnt", "death_cnt", reason.alias("reason"))
     return findings.where(F.col("reason").isNotNull())
+
+
+def label_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Labels that differ from a commoner one only in case or outer spaces.
+
+    The analyses compare labels exactly, so they miss these rows or rank them on their own.
+    """
+    catalog = open_catalog(spark, source)
+
+    def tally(name: str) -> DataFrame:
+        columns = [c for c in catalog.raw(name).columns if c.endswith("_id") and c != "crash_id"]
+        return value_counts(catalog.rows(name, *columns)).withColumn("table_name", F.lit(name))
+
+    spellings = stack(*concurrently(spark, tally, _LABELLED_TABLES).values())
+    label = Window.partitionBy("table_name", "column_name", F.upper(F.trim("value")))
+    usual = F.first("value").over(label.orderBy(*ranking_order("count", "value")))
+    variants = spellings.select(
+        "table_name",
+        "column_name",
+        F.col("value").alias("variant"),
+        usual.alias("usual_label"),
+        F.col("count").alias("variant_rows"),
+    )
+    return variants.where(F.col("variant") != F.col("usual_label"))
+
+
+def reused_citation_numbers(spark: SparkSession, source: Source) -> DataFrame:
+    """Citation numbers filed in more than one crash, which points to a misfiled charge."""
+    return (
+        open_catalog(spark, source)
+        .raw("charges")
+        .where(labels.is_known("citation_nbr", ("", *labels.SENTINELS)))
+        .groupBy("citation_nbr")
+        .agg(
+            F.count_distinct("crash_id").alias("crashes"),
+            F.min("crash_id").alias("first_crash_id"),
+            F.max("crash_id").alias("last_crash_id"),
+        )
+        .where(F.col("crashes") > 1)
+    )

@@ -89,3 +89,23 @@ RECONCILE_INJURY_COUNTS = f"""
             FROM {UNITS}) u)
     WHERE reason IS NOT NULL
 """
+
+LABEL_VARIANTS = sql.union_all(
+    f"""
+    SELECT '{table}' AS table_name, column_name, variant,
+           first(variant) OVER (
+               PARTITION BY column_name, upper(trim(variant, ' ')) ORDER BY count(*) DESC, variant
+           ) AS usual_label,
+           count(*) AS variant_rows
+    FROM {sql.distinct(table)} UNPIVOT (variant FOR column_name IN (COLUMNS('_id$')))
+    WHERE column_name <> 'crash_id' GROUP BY column_name, variant QUALIFY variant <> usual_label
+    """
+    for table in TABLES
+)
+
+REUSED_CITATION_NUMBERS = f"""
+    SELECT citation_nbr, count(DISTINCT crash_id) AS crashes,
+           min(crash_id) AS first_crash_id, max(crash_id) AS last_crash_id
+    FROM charges WHERE citation_nbr <> '' AND citation_nbr NOT IN {sql.SENTINELS}
+    GROUP BY citation_nbr HAVING crashes > 1
+"""

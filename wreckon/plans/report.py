@@ -156,7 +156,9 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     _refuse_overlapping_folders(spark, config)
     delivered = archives.read_archives(spark, config.archives)
     tables = archives.read_tables(delivered, config.rejects_dir, members=config.members)
-    catalog = Catalog.from_frames(tables).deduplicate(spark)
+    # Only units and damages appear whole in a result.
+    narrow = {name: ANALYSIS_COLUMNS[name] for name in ("persons", "charges")}
+    catalog = Catalog.from_frames(tables).deduplicate(spark, columns=narrow)
 
     def stored_summary(number: int) -> Row:
         analysis = ANALYSES[number]

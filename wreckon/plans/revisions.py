@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.filesystem import child
-from wreckon.operators.frames import rows_not_in, stack
-from wreckon.operators.joins import skew_join
+from wreckon.operators.frames import stack
+from wreckon.operators.joins import rows_not_in, skew_join
 from wreckon.operators.ranking import latest_per_key, with_previous
 from wreckon.operators.units import has_unit_key, unit_keys
 from wreckon.schema import COLUMNS, UNIT_KEY
@@ -34,22 +34,10 @@ def unit_rows_not_yet_held(spark: SparkSession, source: Source) -> DataFrame:
     return rows_not_in(catalog.raw("unit_revisions").select(*COLUMNS["units"]), catalog.raw("units"))
 
 
-def apply_revisions(held: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Replace all rows of each revised unit by its winning revision, and add new units.
-
-    Rows keep the filing order of the revision they came from, so that a later call cannot put an
-    older filing over a newer one.
-    """
-    is_revised = F.col("revision_id").isNotNull()
-    contenders = stack(held.where(is_revised), applicable(revisions))
-    untouched = skew_join(held.where(~is_revised), unit_keys(revisions), UNIT_KEY, "left_anti")
-    return stack(untouched, latest_per_key(contenders, UNIT_KEY, FILING_ORDER))
-
-
 def merge_unit_revisions(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the revision feed into the stored unit table, and return that table.
+    """Replace all stored rows of each revised unit by its winning revision, and add new units.
 
     The first run starts from the source's ``units``. Each run writes the whole table as a new
     batch, so a stopped run leaves the last one in force. Revisions that name no unit are set aside.
@@ -62,10 +50,14 @@ def merge_unit_revisions(
 
     versions = BatchTable(spark, child(folder, "versions"), applicable(revisions).schema)
     last = versions.last_batch()
-    held = versions.read_batches(last, last).drop("batch")
+    # Stored winners keep their filing order and compete again, so an older filing cannot win.
+    held, is_revised = versions.read_batches(last, last), F.col("revision_id").isNotNull()
+    contenders = stack(held.where(is_revised), applicable(revisions))
+    originals = held.where(~is_revised) if last >= 0 else catalog.raw("units")
+    untouched = skew_join(originals, unit_keys(revisions), UNIT_KEY, "left_anti")
     if last < 0:
-        held = stack(held, catalog.rows("units"))
-    versions.write(apply_revisions(held, revisions), last + 1)
+        untouched = untouched.distinct()
+    versions.write(stack(untouched, latest_per_key(contenders, UNIT_KEY, FILING_ORDER)), last + 1)
     return versions.read_batches(last + 1, last + 1).drop("filed_at", "batch")
 
 

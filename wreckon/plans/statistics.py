@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import labels
 from wreckon.functions.aggregates import any_true
-from wreckon.functions.numbers import as_integer
+from wreckon.functions.numbers import as_decimal, as_integer
 from wreckon.operators import ranking
 from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
 from wreckon.operators.frames import stack
 from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
 from wreckon.operators.units import per_unit, unit_keys
 from wreckon.plans.analyses import casualty_totals
-from wreckon.schema import UNIT_KEY
+from wreckon.schema import FACTOR_COLUMNS, UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.workspace import materialize
 
@@ -62,7 +62,7 @@ def contributing_factor_ranking(spark: SparkSession, source: Source) -> DataFram
     units = open_catalog(spark, source).raw("units")
     fatal = units.where(as_integer("death_cnt") > 0).select("crash_id", F.lit(True).alias("fatal"))
     factors = (
-        skew_join(_crash_factors(units), fatal.distinct(), ["crash_id"], "left")
+        skew_join(_crash_factors(units), fatal.distinct(), ["crash_id"], "left", sized_by=[units])
         .groupBy("factor")
         .agg(F.count("*").alias("crashes"), F.count("fatal").alias("fatal_crashes"))
         .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
@@ -197,3 +197,57 @@ def airbag_fatality_by_damage(spark: SparkSession, source: Source) -> DataFrame:
         rate = F.try_divide(deaths, count)
         measures += [count.alias(f"{name}_drivers"), rate.alias(f"{name}_death_rate")]
     return drivers.join(levels.dropna(), UNIT_KEY).groupBy("damage_level").agg(*measures)
+
+
+def unrecorded_alcohol_by_state(
+    spark: SparkSession, source: Source, legal_limit: float = 0.08
+) -> DataFrame:
+    """Per licence state, the drivers tested at or over the limit, and those with no alcohol factor.
+
+    The alcohol analyses go by the factor alone, so ``unrecorded`` is what they miss.
+    """
+    catalog = open_catalog(spark, source)
+    is_over_limit = as_decimal("prsn_bac_test_rslt") >= legal_limit
+    drivers = catalog.raw("persons").where(labels.is_any_driver() & is_over_limit)
+    vehicles = per_unit(catalog.raw("units")).agg(
+        any_true(labels.has_factor("ALCOHOL")).alias("recorded")
+    )
+    return (
+        unit_keys(drivers, "drvr_lic_state_id")
+        .join(vehicles, UNIT_KEY)
+        .groupBy("drvr_lic_state_id")
+        .agg(F.count("*").alias("over_limit"), F.count_if(~F.col("recorded")).alias("unrecorded"))
+        .withColumn("unrecorded_share", F.col("unrecorded") / F.col("over_limit"))
+    )
+
+
+def fault_ratio_by_age(spark: SparkSession, source: Source, band_years: int = 10) -> DataFrame:
+    """How often each age band caused a two-unit crash, against how often it was the other party.
+
+    The records do not say how much anyone drives. But where only one of two units has a
+    contributing factor, the other is close to a random draw from the traffic, so the ratio allows
+    for mileage (quasi-induced exposure).
+    """
+    catalog = open_catalog(spark, source)
+    has_factor = F.size(labels.named_factors(FACTOR_COLUMNS)) > 0
+    roles = (
+        per_unit(catalog.raw("units"))
+        .agg(any_true(has_factor).alias("at_fault"))
+        .groupBy("crash_id")
+        .agg(
+            ((F.count("*") == 2) & (F.count_if("at_fault") == 1)).alias("is_clear"),
+            F.max_by("unit_nbr", "at_fault").alias("causer"),
+            F.min_by("unit_nbr", "at_fault").alias("other"),
+        )
+        .where("is_clear")
+        .selectExpr("crash_id", "stack(2, causer, true, other, false) AS (unit_nbr, caused)")
+    )
+    age = as_integer("prsn_age")
+    drivers = catalog.raw("persons").where(labels.is_any_driver() & age.between(0, labels.MAX_AGE))
+    return (
+        unit_keys(drivers.withColumn("age_from", age - age % band_years), "age_from")
+        .join(roles, UNIT_KEY)
+        .groupBy("age_from")
+        .agg(F.count_if("caused").alias("at_fault"), F.count_if(~F.col("caused")).alias("blameless"))
+        .withColumn("fault_ratio", F.try_divide("at_fault", "blameless"))
+    )

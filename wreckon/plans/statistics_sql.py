@@ -115,3 +115,30 @@ AIRBAG_FATALITY_BY_DAMAGE = f"""
       AND damage_level IS NOT NULL
     GROUP BY damage_level
 """
+
+UNRECORDED_ALCOHOL_BY_STATE = f"""
+    SELECT drvr_lic_state_id, count(DISTINCT (crash_id, unit_nbr)) AS over_limit,
+           over_limit - count(DISTINCT (crash_id, unit_nbr)) FILTER ({sql.ALCOHOL}) AS unrecorded,
+           unrecorded / over_limit AS unrecorded_share
+    FROM persons JOIN units {OWN_UNIT}
+    WHERE prsn_type_id LIKE 'DRIVER%' AND {sql.decimal("prsn_bac_test_rslt")} >= 0.08
+    GROUP BY drvr_lic_state_id
+"""
+
+FAULT_RATIO_BY_AGE = f"""
+    WITH roles AS (
+        SELECT crash_id, unit_nbr, max(if(
+            contrib_factr_1_id NOT IN ('NA', 'NONE') OR contrib_factr_2_id NOT IN ('NA', 'NONE'),
+            1, 0)) AS caused
+        FROM units WHERE {sql.HAS_UNIT_KEY} GROUP BY crash_id, unit_nbr
+        WINDOW crash AS (PARTITION BY crash_id)
+        QUALIFY count(*) OVER crash = 2 AND sum(caused) OVER crash = 1
+    ), drivers AS (
+        SELECT DISTINCT crash_id, unit_nbr, {sql.integer("prsn_age")} // 10 * 10 AS age_from
+        FROM persons
+        WHERE prsn_type_id LIKE 'DRIVER%' AND {sql.integer("prsn_age")} BETWEEN 0 AND 120
+    )
+    SELECT age_from, sum(caused)::BIGINT AS at_fault, count(*) - at_fault AS blameless,
+           at_fault / nullif(blameless, 0) AS fault_ratio
+    FROM drivers JOIN roles {OWN_UNIT} GROUP BY age_from
+"""

@@ -1,5 +1,9 @@
 """Names and columns of the six record tables. Every column is a nullable string."""
 
+from collections.abc import Iterable
+
+from pyspark.sql.types import StringType, StructField, StructType
+
 COLUMNS = {
     "units": """
         crash_id unit_nbr unit_desc_id veh_parked_fl veh_hnr_fl veh_lic_state_id vin
@@ -58,3 +62,7 @@ UNIT_KEY = ["crash_id", "unit_nbr"]
 
 FACTOR_COLUMNS = ["contrib_factr_1_id", "contrib_factr_2_id"]
 ALL_FACTOR_COLUMNS = [*FACTOR_COLUMNS, "contrib_factr_p1_id"]
+
+
+def text_schema(columns: Iterable[str]) -> StructType:
+    return StructType([StructField(column, StringType()) for column in columns])

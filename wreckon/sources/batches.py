@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wreckon.filesystem import child, list_names
-from wreckon.operators.frames import literal_rows, rows_not_in
+from wreckon.operators.frames import literal_rows
+from wreckon.operators.joins import rows_not_in
 from wreckon.sources.sinks import is_complete, write_result
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.filesystem import child
 from wreckon.functions.digests import quoted
-from wreckon.operators.frames import distinct_records
+from wreckon.operators.frames import narrowed
 from wreckon.schema import ANALYSIS_COLUMNS, TABLES
 from wreckon.sources.files import has_suffix, locate
 from wreckon.sources.sinks import store
@@ -51,7 +51,7 @@ class Catalog:
         table = self.raw(name)
         if self._deduplicated:
             return table.select(*columns) if columns else table
-        return distinct_records(table, columns) if columns else table.distinct()
+        return narrowed(table, columns).distinct().select(*columns) if columns else table.distinct()
 
     def deduplicate(
         self,

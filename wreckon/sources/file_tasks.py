@@ -79,7 +79,7 @@ def row_task(expand: Callable[..., Iterable[tuple]], schema: pa.Schema) -> Calla
 def inspect_archive(members: Mapping[str, str], path, content, location, delivered_at):
     """Yield the archive's path, delivery time, SHA-256, status and bad members."""
     with _open_file(content, location) as file:
-        digest = _sha256(_blocks(file))
+        _, digest = _measure(_blocks(file))
         with _open_zip(file) as archive:
             yield path, delivered_at, digest, *_check(archive, members.values())
 
@@ -121,8 +121,8 @@ def extract_archive(target: str, path, content, location):
         for name, entry in entries.items():
             stored_at = f"{target}/{safe_name(path)}/{_member_path(name, folders)}"
             with archive.open(entry) as member:
-                digest = _sha256(_copied_blocks(member, stored_at))
-            yield path, name, entry.file_size, digest, stored_at, None
+                size, digest = _measure(_copied_blocks(member, stored_at))
+            yield path, name, size, digest, stored_at, None
 
 
 def read_range(range_bytes: int, path, location, piece):
@@ -179,9 +179,11 @@ def _entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
 def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
     try:
         with archive.open(entry) as member:
-            return sum(map(len, _blocks(member))) == entry.file_size
+            while member.read(PIECE_BYTES):
+                pass
     except _DAMAGE:
         return False
+    return True
 
 
 @contextmanager
@@ -224,11 +226,13 @@ def _copied_blocks(file: BinaryIO, location: str) -> Iterator[bytes]:
     system.move(unfinished, path)
 
 
-def _sha256(blocks: Iterable[bytes]) -> str:
-    digest = hashlib.sha256()
+def _measure(blocks: Iterable[bytes]) -> tuple[int, str]:
+    """The length and SHA-256 of some bytes."""
+    size, digest = 0, hashlib.sha256()
     for block in blocks:
+        size += len(block)
         digest.update(block)
-    return digest.hexdigest()
+    return size, digest.hexdigest()
 
 
 def _text(lines: bytes) -> str:

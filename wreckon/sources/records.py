@@ -71,8 +71,13 @@ def parse_records(pieces: DataFrame, names: Column, width: int) -> DataFrame:
     return parsed.withColumn("fields", fields).drop("header", "lines", "line", "_is_wide", "_parsed")
 
 
+def field_at(index: int) -> str:
+    """SQL for a parsed record's value under the name with that index."""
+    return f"get(fields, get(positions, {index}))"
+
+
 def read_columns(pieces: DataFrame, columns: Sequence[str], origin: Sequence[str] = ()) -> DataFrame:
     """The named columns of every record as text, after the `origin` columns of its piece."""
     records = parse_records(pieces, F.lit(list(columns)), len(columns))
-    values = (f"get(fields, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns))
+    values = (f"{field_at(at)} AS {quoted(name)}" for at, name in enumerate(columns))
     return records.selectExpr(*origin, *values)

@@ -12,15 +12,16 @@ from pyspark.sql.types import StructType
 
 from wreckon.filesystem import child
 from wreckon.functions import labels
-from wreckon.operators.frames import distinct_records
+from wreckon.operators.frames import narrowed
 from wreckon.operators.joins import skew_join
 from wreckon.operators.ranking import rank_all
 from wreckon.plans import analyses
 from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import open_catalog
+from wreckon.streaming.repeats import first_arrivals
 from wreckon.streaming.runner import run_stream, stream_table
 from wreckon.streaming.upserts import UpsertTable
-from wreckon.workspace import materialize, new_folder
+from wreckon.workspace import materialize, materialized, new_folder
 
 
 def stream_male_fatality_alerts(
@@ -32,7 +33,7 @@ def stream_male_fatality_alerts(
 ) -> DataFrame:
     """Publish a crash once more than two males are killed in it, and its count as that rises."""
     deaths = stream_table(spark, data_dir, "persons").where(labels.is_killed_male())
-    crashes = distinct_records(deaths, ["crash_id"]).groupBy("crash_id").count()
+    crashes = first_arrivals(narrowed(deaths, ["crash_id"])).groupBy("crash_id").count()
     return _publish(crashes.where(F.col("count") > more_than), ["crash_id"], output_dir, watch)
 
 
@@ -41,7 +42,7 @@ def stream_casualty_makes(
 ) -> DataFrame:
     """Keep each make's injuries plus deaths current, and return the league table."""
     units = stream_table(spark, data_dir, "units").where(labels.is_known("veh_make_id"))
-    records = distinct_records(units, ["veh_make_id", "tot_injry_cnt", "death_cnt"])
+    records = first_arrivals(narrowed(units, ["veh_make_id", "tot_injry_cnt", "death_cnt"]))
     totals = _publish(analyses.casualties_by_make(records), ["veh_make_id"], output_dir, watch)
     return rank_all(totals, "tot_casualties", "veh_make_id")
 
@@ -59,7 +60,7 @@ def stream_daily_revisions(
         "revision_id", F.col("filed_at").cast("date").alias("filed_day"), delay.alias("seconds")
     )
     days = (
-        revisions.dropDuplicates(["revision_id"])
+        first_arrivals(revisions, "revision_id")
         .groupBy("filed_day")
         .agg(
             F.count("*").alias("revisions"),
@@ -85,17 +86,18 @@ def stream_alcohol_zip_counts(
     homes = materialize(persons.groupBy("crash_id", "drvr_zip").agg(F.count("*").alias("people")))
 
     def add_to_totals(units: DataFrame, batch: int) -> None:
-        crashes = materialize(units.groupBy("crash_id").agg(F.count("*").alias("units")))
-        added = (
-            skew_join(homes, crashes, ["crash_id"])
-            .groupBy("drvr_zip")
-            .agg(F.sum(F.col("units") * F.col("people")).alias("added"))
-            .join(totals.read(as_of=batch - 1), "drvr_zip", "left")
-        )
-        totals.upsert(added.withColumn("count", F.zeroifnull("count") + F.col("added")), batch)
+        with materialized(units.groupBy("crash_id").agg(F.count("*").alias("units"))) as crashes:
+            changed = (
+                skew_join(homes, crashes, ["crash_id"])
+                .groupBy("drvr_zip")
+                .agg(F.sum(F.col("units") * F.col("people")).alias("added"))
+                .join(totals.read(as_of=batch - 1), "drvr_zip", "left")
+                .withColumn("count", F.zeroifnull("count") + F.col("added"))
+            )
+            totals.upsert(changed, batch)
 
     units = stream_table(spark, data_dir, "units").where(labels.has_factor("ALCOHOL"))
-    records = distinct_records(units, ["crash_id"])
+    records = first_arrivals(narrowed(units, ["crash_id"]))
     run_stream(spark, records.writeStream.foreachBatch(add_to_totals), folder, watch)
     return totals.read()
 
@@ -110,7 +112,7 @@ def stream_hit_and_run_matches(
     folder = output_dir or new_folder(spark, "stream")
     licences = analyses.licence_types_by_crash(stream_table(spark, data_dir, "persons"))
     charges = analyses.hit_and_run_wordings_by_crash(stream_table(spark, data_dir, "charges"))
-    matches = licences.join(charges, "crash_id")
+    matches = first_arrivals(licences).join(first_arrivals(charges), "crash_id")
     table = child(folder, "table")
     run_stream(spark, matches.writeStream.format("parquet").option("path", table), folder, watch)
     return spark.read.schema(matches.schema).parquet(table)

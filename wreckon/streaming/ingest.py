@@ -5,21 +5,21 @@ Started again with the same output folder, a job goes on where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wreckon.filesystem import child
 from wreckon.functions.digests import array_digest
 from wreckon.operators.ranking import latest_per_key
 from wreckon.plans.ingest import count_tables
 from wreckon.plans.revisions import FILING_ORDER, applicable
-from wreckon.schema import COLUMNS, TABLES, UNIT_KEY
+from wreckon.schema import COLUMNS, TABLES, UNIT_KEY, text_schema
 from wreckon.sources import archives
 from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import Catalog
-from wreckon.sources.records import parse_records
+from wreckon.sources.records import field_at, parse_records
+from wreckon.streaming.repeats import first_arrivals
 from wreckon.streaming.runner import run_stream, stream_table
 from wreckon.streaming.upserts import UpsertTable
-from wreckon.workspace import concurrently, materialize, new_folder
+from wreckon.workspace import concurrently, materialized, new_folder
 
 _STORED_COLUMNS = COLUMNS | {archives.REJECTS: ["archive_path", "reason"]}
 
@@ -33,25 +33,18 @@ def stream_archive_ingest(
     """
     folder = output_dir or new_folder(spark, "stream")
     tables = {
-        name: BatchTable(
-            spark, child(folder, name), StructType([StructField(c, StringType()) for c in columns])
-        )
+        name: BatchTable(spark, child(folder, name), text_schema(columns))
         for name, columns in _STORED_COLUMNS.items()
     }
 
     def append(new_rows: DataFrame, batch: int) -> None:
-        by_table = materialize(new_rows, "table_name")
-
-        def write(name: str) -> None:
-            columns = (f"values[{at}] AS {c}" for at, c in enumerate(_STORED_COLUMNS[name]))
-            tables[name].write(by_table.where(F.col("table_name") == name).selectExpr(*columns), batch)
-
-        concurrently(spark, write, tables)
+        with materialized(new_rows, "table_name") as rows:
+            concurrently(spark, lambda name: tables[name].write(_rows_of(rows, name), batch), tables)
         archives.log_rejects(tables[archives.REJECTS].read_batches(batch, batch))
 
     arriving = archives.in_data_folder(spark, data_dir, streaming=True)
     rows = _rows_of_all_tables(archives.cut_into_pieces(arriving))
-    unseen = rows.withColumn("digest", array_digest("values")).dropDuplicates(["table_name", "digest"])
+    unseen = first_arrivals(rows.withColumn("digest", array_digest("values")), "table_name", "digest")
     run_stream(spark, unseen.drop("digest").writeStream.foreachBatch(append), folder, watch)
     stored = Catalog.from_frames({name: tables[name].read() for name in TABLES}, deduplicated=True)
     return count_tables(stored).drop("raw_rows")
@@ -63,14 +56,20 @@ def _rows_of_all_tables(pieces: DataFrame) -> DataFrame:
     columns = F.coalesce(*(F.when(table == name, F.lit(COLUMNS[name])) for name in TABLES))
     # An unusable archive has no lines, so its reason stands in as one to carry it through.
     pieces = pieces.withColumn("lines", F.coalesce("lines", F.array("reason")))
-    records = parse_records(pieces, columns, max(map(len, COLUMNS.values())))
-    values = F.transform("positions", lambda position: F.get("fields", position))
+    width = max(map(len, COLUMNS.values()))
+    records = parse_records(pieces, columns, width)
+    values = F.expr(f"slice(array({', '.join(map(field_at, range(width)))}), 1, size(positions))")
     return records.select(
         F.coalesce(table, F.lit(archives.REJECTS)).alias("table_name"),
         F.when(is_reject, F.array("archive_path", "reason")).otherwise(values).alias("values"),
     )
 
 
+def _rows_of(rows: DataFrame, table: str) -> DataFrame:
+    columns = (f"values[{at}] AS {column}" for at, column in enumerate(_STORED_COLUMNS[table]))
+    return rows.where(F.col("table_name") == table).selectExpr(*columns)
+
+
 def stream_latest_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, watch: str | None = None
 ) -> DataFrame:

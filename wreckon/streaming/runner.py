@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wreckon.filesystem import child
-from wreckon.schema import COLUMNS
+from wreckon.schema import COLUMNS, text_schema
 from wreckon.sources.files import locate, stream_parquet
 
 # No record is ever too late, so there is no watermark and the state grows with the distinct
@@ -21,17 +21,18 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = Lock()
+_REVISION_COLUMNS = "revision_id long, filed_at timestamp_ntz, received_at timestamp_ntz"
 
-_SCHEMAS = {name: ", ".join(f"{c} string" for c in columns) for name, columns in COLUMNS.items()}
-_SCHEMAS["unit_revisions"] = (
-    f"revision_id long, filed_at timestamp_ntz, received_at timestamp_ntz, {_SCHEMAS['units']}"
-)
+_starting = Lock()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, as its Parquet files appear."""
-    return stream_parquet(spark, locate(spark, data_dir, name), _SCHEMAS[name])
+    """A table of the data folder, as its Parquet files appear. It may start out with none."""
+    if name == "unit_revisions":
+        schema = f"{_REVISION_COLUMNS}, {text_schema(COLUMNS['units']).toDDL()}"
+    else:
+        schema = text_schema(COLUMNS[name])
+    return stream_parquet(spark, locate(spark, data_dir, name), schema)
 
 
 def run_stream(

@@ -5,8 +5,9 @@ Nothing lives only in an executor's memory or on its disk, so losing one costs a
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-_made_folders: list[str] = []
+# Small row groups, also where each row is a whole piece of a file, let the output of one large
+# task be read back by many.
+_STAGE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
+_made_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     folder = child(shared_folder(spark), f"wreckon-{label}-{uuid.uuid4().hex}")
-    _made_folders.append(folder)
+    _made_folders.add(folder)
     return folder
 
 
@@ -47,9 +52,8 @@ def clean_up(spark: SparkSession) -> None:
 
     DataFrames that jobs returned earlier may read from them, so call this last.
     """
-    while _made_folders:
-        system, path = hadoop_path(spark, _made_folders.pop())
-        system.delete(path, True)
+    for folder in list(_made_folders):
+        _remove_own(spark, folder)
 
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
@@ -58,10 +62,17 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, the table has a true size for Spark's broadcast decisions, and later
     readers skip the columns and partitions that they do not need.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _write_and_read(df, new_folder(df.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def materialized(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
+    folder = new_folder(df.sparkSession, "stage")
+    try:
+        yield _write_and_read(df, folder, partition_by)
+    finally:
+        _remove_own(df.sparkSession, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -77,3 +88,14 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def _write_and_read(df: DataFrame, folder: str, partition_by: Iterable[str]) -> DataFrame:
+    df.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    _made_folders.remove(folder)
+    system, path = hadoop_path(spark, folder)
+    system.delete(path, True)
