@@ -14,7 +14,14 @@ from tests.support import SOME_TIME, add_rows, csv_text, packed, write_tables, z
 from wreckon.schema import ALL_FACTOR_COLUMNS, COLUMNS, MEMBERS
 
 _ODD_NUMBERS = ["01", " 1", "1 ", "+1", "-1", "1.5", ".5", "1.", "1e1", "1d", "NaN", "NA", "\t1"]
-_COUNTS = [*"0000000011111112", *_ODD_NUMBERS, "1\n", "2147483647", "2147483648", "\N{SUPERSCRIPT ONE}"]
+_COUNTS = [
+    *"0000000011111112",
+    *_ODD_NUMBERS,
+    "1\n",
+    "2147483647",
+    "2147483648",
+    "\N{SUPERSCRIPT ONE}",
+]
 _STATES = [a + b for a in "ABCDEF" for b in "VWXYZ"] + ["NA", "UNKNOWN", "07", " 9", "1.0", "av"]
 _SCALES = ["NO DAMAGE", "LEVEL 2", "LEVEL 4", "LEVEL 5", "LEVEL 7 WRECKED", "LEVEL 10", "55", "NA"]
 _FACTORS = ["IMPAIRED - ALCOHOL", "Alcohol", "ABOVE POSTED SPEED", "GLARE", "A|B", "NA", "NONE"]
@@ -53,8 +60,9 @@ _VALUES = {
         *["LEARNER PERMIT", "UNLICENSED", "UNKNOWN", "NA"],
     ],
     "charge": [
-        *["SPEEDING", "speeding", "HIT AND RUN", "dwi; hit and run ", "HIT  AND RUN", "A_B A B A B"],
-        *[", SPEED, HIT AND RUN,", 'IGNORED "HALT" SIGN', "sin póliza", "a\\b", "TWO\r\nLINES", "§"],
+        *["SPEEDING", "speeding", "HIT AND RUN", "dwi; hit and run ", "HIT  AND RUN"],
+        *[", SPEED, HIT AND RUN,", 'IGNORED "HALT" SIGN', "A_B A B A B"],
+        *["sin póliza", "a\\b", "TWO\r\nLINES", "§"],
     ],
     "damaged_property": ["NONE", "none", "NO DAMAGES", "CANNONEER", "FENCE", 'PIPE, 12" WIDE'],
     **dict.fromkeys(ALL_FACTOR_COLUMNS, _FACTORS),
@@ -85,9 +93,10 @@ def random_rows(chance: random.Random, table: str, count: int) -> list[dict]:
 def _random_csv(chance: random.Random, table: str) -> str:
     columns = chance.sample(COLUMNS[table], len(COLUMNS[table]) - chance.randrange(2))
     columns = [f"extra_{n}" for n in range(chance.choice([0, 1, 9]))] + columns
+    numbers = ["-007", "2147483648", " 1", "1e3", "9" * 20]
     rows = [
-        {column: value and value.replace("\n", "").replace("\r", "") for column, value in row.items()}
-        | {f"extra_{n}": text for n, text in enumerate(["-007", "2147483648", " 1", "1e3", "9" * 20])}
+        {column: value and "".join(value.splitlines()) for column, value in row.items()}
+        | {f"extra_{n}": number for n, number in enumerate(numbers)}
         for row in random_rows(chance, table, chance.choice([0, 5, 10, 10]))
     ]
     ending = chance.choice(["\n", "\r\n"])
@@ -125,7 +134,10 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     tables["unit_revisions"] = _random_revisions(chance, tables["units"])
     deliveries = [{MEMBERS[name]: _random_csv(chance, name) for name in COLUMNS} for _ in range(5)]
     tables["archives"] = packed(
-        {f"in/{number}.zip": zip_bytes(files.items()) for number, files in enumerate(deliveries * 2)}
+        {
+            f"in/{number}.zip": zip_bytes(files.items())
+            for number, files in enumerate(deliveries * 2)
+        }
     )
     tables["csv_files"] = [
         {"file_path": f"in/{number}/{name}", "delivered_at": SOME_TIME, "csv_text": text}

@@ -23,7 +23,11 @@ from wreckon.sources import csv_files
 _TIME = pa.timestamp("us")
 SCHEMAS = {name: [(column, pa.string()) for column in columns] for name, columns in COLUMNS.items()}
 SCHEMAS |= {
-    "archives": [("archive_path", pa.string()), ("delivered_at", _TIME), ("zip_bytes", pa.binary())],
+    "archives": [
+        ("archive_path", pa.string()),
+        ("delivered_at", _TIME),
+        ("zip_bytes", pa.binary()),
+    ],
     "csv_files": [("file_path", pa.string()), ("delivered_at", _TIME), ("csv_text", pa.string())],
     "unit_revisions": [
         ("revision_id", pa.int64()),
@@ -104,7 +108,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "ROWS_PER_SPLIT", 4)
         patch.setattr(ranking, "ROWS_PER_BLOCK", 3)
         patch.setattr(baskets, "ITEMS_PER_STRIP", 2)
-        patch.setattr(csv_files, "LINES_PER_PIECE", 3)
+        patch.setattr(csv_files, "PIECE_LENGTH", 7)
         yield
 
 
@@ -114,11 +118,16 @@ def csv_text(columns: list[str], rows: Iterable[Mapping], ending: str = "\n") ->
             return '"' + value.replace('"', '\\"') + '"'
         return value or ""
 
-    lines = [",".join(columns).upper(), *(",".join(field(row.get(c)) for c in columns) for row in rows)]
+    lines = [
+        ",".join(columns).upper(),
+        *(",".join(field(row.get(c)) for c in columns) for row in rows),
+    ]
     return ending.join(lines) + ending
 
 
-def zip_bytes(files: Iterable[tuple[str, str | bytes]], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+def zip_bytes(
+    files: Iterable[tuple[str, str | bytes]], method: int = zipfile.ZIP_DEFLATED
+) -> bytes:
     buffer = io.BytesIO()
     with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w") as archive:
         for name, content in files:

@@ -36,7 +36,7 @@ STATEMENTS |= {f"store_{name}": sql for name, sql in STATEMENTS.items() if f"sto
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
 def outcomes(request, spark):
-    """A data folder and each selected job's result on it. The jobs run side by side to save time."""
+    """A data folder and each selected job's result on it. The jobs run side by side."""
     folder = request.getfixturevalue(request.param)
     own_tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in own_tests)

@@ -56,7 +56,9 @@ def crashes(tmp_path_factory):
         return [{k: v or None for k, v in row.items()} for row in csv.DictReader(text.splitlines())]
 
     texts = {"units": UNITS, "persons": PERSONS, "charges": CHARGES, "damages": DAMAGES}
-    return write_tables(tmp_path_factory.mktemp("crashes"), **{k: rows(v) for k, v in texts.items()})
+    return write_tables(
+        tmp_path_factory.mktemp("crashes"), **{k: rows(v) for k, v in texts.items()}
+    )
 
 
 @pytest.mark.parametrize(

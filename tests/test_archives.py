@@ -11,10 +11,12 @@ from tests import support
 from tests.support import bag, delivery, listed, packed, write_files, write_tables, zip_bytes
 from wreckon.plans import ingest, quality
 from wreckon.schema import MEMBERS, TABLES
-from wreckon.sources import archives, file_tasks, files
+from wreckon.sources import archives, file_tasks
 from wreckon.sources.sinks import read_result
 
-GOOD = delivery(units=[{"crash_id": "1"}] * 2, damages=[{"crash_id": "1", "damaged_property": "GATE"}])
+GOOD = delivery(
+    units=[{"crash_id": "1"}] * 2, damages=[{"crash_id": "1", "damaged_property": "GATE"}]
+)
 STORED = zip_bytes([*GOOD.items(), ("Data/", ""), ("note.txt", "hello")], method=0)
 ARCHIVES = {
     "good.zip": zip_bytes(GOOD.items()),
@@ -37,13 +39,15 @@ def inbox(request, tmp_path, monkeypatch):
     if request.param == "packed":
         return write_tables(tmp_path / "data", archives=packed(ARCHIVES))
     if request.param == "folder of large files":
-        monkeypatch.setattr(files, "INLINE_BYTES", 0)
+        monkeypatch.setattr(archives, "INLINE_BYTES", 0)
     write_files(tmp_path / "data" / "archives", ARCHIVES)
     return str(tmp_path / "data")
 
 
 def rejects_in(spark, folder):
-    return bag(read_result(spark, str(folder / archives.REJECTS), "archive_path string, reason string"))
+    return bag(
+        read_result(spark, str(folder / archives.REJECTS), "archive_path string, reason string")
+    )
 
 
 def test_only_usable_archives_give_rows_and_the_others_are_reported(spark, inbox, tmp_path, caplog):
@@ -86,7 +90,9 @@ def test_a_storage_failure_is_not_taken_for_a_damaged_archive(monkeypatch):
         def readinto(self, buffer):
             raise OSError("connection reset")
 
-    monkeypatch.setattr(file_tasks, "_open_file", lambda *_: file_tasks._StoredFile(Unreachable(STORED)))
+    monkeypatch.setattr(
+        file_tasks, "_open_file", lambda *_: file_tasks._StoredFile(Unreachable(STORED))
+    )
     with pytest.raises(file_tasks.StorageError):
         list(file_tasks.cut_archive(MEMBERS, TABLES, "x.zip", None, "file:/x.zip"))
 
@@ -100,21 +106,42 @@ def test_unpacking_skips_damaged_archives_and_a_rerun_replaces_files(spark, inbo
 
     content = GOOD[MEMBERS["units"]].encode()
     assert units.read_bytes() == content
-    assert ("good.zip", MEMBERS["units"], len(content), hashlib.sha256(content).hexdigest()) in listing
+    assert (
+        "good.zip",
+        MEMBERS["units"],
+        len(content),
+        hashlib.sha256(content).hexdigest(),
+    ) in listing
     assert {row[0] for row in listing} == {"good.zip", "sent again/good.zip", "incomplete.zip"}
     assert sum(path.is_file() for path in (out / "files").rglob("*")) == len(listing) == 16
-    assert {path for path, _ in rejects_in(spark, out)} == {"bad_note.zip", "bad_member.zip", "cut_off.zip"}
+    assert {path for path, _ in rejects_in(spark, out)} == {
+        "bad_note.zip",
+        "bad_member.zip",
+        "cut_off.zip",
+    }
 
 
 def test_every_member_stays_in_its_archives_folder(spark, tmp_path):
-    names = ["../../up", f"{tmp_path}/absolute", "a", "a/b", "a//b", "..", "x" * 300, "é%2F", "t.gz"]
+    names = [
+        "../../up",
+        f"{tmp_path}/absolute",
+        "a",
+        "a/b",
+        "a//b",
+        "..",
+        "x" * 300,
+        "é%2F",
+        "t.gz",
+    ]
     members = [("a", "overridden"), *((name, name) for name in names)]
     data = write_tables(tmp_path / "data", archives=packed({"../x.zip": zip_bytes(members)}))
     listing = ingest.unpack_archives(spark, data, str(tmp_path / "out"))
 
     assert bag(listing.select("member_name")) == bag(zip(names))
     (own_folder,) = (tmp_path / "out" / "files").iterdir()
-    assert sorted(path.read_text() for path in own_folder.rglob("*") if path.is_file()) == sorted(names)
+    assert sorted(
+        path.read_text() for path in own_folder.rglob("*") if path.is_file()
+    ) == sorted(names)
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
@@ -128,7 +155,12 @@ def test_ingested_tables_equal_those_read_by_hand(spark, request, tmp_path, monk
     for name in TABLES:
         kept = {record[1:] for record in records[name]}
         assert bag(spark.read.parquet(str(tmp_path / name))) == bag(kept)
-        assert (name, len(records[name]), len(kept), len({row[0] for row in kept} - {None})) in counts
+        assert (
+            name,
+            len(records[name]),
+            len(kept),
+            len({row[0] for row in kept} - {None}),
+        ) in counts
 
 
 def test_no_archives_give_six_empty_tables(spark, empty_dir):

@@ -29,7 +29,9 @@ def test_an_absent_column_is_named(spark, tmp_path):
 
 
 def test_csv_tables_stay_text_and_their_own_columns_count_in_repeats(spark, tmp_path):
-    write_files(tmp_path, {"c.csv": "CRASH_ID,CHARGE,A.B,C,D,E\n01,NA,1,,,\n01,NA,1,,,\n01,NA,,1,,\n"})
+    write_files(
+        tmp_path, {"c.csv": "CRASH_ID,CHARGE,A.B,C,D,E\n01,NA,1,,,\n01,NA,1,,,\n01,NA,,1,,\n"}
+    )
     catalog = Catalog.from_locations(spark, {"charges": str(tmp_path / "c.csv")})
     assert listed(catalog.rows("charges", "crash_id", "charge")) == [("01", "NA")] * 2
 
@@ -93,4 +95,6 @@ def test_revisions_merge_to_the_same_table_in_any_batches(spark, awkward_dir, tm
 
     assert bag(merged) == bag(run_sql(awkward_dir, revisions_sql.MERGE_UNIT_REVISIONS).fetchall())
     keyless = {row["revision_id"] for row in feed if None in (row["crash_id"], row["unit_nbr"])}
-    assert bag(spark.read.parquet(str(out / "set_aside")).select("revision_id")) == bag(zip(keyless))
+    assert bag(
+        spark.read.parquet(str(out / "set_aside")).select("revision_id")
+    ) == bag(zip(keyless))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import bag, listed, write_files
 from wreckon.plans import ingest, quality
-from wreckon.sources import csv_files, files
+from wreckon.sources import csv_files
 from wreckon.sources.records import read_columns
 
 
 @pytest.fixture(params=["whole", "in ranges"])
 def either_file_size(request, monkeypatch):
     if request.param == "in ranges":
-        monkeypatch.setattr(files, "INLINE_BYTES", 0)
-        monkeypatch.setattr(csv_files, "RANGE_BYTES", 7)
+        monkeypatch.setattr(csv_files, "INLINE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "PIECE_LENGTH", 7)
 
 
 def read(spark, folder, columns):
@@ -53,7 +53,9 @@ def test_random_values_survive_a_round_trip(spark, tmp_path, unknown_columns):
 
 
 def test_a_folder_reads_like_the_packed_table(spark, small_dir, tmp_path):
-    texts = {row["file_path"]: row["csv_text"] for row in support.stored_rows(small_dir, "csv_files")}
+    texts = {
+        row["file_path"]: row["csv_text"] for row in support.stored_rows(small_dir, "csv_files")
+    }
     write_files(tmp_path / "csv_files", texts)
     assert bag(ingest.scan_csv(spark, str(tmp_path))) == bag(ingest.scan_csv(spark, small_dir))
 
@@ -77,11 +79,20 @@ def test_malformed_records_are_set_aside_with_their_lines(spark, tmp_path, eithe
 
 
 def test_tables_are_stored_with_the_types_that_fit_all_files(spark, tmp_path):
-    texts = {"1/t.csv": "ZIP,BIG,PADDED,MIXED,NONE\n01234,1,1,1,\n", "2/t.csv": "mixed,padded,big\nNA, 2,3000000000"}
+    texts = {
+        "1/t.csv": "ZIP,BIG,PADDED,MIXED,NONE\n01234,1,1,1,\n",
+        "2/t.csv": "mixed,padded,big\nNA, 2,3000000000",
+    }
     write_files(tmp_path / "csv_files", texts)
     ingest.scan_csv_inferred(spark, str(tmp_path), str(tmp_path / "out"))
     typed = spark.read.parquet(str(tmp_path / "out" / "t.csv.parquet"))
-    expected = {"zip": "int", "big": "bigint", "padded": "double", "mixed": "string", "none": "string"}
+    expected = {
+        "zip": "int",
+        "big": "bigint",
+        "padded": "double",
+        "mixed": "string",
+        "none": "string",
+    }
     assert dict(typed.dtypes) == expected
     assert bag(typed.select(*expected)) == bag(
         [(1234, 1, 1.0, "1", None), (None, 3_000_000_000, 2.0, "NA", None)]

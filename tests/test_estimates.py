@@ -24,7 +24,10 @@ def test_small_distinct_counts_are_exact(spark, request, data):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark, tmp_path):
-    rows = [{"crash_id": str(n // 2), "vin": f"{n:017}", "veh_make_id": "AB"[n % 2]} for n in range(80_000)]
+    rows = [
+        {"crash_id": str(n // 2), "vin": f"{n:017}", "veh_make_id": "AB"[n % 2]}
+        for n in range(80_000)
+    ]
     add_rows(tmp_path, "units", rows)
     once = listed(estimates.approx_distinct_by_make(spark, str(tmp_path)).drop("raw_rows"))
     for is_total, _, crashes, vehicles in once:
@@ -32,7 +35,9 @@ def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark, tmp
         assert vehicles == pytest.approx(80_000 if is_total else 40_000, rel=0.03)
 
     add_rows(tmp_path, "units", random.Random(0).sample(rows, 50_000))
-    assert bag(estimates.approx_distinct_by_make(spark, str(tmp_path)).drop("raw_rows")) == bag(once)
+    assert bag(
+        estimates.approx_distinct_by_make(spark, str(tmp_path)).drop("raw_rows")
+    ) == bag(once)
 
 
 def test_frequent_zips_stand_out_from_more_values_than_the_sketch_holds(spark, tmp_path):

@@ -7,7 +7,9 @@ from wreckon.functions.digests import array_digest, row_digest
 from wreckon.functions.numbers import as_decimal, as_integer
 from wreckon.operators.frames import literal_rows
 
-NOT_NUMBERS = dict.fromkeys([None, "", " ", "NA", "NaN", "1d", "1e3", "1 1", "\t1", "1\n", "-", "."])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", " ", "NA", "NaN", "1d", "1e3", "1 1", "\t1", "1\n", "-", "."]
+)
 
 
 def evaluate(spark, function, texts) -> dict:
@@ -35,7 +37,18 @@ def test_damage_threshold_must_leave_a_digit_above_it():
 
 
 def test_digests_tell_apart_rows_that_join_to_the_same_text(spark):
-    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("", ""), ("a,", ""), ("a", ",")]
-    table = literal_rows(spark, rows * 2, "x string, y string").withColumn("both", F.array("x", "y"))
+    rows = [
+        (None, "a"),
+        ("a", None),
+        ("", "a"),
+        ("a", ""),
+        (None, None),
+        ("", ""),
+        ("a,", ""),
+        ("a", ","),
+    ]
+    table = literal_rows(
+        spark, rows * 2, "x string, y string"
+    ).withColumn("both", F.array("x", "y"))
     for digest in (row_digest(["x", "y"]), array_digest("both")):
         assert table.select(digest).distinct().count() == len(rows)

@@ -33,7 +33,9 @@ def nearest_by_hand(edges: list[tuple], origins: list[str]) -> list[tuple]:
 
 
 def components_of(spark, edges: list[tuple], task_edges: int) -> set[frozenset]:
-    labels = listed(graph.connected_components(literal_rows(spark, edges, "a string, b string"), task_edges))
+    labels = listed(
+        graph.connected_components(literal_rows(spark, edges, "a string, b string"), task_edges)
+    )
     assert len(labels) == len(dict(labels))
     groups = defaultdict(set)
     for node, component in labels:
@@ -69,7 +71,9 @@ def test_nearest_origins_with_ties_and_long_tails(spark, monkeypatch, task_edges
 
 def random_texts(alphabet: str, lengths: list[int], count: int) -> list[str]:
     chance = random.Random(0)
-    return sorted({"".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(count)})
+    return sorted(
+        {"".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(count)}
+    )
 
 
 def test_every_single_substitution_is_found_once(spark):
@@ -80,7 +84,9 @@ def test_every_single_substitution_is_found_once(spark):
         if len(a) == len(b)
         and len(differences := [at for at, (x, y) in enumerate(zip(a, b), 1) if x != y]) == 1
     ]
-    pairs = similarity.one_substitution_pairs(literal_rows(spark, zip(codes), "code string"), "code")
+    pairs = similarity.one_substitution_pairs(
+        literal_rows(spark, zip(codes), "code string"), "code"
+    )
     assert len(expected) > 50
     assert bag(pairs.select("a.code", "b.code", "position")) == bag(expected)
 

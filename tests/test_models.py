@@ -19,7 +19,8 @@ DRIVER_OBSERVATIONS = f"""
            if(prsn_airbag_id = 'NOT DEPLOYED', 1, 0), if(prsn_gndr_id = 'MALE', 1, 0),
            if({sql.KILLED}, 1, 0)
     FROM {sql.PERSONS} JOIN (
-        SELECT crash_id, unit_nbr, max({sql.level()}) AS level, max(if({sql.ALCOHOL}, 1, 0)) AS alcohol,
+        SELECT crash_id, unit_nbr, max({sql.level()}) AS level,
+               max(if({sql.ALCOHOL}, 1, 0)) AS alcohol,
                max(if(veh_body_styl_id LIKE '%MOTORCYCLE%', 1, 0)) AS motorcycle
         FROM units GROUP BY ALL) {sql.OWN_UNIT}
     WHERE prsn_type_id LIKE 'DRIVER%' AND level IS NOT NULL
@@ -35,7 +36,8 @@ DUELS = f"""
 """
 
 SOLE_UNITS = " INTERSECT ".join(
-    f"SELECT crash_id, unit_nbr FROM {table} WHERE {sql.HAS_UNIT_KEY} GROUP BY ALL HAVING count(*) = 1"
+    f"SELECT crash_id, unit_nbr FROM {table} WHERE {sql.HAS_UNIT_KEY}"
+    " GROUP BY ALL HAVING count(*) = 1"
     for table in (sql.UNITS, sql.PERSONS)
 )
 
@@ -43,7 +45,8 @@ ZIP_SHARES = f"""
     SELECT ownr_zip, count(*), avg(if({sql.ALCOHOL}, 1, 0)),
            avg(if({sql.ALCOHOL.replace("ALCOHOL", "SPEED")}, 1, 0)),
            avg(if(veh_hnr_fl = 'Y', 1, 0)), avg(if(fin_resp_type_id = 'NA', 1, 0))
-    FROM {sql.UNITS} WHERE regexp_full_match(ownr_zip, '[0-9]{{5}}') GROUP BY 1 HAVING count(*) >= 10
+    FROM {sql.UNITS} WHERE regexp_full_match(ownr_zip, '[0-9]{{5}}')
+    GROUP BY 1 HAVING count(*) >= 10
 """
 
 
@@ -97,7 +100,7 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, request, data):
 def test_imputed_styles_do_as_well_as_the_commonest_per_model(spark, medium_dir):
     rows = impute_body_style(spark, medium_dir).collect()
     columns = "crash_id, unit_nbr, veh_make_id, veh_mod_id, veh_body_styl_id"
-    units = f"SELECT {columns}, coalesce(crash_id[-1] IN ('0', '1'), false) AS held_out FROM {sql.UNITS}"
+    units = f"SELECT {columns}, coalesce(crash_id[-1] IN ('0', '1'), false) FROM {sql.UNITS}"
     assert bag(row[:-1] for row in rows) == bag(run_sql(medium_dir, units).fetchall())
 
     known = run_sql(medium_dir, f"{units} WHERE veh_body_styl_id NOT IN {sql.SENTINELS}").fetchall()
@@ -146,7 +149,12 @@ def ladder_dir(tmp_path):
     """Models that meet only their neighbours and mostly lose upwards, which is slow to settle."""
     results = [("a", "b")] * 200 + [("b", "c")] * 30 + [("c", "b"), ("x", "y")] * 3
     units = [
-        {"crash_id": str(crash), "veh_make_id": "M", "veh_mod_id": model, "veh_dmag_scl_1_id": level}
+        {
+            "crash_id": str(crash),
+            "veh_make_id": "M",
+            "veh_mod_id": model,
+            "veh_dmag_scl_1_id": level,
+        }
         for crash, duel in enumerate(results)
         for model, level in zip(duel, ["NO DAMAGE", "LEVEL 3"])
     ]
@@ -172,7 +180,13 @@ def test_offence_groups_join_synonyms_and_typos_but_not_lookalikes(spark, data_r
     offence = {row.charge: row.offence for row in groups}
     assert len(groups) == len({row["charge"] for row in stored_rows(folder, "charges")} - {None})
     same_offences = [
-        ["SPEEDING", "speeding", "SPD OVER LIMIT §37.5", "OVERSPEED NEAR SCHOOL", "TOO FAST FOR BND"],
+        [
+            "SPEEDING",
+            "speeding",
+            "SPD OVER LIMIT §37.5",
+            "OVERSPEED NEAR SCHOOL",
+            "TOO FAST FOR BND",
+        ],
         ["HIT & RUN", "HIT AUD RUN WITH PERSON HURT", "LEFT SCENE WITHOUT GIVING DETAILS"],
         ["DROVE WHILE DRUNK", "ALCOHOL OVER LIMIT", "REFUSED BREATH TEST AT BRUWIMB ROW"],
         ["NO COVER IN FORCE", "insurance lapsed §12.4", "SIN PÓLIZA - NO COVER"],

@@ -23,7 +23,7 @@ def keyed(spark, value: str, counts: dict):
 
 
 def largest_task_share(df) -> float:
-    sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -35,7 +35,8 @@ def test_skew_join_equals_a_plain_join(spark, monkeypatch, how, max_split_keys):
     left = keyed(spark, "x", {("a", "1"): 30, ("b", "1"): 1, ("c", "1"): 12, ("d", "1"): 1} | nulls)
     right = keyed(spark, "y", {("a", "1"): 11, ("b", "1"): 90, ("e", "1"): 30} | nulls)
     keys = ["crash", "unit"]
-    joined, plain = joins.skew_join(left, right, keys, how, [left, right]), left.join(right, keys, how)
+    joined = joins.skew_join(left, right, keys, how, sized_by=[left, right])
+    plain = left.join(right, keys, how)
     assert joined.columns == plain.columns
     assert bag(joined) == bag(plain)
 
@@ -46,7 +47,7 @@ def test_skew_join_spreads_a_hot_key(spark, hot_key):
     rows = spark.range(0, 6000, numPartitions=40).select(key.alias("key"))
     sizes = rows.groupBy("key").count()
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        assert largest_task_share(rows.join(sizes, "key", "left").where("count <=> 0 = false")) > 1 / 3
+        assert largest_task_share(rows.join(sizes, "key", "left")) > 1 / 3
         assert largest_task_share(joins.skew_join(rows, sizes, ["key"], "left")) < 0.12
 
 
@@ -83,8 +84,12 @@ def test_null_takes_a_top_place_but_matches_no_row(spark):
 
 def test_pairs_of_a_basket_longer_than_a_strip(spark):
     groups = {1: "abcdefg", 2: "abcdefg", 3: "gga", 4: "z"}
-    rows = literal_rows(spark, [(g, i) for g, items in groups.items() for i in items], "g int, i string")
-    expected = Counter(pair for items in groups.values() for pair in combinations(sorted(set(items)), 2))
+    rows = literal_rows(
+        spark, [(g, i) for g, items in groups.items() for i in items], "g int, i string"
+    )
+    expected = Counter(
+        pair for items in groups.values() for pair in combinations(sorted(set(items)), 2)
+    )
     pairs = baskets.pair_counts(baskets.distinct_baskets(rows, ["g"], "i"))
     assert bag(pairs) == bag((*pair, count) for pair, count in expected.items())
 

@@ -32,7 +32,9 @@ HEADERS = {
 
 def read_csv_folder(folder: Path) -> tuple[list[str], list[list[str]]]:
     """The header, and the rows of all files in order, as another CSV reader sees them."""
-    parts = [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]
+    parts = [
+        list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))
+    ]
     return parts[0][0], [row for part in parts for row in part[1:]]
 
 
@@ -73,7 +75,9 @@ def test_a_missing_setting_is_named(tmp_path):
 
 def test_one_analysis_is_written_in_order_and_logs_its_answer(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "wreckon"), support.as_if_huge(spark):
-        result = listed(report.store_male_fatality_crashes(spark, awkward_dir, output_dir=str(tmp_path)))
+        result = listed(
+            report.store_male_fatality_crashes(spark, awkward_dir, output_dir=str(tmp_path))
+        )
     counts = [int(count) for _, count in read_csv_folder(tmp_path)[1]]
     assert counts == sorted((count for _, count in result), reverse=True)
     assert f"Analysis 1: {len(result)} " in caplog.text
@@ -89,7 +93,9 @@ def test_command_line_reports_on_one_archive_with_its_own_member_names(spark, tm
         "Output": {f"Analytics {n}": f"{tmp_path}/out/{n}/" for n in range(1, 11)},
         "OutputFormat": "json",
     }
-    write_files(tmp_path, {"Data.zip": support.zip_bytes(members.items()), "c.json": json.dumps(settings)})
+    write_files(
+        tmp_path, {"Data.zip": support.zip_bytes(members.items()), "c.json": json.dumps(settings)}
+    )
     cli.execute(spark, cli.parse_arguments(["report", f"{tmp_path}/c.json"]))
     assert listed(spark.read.json(f"{tmp_path}/out/2")) == [("007", "MOTORCYCLE")]
     assert "result_rows" in capsys.readouterr().out

@@ -37,7 +37,11 @@ def forget_last_commit(output: Path) -> None:
         (answers.stream_casualty_makes, ["units"], answers_sql.CASUALTY_LEAGUE),
         (answers.stream_daily_revisions, ["unit_revisions"], answers_sql.DAILY_REVISIONS),
         (answers.stream_alcohol_zip_counts, ["units"], analyses_sql.ALCOHOL_PAIRS_BY_ZIP),
-        (answers.stream_hit_and_run_matches, ["persons", "charges"], analyses_sql.LICENSED_HIT_AND_RUN),
+        (
+            answers.stream_hit_and_run_matches,
+            ["persons", "charges"],
+            analyses_sql.LICENSED_HIT_AND_RUN,
+        ),
         (ingest.stream_latest_units, ["unit_revisions"], revisions_sql.WINNING_REVISIONS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -66,7 +70,9 @@ def test_an_alert_appears_at_the_third_death_and_then_rises(spark, tmp_path):
     def arrive(*units: str) -> list[tuple]:
         dead = {"crash_id": None, "prsn_gndr_id": "MALE", "death_cnt": "1"}
         add_rows(tmp_path, "persons", [dead | {"unit_nbr": unit} for unit in units])
-        return listed(answers.stream_male_fatality_alerts(spark, str(tmp_path), str(tmp_path / "out")))
+        return listed(
+            answers.stream_male_fatality_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+        )
 
     assert arrive("1", "2", "2") == []
     assert arrive("1", "3") == [(None, 3)]
@@ -85,7 +91,9 @@ def test_a_late_revision_corrects_its_day(spark, tmp_path):
 
 
 def test_archives_dropped_into_a_folder_are_ingested_once(spark, awkward_dir, tmp_path):
-    delivered = [(row["archive_path"], row["zip_bytes"]) for row in stored_rows(awkward_dir, "archives")]
+    delivered = [
+        (row["archive_path"], row["zip_bytes"]) for row in stored_rows(awkward_dir, "archives")
+    ]
     inbox, output = tmp_path / "archives", tmp_path / "out"
     support.write_files(inbox, dict(delivered[:3]))
     ingest.stream_archive_ingest(spark, str(tmp_path), str(output))
@@ -111,7 +119,9 @@ def test_an_empty_inbox_gives_six_empty_tables(spark, tmp_path):
 def test_readers_need_no_batch_before_the_last_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     schema = "key string, value int"
-    table = upserts.UpsertTable(BatchTable(spark, str(tmp_path), StructType.fromDDL(schema)), ["key"])
+    table = upserts.UpsertTable(
+        BatchTable(spark, str(tmp_path), StructType.fromDDL(schema)), ["key"]
+    )
     for batch, keys in [(0, "ab"), (1, "bc"), (2, "c"), (2, "c"), (3, "d")]:
         table.upsert(literal_rows(spark, [(key, batch) for key in keys], schema), batch)
     assert bag(table.read(as_of=1)) == bag([("a", 0), ("b", 1), ("c", 1)])

@@ -43,8 +43,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="job options")
 
     for command in (report, run):
-        command.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
-        command.add_argument("--format", default="csv", help="for --save: csv, json, parquet or orc")
+        command.add_argument("--save", metavar="FOLDER", help="write the result, not show it")
+        command.add_argument("--format", default="csv", help="csv, json, parquet or orc")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser.parse_args(argv)
 

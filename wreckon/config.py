@@ -55,7 +55,7 @@ class ReportConfig:
 
     @classmethod
     def from_file(cls, path: str) -> ReportConfig:
-        """Read a JSON file like ``examples/report.json``. Keys that it lacks are ignored."""
+        """Read a JSON file like ``examples/report.json``. Any further keys are ignored."""
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         try:

@@ -76,6 +76,11 @@ def usable_vin() -> Column:
     return F.when(matches_whole("vin", "[A-Za-z0-9]{17}"), F.upper("vin"))
 
 
+def known_age() -> Column:
+    age = as_integer("prsn_age")
+    return F.when(age.between(0, MAX_AGE), age)
+
+
 def was_killed() -> Column:
     return as_integer("death_cnt") == 1
 

@@ -54,7 +54,7 @@ KILLED_WITHOUT_AIRBAG = f"prsn_type_id = 'DRIVER' AND prsn_airbag_id = 'NOT DEPL
 ALCOHOL = "(contrib_factr_1_id LIKE '%ALCOHOL%' OR contrib_factr_2_id LIKE '%ALCOHOL%')"
 HIT_AND_RUN = "upper(charge) LIKE '%HIT AND RUN%'"
 FULL_LICENCE = "drvr_lic_type_id IN ('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.')"
-SEVERE = "(regexp_matches(veh_dmag_scl_1_id, '[5-9]') OR regexp_matches(veh_dmag_scl_2_id, '[5-9]'))"
+SEVERE = "regexp_matches(concat(veh_dmag_scl_1_id, veh_dmag_scl_2_id), '[5-9]')"
 INSURED = (
     "fin_resp_type_id IN"
     " ('PROOF OF LIABILITY INSURANCE', 'INSURANCE BINDER', 'LIABILITY INSURANCE POLICY')"

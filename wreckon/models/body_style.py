@@ -1,6 +1,6 @@
 """Predicting a vehicle's body style from its make, model and kind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import labels
@@ -52,12 +52,13 @@ def _predict(seen: DataFrame) -> DataFrame:
         for details, weight in CONTEXT_WEIGHTS.items()
     ]
     in_context = seen.select("*", F.inline(F.array(*contexts)))
+    sureness = F.max("rows") / (F.sum("rows") + 1)
     votes = (
         in_context.where(F.col("style").isNotNull())
         .groupBy("context", "style")
         .agg(F.sum("count").alias("rows"))
         .groupBy("context")
-        .agg(_best_style("rows").alias("style"), (F.max("rows") / (F.sum("rows") + 1)).alias("share"))
+        .agg(_best_style("rows").alias("style"), sureness.alias("share"))
     )
     asked = in_context.select("vehicle", "context", "weight").distinct()
     return (
@@ -69,5 +70,5 @@ def _predict(seen: DataFrame) -> DataFrame:
     )
 
 
-def _best_style(measure: str):
+def _best_style(measure: str) -> Column:
     return F.min_by("style", F.struct(-F.col(measure), "style"))

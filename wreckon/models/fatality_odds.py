@@ -18,7 +18,7 @@ _TOLERANCE = 1e-10
 
 
 def fatality_odds_ratios(spark: SparkSession, source: Source, ridge: float = 1.0) -> DataFrame:
-    """Odds ratios from a logistic regression of drivers' deaths; no rows if only one outcome occurs.
+    """Odds ratios from a logistic regression of drivers' deaths, if some died and some did not.
 
     A damage level and five flags allow at most 320 patterns. Spark counts drivers and deaths per
     pattern in one pass, and those counts determine the fit exactly.
@@ -29,7 +29,7 @@ def fatality_odds_ratios(spark: SparkSession, source: Source, ridge: float = 1.0
     if 0 < deaths.sum() < drivers.sum():
         design = np.column_stack([np.ones_like(drivers), *predictors])
         ratios = np.exp(_fit_logistic(design, drivers, deaths, ridge))
-        rows = [(term, ratio, int(drivers.sum())) for term, ratio in zip(["intercept", *TERMS], ratios)]
+        rows = [(*term, int(drivers.sum())) for term in zip(["intercept", *TERMS], ratios)]
     return literal_rows(spark, rows, "term string, odds_ratio double, observations long")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import labels
 from wreckon.functions.digests import row_digest
-from wreckon.functions.numbers import as_integer
 from wreckon.models.holdout import is_held_out
 from wreckon.operators.frames import cells
 from wreckon.operators.units import per_unit
@@ -71,9 +70,8 @@ def _predictors() -> tuple[dict[str, Column], dict[str, Column]]:
         "alcohol": labels.has_factor("ALCOHOL"),
         "speed": labels.has_factor("SPEED"),
     }
-    age = as_integer("prsn_age")
     categories = {name: F.upper(F.trim(name)) for name in ["veh_body_styl_id", *_PERSON_LABELS]}
-    categories["age_band"] = F.when(age.between(0, labels.MAX_AGE), F.floor(age / 20)).cast("string")
+    categories["age_band"] = F.floor(labels.known_age() / 20).cast("string")
     return {name: F.zeroifnull(value.cast("int")) for name, value in numbers.items()}, categories
 
 

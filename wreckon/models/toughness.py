@@ -62,7 +62,9 @@ def _meetings(catalog: Catalog) -> DataFrame:
         )
     )
     duels = crashes.where(F.col("is_decided") & (F.col("winner") != F.col("loser")))
-    sides = duels.selectExpr("stack(2, winner, loser, true, loser, winner, false) AS (model, opponent, won)")
+    sides = duels.selectExpr(
+        "stack(2, winner, loser, true, loser, winner, false) AS (model, opponent, won)"
+    )
     return sides.groupBy("model", "opponent").agg(
         F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")
     )

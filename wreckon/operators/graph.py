@@ -3,7 +3,7 @@
 Every step is written to shared storage, so plans stay short and a lost executor repeats one step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.aggregates import any_true
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     )
     for leaders in reversed(merges):
         known = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(known.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
@@ -49,7 +49,9 @@ def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame
     return materialize(labelled.withColumn("component", F.coalesce("component", column)))
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def nearest_origins(
+    edges: DataFrame, origins: DataFrame, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """``node, distance, origin`` for every origin ``node`` and all that is connected to one.
 
     Of several origins at the same distance, the smallest wins. Small components are searched
@@ -84,7 +86,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, task_edges: int = TASK
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
 
-    def hashed(column: str):
+    def hashed(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lower_end = F.when(hashed("a") <= hashed("b"), F.col("a")).otherwise(F.col("b"))

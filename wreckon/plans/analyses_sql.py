@@ -75,7 +75,8 @@ NO_PROPERTY_DAMAGE_UNITS = f"""
 """
 
 INSURED_SEVERE_NO_PROPERTY = f"""
-    {NO_PROPERTY_DAMAGE_UNITS} AND {sql.SEVERE} AND fin_resp_type_id = 'PROOF OF LIABILITY INSURANCE'
+    {NO_PROPERTY_DAMAGE_UNITS} AND {sql.SEVERE}
+    AND fin_resp_type_id = 'PROOF OF LIABILITY INSURANCE'
 """
 
 ANY_INSURANCE_SEVERE_NO_PROPERTY = f"{NO_PROPERTY_DAMAGE_UNITS} AND {sql.SEVERE} AND {sql.INSURED}"

@@ -1,4 +1,4 @@
-"""Quick looks that take one pass and shuffle only summaries of a fixed size."""
+"""Quick looks that reduce a table to summaries of a fixed size in one pass."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import labels
 from wreckon.functions.aggregates import total
-from wreckon.functions.numbers import as_integer
 from wreckon.operators.frames import literal_rows, stack
 from wreckon.sources.catalog import Source, open_catalog
 
@@ -28,17 +27,16 @@ def approx_distinct_by_make(spark: SparkSession, source: Source) -> DataFrame:
     units = open_catalog(spark, source).raw("units")
     # Sketches skip empty text, which is a crash number like any other.
     values = {"crashes": F.concat(F.lit("#"), "crash_id"), "vehicles": labels.usable_vin()}
-    makes = units.withColumns(values).groupBy("veh_make_id").agg(
-        F.count("*").alias("raw_rows"),
-        *(F.theta_sketch_agg(name, THETA_LOG_SIZE).alias(name) for name in values),
+    sketches = [F.theta_sketch_agg(name, THETA_LOG_SIZE).alias(name) for name in values]
+    makes = (
+        units.withColumns(values)
+        .groupBy("veh_make_id")
+        .agg(F.lit(False).alias("is_total"), F.count("*").alias("raw_rows"), *sketches)
     )
-    overall = makes.agg(
-        total("raw_rows").alias("raw_rows"),
-        *(F.theta_union_agg(name, THETA_LOG_SIZE).alias(name) for name in values),
-    )
-    rows = stack(makes.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True)))
+    unions = [F.theta_union_agg(name, THETA_LOG_SIZE).alias(name) for name in values]
+    overall = makes.agg(F.lit(True).alias("is_total"), total("raw_rows").alias("raw_rows"), *unions)
     estimates = [F.theta_sketch_estimate(name).alias(name) for name in values]
-    return rows.select("is_total", "veh_make_id", "raw_rows", *estimates)
+    return stack(makes, overall).select("is_total", "veh_make_id", "raw_rows", *estimates)
 
 
 def approx_frequent_driver_zips(
@@ -84,11 +82,10 @@ def age_quantiles(
     """
     severity = "prsn_injry_sev_id"
     persons = open_catalog(spark, source).rows("persons", severity, "prsn_age")
-    ages = persons.select(severity, as_integer("prsn_age").alias("age"))
-    histogram = ages.groupBy(severity, "age").count().where(F.col("age").between(0, labels.MAX_AGE))
-    group = Window.partitionBy(severity)
-    running = histogram.withColumns(
-        {"people": F.sum("count").over(group), "up_to_age": F.sum("count").over(group.orderBy("age"))}
+    histogram = persons.groupBy(severity, labels.known_age().alias("age")).count()
+    group, people = Window.partitionBy(severity), F.sum("count")
+    running = histogram.dropna(subset=["age"]).withColumns(
+        {"people": people.over(group), "up_to_age": people.over(group.orderBy("age"))}
     )
     return (
         running.withColumn("percent", F.explode(F.lit(list(percents))))

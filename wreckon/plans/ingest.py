@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.filesystem import child
@@ -14,7 +14,7 @@ from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.sources.file_tasks import safe_name
 from wreckon.sources.files import locate
-from wreckon.sources.records import read_columns
+from wreckon.sources.records import read_columns, stage_pieces
 from wreckon.sources.sinks import FORMATS, store, write_result
 from wreckon.workspace import concurrently, materialize, new_folder
 
@@ -107,7 +107,8 @@ def append_archives_to_catalog(
     """
     folder = output_dir or new_folder(spark, "catalog")
     initial = open_catalog(spark, data_dir)
-    records = archives.read_tables(archives.in_data_folder(spark, data_dir), child(folder, archives.REJECTS))
+    inbox = archives.in_data_folder(spark, data_dir)
+    records = archives.read_tables(inbox, child(folder, archives.REJECTS))
 
     def append(name: str) -> tuple:
         delivered = materialize(records[name].distinct())
@@ -133,7 +134,9 @@ def scan_csv(spark: SparkSession, data_dir: str, table: str = "persons") -> Data
     return read_columns(pieces, COLUMNS[table], origin=["file_path"])
 
 
-def scan_csv_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_csv_inferred(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Infer each CSV column's type from all its values, store the typed tables, list the types.
 
     Files of one name form one table. A numeric type drops leading zeros, of ZIP codes too, which
@@ -142,20 +145,19 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_dir or new_folder(spark, "typed")
     pieces = csv_files.read_pieces(spark, locate(spark, data_dir, "csv_files"))
     pieces = pieces.withColumn("file_name", F.substring_index("file_path", "/", -1))
-    pieces = materialize(pieces.withColumn("pool", F.xxhash64("file_name")), "pool")
+    pieces = stage_pieces(pieces.withColumn("pool", F.xxhash64("file_name")), "pool")
     types = materialize(csv_files.infer_types(pieces, "file_name"))
 
     # The tables' schemas: one row per column, however many records there are.
-    schemas: dict[str, list[Row]] = {}
+    schemas: dict[str, dict[str, str]] = {}
     for column in sorted(types.collect(), key=lambda row: (row.position, row.column_name)):
-        schemas.setdefault(column.file_name, []).append(column)
+        schemas.setdefault(column.file_name, {})[column.column_name] = column.inferred_type
 
     def store_typed(file_name: str) -> None:
         name, schema = F.lit(file_name), schemas[file_name]
         own = pieces.where((F.col("pool") == F.xxhash64(name)) & (F.col("file_name") == name))
-        typed = read_columns(own, [column.column_name for column in schema]).selectExpr(
-            *(f"{c.inferred_type}({quoted(c.column_name)}) AS {quoted(c.column_name)}" for c in schema)
-        )
+        casts = [F.col(quoted(column)).cast(kind) for column, kind in schema.items()]
+        typed = read_columns(own, list(schema)).select(*casts)
         write_result(typed, child(folder, safe_name(file_name) + ".parquet"), "parquet")
 
     concurrently(spark, store_typed, schemas)

@@ -21,7 +21,7 @@ CSV_RECORDS = r"""
         FROM (SELECT file_path, regexp_split_to_array(csv_text, '\r?\n') AS parts FROM csv_files)
     ), split AS (
         SELECT *, [
-            nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-2], '\"', '"') ELSE f END, '')
+            nullif(if(regexp_full_match(f, '".*"'), replace(f[2:-2], '\"', '"'), f), '')
             FOR f IN regexp_extract_all(line || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)
         ] AS fields
         FROM lines

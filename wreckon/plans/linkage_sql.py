@@ -24,7 +24,8 @@ _COMPONENTS = """
 """
 
 REPEAT_CRASH_VEHICLES = f"""
-    SELECT vin, count(DISTINCT s.crash_id) AS crashes, count(DISTINCT c.crash_id) AS charged_crashes,
+    SELECT vin, count(DISTINCT s.crash_id) AS crashes,
+           count(DISTINCT c.crash_id) AS charged_crashes,
            count(DISTINCT nullif(veh_make_id, 'NA')) AS makes,
            min(s.crash_id) AS first_crash_id, max(s.crash_id) AS last_crash_id
     FROM {_SIGHTINGS} s LEFT JOIN charges c {sql.OWN_UNIT}
@@ -32,7 +33,8 @@ REPEAT_CRASH_VEHICLES = f"""
 """
 
 LINKED_CRASH_GROUPS = f"""
-    WITH RECURSIVE nodes AS (SELECT DISTINCT crash_id AS node FROM units WHERE crash_id IS NOT NULL),
+    WITH RECURSIVE
+    nodes AS (SELECT DISTINCT crash_id AS node FROM units WHERE crash_id IS NOT NULL),
     links AS ({_CRASH_LINKS}), {_COMPONENTS}
     SELECT node AS crash_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size
     FROM components

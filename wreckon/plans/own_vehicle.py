@@ -39,8 +39,9 @@ def licensed_hit_and_run_vehicles(spark: SparkSession, source: Source) -> DataFr
     catalog = open_catalog(spark, source)
     drivers = catalog.raw("persons").where(labels.is_any_driver() & labels.has_full_licence())
     charges = catalog.raw("charges").where(labels.is_hit_and_run_charge())
+    is_flagged = F.col("veh_hnr_fl").eqNullSafe("Y")
     vehicles = per_unit(
-        catalog.raw("units").select(*UNIT_KEY, F.col("veh_hnr_fl").eqNullSafe("Y").alias("flagged")),
+        catalog.raw("units").select(*UNIT_KEY, is_flagged.alias("flagged")),
         drivers.select(*UNIT_KEY, F.lit(True).alias("licensed")),
         charges.select(*UNIT_KEY, F.lit(True).alias("charged")),
     ).agg(
@@ -127,8 +128,8 @@ def insured_severe_crashes_without_damage(
     rows = stack(
         units.select("crash_id", F.lit(True).alias("is_unit")),
         notes.withColumn("is_unit", F.lit(False)),
-    )
-    crashes = rows.where(F.col("crash_id").isNotNull()).groupBy("crash_id").agg(
+    ).dropna(subset=["crash_id"])
+    crashes = rows.groupBy("crash_id").agg(
         F.count_if("is_unit").alias("severe_units"),
         F.count_if(~F.col("is_unit")).alias("damage_notes"),
         any_true(~labels.notes_no_damage(F.upper("damaged_property"))).alias("damaged"),
@@ -159,8 +160,8 @@ def speeding_makes_by_offence_states(
         .where(F.col("charges") > 0)
     )
 
-    plates = unit_keys(units.where(matches_whole(state, "[A-Z]{2}") & labels.is_known(state)), state)
-    offences = plates.join(charged, UNIT_KEY)
+    plates = units.where(matches_whole(state, "[A-Z]{2}") & labels.is_known(state))
+    offences = unit_keys(plates, state).join(charged, UNIT_KEY)
     common = ranking.keep_top_values(units, state, states, offences, weight="charges")
     common = ranking.keep_top_values(common, colour, colours, units.where(labels.is_known(colour)))
     return _top_makes_among(common, charged.where("sped").select(*UNIT_KEY), k)
@@ -169,5 +170,5 @@ def speeding_makes_by_offence_states(
 def _top_makes_among(units: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
     """The known makes with most of the chosen units. A unit with two makes counts for both."""
     makes = unit_keys(units.where(labels.is_known("veh_make_id")), "veh_make_id")
-    vehicles = makes.join(chosen, UNIT_KEY).groupBy("veh_make_id").agg(F.count("*").alias("vehicles"))
-    return ranking.top_k(vehicles, k, "vehicles", "veh_make_id")
+    counts = makes.join(chosen, UNIT_KEY).groupBy("veh_make_id").count()
+    return ranking.top_k(counts, k, "count", "veh_make_id").withColumnRenamed("count", "vehicles")

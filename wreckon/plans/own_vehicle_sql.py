@@ -83,7 +83,8 @@ SPEEDING_MAKES_BY_OFFENCE_STATES = ranked(
     SEMI JOIN (FROM persons WHERE {sql.FULL_LICENCE}) {OWN_UNIT}
     WHERE veh_make_id <> 'NA' AND veh_color_id IN ({COMMON_COLOURS}) AND veh_lic_state_id IN (
         SELECT veh_lic_state_id
-        FROM {CHARGES} JOIN (SELECT DISTINCT crash_id, unit_nbr, veh_lic_state_id FROM units) {OWN_UNIT}
+        FROM {CHARGES}
+        JOIN (SELECT DISTINCT crash_id, unit_nbr, veh_lic_state_id FROM units) {OWN_UNIT}
         WHERE regexp_full_match(veh_lic_state_id, '[A-Z][A-Z]') AND veh_lic_state_id <> 'NA'
         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 25)
     GROUP BY veh_make_id

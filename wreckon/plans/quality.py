@@ -16,7 +16,7 @@ from wreckon.schema import COLUMNS, MEMBERS, TABLES, UNIT_KEY
 from wreckon.sources import archives, csv_files
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.sources.files import locate
-from wreckon.sources.records import count_fields, header_names
+from wreckon.sources.records import count_fields, header_names, split_lines
 from wreckon.sources.sinks import store, write_result
 from wreckon.workspace import concurrently, materialize, new_folder
 
@@ -30,9 +30,9 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = checked.groupBy("sha256").agg(
         F.min_by("archive_path", F.struct("delivered_at", "archive_path")).alias("original")
     )
-    return skew_join(checked, originals, ["sha256"]).select(
-        "archive_path", "status", "bad_members", F.nullif("original", "archive_path").alias("copy_of")
-    )
+    copy_of = F.nullif("original", "archive_path").alias("copy_of")
+    traced = skew_join(checked, originals, ["sha256"])
+    return traced.select("archive_path", "status", "bad_members", copy_of)
 
 
 def validate_csv_files(
@@ -47,7 +47,8 @@ def validate_csv_files(
     table_name = F.coalesce(*(F.when(path.endswith(MEMBERS[table]), table) for table in TABLES))
     known = pieces.withColumn("table_name", table_name).where(F.col("table_name").isNotNull())
     checked = materialize(_find_malformed(known))
-    write_result(_number_malformed(checked), output_dir or new_folder(spark, "malformed"), "parquet")
+    folder = output_dir or new_folder(spark, "malformed")
+    write_result(_number_malformed(checked), folder, "parquet")
 
     short = F.size(F.filter("malformed", lambda record: record["fields"] < F.col("header_fields")))
     files = checked.groupBy("file_path", "table_name", "header").agg(
@@ -67,30 +68,32 @@ def validate_csv_files(
 
 
 def _find_malformed(pieces: DataFrame) -> DataFrame:
-    """Replace each piece's lines by their number, and by the records of the wrong width."""
+    """Replace each piece's text by its number of lines and its records of the wrong width."""
 
     def measured(line: Column, offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), count_fields(line).alias("fields"), line.alias("line"))
+        fields = count_fields(line)
+        return F.struct(offset.alias("offset"), fields.alias("fields"), line.alias("line"))
 
     def is_malformed(record: Column) -> Column:
         return (record["line"] != "") & (record["fields"] != F.col("header_fields"))
 
-    return pieces.withColumn("header_fields", count_fields(F.col("header"))).withColumns(
-        {
-            "records": F.size(F.array_remove("lines", "")),
-            "malformed": F.filter(F.transform("lines", measured), is_malformed),
-            "lines": F.size("lines"),
-        }
-    )
+    split = {"lines": split_lines("text"), "header_fields": F.size(header_names())}
+    counted = {
+        "records": F.size(F.array_remove("lines", "")),
+        "malformed": F.filter(F.transform("lines", measured), is_malformed),
+        "lines": F.size("lines") - 1,
+    }
+    return pieces.withColumns(split).withColumns(counted).drop("text")
 
 
 def _number_malformed(checked: DataFrame) -> DataFrame:
     """One row per malformed record. Lines count from 1, the header and empty lines included."""
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("piece"))
-    starts = checked.select("file_path", "piece", (lines_so_far - F.col("lines") + 2).alias("start"))
-    records = checked.select("file_path", "piece", "table_name", "header_fields", F.inline("malformed"))
+    piece = ["file_path", "piece"]
+    starts = checked.select(*piece, (lines_so_far - F.col("lines") + 2).alias("start"))
+    records = checked.select(*piece, "table_name", "header_fields", F.inline("malformed"))
     line_number = (F.col("start") + F.col("offset")).alias("line_number")
-    return records.join(starts, ["file_path", "piece"]).select(
+    return records.join(starts, piece).select(
         "file_path", "table_name", line_number, "header_fields", "fields", "line"
     )
 
@@ -103,7 +106,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     # Each distinct value is tested once, and the columns of an empty table still get a row.
     tallies = stack(
         literal_rows(spark, names, "table_name string, column_name string"),
-        *(value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()),
+        *(value_counts(tables[name]).withColumn("table_name", F.lit(name)) for name in TABLES),
     )
 
     def rows_where(condition: Column) -> Column:
@@ -119,7 +122,9 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def orphan_rows_audit(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def orphan_rows_audit(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Count the rows that joins with ``units`` would lose, and set them aside by table."""
     catalog = open_catalog(spark, source)
     folder = output_dir or new_folder(spark, "orphans")

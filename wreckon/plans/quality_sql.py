@@ -69,7 +69,8 @@ _DIFFERING = ", ".join(
 )
 
 CONFLICTING_UNIT_KEYS = f"""
-    SELECT crash_id, unit_nbr, count(*) AS versions, concat_ws(',', {_DIFFERING}) AS differing_columns
+    SELECT crash_id, unit_nbr, count(*) AS versions,
+           concat_ws(',', {_DIFFERING}) AS differing_columns
     FROM {UNITS} WHERE {sql.HAS_UNIT_KEY} GROUP BY crash_id, unit_nbr HAVING count(*) > 1
 """
 
@@ -84,7 +85,8 @@ RECONCILE_INJURY_COUNTS = f"""
                 AND {integer("p.death_cnt")} > 0) THEN 'death_missing' END AS reason
         FROM (
             SELECT *, {integer("incap_injry_cnt")}::BIGINT AS serious,
-                   {integer("nonincap_injry_cnt")} AS minor, {integer("poss_injry_cnt")} AS possible,
+                   {integer("nonincap_injry_cnt")} AS minor,
+                   {integer("poss_injry_cnt")} AS possible,
                    {integer("tot_injry_cnt")} AS injured, {integer("death_cnt")} AS dead
             FROM {UNITS}) u)
     WHERE reason IS NOT NULL

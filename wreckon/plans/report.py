@@ -36,7 +36,9 @@ class Analysis:
     answer: Callable[[], Column]
     unwritten: Sequence[str] = ("place",)
 
-    def store(self, spark: SparkSession, source: Source, folder: str, file_format: str) -> DataFrame:
+    def store(
+        self, spark: SparkSession, source: Source, folder: str, file_format: str
+    ) -> DataFrame:
         result = checkpoint(self.compute(spark, source))
         write_result(result.drop(*self.unwritten), folder, file_format)
         return result
@@ -181,10 +183,9 @@ def crash_study_answers(spark: SparkSession, source: Source) -> DataFrame:
     """Show a few rows of each table, then answer all thirteen analyses without storing results."""
     loaded = open_catalog(spark, source)
     catalog = loaded.deduplicate(spark, columns=ANALYSIS_COLUMNS)
-    previews = concurrently(spark, lambda t: first_distinct_rows(loaded.raw(t), PREVIEW_ROWS), TABLES)
-    for table, rows in previews.items():
+    for table in TABLES:
         print(table)
-        rows.show(PREVIEW_ROWS, truncate=False)
+        first_distinct_rows(loaded.raw(table), PREVIEW_ROWS).show(truncate=False)
 
     paired_units = {
         9: analyses.is_severe_and_insured(labels.PROVEN_INSURANCE),

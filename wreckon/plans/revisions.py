@@ -31,7 +31,8 @@ def applicable(revisions: DataFrame) -> DataFrame:
 def unit_rows_not_yet_held(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct unit records in the revision feed that equal no row of ``units``."""
     catalog = open_catalog(spark, source)
-    return rows_not_in(catalog.raw("unit_revisions").select(*COLUMNS["units"]), catalog.raw("units"))
+    records = catalog.raw("unit_revisions").select(*COLUMNS["units"])
+    return rows_not_in(records, catalog.raw("units"))
 
 
 def merge_unit_revisions(

@@ -22,8 +22,8 @@ UNIT_FIELD_CHANGES = f"""
            lag(revision_id) OVER history AS previous_revision_id,
            lag(new_value) OVER history AS old_value, new_value
     FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM unit_revisions WHERE {sql.HAS_UNIT_KEY})
-    UNPIVOT INCLUDE NULLS (
-        new_value FOR column_name IN (COLUMNS(* EXCLUDE (revision_id, filed_at, crash_id, unit_nbr))))
+    UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (
+        COLUMNS(* EXCLUDE (revision_id, filed_at, crash_id, unit_nbr))))
     WINDOW history AS (
         PARTITION BY crash_id, unit_nbr, column_name ORDER BY filed_at NULLS FIRST, revision_id)
     QUALIFY previous_revision_id IS NOT NULL AND old_value IS DISTINCT FROM new_value

@@ -242,12 +242,12 @@ def fault_ratio_by_age(spark: SparkSession, source: Source, band_years: int = 10
         .where("is_clear")
         .selectExpr("crash_id", "stack(2, causer, true, other, false) AS (unit_nbr, caused)")
     )
-    age = as_integer("prsn_age")
-    drivers = catalog.raw("persons").where(labels.is_any_driver() & age.between(0, labels.MAX_AGE))
+    age, caused = labels.known_age(), F.col("caused")
+    drivers = catalog.raw("persons").where(labels.is_any_driver() & age.isNotNull())
     return (
         unit_keys(drivers.withColumn("age_from", age - age % band_years), "age_from")
         .join(roles, UNIT_KEY)
         .groupBy("age_from")
-        .agg(F.count_if("caused").alias("at_fault"), F.count_if(~F.col("caused")).alias("blameless"))
+        .agg(F.count_if(caused).alias("at_fault"), F.count_if(~caused).alias("blameless"))
         .withColumn("fault_ratio", F.try_divide("at_fault", "blameless"))
     )

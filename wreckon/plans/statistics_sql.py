@@ -55,7 +55,8 @@ FREQUENT_FACTOR_SETS = f"""
         SELECT crash_id, grown.population, list_append(members, factor)
         FROM grown JOIN present USING (crash_id)
         WHERE len(members) = 0 OR factor > members[-1]
-        QUALIFY count(*) OVER (PARTITION BY members, factor) >= greatest(5, grown.population / 10000)
+        QUALIFY count(*) OVER (PARTITION BY members, factor)
+            >= greatest(5, grown.population / 10000)
     )
     SELECT array_to_string(members, '|') AS factors, len(members)::INTEGER AS set_size,
            count(*) AS crashes, count(*) / population AS support

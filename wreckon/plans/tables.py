@@ -1,6 +1,6 @@
 """Tables derived from the raw records for further analysis."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import labels
@@ -71,7 +71,9 @@ def crash_summary(spark: SparkSession, source: Source, output_dir: str | None =
     catalog = open_catalog(spark, source)
     facts = {name: catalog.rows(name, "crash_id") for name in TABLES}
     facts["charges"] = catalog.rows("charges", "crash_id", "charge")
-    facts["units"] = catalog.rows("units", "crash_id", "tot_injry_cnt", "death_cnt", *FACTOR_COLUMNS)
+    facts["units"] = catalog.rows(
+        "units", "crash_id", "tot_injry_cnt", "death_cnt", *FACTOR_COLUMNS
+    )
     crashes = _per_crash(
         facts,
         total(as_integer("tot_injry_cnt")).alias("injuries"),
@@ -101,22 +103,22 @@ def sample_whole_crashes(
     return _per_crash({name: sample.rows(name, "crash_id") for name in TABLES})
 
 
-def _per_crash(tables: dict[str, DataFrame], *measures) -> DataFrame:
+def _per_crash(tables: dict[str, DataFrame], *measures: Column) -> DataFrame:
     """Each crash's rows per table, as ``unit_rows`` and so on, followed by the measures."""
     rows = stack(*(table.withColumn("table", F.lit(name)) for name, table in tables.items()))
-    row_counts = [
-        F.count_if(F.col("table") == name).alias(f"{name.removesuffix('s')}_rows") for name in tables
-    ]
+    row_counts = [F.count_if(F.col("table") == name).alias(f"{name[:-1]}_rows") for name in tables]
     return rows.where(F.col("crash_id").isNotNull()).groupBy("crash_id").agg(*row_counts, *measures)
 
 
-def unit_driver_table(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def unit_driver_table(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Store each unit record with its own person, number of charges and licence conditions."""
     catalog = open_catalog(spark, source)
-    vehicle = ["vin", "veh_make_id", "veh_body_styl_id", "death_cnt"]
-    person = ["prsn_type_id", "prsn_age", "prsn_gndr_id", "drvr_lic_type_id", "drvr_zip", "death_cnt"]
-    units = catalog.rows("units", *UNIT_KEY, *vehicle)
-    persons = catalog.rows("persons", *UNIT_KEY, *person)
+    vehicle = ["vin", "veh_make_id", "veh_body_styl_id"]
+    person = ["prsn_type_id", "prsn_age", "prsn_gndr_id", "drvr_lic_type_id", "drvr_zip"]
+    units = catalog.rows("units", *UNIT_KEY, *vehicle, "death_cnt")
+    persons = catalog.rows("persons", *UNIT_KEY, *person, "death_cnt")
     details = per_unit(
         catalog.rows("charges", *UNIT_KEY).withColumn("is_charge", F.lit(True)),
         catalog.raw("endorsements"),

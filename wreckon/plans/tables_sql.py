@@ -34,11 +34,15 @@ def _of_crash(measure: str, table: str) -> str:
     return f"(SELECT {measure} FROM {sql.distinct(table)} t WHERE t.crash_id = crashes.crash_id)"
 
 
+def _unit_total(column: str) -> str:
+    return f"coalesce({_of_crash(f'sum({integer(column)})', 'units')}, 0)::BIGINT"
+
+
 CRASH_SUMMARY = f"""
     SELECT crash_id,
            {", ".join(f"{_of_crash('count(*)', table)} AS {table[:-1]}_rows" for table in TABLES)},
-           coalesce({_of_crash(f"sum({integer('tot_injry_cnt')})", "units")}, 0)::BIGINT AS injuries,
-           coalesce({_of_crash(f"sum({integer('death_cnt')})", "units")}, 0)::BIGINT AS deaths,
+           {_unit_total("tot_injry_cnt")} AS injuries,
+           {_unit_total("death_cnt")} AS deaths,
            coalesce({_of_crash(f"bool_or({sql.ALCOHOL})", "units")}, false) AS alcohol,
            coalesce({_of_crash("bool_or(charge LIKE '%SPEED%')", "charges")}, false) AS speeding,
            coalesce({_of_crash(f"bool_or({sql.HIT_AND_RUN})", "charges")}, false) AS hit_and_run
@@ -49,11 +53,12 @@ CRASH_SUMMARY = f"""
 
 def _listed(column: str, table: str) -> str:
     values = f"string_agg(DISTINCT {column}, '|' ORDER BY {column})"
-    return f"(SELECT crash_id, unit_nbr, {values} AS listed FROM {table} GROUP BY crash_id, unit_nbr)"
+    return f"(SELECT crash_id, unit_nbr, {values} AS listed FROM {table} GROUP BY ALL)"
 
 
 UNIT_DRIVER_TABLE = f"""
-    SELECT u.crash_id, u.unit_nbr, vin, veh_make_id, veh_body_styl_id, u.death_cnt AS unit_death_cnt,
+    SELECT u.crash_id, u.unit_nbr, vin, veh_make_id, veh_body_styl_id,
+           u.death_cnt AS unit_death_cnt,
            prsn_type_id, prsn_age, prsn_gndr_id, drvr_lic_type_id, drvr_zip,
            p.death_cnt AS person_death_cnt, coalesce(filed, 0) AS charge_rows,
            coalesce(e.listed, '') AS endorsement_list, coalesce(r.listed, '') AS restriction_list

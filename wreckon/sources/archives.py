@@ -17,12 +17,14 @@ from wreckon.filesystem import qualified
 from wreckon.schema import COLUMNS, MEMBERS, TABLES
 from wreckon.sources import file_tasks
 from wreckon.sources.files import expand_rows, has_suffix, list_files, locate, stream_parquet
-from wreckon.sources.records import read_columns, split_lines
+from wreckon.sources.records import read_columns, stage_pieces
 from wreckon.sources.sinks import write_result
 from wreckon.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# An archive up to this size travels as a row. Executors open a larger one where it lies.
+INLINE_BYTES = 32 << 20
 # The folder, inside a job's output, that lists the archives it left out.
 REJECTS = "rejected_archives"
 # The log names this many unusable archives. The written list always has them all.
@@ -34,7 +36,7 @@ _PACKED = "archive_path string, delivered_at timestamp_ntz, zip_bytes binary"
 def read_archives(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """One row per archive in a ZIP file, a folder of them, or a packed Parquet table."""
     if not has_suffix(location, ".parquet"):
-        return list_files(spark, location, "*.[zZ][iI][pP]", streaming).drop("length")
+        return list_files(spark, location, "*.[zZ][iI][pP]", INLINE_BYTES, streaming).drop("length")
     if streaming:
         packed = stream_parquet(spark, location, _PACKED)
     else:
@@ -81,12 +83,11 @@ def cut_into_pieces(
     archives: DataFrame, tables: Sequence[str] = TABLES, members: Mapping[str, str] = MEMBERS
 ) -> DataFrame:
     """The CSV pieces of usable archives by ``table_name``, and a ``reason`` for each other one."""
-    texts = expand_rows(
+    return expand_rows(
         archives.select("path", "content", "location"),
         partial(file_tasks.cut_archive, dict(members), list(tables)),
-        "archive_path string, table_name string, header string, lines string, reason string",
+        "archive_path string, table_name string, header string, text string, reason string",
     )
-    return texts.withColumn("lines", split_lines("lines"))
 
 
 def read_tables(
@@ -100,7 +101,7 @@ def read_tables(
 
     Archives are inflated once, into shared storage, however often the tables are read.
     """
-    pieces = materialize(cut_into_pieces(archives, tables, members), "table_name")
+    pieces = stage_pieces(cut_into_pieces(archives, tables, members), "table_name")
     report_rejects(pieces.where(F.col("table_name").isNull()), rejects_dir)
     return {
         table: read_columns(pieces.where(F.col("table_name") == table), COLUMNS[table], origin)

@@ -10,17 +10,18 @@ from wreckon.operators.frames import stack
 from wreckon.operators.joins import shuffle_partitions
 from wreckon.sources import file_tasks
 from wreckon.sources.files import expand_rows, has_suffix, list_files
-from wreckon.sources.records import header_names, parse_records, split_lines
+from wreckon.sources.records import header_names, parse_records
 
-LINES_PER_PIECE = 5_000
-RANGE_BYTES = 8 << 20
+PIECE_LENGTH = 1 << 20
+# A file up to this size travels as a row. Executors read a larger one in ranges, where it lies.
+INLINE_BYTES = 8 << 20
 
 # From narrowest to widest. A column takes the widest type that any of its values needs.
 _TYPES = ["int", "bigint", "double", "string"]
 
 
 def read_pieces(spark: SparkSession, location: str, name_ending: str = "") -> DataFrame:
-    """The CSV files of a folder or packed table as ``file_path, piece, header, lines``.
+    """The CSV files of a folder or packed table as ``file_path, piece, header, text``.
 
     A long file becomes many pieces, numbered in order, so no task is left alone with it. Every
     file gives at least one.
@@ -28,37 +29,36 @@ def read_pieces(spark: SparkSession, location: str, name_ending: str = "") -> Da
     if has_suffix(location, ".parquet"):
         packed = spark.read.schema("file_path string, csv_text string").parquet(location)
         return _cut_texts(packed.where(F.col("file_path").endswith(name_ending)))
-    files = list_files(spark, location, "*" + (name_ending or ".[cC][sS][vV]"))
+    files = list_files(spark, location, "*" + (name_ending or ".[cC][sS][vV]"), INLINE_BYTES)
     files = files.withColumnRenamed("path", "file_path")
     small = files.where(F.col("content").isNotNull())
     texts = small.withColumn("csv_text", F.make_valid_utf8(F.col("content").cast("string")))
-    return _cut_texts(texts).unionByName(_read_ranges(files.where(F.col("content").isNull())))
+    return stack(_cut_texts(texts), _read_ranges(files.where(F.col("content").isNull())))
 
 
 def _cut_texts(files: DataFrame) -> DataFrame:
-    numbers = F.sequence(F.lit(0), F.floor(F.size("lines") / LINES_PER_PIECE).cast("int"))
-    runs = F.transform(numbers, lambda n: F.slice("lines", n * LINES_PER_PIECE + 2, LINES_PER_PIECE))
+    header = F.regexp_extract("csv_text", r"\A[^\n]*+\n?", 0)
+    body = F.substr("csv_text", F.length("header") + 1)
+    runs = F.regexp_extract_all(body, F.lit(rf"(?s).{{1,{PIECE_LENGTH}}}+[^\n]*+\n?|\A\z"), 0)
     return (
-        files.select("file_path", split_lines("csv_text").alias("lines"))
-        .select("file_path", F.col("lines")[0].alias("header"), runs.alias("runs"))
-        .select("file_path", "header", F.posexplode_outer("runs").alias("piece", "lines"))
+        files.withColumn("header", header)
+        .select("file_path", "header", F.posexplode(runs).alias("piece", "text"))
         .repartition("file_path", "piece")
     )
 
 
 def _read_ranges(files: DataFrame) -> DataFrame:
-    last_piece = F.floor((F.col("length") - 1) / RANGE_BYTES).cast("int")
+    last_piece = F.floor((F.col("length") - 1) / PIECE_LENGTH).cast("int")
     ranges = files.select(
         "file_path", "location", F.explode(F.sequence(F.lit(0), last_piece)).alias("piece")
     )
     # A range is a tiny row that stands for much work, so the task count must not follow its size.
     ranges = ranges.repartition(shuffle_partitions(files.sparkSession), "file_path", "piece")
-    texts = expand_rows(
+    return expand_rows(
         ranges,
-        partial(file_tasks.read_range, RANGE_BYTES),
-        "file_path string, piece int, header string, lines string",
+        partial(file_tasks.read_range, PIECE_LENGTH),
+        "file_path string, piece int, header string, text string",
     )
-    return texts.withColumn("lines", F.coalesce(split_lines("lines"), F.array()))
 
 
 def infer_types(pieces: DataFrame, pool: str) -> DataFrame:
@@ -72,7 +72,7 @@ def infer_types(pieces: DataFrame, pool: str) -> DataFrame:
     values = (
         parse_records(named, F.col("names"), width)
         .select(pool, "fields", F.inline(F.arrays_zip("names", "positions")))
-        .select(pool, F.col("names").alias("column_name"), F.get("fields", "positions").alias("value"))
+        .selectExpr(pool, "names AS column_name", "get(fields, positions) AS value")
     )
     # A column without a single record still has its name in a header.
     declared = named.select(pool, F.posexplode("names").alias("position", "column_name"))

@@ -134,7 +134,7 @@ def read_range(range_bytes: int, path, location, piece):
             file.seek(start - 1)
             file.readline()
         block = file.read(end - file.tell() - 1) + file.readline() if file.tell() < end else b""
-        yield path, piece, header, _text(block) if block else None
+        yield path, piece, header, _text(block)
 
 
 def safe_name(name: str) -> str:
@@ -199,7 +199,8 @@ def _open_zip(file: BinaryIO) -> Iterator[zipfile.ZipFile | None]:
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = location.split(":", 1)
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
 def _open_file(content: bytes | None, location: str | None) -> BinaryIO:
@@ -236,6 +237,4 @@ def _measure(blocks: Iterable[bytes]) -> tuple[int, str]:
 
 
 def _text(lines: bytes) -> str:
-    """Whole lines as text, without the end of the last."""
-    ending = b"\r\n" if lines.endswith(b"\r\n") else b"\n"
-    return lines.removesuffix(ending).decode("utf-8", "replace")
+    return lines.decode("utf-8", "replace")

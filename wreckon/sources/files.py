@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 from wreckon.filesystem import child, exists, is_folder, qualified
 from wreckon.sources.file_tasks import row_task
 
-# A file up to this size travels as a row. Executors open a larger one where it lies.
-INLINE_BYTES = 64 << 20
 # Input per micro-batch of a stream, so that a long backlog is committed in steps.
 BYTES_PER_TRIGGER = 256 << 30
 
@@ -41,12 +39,12 @@ def stream_parquet(spark: SparkSession, location: str, schema: StructType | str)
 
 
 def list_files(
-    spark: SparkSession, location: str, pattern: str, streaming: bool = False
+    spark: SparkSession, location: str, pattern: str, inline_bytes: int, streaming: bool = False
 ) -> DataFrame:
     """The files under a location whose names match, as ``path, delivered_at, length``.
 
-    A small file brings its ``content`` and a large one only its ``location``. Paths are relative
-    to the folder; a lone file or a glob gives full paths.
+    A file up to `inline_bytes` brings its ``content``, and a larger one only its ``location``.
+    Paths are relative to the folder; a lone file or a glob gives full paths.
     """
     root = qualified(spark, location).rstrip("/") + "/"
     if streaming:
@@ -57,8 +55,8 @@ def list_files(
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(
         location, format="binaryFile", schema=_BINARY_FILE
     )
-    small = files.where(F.col("length") <= INLINE_BYTES)
-    large = files.where(F.col("length") > INLINE_BYTES).drop("content")
+    small = files.where(F.col("length") <= inline_bytes)
+    large = files.where(F.col("length") > inline_bytes).drop("content")
     path = F.col("path")
     return small.unionByName(large, allowMissingColumns=True).select(
         F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))

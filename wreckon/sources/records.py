@@ -2,7 +2,8 @@
 
 Files differ in column order and may lack or add columns, which Spark's folder reader cannot
 follow: it applies one header to all files. The sources therefore deliver *pieces*, rows that hold
-a file's ``header`` line and a run of its other ``lines``, and columns are matched here by name.
+a file's ``header`` line and a ``text`` of further whole lines, each with its line end. Columns are
+matched here by name.
 
 A line is one record. Commas separate fields, double quotes may enclose one, and inside them a
 backslash makes a quote literal. An empty or absent field is null; other text stays as written.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.digests import quoted
+from wreckon.workspace import materialize
 
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\"?+)*+"'
 _FIELD = rf"({_QUOTED_FIELD}|[^,]*+),"
@@ -21,9 +23,24 @@ _FIELD = rf"({_QUOTED_FIELD}|[^,]*+),"
 # Unknown columns that a file may add before its records take the slower, unlimited splitter.
 SPARE_FIELDS = 4
 
+# Parquet expects small rows. Left alone it would gather hundreds of pieces in a row group, which
+# one task must then hold in memory, and a dictionary hides their size from it.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": False,
+}
 
-def split_lines(text: Column | str) -> Column:
-    return F.split(text, r"\r?\n")
+
+def split_lines(column: str) -> Column:
+    """A text's lines. The last is empty, unless the file stops there without a line end."""
+    return F.split(F.replace(column, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def stage_pieces(pieces: DataFrame, partition_by: str) -> DataFrame:
+    """Store pieces for several readers, in a form that lets many tasks share one long file."""
+    return materialize(pieces, partition_by, **_SMALL_ROW_GROUPS)
 
 
 def count_fields(line: Column) -> Column:
@@ -43,7 +60,7 @@ def split_fields(line: Column) -> Column:
 
 def header_names() -> Column:
     """A piece's column names in lower case, without a byte order mark."""
-    return split_fields(F.lower(F.ltrim("header", F.lit("\ufeff"))))
+    return split_fields(F.lower(F.ltrim(split_lines("header")[0], F.lit("\ufeff"))))
 
 
 def parse_records(pieces: DataFrame, names: Column, width: int) -> DataFrame:
@@ -62,13 +79,13 @@ def parse_records(pieces: DataFrame, names: Column, width: int) -> DataFrame:
             "_is_wide": F.size("header") > width,
         }
     )
-    records = located.withColumn("line", F.explode("lines")).where(line != "")
+    records = located.withColumn("line", F.explode(split_lines("text"))).where(line != "")
     by_position = ", ".join(f"field{index} string" for index in range(width))
     parsed = records.withColumn("_parsed", F.from_csv(line, by_position))
     # Spark's parser also treats a backslash that no quote follows as an escape.
     needs_splitter = F.col("_is_wide") | line.contains("\\")
     fields = F.when(needs_splitter, split_fields(line)).otherwise(F.array("_parsed.*"))
-    return parsed.withColumn("fields", fields).drop("header", "lines", "line", "_is_wide", "_parsed")
+    return parsed.withColumn("fields", fields).drop("header", "text", "line", "_is_wide", "_parsed")
 
 
 def field_at(index: int) -> str:
@@ -76,7 +93,9 @@ def field_at(index: int) -> str:
     return f"get(fields, get(positions, {index}))"
 
 
-def read_columns(pieces: DataFrame, columns: Sequence[str], origin: Sequence[str] = ()) -> DataFrame:
+def read_columns(
+    pieces: DataFrame, columns: Sequence[str], origin: Sequence[str] = ()
+) -> DataFrame:
     """The named columns of every record as text, after the `origin` columns of its piece."""
     records = parse_records(pieces, F.lit(list(columns)), len(columns))
     values = (f"{field_at(at)} AS {quoted(name)}" for at, name in enumerate(columns))

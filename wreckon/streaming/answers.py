@@ -125,5 +125,6 @@ def _publish(
     spark = totals.sparkSession
     folder = output_dir or new_folder(spark, "stream")
     table = UpsertTable(BatchTable(spark, child(folder, "table"), totals.schema), keys)
-    run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(table.upsert), folder, watch)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run_stream(spark, writer, folder, watch)
     return table.read()

@@ -39,13 +39,16 @@ def stream_archive_ingest(
 
     def append(new_rows: DataFrame, batch: int) -> None:
         with materialized(new_rows, "table_name") as rows:
-            concurrently(spark, lambda name: tables[name].write(_rows_of(rows, name), batch), tables)
+            concurrently(
+                spark, lambda name: tables[name].write(_rows_of(rows, name), batch), tables
+            )
         archives.log_rejects(tables[archives.REJECTS].read_batches(batch, batch))
 
     arriving = archives.in_data_folder(spark, data_dir, streaming=True)
     rows = _rows_of_all_tables(archives.cut_into_pieces(arriving))
-    unseen = first_arrivals(rows.withColumn("digest", array_digest("values")), "table_name", "digest")
-    run_stream(spark, unseen.drop("digest").writeStream.foreachBatch(append), folder, watch)
+    digested = rows.withColumn("digest", array_digest("values"))
+    unseen = first_arrivals(digested, "table_name", "digest").drop("digest")
+    run_stream(spark, unseen.writeStream.foreachBatch(append), folder, watch)
     stored = Catalog.from_frames({name: tables[name].read() for name in TABLES}, deduplicated=True)
     return count_tables(stored).drop("raw_rows")
 
@@ -55,7 +58,7 @@ def _rows_of_all_tables(pieces: DataFrame) -> DataFrame:
     table, is_reject = F.col("table_name"), F.col("reason").isNotNull()
     columns = F.coalesce(*(F.when(table == name, F.lit(COLUMNS[name])) for name in TABLES))
     # An unusable archive has no lines, so its reason stands in as one to carry it through.
-    pieces = pieces.withColumn("lines", F.coalesce("lines", F.array("reason")))
+    pieces = pieces.withColumn("text", F.coalesce("text", "reason"))
     width = max(map(len, COLUMNS.values()))
     records = parse_records(pieces, columns, width)
     values = F.expr(f"slice(array({', '.join(map(field_at, range(width)))}), 1, size(positions))")

@@ -20,10 +20,6 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-# Small row groups, also where each row is a whole piece of a file, let the output of one large
-# task be read back by many.
-_STAGE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-
 _made_folders: set[str] = set()
 
 
@@ -56,13 +52,13 @@ def clean_up(spark: SparkSession) -> None:
         _remove_own(spark, folder)
 
 
-def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str, **options) -> DataFrame:
     """Compute a frame once into a Parquet table and read it back.
 
     Unlike a checkpoint, the table has a true size for Spark's broadcast decisions, and later
     readers skip the columns and partitions that they do not need.
     """
-    return _write_and_read(df, new_folder(df.sparkSession, "stage"), partition_by)
+    return _write_and_read(df, new_folder(df.sparkSession, "stage"), partition_by, **options)
 
 
 @contextmanager
@@ -90,8 +86,8 @@ def concurrently(
         return {item: future.result() for item, future in running.items()}
 
 
-def _write_and_read(df: DataFrame, folder: str, partition_by: Iterable[str]) -> DataFrame:
-    df.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, partition_by: tuple, **options) -> DataFrame:
+    df.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
