@@ -131,6 +131,7 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         person_row = key | {"prsn_type_id": "DRIVER", "prsn_age": chance.choice(["19", "20"])}
         tables["units"].append(unit_row)
         tables["persons"].append(person_row)
+    tables["units"].append({"vin": "A" * 17, "veh_make_id": "SEEN IN NO CRASH"})
     tables["unit_revisions"] = _random_revisions(chance, tables["units"])
     deliveries = [{MEMBERS[name]: _random_csv(chance, name) for name in COLUMNS} for _ in range(5)]
     tables["archives"] = packed(

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import add_rows, bag, listed, run_sql
+from tests.support import add_rows, as_if_huge, bag, listed, run_sql
 from wreckon.functions import sql_text as sql
 from wreckon.plans import estimates
 
@@ -16,6 +16,12 @@ EXACT_DISTINCT = f"""
 """
 
 
+@pytest.fixture(autouse=True)
+def with_empty_partitions(spark):
+    with as_if_huge(spark):
+        yield
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_small_distinct_counts_are_exact(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -50,7 +50,8 @@ def approx_frequent_driver_zips(
     if min_share < 4 * error:
         raise ValueError(f"The sketch cannot resolve a share below {4 * error}.")
     zips = open_catalog(spark, source).raw("persons").select("drvr_zip").dropna()
-    # Spark cannot merge zero sketches, so one null row, which counts for nothing, is always there.
+    # Spark's merge fails in a task that gets no sketch. So a null row, which counts for nothing,
+    # is always there, and the few sketches are gathered before the last merge.
     partial = (
         zips.union(literal_rows(spark, [(None,)], "drvr_zip string"))
         .withColumn("task", F.spark_partition_id() % MERGE_TASKS)
@@ -60,7 +61,7 @@ def approx_frequent_driver_zips(
             F.count("drvr_zip").alias("rows"),
         )
     )
-    merged = partial.agg(
+    merged = partial.repartition(1).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

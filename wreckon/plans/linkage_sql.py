@@ -29,7 +29,7 @@ REPEAT_CRASH_VEHICLES = f"""
            count(DISTINCT nullif(veh_make_id, 'NA')) AS makes,
            min(s.crash_id) AS first_crash_id, max(s.crash_id) AS last_crash_id
     FROM {_SIGHTINGS} s LEFT JOIN charges c {sql.OWN_UNIT}
-    GROUP BY vin HAVING crashes >= 2
+    WHERE s.crash_id IS NOT NULL GROUP BY vin HAVING crashes >= 2
 """
 
 LINKED_CRASH_GROUPS = f"""
