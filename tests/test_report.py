@@ -109,6 +109,13 @@ def test_command_line_runs_a_job_with_options(spark, small_dir, tmp_path):
     assert bag(spark.read.orc(f"{tmp_path}/out")) == bag(expected.fetchall())
 
 
+@pytest.mark.parametrize("output", ["--save {}", "output_dir={}/data/"])
+def test_command_line_does_not_write_over_its_input(spark, tmp_path, output):
+    command = f"run crash_summary {tmp_path}/data {output.format(tmp_path)}"
+    with pytest.raises(ValueError, match="would overwrite"):
+        cli.execute(spark, cli.parse_arguments(command.split()))
+
+
 def test_command_line_describes_every_job(capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(cli.find_jobs())

@@ -1,5 +1,6 @@
 """Streams must reach the batch result across restarts and replayed batches."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from tests import support
 from tests.support import add_rows, bag, listed, run_sql, stored_rows
 from wreckon.operators.frames import literal_rows
-from wreckon.plans import analyses_sql, revisions_sql
+from wreckon.plans import analyses_sql, drilldowns, revisions_sql
 from wreckon.schema import TABLES
 from wreckon.sources import archives
 from wreckon.sources.batches import BatchTable
@@ -98,8 +99,9 @@ def test_archives_dropped_into_a_folder_are_ingested_once(spark, awkward_dir, tm
     support.write_files(inbox, dict(delivered[:3]))
     ingest.stream_archive_ingest(spark, str(tmp_path), str(output))
     forget_last_commit(output)
-    # The broken archive is made up for the test.
+    # The broken archive is made up for the test, and dated long before the others.
     support.write_files(inbox, dict(delivered[3:]) | {"broken.zip": b"not an archive"})
+    os.utime(inbox / "broken.zip", (1, 1))
     counts = listed(ingest.stream_archive_ingest(spark, str(tmp_path), str(output)))
 
     for name, records in support.unzip_by_hand(awkward_dir).items():
@@ -109,6 +111,9 @@ def test_archives_dropped_into_a_folder_are_ingested_once(spark, awkward_dir, tm
     rejects = spark.read.parquet(str(output / archives.REJECTS)).drop("batch")
     assert listed(rejects) == [("broken.zip", "unreadable")]
 
+    downstream = answers.stream_casualty_makes(spark, str(output)).drop("place")
+    assert bag(downstream) == bag(drilldowns.casualties_per_make(spark, str(output)))
+
 
 def test_an_empty_inbox_gives_six_empty_tables(spark, tmp_path):
     (tmp_path / "archives").mkdir()

@@ -6,12 +6,14 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon import models, plans, streaming
 from wreckon.config import ReportConfig
+from wreckon.filesystem import contains
 from wreckon.plans.report import run_report
 from wreckon.session import build_session
 from wreckon.sources.sinks import write_result
@@ -52,10 +54,15 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the arguments name, and show or save its result."""
     if arguments.command == "report":
-        result = run_report(spark, ReportConfig.from_file(arguments.config))
+        config = ReportConfig.from_file(arguments.config)
+        _protect(spark, [config.archives, *config.outputs.values()], [arguments.save])
+        result = run_report(spark, config)
     else:
-        job = find_jobs()[arguments.job]
-        result = job(spark, _source(arguments.source), **_typed_options(job, arguments.options))
+        job, source = find_jobs()[arguments.job], _source(arguments.source)
+        options = _typed_options(job, arguments.options)
+        inputs = [source] if isinstance(source, str) else source.values()
+        _protect(spark, inputs, [arguments.save, options.get("output_dir")])
+        result = job(spark, source, **options)
     if arguments.save:
         write_result(result, arguments.save, arguments.format)
     else:
@@ -77,6 +84,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             clean_up(spark)
 
 
+def _protect(spark: SparkSession, kept: Iterable[str], written: Iterable[str | None]) -> None:
+    """An output folder is replaced, so refuse one that holds data which must stay."""
+    for folder, location in product(filter(None, written), kept):
+        if contains(spark, folder, location):
+            raise ValueError(f"Writing to {folder} would overwrite {location}.")
+
+
 def _is_job(member: object) -> bool:
     parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
     return parameters[:2] in (["spark", "source"], ["spark", "data_dir"])

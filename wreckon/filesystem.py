@@ -14,11 +14,17 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The absolute form of a location, with its scheme, so that equal places compare equal."""
+    """The absolute form of a location, with its scheme."""
     system, path = hadoop_path(spark, location)
     return system.makeQualified(path).toString()
 
 
+def contains(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether a location is the folder or lies inside it, however either is spelt."""
+    outer, inner = (qualified(spark, place).rstrip("/") + "/" for place in (folder, location))
+    return inner.startswith(outer)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = hadoop_path(spark, location)
     return system.exists(path)

@@ -18,16 +18,21 @@ def quoted(name: str) -> str:
 
 
 def row_digest(columns: Iterable[str]) -> Column:
-    """The SHA-256 of a row of text columns. Null equals null and differs from every text."""
+    """A digest of a row of text columns. Null equals null and differs from every text."""
     values = ", ".join(f"coalesce({quoted(column)}, {_NULL})" for column in columns)
-    return F.expr(f"unhex(sha2(concat_ws({_SEPARATOR}, {values}), 256))")
+    return _digest(f"concat_ws({_SEPARATOR}, {values})")
 
 
 def array_digest(column: str) -> Column:
     """`row_digest` for a row that is held as an array of texts."""
-    return F.expr(f"unhex(sha2(array_join({quoted(column)}, {_SEPARATOR}, {_NULL}), 256))")
+    return _digest(f"array_join({quoted(column)}, {_SEPARATOR}, {_NULL})")
 
 
 def short_key(text: Column) -> Column:
     """A text itself while it is shorter than its SHA-256, and that digest from there on."""
     return F.when(F.length(text) < _HEX_DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def _digest(text: str) -> Column:
+    """128 bits of SHA-256. The chance of any clash among 10^12 rows is about 10^-15."""
+    return F.expr(f"unhex(left(sha2({text}, 256), 32))")

@@ -101,6 +101,7 @@ def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _is_broadcast_size(df: DataFrame) -> bool:
+    """Whether Spark's own size check will have it broadcast the frame."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 

@@ -1,4 +1,8 @@
-"""Getting deliveries and raw tables into the shape that the analyses read, and out again."""
+"""Getting deliveries and raw tables into the shape that the analyses read, and out again.
+
+A data folder keeps its deliveries as files in the folders ``archives`` and ``csv_files``, or packed
+into Parquet tables of those names. Every job here reads either form.
+"""
 
 from collections.abc import Mapping, Sequence
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.config import ReportConfig
-from wreckon.filesystem import qualified
+from wreckon.filesystem import contains
 from wreckon.functions import labels
 from wreckon.functions.aggregates import ordered_text, sorted_set_text, total
 from wreckon.operators.frames import first_distinct_rows, literal_rows
@@ -219,10 +219,7 @@ def _refuse_overlapping_folders(spark: SparkSession, config: ReportConfig) -> No
     """A folder is replaced when written, so it must hold neither another output nor the input."""
     written = {f"analysis {number}": folder for number, folder in config.outputs.items()}
     written["the rejected archives"] = config.rejects_dir
-    places = {
-        name: qualified(spark, location).rstrip("/") + "/"
-        for name, location in {**written, "the archives": config.archives}.items()
-    }
+    places = {**written, "the archives": config.archives}
     for outer, inner in permutations(places, 2):
-        if outer in written and places[inner].startswith(places[outer]):
+        if outer in written and contains(spark, places[outer], places[inner]):
             raise ValueError(f"Writing {outer} to {written[outer]} would overwrite {inner}.")

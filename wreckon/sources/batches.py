@@ -4,7 +4,6 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wreckon.filesystem import child, list_names
@@ -39,8 +38,8 @@ class BatchTable:
         schema = f"{self.schema.toDDL()}, batch long"
         if last < max(first, 0):
             return literal_rows(self.spark, [], schema)
-        table = self.spark.read.schema(schema).parquet(self.folder)
-        return table.where(F.col("batch").between(first, last))
+        paths = map(self._path, range(first, last + 1))
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def read(self) -> DataFrame:
         return self.read_batches(0, self.last_batch()).drop("batch")

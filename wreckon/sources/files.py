@@ -14,8 +14,13 @@ from pyspark.sql.types import StructType
 from wreckon.filesystem import child, exists, is_folder, qualified
 from wreckon.sources.file_tasks import row_task
 
-# Input per micro-batch of a stream, so that a long backlog is committed in steps.
-BYTES_PER_TRIGGER = 256 << 30
+_STREAM_OPTIONS = {
+    # A long backlog is committed in steps.
+    "maxBytesPerTrigger": 256 << 30,
+    # Spark would skip a file that is moved in with a week-old modification time.
+    "maxFileAge": "36500d",
+    "recursiveFileLookup": True,
+}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -34,7 +39,7 @@ def has_suffix(location: str, suffix: str) -> bool:
 
 def stream_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files at a location, as the files appear."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
     return reader.parquet(_watchable(spark, location))
 
 
@@ -48,7 +53,7 @@ def list_files(
     """
     root = qualified(spark, location).rstrip("/") + "/"
     if streaming:
-        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        reader = spark.readStream.options(**_STREAM_OPTIONS)
         location = _watchable(spark, location)
     else:
         reader = spark.read

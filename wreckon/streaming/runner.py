@@ -43,7 +43,11 @@ def run_stream(
     With an interval to `watch` by, such as ``"30 seconds"``, keep going instead.
     """
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
-    with _starting, _defaults(spark, STATE_DEFAULTS):
+    settings = dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, _defaults(spark, settings):
         query = writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
     try:
         query.awaitTermination()
