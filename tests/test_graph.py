@@ -55,9 +55,8 @@ def test_components_around_a_hub_without_broadcasts(spark):
         assert components_of(spark, edges, 40) == groups_by_hand(edges)
 
 
-@pytest.mark.parametrize("task_edges", [150, graph.TASK_EDGES])
-def test_nearest_origins_with_ties_and_long_tails(spark, monkeypatch, task_edges):
-    monkeypatch.setattr(graph, "STEPS_PER_SPLIT", 2)
+@pytest.mark.parametrize("task_edges", [60, graph.TASK_EDGES])
+def test_nearest_origins_with_ties_and_long_tails(spark, task_edges):
     tails = [("t1", "a0000"), ("t2", "b0000"), *chain("a", 100), *chain("b", 100)]
     edges = tangle(80, 120) + tails + chain("tie", 4) + chain("unreached", 200)
     origins = ["t7", "t30", "tie0000", "tie0004", "alone"]
@@ -69,6 +68,14 @@ def test_nearest_origins_with_ties_and_long_tails(spark, monkeypatch, task_edges
     assert bag(found) == bag(nearest_by_hand(edges, origins))
 
 
+def test_nearest_origins_when_a_thin_chain_leads_to_a_hub(spark):
+    hub = [("c0020", f"t{n}") for n in range(0, 300, 2)]
+    edges, origins = chain("c", 20) + hub + tangle(300, 300), ["c0000"]
+    table = literal_rows(spark, edges, "a string, b string")
+    found = graph.nearest_origins(table, literal_rows(spark, zip(origins), "node string"), 50)
+    assert bag(found) == bag(nearest_by_hand(edges, origins))
+
+
 def random_texts(alphabet: str, lengths: list[int], count: int) -> list[str]:
     chance = random.Random(0)
     return sorted(

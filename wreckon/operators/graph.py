@@ -1,21 +1,24 @@
 """Connected components and nearest origins in an undirected graph of text nodes ``a, b``.
 
-Every step is written to shared storage, so plans stay short and a lost executor repeats one step.
+Every pass is written to shared storage, so plans stay short and a lost executor repeats one pass.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.functions.aggregates import any_true
-from wreckon.operators import graph_tasks
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import shuffle_partitions, skew_join
+from wreckon.operators.graph_tasks import label_components, search_outward
+from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
 from wreckon.workspace import materialize
 
-# The most edges of one component, or of one contracted graph, that a task takes into memory.
+# The number of edges that one task is given to hold in memory.
 TASK_EDGES = 200_000
-# Steps of a search between two looks at how the unvisited part has fallen apart.
-STEPS_PER_SPLIT = 6
+# A search goes by joins until it has had this many steps to widen, and then for as long as a step
+# still uses up this share of the edges.
+WIDENING_STEPS = 3
+MIN_STEP_SHARE = 0.05
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -26,20 +29,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     about log n passes (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). What is left once it has shrunk to `task_edges` is finished by union-find.
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    while edges.count() > task_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        edges = materialize(_contracted(edges, leaders))
-        merges.append(leaders)
-
-    labels = materialize(
-        edges.groupBy().applyInPandas(graph_tasks.label_components, "node string, component string")
-    )
-    for leaders in reversed(merges):
-        known = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+    return _merge_neighbours(materialize(edges.select("a", "b")), task_edges, math.inf)
 
 
 def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
@@ -54,33 +44,39 @@ def nearest_origins(
 ) -> DataFrame:
     """``node, distance, origin`` for every origin ``node`` and all that is connected to one.
 
-    Of several origins at the same distance, the smallest wins. Small components are searched
-    whole, side by side. Large ones advance by joins, a step at a time, and as their unvisited
-    parts fall apart those join the small ones, so that a long chain does not cost a job per link.
+    Of several origins at the same distance, the smallest wins. While the frontier is wide, it
+    advances a step at a time by joins. The thin remainder is searched in blocks of neighbouring
+    nodes, so that a long chain costs a pass per block and not a pass per link.
     """
-    frontier = materialize(origins.select("node", F.col("node").alias("origin")).distinct())
+    frontier = materialize(origins.selectExpr("node", "0 AS distance", "node AS origin").distinct())
     edges = materialize(edges.select("a", "b"))
-    distance = 0
-    found = [frontier.withColumn("distance", F.lit(distance))]
-    while not frontier.isEmpty():
-        sized = materialize(_reachable_components(edges, frontier, task_edges))
-        small = sized.where(F.col("edges") <= task_edges)
-        batches = max(shuffle_partitions(edges.sparkSession), 1 + sized.count() // task_edges)
-        searched = small.groupBy(F.pmod(F.xxhash64("component"), F.lit(batches))).applyInPandas(
-            graph_tasks.search_outward, "node string, distance int, origin string"
-        )
-        found.append(searched.withColumn("distance", F.col("distance") + distance))
+    passed, remaining, is_wide = [], edges.count(), True
+    while is_wide and remaining > task_edges:
+        passed.append(frontier)
+        edges, frontier = _step(edges, frontier, distance=len(passed))
+        before, remaining = remaining, edges.count()
+        is_wide = len(passed) < WIDENING_STEPS or remaining <= (1 - MIN_STEP_SHARE) * before
+    return stack(*passed, _search_blocks(_cut_into_blocks(edges, task_edges), frontier))
 
-        edges = sized.where(F.col("edges") > task_edges).select("a", "b")
-        if edges.isEmpty():
-            break
-        for _ in range(STEPS_PER_SPLIT):
-            edges, frontier = _step(edges, frontier)
-            distance += 1
-            found.append(frontier.withColumn("distance", F.lit(distance)))
-            if edges.count() <= task_edges:
-                break
-    return stack(*found).select("node", "distance", "origin")
+
+def _merge_neighbours(edges: DataFrame, task_edges: int, max_share: float) -> DataFrame:
+    """Label connected sets of nodes, each with up to about `max_share` of the graph."""
+    merges = []
+    while (remaining := edges.count()) > task_edges:
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        edges = materialize(_between_leaders(edges, leaders))
+        merges.append(leaders)
+
+    max_nodes = max_share * (remaining + 1)
+    labels = materialize(
+        edges.groupBy().applyInPandas(
+            lambda rest: label_components(rest, max_nodes), "node string, component string"
+        )
+    )
+    for leaders in reversed(merges):
+        known = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -103,7 +99,7 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame, value: str, how: str) -> D
     return joined
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("leader_a", "leader_b")
     return (
         _at_both_ends(edges, leaders, "leader", "inner")
@@ -113,25 +109,48 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _reachable_components(edges: DataFrame, frontier: DataFrame, task_edges: int) -> DataFrame:
-    """The edges of components that touch the frontier, with the component and its size."""
-    labels = connected_components(edges, task_edges).withColumnRenamed("node", "a")
-    marked = _at_both_ends(edges, frontier, "origin", "left")
-    labelled = materialize(skew_join(marked, labels, ["a"], sized_by=[edges]))
-    components = labelled.groupBy("component").agg(
-        F.count("*").alias("edges"),
-        any_true(F.coalesce("origin_a", "origin_b").isNotNull()).alias("reachable"),
-    )
-    return skew_join(labelled, components.where("reachable").drop("reachable"), ["component"])
-
-
-def _step(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _step(edges: DataFrame, frontier: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
     """The edges that do not touch the frontier, and the nodes one step beyond it."""
     marked = materialize(_at_both_ends(edges, frontier, "origin", "left"))
     a_is_new, b_is_new = F.col("origin_a").isNull(), F.col("origin_b").isNull()
+    origin = F.min(F.coalesce("origin_a", "origin_b"))
     reached = (
         marked.where(a_is_new != b_is_new)
         .groupBy(F.when(a_is_new, F.col("a")).otherwise(F.col("b")).alias("node"))
-        .agg(F.min(F.coalesce("origin_a", "origin_b")).alias("origin"))
+        .agg(F.lit(distance).alias("distance"), origin.alias("origin"))
     )
     return marked.where(a_is_new & b_is_new).select("a", "b"), materialize(reached)
+
+
+def _cut_into_blocks(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Give each edge a ``block`` of about a task's size, keeping neighbours together."""
+    tasks = 1 + edges.count() // task_edges
+    regions = _merge_neighbours(edges, task_edges, 1 / tasks).toDF("a", "region")
+    located = skew_join(edges, regions, ["a"])
+    sized = skew_join(located, materialize(located.groupBy("region").count()), ["region"])
+    # Small regions share a block, and one that a hub has made too large is dealt over several.
+    part = F.pmod(F.xxhash64("a", "b"), F.ceil(F.col("count") / (2 * task_edges)))
+    blocks = max(4 * tasks, shuffle_partitions(edges.sparkSession))
+    block = F.pmod(F.xxhash64("region", part), F.lit(blocks))
+    return materialize(sized.select("a", "b", block.alias("block")))
+
+
+def _search_blocks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Search each block by itself, and again whenever another brings one of its nodes nearer."""
+    members = edges.select(F.explode(F.array("a", "b")).alias("node"), "block")
+    members, best = materialize(members.distinct()), seeds
+    pending = skew_join(members, seeds, ["node"])
+    while not (pending := materialize(pending)).isEmpty():
+        offers = (
+            rows_with_key_in(edges, pending, ["block"])
+            .groupBy("block")
+            .cogroup(pending.groupBy("block"))
+            .applyInPandas(search_outward, "node string, distance int, origin string, block long")
+        )
+        # An earlier result has no block, which sorts first, so an equal offer changes nothing.
+        nearest = F.min(F.struct("distance", "origin", F.col("block").alias("improved_by")))
+        merged = stack(best, offers).groupBy("node").agg(nearest.alias("nearest"))
+        merged = materialize(merged.select("node", "nearest.*"))
+        best = merged.drop("improved_by")
+        pending = skew_join(members, merged.dropna(), ["node"]).where("block != improved_by")
+    return best

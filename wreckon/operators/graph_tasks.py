@@ -3,6 +3,7 @@
 The module travels with the tasks, so it must not import the rest of the package.
 """
 
+import heapq
 import sys
 from collections import defaultdict
 
@@ -12,9 +13,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over ``a, b``, giving ``node, component``."""
+def label_components(edges: pd.DataFrame, max_nodes: float) -> pd.DataFrame:
+    """Union-find over ``a, b``, giving ``node, component``. No set grows beyond `max_nodes`."""
     parent = {node: node for node in (*edges.a, *edges.b)}
+    size = dict.fromkeys(parent, 1)
 
     def root(node: str) -> str:
         while parent[node] != node:
@@ -22,29 +24,26 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
             node = parent[node]
         return node
 
-    for a, b in zip(edges.a, edges.b):
-        parent[root(a)] = root(b)
+    for a, b in zip(map(root, edges.a), map(root, edges.b)):
+        if a != b and size[a] + size[b] <= max_nodes:
+            parent[a] = b
+            size[b] += size[a]
     return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
 
-def search_outward(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the ends that have an origin, giving ``node, distance, origin``."""
-    neighbours, frontier = defaultdict(list), {}
-    for a, b, origin_a, origin_b in zip(edges.a, edges.b, edges.origin_a, edges.origin_b):
-        for node, other, origin in ((a, b, origin_a), (b, a, origin_b)):
-            neighbours[node].append(other)
-            if isinstance(origin, str):
-                frontier[node] = origin
-
-    seen, found, distance = set(frontier), [], 0
-    while frontier:
-        distance += 1
-        reached = {}
-        for node, origin in frontier.items():
-            for other in neighbours[node]:
-                if other not in seen:
-                    reached[other] = min(origin, reached.get(other, origin))
-        found += [(node, distance, origin) for node, origin in reached.items()]
-        seen.update(reached)
-        frontier = reached
-    return pd.DataFrame(found, columns=["node", "distance", "origin"])
+def search_outward(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search of one block, giving ``node, distance, origin, block``."""
+    neighbours = defaultdict(list)
+    for a, b in zip(edges.a, edges.b):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+
+    queue, found = sorted(zip(seeds.distance, seeds.origin, seeds.node)), []
+    while queue:
+        distance, origin, node = heapq.heappop(queue)
+        if node in neighbours:
+            found.append((node, distance, origin))
+            for other in neighbours.pop(node):
+                if other in neighbours:
+                    heapq.heappush(queue, (distance + 1, origin, other))
+    return pd.DataFrame(found, columns=["node", "distance", "origin"]).assign(block=edges.block[0])
