@@ -184,3 +184,13 @@ def test_appending_adds_each_new_row_once_even_after_a_stop(spark, small_dir, tm
         assert added in first
         assert (added if name == "units" else (name, total, len(delivered), 0, total)) in second
         assert bag(ingest.dedup_rows(spark, str(tmp_path), name)) == bag(held | delivered)
+
+
+def test_appending_can_start_from_ingested_tables_but_not_write_among_them(spark, tmp_path):
+    inbox = write_tables(tmp_path / "data", archives=packed(ARCHIVES))
+    ingested = str(tmp_path / "ingested")
+    ingest.ingest_archives(spark, inbox, ingested)
+    with pytest.raises(ValueError, match="not written in batches"):
+        ingest.append_archives_to_catalog(spark, inbox, ingested)
+    counts = listed(ingest.append_archives_to_catalog(spark, inbox, start_from=ingested))
+    assert ("units", 1, 1, 0, 1) in counts

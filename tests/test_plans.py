@@ -52,6 +52,13 @@ def test_a_job_that_repeats_cannot_change_reads_only_its_columns(spark, small_di
     assert "TakeOrderedAndProject(limit=5" in plan and "sha2" not in plan
 
 
+def test_few_crashes_cut_the_other_side_down_before_its_first_shuffle(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        plan = plan_of(analyses.body_style_breakdown(spark, small_dir))
+    assert re.search(r"Exchange .*_digest.*\n.*HashAggregate.*\n.*Broadcast.*LeftSemi", plan)
+    assert "LeftSemi" not in plan_of(analyses.body_style_breakdown(spark, small_dir))
+
+
 def test_top_per_group_is_cut_before_its_shuffle(spark, small_dir):
     plan = plan_of(statistics.top_makes_per_owner_zip(spark, small_dir))
     assert re.search(r"WindowGroupLimit .*3, Partial", plan)

@@ -1,6 +1,8 @@
 """Streams must reach the batch result across restarts and replayed batches."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -81,6 +83,37 @@ def test_an_alert_appears_at_the_third_death_and_then_rises(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_DEFAULTS)
 
 
+def test_a_watching_stream_publishes_files_as_they_appear(spark, tmp_path):
+    output = tmp_path / "out"
+    add_rows(tmp_path, "units", [{"veh_make_id": "A", "tot_injry_cnt": "1", "death_cnt": "0"}])
+
+    def wait_for_batch(batch: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (output / "checkpoint" / "commits" / str(batch)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = answers.stream_casualty_makes
+        running = pool.submit(job, spark, str(tmp_path), str(output), watch="1 second")
+        try:
+            wait_for_batch(0)
+            add_rows(tmp_path / "outbox", "units", [{"veh_make_id": "A"}])
+            (finished_file,) = tmp_path.glob("outbox/*/*")
+            finished_file.rename(tmp_path / "units.parquet" / finished_file.name)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert listed(running.result()) == [(1, "A", 2, 1.0)]
+
+
+def test_a_stream_without_its_checkpoint_leaves_the_old_table_alone(spark, small_dir, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(ValueError, match="no checkpoint"):
+        ingest.stream_latest_units(spark, small_dir, str(tmp_path))
+
+
 def test_a_late_revision_corrects_its_day(spark, tmp_path):
     def arrive(revision_id: int, received_at: datetime) -> list[tuple]:
         times = {"filed_at": datetime(2024, 1, 1, 23, 59), "received_at": received_at}

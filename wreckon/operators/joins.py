@@ -28,7 +28,13 @@ def count_combinations(key: str, *sides: DataFrame) -> DataFrame:
 
     Each side is counted first and the counts are multiplied (Yan and Larson, "Eager Aggregation
     and Lazy Aggregation", 1995), so a crash costs its distinct labels and not its row pairs.
+
+    A first side with no other columns is taken to be selective. While its keys are few enough to
+    broadcast, the other sides are cut down to them before anything is shuffled.
     """
+    first, *others = sides
+    if first.columns == [key] and _is_broadcast_size(wanted := first.distinct()):
+        sides = (first, *(side.join(wanted, key, "left_semi") for side in others))
     weights = [f"_rows{index}" for index in range(len(sides))]
     tallies = [
         side.groupBy(*side.columns).agg(F.count("*").alias(weight))

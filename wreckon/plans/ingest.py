@@ -37,23 +37,14 @@ def load_crash_catalog(
 
 def count_tables(kept: Catalog, raw: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """For each of the six tables, its rows before and after deduplication, and its crashes."""
-    tables = {name: kept.raw(name) for name in TABLES}
-    names = literal_rows(tables["units"].sparkSession, zip(TABLES), "table_name string")
-
-    def tagged(name: str, table: DataFrame, is_kept: bool) -> DataFrame:
-        crash = ["crash_id"] if is_kept and "crash_id" in table.columns else []
-        return table.select(F.lit(name).alias("table_name"), F.lit(is_kept).alias("kept"), *crash)
-
-    rows = stack(
-        names,
-        *(tagged(name, table, True) for name, table in tables.items()),
-        *(tagged(name, table, False) for name, table in (raw or {}).items()),
-    )
-    return rows.groupBy("table_name").agg(
-        F.count_if(~F.col("kept")).alias("raw_rows"),
-        F.count_if("kept").alias("kept_rows"),
-        F.count_distinct("crash_id").alias("crashes"),
-    )
+    counts = []
+    for name in TABLES:
+        table, label, rows = kept.raw(name), F.lit(name).alias("table_name"), F.count("*")
+        crashes = F.count_distinct("crash_id") if "crash_id" in table.columns else F.lit(0)
+        counts.append(table.agg(label, rows.alias("kept_rows"), crashes.alias("crashes")))
+        counts.append((raw[name] if raw else table).agg(label, rows.alias("raw_rows")))
+    measures = [F.sum(measure).alias(measure) for measure in ("raw_rows", "kept_rows", "crashes")]
+    return stack(*counts).groupBy("table_name").agg(*measures)
 
 
 def dedup_rows(spark: SparkSession, source: Source, table: str = "units") -> DataFrame:
@@ -102,15 +93,16 @@ def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def append_archives_to_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_from: str | None = None
 ) -> DataFrame:
     """Add the archives' rows to six stored tables, leaving out those that are there already.
 
-    The first run fills the store from the data folder's record tables. Since each run compares
-    with what is stored, repeating one, finished or stopped, adds no row twice.
+    The first run fills the store from the record tables in `start_from`, by default the data
+    folder. Each run compares with what is stored, so repeating one, finished or stopped, adds no
+    row twice.
     """
     folder = output_dir or new_folder(spark, "catalog")
-    initial = open_catalog(spark, data_dir)
+    initial = open_catalog(spark, start_from or data_dir)
     inbox = archives.in_data_folder(spark, data_dir)
     records = archives.read_tables(inbox, child(folder, archives.REJECTS))
 

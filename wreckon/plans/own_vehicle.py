@@ -24,7 +24,7 @@ def booked_two_wheelers(spark: SparkSession, source: Source) -> DataFrame:
     catalog = open_catalog(spark, source)
     two_wheelers = unit_keys(catalog.raw("units").where(labels.is_two_wheeler()))
     charges = per_unit(catalog.rows("charges", *UNIT_KEY)).agg(F.count("*").alias("charge_rows"))
-    return charges.join(two_wheelers, UNIT_KEY)
+    return charges.join(two_wheelers, UNIT_KEY, "left_semi")
 
 
 def fatal_no_airbag_own_makes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -146,7 +146,7 @@ def speeding_makes_by_offence_states(
     """
     catalog = open_catalog(spark, source)
     state, colour = "veh_lic_state_id", "veh_color_id"
-    units = materialize(catalog.rows("units", *UNIT_KEY, "veh_make_id", state, colour))
+    units = catalog.raw("units")
     licensed = catalog.raw("persons").where(labels.has_full_licence())
     charged = materialize(
         per_unit(
@@ -162,13 +162,14 @@ def speeding_makes_by_offence_states(
 
     plates = units.where(matches_whole(state, "[A-Z]{2}") & labels.is_known(state))
     offences = unit_keys(plates, state).join(charged, UNIT_KEY)
+    painted = catalog.rows("units", colour).where(labels.is_known(colour))
     common = ranking.keep_top_values(units, state, states, offences, weight="charges")
-    common = ranking.keep_top_values(common, colour, colours, units.where(labels.is_known(colour)))
+    common = ranking.keep_top_values(common, colour, colours, painted)
     return _top_makes_among(common, charged.where("sped").select(*UNIT_KEY), k)
 
 
 def _top_makes_among(units: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
     """The known makes with most of the chosen units. A unit with two makes counts for both."""
     makes = unit_keys(units.where(labels.is_known("veh_make_id")), "veh_make_id")
-    counts = makes.join(chosen, UNIT_KEY).groupBy("veh_make_id").count()
+    counts = makes.join(chosen, UNIT_KEY, "left_semi").groupBy("veh_make_id").count()
     return ranking.top_k(counts, k, "count", "veh_make_id").withColumnRenamed("count", "vehicles")

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from wreckon.filesystem import child
 from wreckon.functions import labels
 from wreckon.functions.aggregates import sorted_set_text, total
-from wreckon.functions.digests import row_digest
 from wreckon.functions.numbers import as_integer
 from wreckon.operators.frames import cells, literal_rows, stack, value_counts
-from wreckon.operators.joins import skew_join
+from wreckon.operators.joins import rows_with_key_in, skew_join
 from wreckon.operators.ranking import ranking_order
 from wreckon.operators.units import per_unit, unit_keys
 from wreckon.schema import COLUMNS, MEMBERS, TABLES, UNIT_KEY
@@ -158,15 +157,15 @@ def _with_orphan_status(unmatched: DataFrame, crashes: DataFrame) -> DataFrame:
 def conflicting_unit_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Units recorded more than once with different values, and the columns that disagree.
 
-    Digests single out these few units, and only their rows are compared column by column.
+    The keys alone single out the few repeated units, and only their rows are compared.
     """
     units = open_catalog(spark, source).raw("units")
-    digests = units.select(*UNIT_KEY, row_digest(units.columns)).distinct()
-    versions = per_unit(digests).agg(F.count("*").alias("versions"))
-    conflicts = materialize(versions.where(F.col("versions") > 1))
+    repeated = materialize(per_unit(units).count().where(F.col("count") > 1))
+    records = materialize(rows_with_key_in(units, repeated, UNIT_KEY).distinct())
+    conflicts = per_unit(records).agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
     unit = [*UNIT_KEY, "versions"]
     return (
-        cells(skew_join(units, conflicts, UNIT_KEY), unit)
+        cells(skew_join(records, conflicts, UNIT_KEY), unit)
         .distinct()
         .groupBy(*unit, "column_name")
         .count()

@@ -1,6 +1,5 @@
 """Parquet tables that grow in numbered batches, so that a repeated write changes nothing."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,10 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or -1."""
-        names = [re.fullmatch(r"batch=(\d+)", name) for name in list_names(self.spark, self.folder)]
-        newest_first = sorted((int(name[1]) for name in names if name), reverse=True)
+        names = [name for name in list_names(self.spark, self.folder) if name[0] not in "._"]
+        if not all(name.startswith("batch=") for name in names):
+            raise ValueError(f"{self.folder} holds data that was not written in batches.")
+        newest_first = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
         return next((n for n in newest_first if is_complete(self.spark, self._path(n))), -1)
 
     def write(self, rows: DataFrame, batch: int) -> None:

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wreckon.filesystem import child
+from wreckon.filesystem import child, list_names
 from wreckon.schema import COLUMNS, text_schema
 from wreckon.sources.files import locate, stream_parquet
 
@@ -21,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CHECKPOINT = "checkpoint"
 _REVISION_COLUMNS = "revision_id long, filed_at timestamp_ntz, received_at timestamp_ntz"
 
 _starting = Lock()
@@ -42,13 +43,15 @@ def run_stream(
 
     With an interval to `watch` by, such as ``"30 seconds"``, keep going instead.
     """
+    if (names := list_names(spark, folder)) and _CHECKPOINT not in names:
+        raise ValueError(f"{folder} has data but no checkpoint; a new stream would overwrite it.")
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
     settings = dict(STATE_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and Spark's 200 would swamp a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting, _defaults(spark, settings):
-        query = writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
+        query = writer.trigger(**trigger).start(checkpointLocation=child(folder, _CHECKPOINT))
     try:
         query.awaitTermination()
     finally:
