@@ -41,10 +41,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_file_size):
 def test_random_values_survive_a_round_trip(spark, tmp_path, unknown_columns):
     chance = random.Random(0)
     columns = [f"x{n}" for n in range(unknown_columns)] + ["a", "b"]
+    signs = 'a ,"\\é\t#\0\r\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}\N{AUTOMOBILE}'
 
     def value() -> str | None:
-        text = "".join(chance.choices('a ,"\\é\t#\0', k=chance.randrange(6)))
-        return text.rstrip("\\") or None
+        return "".join(chance.choices(signs, k=chance.randrange(6))).rstrip("\\\r") or None
 
     rows = [{column: value() for column in columns} for _ in range(2000)]
     rows.append({"a": 'long, "remark" ' * 5000, "b": "long, remark " * 5000})

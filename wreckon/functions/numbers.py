@@ -13,14 +13,21 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 
 def as_integer(column: str) -> Column:
     """An optional sign and digits within 32 bits, outer spaces ignored; otherwise null."""
-    return F.when(matches_whole(column, " *[+-]?[0-9]+ *"), F.col(column).try_cast("int"))
+    return _checked_cast(column, "[+-]?[0-9]+", "int")
 
 
 def as_decimal(column: str) -> Column:
     """A plain decimal number as a double. A bare cast would also accept ``NaN`` and ``1d``."""
-    return F.when(matches_whole(column, f" *{DECIMAL_DIGITS} *"), F.col(column).try_cast("double"))
+    return _checked_cast(column, DECIMAL_DIGITS, "double")
 
 
 def add_texts(first: str, second: str) -> Column:
     """The sum of two text columns, or null unless both are numbers."""
     return as_decimal(first) + as_decimal(second)
+
+
+def _checked_cast(column: str, digits: str, number_type: str) -> Column:
+    text = F.col(column)
+    # Nearly all counts are 0 or 1, and comparing costs far less than matching and casting.
+    usual = F.when(text == "0", 0).when(text == "1", 1)
+    return usual.when(matches_whole(text, f" *{digits} *"), text.try_cast(number_type))

@@ -44,7 +44,9 @@ def stream_archive_ingest(
         archives.log_rejects(tables[archives.REJECTS].read_batches(batch, batch))
 
     arriving = archives.in_data_folder(spark, data_dir, streaming=True)
-    rows = _rows_of_all_tables(archives.cut_into_pieces(arriving))
+    # One task inflates an archive, however large, but all of them share the parsing.
+    pieces = archives.cut_into_pieces(arriving).repartition("archive_path", "text")
+    rows = _rows_of_all_tables(pieces)
     digested = rows.withColumn("digest", array_digest("values"))
     unseen = first_arrivals(digested, "table_name", "digest").drop("digest")
     run_stream(spark, unseen.writeStream.foreachBatch(append), folder, watch)
