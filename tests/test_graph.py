@@ -104,7 +104,9 @@ def is_one_edit_apart(a: str, b: str) -> bool:
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
-def test_edit_edges_connect_what_all_pairs_would(spark):
+@pytest.mark.parametrize("stretch", [1, 2, 128])
+def test_edit_edges_connect_what_all_pairs_would(spark, monkeypatch, stretch):
+    monkeypatch.setattr(similarity, "STRETCH_LENGTH", stretch)
     texts = random_texts("abcdé\N{AUTOMOBILE}", [3, 4, 5, 5, 6], 200)
     table = literal_rows(spark, zip(texts), "text string").withColumn("node", F.col("text"))
     edges = listed(similarity.one_edit_edges(table, "text", "node"))

@@ -94,6 +94,16 @@ def test_pairs_of_a_basket_longer_than_a_strip(spark):
     assert bag(pairs) == bag((*pair, count) for pair, count in expected.items())
 
 
+def test_frequent_sets_beside_a_basket_that_holds_everything(spark):
+    items = [f"{n:03}" for n in range(400)]
+    runs = [items[start : start + 3] for start in range(len(items))]
+    rows = [(items, 1), *((run, 1) for run in runs)]
+    table = literal_rows(spark, rows, "items array<string>, groups long")
+    in_runs = Counter(part for run in runs for n in (1, 2, 3) for part in combinations(run, n))
+    found = {tuple(part): groups for part, groups in listed(baskets.frequent_sets(table, 2))}
+    assert found == {part: count + 1 for part, count in in_runs.items()}
+
+
 def test_rows_that_merely_hash_alike_are_not_taken_as_held(spark):
     # Spark's hash skips nulls, so these two rows share one.
     held = literal_rows(spark, [("a", None)], "x string, y string")

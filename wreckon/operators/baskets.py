@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.operators.joins import shuffle_partitions
+from wreckon.operators.frames import stack
+from wreckon.operators.joins import shuffle_partitions, skew_join
+from wreckon.workspace import materialize
 
 # A set is paired up this many items at a time, so that a very large one spans many tasks.
 ITEMS_PER_STRIP = 64
@@ -45,3 +47,32 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.sum("groups").alias("groups"))
     )
+
+
+def frequent_sets(baskets: DataFrame, min_groups: int) -> DataFrame:
+    """Every sorted set of ``items`` that at least `min_groups` ``groups`` hold.
+
+    Sets grow by one item per pass. A row stands for a frequent ``prefix`` and the later items
+    that a basket could add to it, and equal rows are counted together. Spark's FP-growth is not
+    used, because a basket of a few hundred items overflows the stack of its tasks.
+    """
+    rows = materialize(baskets.withColumn("prefix", F.slice("items", 1, 0)))
+    grown, groups = F.array_append("prefix", F.col("item")), F.sum("groups").alias("groups")
+    found = []
+    while not found or not rows.isEmpty():
+        counts = rows.withColumn("item", F.explode("items")).groupBy("prefix", "item").agg(groups)
+        frequent = counts.where(F.col("groups") >= min_groups)
+        found.append(frequent.select(grown.alias("items"), "groups"))
+
+        # An item that is too rare beside a prefix is too rare beside any longer one.
+        viable = frequent.groupBy("prefix").agg(F.collect_list("item").alias("viable"))
+        later_items = F.slice("items", F.col("at") + 2, F.size("items"))
+        rows = materialize(
+            skew_join(rows, viable, ["prefix"])
+            .select("prefix", "groups", F.array_intersect("items", "viable").alias("items"))
+            .select("*", F.posexplode("items").alias("at", "item"))
+            .where(F.col("at") + 1 < F.size("items"))
+            .groupBy(grown.alias("prefix"), later_items.alias("items"))
+            .agg(groups)
+        )
+    return stack(*found)

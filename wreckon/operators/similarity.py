@@ -12,6 +12,8 @@ from wreckon.functions.digests import short_key
 # Neighbouring positions that share a shuffle key. Three letters or digits give at most 46,656
 # codes per key, and a third of the rows that one key per position would shuffle.
 POSITIONS_PER_KEY = 3
+# Free text is compared this many characters at a time.
+STRETCH_LENGTH = 128
 
 
 def one_substitution_pairs(codes: DataFrame, column: str) -> DataFrame:
@@ -43,17 +45,6 @@ def one_substitution_pairs(codes: DataFrame, column: str) -> DataFrame:
     )
 
 
-def deletions(texts: DataFrame, column: str) -> DataFrame:
-    """Each row once per ``position``, with a key for the ``rest`` of the text without it.
-
-    Position 0 takes nothing out. Keys are `short_key` values, so long texts stay cheap to move.
-    """
-    text, position = F.col(column), F.col("position")
-    rest = F.when(position == 0, text).otherwise(_without(text, position, 1))
-    spread = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return spread.withColumn("rest", short_key(rest))
-
-
 def one_edit_edges(texts: DataFrame, column: str, node: str) -> DataFrame:
     """Edges ``a, b`` that connect the nodes of distinct texts one edit apart.
 
@@ -61,15 +52,37 @@ def one_edit_edges(texts: DataFrame, column: str, node: str) -> DataFrame:
     from each other if they lost the same position. Either way an edge from each to one hub
     connects exactly what all their pairs would.
     """
-    keyed = deletions(texts, column).select(F.col(node).alias("a"), "position", "rest")
-    shorter = F.min(F.when(F.col("position") == 0, F.col("a"))).over(Window.partitionBy("rest"))
-    sibling = F.min("a").over(Window.partitionBy("rest", "position"))
+    rest = ["inside", "outside", "start"]
+    keyed = _deletions(texts, column).select(F.col(node).alias("a"), "position", *rest)
+    shorter = F.min(F.when(F.col("position") == 0, F.col("a"))).over(Window.partitionBy(*rest))
+    sibling = F.min("a").over(Window.partitionBy(*rest, "position"))
     return (
-        keyed.repartition("rest")
+        keyed.repartition(*rest)
         .select("a", F.coalesce(shorter, sibling).alias("b"))
         .where(F.col("a") != F.col("b"))
     )
 
 
-def _without(text: Column, position: Column, count: int) -> Column:
+def _deletions(texts: DataFrame, column: str) -> DataFrame:
+    """Each text whole (``position`` 0), and without each of its characters in turn.
+
+    What is left is given as a stretch's ``start``, the text ``inside`` it and a key for the text
+    ``outside``. A long text is thus hashed once per stretch and not once per character.
+    """
+    text, start, position = F.col(column), F.col("start"), F.col("position")
+    width, inside = STRETCH_LENGTH + F.col("deleted"), F.col("inside")
+    starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(STRETCH_LENGTH))
+    positions = F.sequence("deleted", F.col("deleted") * F.length(inside))
+    return (
+        texts.withColumn("start", F.explode(starts))
+        .withColumn("deleted", F.explode(F.lit([0, 1])))
+        .where(start + F.col("deleted") <= F.length(text) + 1)
+        .withColumn("inside", text.substr(start, width))
+        .withColumn("outside", short_key(_without(text, start, width)))
+        .withColumn("position", F.explode(positions))
+        .withColumn("inside", _without(inside, F.greatest(position, F.lit(1)), F.col("deleted")))
+    )
+
+
+def _without(text: Column, position: Column, count: Column | int) -> Column:
     return F.overlay(text, F.lit(""), position, count)

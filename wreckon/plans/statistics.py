@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +9,9 @@ from wreckon.functions import labels
 from wreckon.functions.aggregates import any_true
 from wreckon.functions.numbers import as_decimal, as_integer
 from wreckon.operators import ranking
-from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
+from wreckon.operators.baskets import distinct_baskets, frequent_sets, item_counts, pair_counts
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
+from wreckon.operators.joins import rows_with_key_in, skew_join
 from wreckon.operators.units import per_unit, unit_keys
 from wreckon.plans.analyses import casualty_totals
 from wreckon.schema import FACTOR_COLUMNS, UNIT_KEY
@@ -84,15 +83,11 @@ def frequent_factor_sets(
     # A rare factor is in no frequent set, so even a catch-all crash holds only the frequent few.
     frequent = present.groupBy("factor").count().where(F.col("count") >= threshold)
     kept = rows_with_key_in(present, frequent, ["factor"])
-    baskets = materialize(kept.groupBy("crash_id").agg(F.collect_list("factor").alias("items")))
-    # Half a crash below the threshold, so that rounding the share cannot move it.
-    support = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items"), "|").alias("factors"),
+    return frequent_sets(distinct_baskets(kept, ["crash_id"], "factor"), threshold).select(
+        F.array_join("items", "|").alias("factors"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("crashes"),
-        (F.col("freq") / crashes).alias("support"),
+        F.col("groups").alias("crashes"),
+        (F.col("groups") / crashes).alias("support"),
     )
 
 
