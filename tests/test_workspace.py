@@ -3,9 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import listed
+from tests.support import as_if_huge, bag, listed
 from wreckon import workspace
 from wreckon.filesystem import exists
+from wreckon.plans import analyses, linkage, revisions
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -28,3 +29,16 @@ def test_cleaning_up_spares_folders_that_the_process_did_not_make(spark, tmp_pat
     workspace.clean_up(spark)
     assert not exists(spark, own)
     assert [path.name for path in tmp_path.iterdir()] == ["wreckon-of-another-run"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [analyses.no_property_damage_units, linkage.linked_crash_groups, revisions.unit_field_changes],
+)
+def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, awkward_dir, job):
+    with as_if_huge(spark):
+        result = job(spark, awkward_dir)
+        before = bag(result)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(result) == before
