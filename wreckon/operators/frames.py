@@ -23,6 +23,18 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of a frame's size, which for a stored table is that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column, with which none of the frame's own columns starts."""
+    while any(column.lower().startswith(name) for column in df.columns):
+        name = "_" + name
+    return name
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames by column name, with null where a frame lacks a column.
 

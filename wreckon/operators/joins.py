@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.digests import quoted
-from wreckon.operators.frames import literal_rows, stack
+from wreckon.operators.frames import estimated_bytes, literal_rows, stack, unused_name
 
 # A key is split over several tasks once it yields more rows than this.
 ROWS_PER_SPLIT = 100_000
@@ -17,6 +17,8 @@ PROBES_PER_SPLIT = 1_000
 # Bounds the broadcast list of split keys. A key beyond it holds under 1/10,000 of the rows and
 # is joined in the ordinary way.
 MAX_SPLIT_KEYS = 10_000
+# Bounds the broadcast bitmap of `mark_possible_keys`, in words of 64 bits.
+BITMAP_WORDS = 1 << 19
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -92,6 +94,31 @@ def rows_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def rows_without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows whose first key may occur in the other frame."""
+    if _is_broadcast_size(others):
+        return rows.join(others, list(keys), "left_anti")
+    mark = unused_name(rows, "possible")
+    marked = mark_possible_keys(rows, others, keys[0], mark)
+    cleared = marked.where(F.col(mark)).join(others, list(keys), "left_anti")
+    return cleared.unionByName(marked.where(~F.col(mark))).drop(mark)
+
+
+def mark_possible_keys(rows: DataFrame, others: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add a column `mark` that is false only where the row's key is surely not in the other frame.
+
+    The other keys are hashed into a bitmap of a fixed size, which is broadcast however many they
+    are. So wide rows can skip the shuffle of an exact join. A full bitmap only saves nothing.
+    """
+    hashed = F.xxhash64(F.col(quoted(key)))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = others.groupBy(word.alias(f"{mark}_word")).agg(F.bit_or(bit).alias(mark))
+    looked_up = rows.join(F.broadcast(bitmap), word == F.col(f"{mark}_word"), "left")
+    is_set = F.coalesce(F.col(mark).bitwiseAND(bit) != 0, F.lit(False))
+    return looked_up.withColumn(mark, is_set).drop(f"{mark}_word")
+
+
 def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
     """The distinct rows of `incoming` that `held` lacks, where null equals null.
 
@@ -109,7 +136,7 @@ def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
 def _is_broadcast_size(df: DataFrame) -> bool:
     """Whether Spark's own size check will have it broadcast the frame."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(df) <= threshold
 
 
 def _hot_key_splits(keys: list[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame:

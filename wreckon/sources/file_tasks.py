@@ -66,7 +66,7 @@ def row_task(expand: Callable[..., Iterable[tuple]], schema: pa.Schema) -> Calla
             for values in zip(*batch.columns):
                 for row in expand(*(value.as_py() for value in values)):
                     rows.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, str))
+                    size += sum(len(value) for value in row if isinstance(value, str | bytes))
                     if size >= BATCH_BYTES:
                         yield to_batch(rows)
                         rows, size = [], 0
@@ -197,7 +197,8 @@ def _open_zip(file: BinaryIO) -> Iterator[zipfile.ZipFile | None]:
             yield archive
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a location that Hadoop has qualified."""
     scheme, rest = location.split(":", 1)
     scheme = "s3" if scheme == "s3a" else scheme
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
@@ -206,7 +207,7 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 def _open_file(content: bytes | None, location: str | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    system, path = _resolve(location)
+    system, path = resolve(location)
     return _StoredFile(system.open_input_file(path), PIECE_BYTES)
 
 
@@ -214,17 +215,24 @@ def _blocks(file: BinaryIO) -> Iterator[bytes]:
     return iter(lambda: file.read(PIECE_BYTES), b"")
 
 
-def _copied_blocks(file: BinaryIO, location: str) -> Iterator[bytes]:
-    """A file's blocks, stored as they pass. A task that dies leaves no half file under the name."""
-    system, path = _resolve(location)
+@contextmanager
+def new_file(location: str) -> Iterator[BinaryIO]:
+    """A stream that becomes the file when it ends, so a task that dies leaves no half file."""
+    system, path = resolve(location)
     folder = path.rpartition("/")[0]
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     system.create_dir(folder)
-    with system.open_output_stream(unfinished, compression=None) as copy:
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    system.move(unfinished, path)
+
+
+def _copied_blocks(file: BinaryIO, location: str) -> Iterator[bytes]:
+    """A file's blocks, stored as they pass."""
+    with new_file(location) as copy:
         for block in _blocks(file):
             copy.write(block)
             yield block
-    system.move(unfinished, path)
 
 
 def _measure(blocks: Iterable[bytes]) -> tuple[int, str]:

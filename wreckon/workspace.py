@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 16
 
 _made_folders: set[str] = set()
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,17 @@ def materialize(df: DataFrame, *partition_by: str, **options) -> DataFrame:
     Unlike a checkpoint, the table has a true size for Spark's broadcast decisions, and later
     readers skip the columns and partitions that they do not need.
     """
-    return _write_and_read(df, new_folder(df.sparkSession, "stage"), partition_by, **options)
+    folder = new_folder(df.sparkSession, "stage")
+    table = _write_and_read(df, folder, partition_by, **options)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned. Any other frame is left alone."""
+    for table in tables:
+        if (folder := _folder_of_table.pop(table, None)) in _made_folders:
+            _remove_own(table.sparkSession, folder)
 
 
 @contextmanager
