@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wreckon.operators import baskets, joins, ranking
 from wreckon.schema import COLUMNS, MEMBERS
@@ -80,6 +81,11 @@ def listed(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def largest_task_share(df: DataFrame) -> float:
+    sizes = [rows for _, rows in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -106,6 +112,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, large), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SPLIT", 4)
+        patch.setattr(joins, "MAX_PLAIN_PARTNERS", 1)
+        patch.setattr(joins, "BITMAP_WORDS", 2)
         patch.setattr(ranking, "ROWS_PER_BLOCK", 3)
         patch.setattr(baskets, "ITEMS_PER_STRIP", 2)
         patch.setattr(csv_files, "PIECE_LENGTH", 7)

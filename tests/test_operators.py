@@ -51,6 +51,29 @@ def test_skew_join_spreads_a_hot_key(spark, hot_key):
         assert largest_task_share(joins.skew_join(rows, sizes, ["key"], "left")) < 0.12
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_product_join_equals_a_plain_join(spark, how):
+    nulls = {(None, "1"): 20}
+    left = keyed(spark, "x", {("a", "1"): 30, ("b", "1"): 1, ("c", "1"): 12, ("d", "1"): 1} | nulls)
+    right = keyed(spark, "y", {("a", "1"): 11, ("b", "1"): 90, ("d", "1"): 1, ("e", "1"): 9} | nulls)
+    # The stand-in has partners for c, which the right side itself lacks.
+    stand_in = right.union(keyed(spark, "y", {("c", "1"): 50}))
+    keys = ["crash", "unit"]
+    joined = joins.product_join(left, right, keys, how, sized_by=(left, stand_in))
+    plain = left.join(right, keys, how)
+    assert joined.columns == plain.columns
+    assert bag(joined) == bag(plain)
+
+
+def test_a_key_bitmap_loses_no_row_whatever_the_types(spark):
+    rows = literal_rows(spark, zip([*range(500), None]), "key int")
+    wanted = literal_rows(spark, zip(range(0, 500, 25)), "key long")
+    possible = {key for (key,) in joins.rows_with_possible_key(rows, wanted, "key").collect()}
+    assert set(range(0, 500, 25)) < possible and len(possible) < 150
+    others = joins.rows_without_key_in(rows, wanted, ["key"])
+    assert bag(others) == bag(rows.join(wanted, "key", "left_anti"))
+
+
 def test_skew_join_refuses_joins_that_keep_the_right_side(spark):
     with pytest.raises(ValueError, match="full"):
         joins.skew_join(spark.range(1), spark.range(1), ["id"], "full")

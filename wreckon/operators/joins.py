@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.digests import quoted
 from wreckon.operators.frames import estimated_bytes, literal_rows, stack, unused_name
+from wreckon.workspace import materialize
 
 # A key is split over several tasks once it yields more rows than this.
 ROWS_PER_SPLIT = 100_000
@@ -17,7 +18,9 @@ PROBES_PER_SPLIT = 1_000
 # Bounds the broadcast list of split keys. A key beyond it holds under 1/10,000 of the rows and
 # is joined in the ordinary way.
 MAX_SPLIT_KEYS = 10_000
-# Bounds the broadcast bitmap of `mark_possible_keys`, in words of 64 bits.
+# While no row has more partners than this, a task's output follows the size of its input.
+MAX_PLAIN_PARTNERS = 16
+# Bounds the broadcast bitmap of a key filter, in words of 64 bits.
 BITMAP_WORDS = 1 << 19
 
 
@@ -31,12 +34,12 @@ def count_combinations(key: str, *sides: DataFrame) -> DataFrame:
     Each side is counted first and the counts are multiplied (Yan and Larson, "Eager Aggregation
     and Lazy Aggregation", 1995), so a crash costs its distinct labels and not its row pairs.
 
-    A first side with no other columns is taken to be selective. While its keys are few enough to
-    broadcast, the other sides are cut down to them before anything is shuffled.
+    A first side with no other columns is taken to be selective, and a bitmap of its keys cuts the
+    other sides down before they are shuffled.
     """
     first, *others = sides
-    if first.columns == [key] and _is_broadcast_size(wanted := first.distinct()):
-        sides = (first, *(side.join(wanted, key, "left_semi") for side in others))
+    if first.columns == [key]:
+        sides = (first, *(rows_with_possible_key(side, first, key) for side in others))
     weights = [f"_rows{index}" for index in range(len(sides))]
     tallies = [
         side.groupBy(*side.columns).agg(F.count("*").alias(weight))
@@ -55,15 +58,14 @@ def skew_join(
     how: str = "inner",
     sized_by: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """``left.join(right, keys, how)``, with every hot key spread over many tasks.
+    """``left.join(right, keys, how)`` for a right side with few rows per key; see `product_join`.
 
     A right side under the session's broadcast threshold needs no shuffle and is joined as it is.
     Beyond that, the rows of a hot key are dealt into splits and their partners are copied to each
     split. Adaptive execution alone does not do this for a side that was just grouped by the key.
 
-    `sized_by` names the frames in which to count the keys: one that stands for the left side,
-    and a second if the right side repeats keys too. The default is the left side itself; if that
-    is costly to compute, name the stored table behind it, of which only the keys are read.
+    `sized_by` names the frames in which to count the keys. The default is the left side itself; if
+    that is costly to compute, name the stored tables behind it, of which only the keys are read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be split by key.")
@@ -71,22 +73,66 @@ def skew_join(
     if _is_broadcast_size(right):
         return left.join(right, keys, how)
 
-    counted = list(sized_by or [left])[: 2 if how in ("inner", "left") else 1]
-    hot_keys = _hot_key_splits(keys, *counted)
-    if not (found := hot_keys.collect()):
+    share = min(1.0, PROBES_PER_SPLIT / ROWS_PER_SPLIT)
+    probes = stack(*(frame.select(*keys) for frame in sized_by or [left])).sample(share, seed=0)
+    sizes = probes.groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+    if (hot_keys := _hot_keys(sizes, keys)) is None:
         return left.join(right, keys, how)
 
-    splits = literal_rows(left.sparkSession, found, hot_keys.schema.toDDL())
-    splits = F.broadcast(splits.select(F.struct(*keys).alias("_key"), "_left", "_right"))
-    joined = _salted(left, keys, splits, "_left", "_right").join(
-        _salted(right, keys, splits, "_right", "_left").withColumnRenamed("_copies", "_matched"),
-        [*keys, "_left", "_right"],
-        how,
+    def with_splits(side: DataFrame) -> DataFrame:
+        splits = F.broadcast(hot_keys.select(F.struct(*keys).alias("_key"), "_splits"))
+        sized = side.withColumn("_key", F.struct(*keys)).join(splits, "_key", "left")
+        return sized.drop("_key").withColumn("_splits", F.coalesce("_splits", F.lit(1)))
+
+    # The split follows the row's partition, which a retried task reproduces whatever the row order.
+    # A hash of the row would do that too, but would leave identical rows together.
+    dealt = with_splits(left).withColumn("_splits", F.spark_partition_id() % F.col("_splits") + 1)
+    copied = with_splits(right).withColumn("_splits", F.explode(F.sequence(F.lit(1), "_splits")))
+    return dealt.join(copied, [*keys, "_splits"], how).drop("_splits")
+
+
+def product_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides.
+
+    Such a key is small going in and huge coming out, so neither a broadcast nor adaptive execution
+    spreads it. Here keys are sized by the rows that they yield, and each hot one becomes a grid of
+    cells that are dealt over a fixed number of tasks. `sized_by` names cheaper frames in which to
+    count the keys of the two sides.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join cannot be cut into a grid.")
+    keys, (left_keys, right_keys) = list(keys), sized_by or (left, right)
+    partners = right_keys.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    sizes = (
+        left_keys.groupBy(*keys)
+        .count()
+        .join(partners.where(F.col("_partners") > MAX_PLAIN_PARTNERS), keys)
+        .withColumn("_rows", F.col("count").cast("double") * F.col("_partners"))
     )
-    if how == "left":
-        # A left row is copied only if its key has partners, so a copy that met none is surplus.
-        joined = joined.where(F.col("_matched").isNotNull() | (F.col("_copies") == 1))
-    return joined.drop("_left", "_right", "_copies", "_matched")
+    if (hot_keys := _hot_keys(sizes, keys)) is None:
+        return skew_join(left, right, keys, how, [left_keys])
+
+    # Cells that are about square copy the fewest rows.
+    height = F.ceil(F.sqrt(F.col("_splits") * F.col("count") / F.col("_partners")))
+    grids = hot_keys.withColumn("_height", F.least(height, "_splits", "count")).select(
+        *keys, "_height", F.ceil(F.col("_splits") / F.col("_height")).alias("_width")
+    )
+    hot_right = materialize(right.join(F.broadcast(grids), keys))
+    matched = F.broadcast(hot_right.select(*grids.columns).distinct())
+    cells = _in_cells(materialize(left.join(matched, keys)), keys, "_height", "_width").join(
+        _in_cells(hot_right, keys, "_width", "_height").hint("merge"), grids.columns
+    )
+    cold_left, cold_right, cold_keys = (
+        side.join(matched, keys, "left_anti") for side in (left, right, left_keys)
+    )
+    others = skew_join(cold_left, cold_right, keys, how, [cold_keys])
+    return others.unionByName(cells.drop("_height", "_width"))
 
 
 def rows_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,29 +140,31 @@ def rows_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def rows_without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti join that shuffles only the rows whose first key may occur in the other frame."""
-    if _is_broadcast_size(others):
-        return rows.join(others, list(keys), "left_anti")
-    mark = unused_name(rows, "possible")
-    marked = mark_possible_keys(rows, others, keys[0], mark)
-    cleared = marked.where(F.col(mark)).join(others, list(keys), "left_anti")
-    return cleared.unionByName(marked.where(~F.col(mark))).drop(mark)
-
-
-def mark_possible_keys(rows: DataFrame, others: DataFrame, key: str, mark: str) -> DataFrame:
-    """Add a column `mark` that is false only where the row's key is surely not in the other frame.
+def rows_with_possible_key(
+    rows: DataFrame, others: DataFrame, key: str, how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key may occur in the other frame, or with ``left_anti`` all the rest.
 
     The other keys are hashed into a bitmap of a fixed size, which is broadcast however many they
-    are. So wide rows can skip the shuffle of an exact join. A full bitmap only saves nothing.
+    are. So most rows skip the shuffle of an exact join. A full bitmap merely saves nothing.
     """
-    hashed = F.xxhash64(F.col(quoted(key)))
+    bits = unused_name(rows, "bits")
+    # Equal numbers of different types must hash alike.
+    hashed = F.xxhash64(F.col(quoted(key)).cast(rows.schema[key].dataType))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = others.groupBy(word.alias(f"{mark}_word")).agg(F.bit_or(bit).alias(mark))
-    looked_up = rows.join(F.broadcast(bitmap), word == F.col(f"{mark}_word"), "left")
-    is_set = F.coalesce(F.col(mark).bitwiseAND(bit) != 0, F.lit(False))
-    return looked_up.withColumn(mark, is_set).drop(f"{mark}_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias(f"{bits}_word")).agg(F.bit_or(bit).alias(bits))
+    is_set = (word == F.col(f"{bits}_word")) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def rows_without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows whose first key may occur in the other frame."""
+    if _is_broadcast_size(others):
+        return rows.join(others, list(keys), "left_anti")
+    in_doubt = rows_with_possible_key(rows, others, keys[0])
+    cleared = skew_join(in_doubt, others.select(*keys), keys, "left_anti")
+    return cleared.unionByName(rows_with_possible_key(rows, others, keys[0], "left_anti"))
 
 
 def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
@@ -139,49 +187,27 @@ def _is_broadcast_size(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def _hot_key_splits(keys: list[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """For each hot key, null included, the number of splits of either side."""
-    rows = left.select(*keys, F.lit(True).alias("_is_left"))
-    if right is not None:
-        rows = rows.union(right.dropna(subset=keys).select(*keys, F.lit(False)))
-    share = min(1.0, PROBES_PER_SPLIT / ROWS_PER_SPLIT)
-    sizes = (
-        rows.sample(share, seed=0)
-        .groupBy(*keys)
-        .agg(
-            F.greatest(F.count_if("_is_left") / share, F.lit(1)).alias("_left"),
-            F.greatest(F.count_if(~F.col("_is_left")) / share, F.lit(1)).alias("_right"),
-        )
-    )
-    output_rows = F.col("_left") * F.col("_right")
-    most_splits = F.lit(4 * shuffle_partitions(left.sparkSession))
+def _most_splits(spark: SparkSession) -> int:
+    return 4 * shuffle_partitions(spark)
 
-    def splits_for(row_count: Column) -> Column:
-        return F.least(F.ceil(row_count / ROWS_PER_SPLIT), most_splits)
 
-    return (
-        sizes.where(output_rows > ROWS_PER_SPLIT)
-        .orderBy(output_rows.desc(), *keys)
-        .limit(MAX_SPLIT_KEYS)
-        .select(
-            *keys,
-            F.least(splits_for(output_rows), F.col("_left")).cast("int").alias("_left"),
-            splits_for(F.col("_right")).cast("int").alias("_right"),
-        )
-    )
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys, null included, whose ``_rows`` call for several ``_splits``, if there are any."""
+    spark, rows = sizes.sparkSession, F.col("_rows")
+    splits = F.least(F.ceil(rows / ROWS_PER_SPLIT), F.lit(_most_splits(spark)))
+    hot = sizes.where(rows > ROWS_PER_SPLIT).withColumn("_splits", splits.cast("int"))
+    found = hot.orderBy(rows.desc(), *keys).take(MAX_SPLIT_KEYS)
+    return literal_rows(spark, found, hot.schema.toDDL()) if found else None
 
 
-def _salted(df: DataFrame, keys: list[str], splits: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one of its own side's splits, and copy it to all of the other side's.
+def _in_cells(stored: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Deal a table's rows along one edge of their key's grid, and copy them along the other.
 
-    The split follows the row's partition, which a retried task reproduces whatever the row order.
-    A hash of the row would do that too, but would leave identical rows together.
+    Rows are dealt in turn, which parts identical ones too. A stored table has a fixed row order, so
+    a retried task deals them in the same way.
     """
-    sized = df.withColumn("_key", F.struct(*keys)).join(splits, "_key", "left").drop("_key")
-    dealt = sized.withColumns(
-        {
-            own: F.spark_partition_id() % F.coalesce(own, F.lit(1)) + 1,
-            "_copies": F.coalesce(other, F.lit(1)),
-        }
+    return (
+        stored.withColumn(own, F.monotonically_increasing_id() % F.col(own) + 1)
+        .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        .repartition(_most_splits(stored.sparkSession), *keys, "_height", "_width")
     )
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(1), "_copies")))
