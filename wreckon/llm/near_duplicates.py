@@ -23,8 +23,8 @@ from wreckon.llm.kernels import apply_kernel
 from wreckon.llm.odd_sketch import Similarity, fingerprint, invitations, spanning_links
 from wreckon.llm.tables import on_all_cores, read_table
 from wreckon.operators.components import connected_components
-from wreckon.operators.frames import stack, unused_name
-from wreckon.operators.joins import mark_possible_keys, skew_join
+from wreckon.operators.frames import stack
+from wreckon.operators.joins import rows_with_possible_key, skew_join
 from wreckon.workspace import materialize
 
 # The text that one block holds on average. A text counts as at least `MIN_TEXT_BYTES`, which bounds
@@ -107,17 +107,16 @@ def drop_near_duplicates(
     Only rows that may have to go are shuffled.
     """
     groups = _groups(docs, similarity, id_column, text_column)
-    typed_id = F.col("id").cast(docs.schema[id_column].dataType)
     affected = materialize(groups.where("id != component_id OR row_count > 1"))
-    mark = unused_name(docs, "affected")
-    marked = mark_possible_keys(docs, affected.select(typed_id.alias(id_column)), id_column, mark)
-    in_doubt = F.col(mark) & named(id_column).isNotNull()
-
-    columns = [named(column) for column in docs.columns]
-    first_row = F.min_by(F.struct(*columns), whole_text(text_column)).alias("row")
-    single = marked.where(in_doubt).groupBy(named(id_column).alias("id")).agg(first_row)
+    ids, has_id = affected.select(F.col("id").alias(id_column)), named(id_column).isNotNull()
+    in_doubt, safe = (
+        rows_with_possible_key(docs.where(has_id), ids, id_column, how)
+        for how in ("left_semi", "left_anti")
+    )
+    first_row = F.min_by(F.struct(*map(named, docs.columns)), whole_text(text_column)).alias("row")
+    single = in_doubt.groupBy(named(id_column).alias("id")).agg(first_row)
     staying = single.join(affected.where("id != component_id"), "id", "left_anti")
-    return marked.where(~in_doubt).drop(mark).union(staying.select("row.*"))
+    return safe.union(docs.where(~has_id)).union(staying.select("row.*"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
@@ -168,7 +167,7 @@ def _sharing_a_bucket(prints: DataFrame) -> DataFrame:
     """The fingerprints with their shared ``buckets``, whose sizes add up to their ``popularity``."""
     entries = prints.where("size > 0").select(*_TEXT, F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    likely = mark_possible_keys(entries, shared, "bucket", "likely").where("likely")
+    likely = rows_with_possible_key(entries, shared, "bucket")
     members = (
         skew_join(likely, shared, ["bucket"], sized_by=[entries])
         .groupBy(*_TEXT)
@@ -265,7 +264,7 @@ def _meet(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     seats = materialize(seats)
     if seats.isEmpty():
         return seats.selectExpr("id AS a", "id AS b")
-    wanted = mark_possible_keys(texts, seats, "id", "wanted").where("wanted").drop("wanted")
+    wanted = rows_with_possible_key(texts, seats, "id")
     attending = seats.join(wanted.withColumn("version", F.hash("text")), _TEXT)
     # A repeated row joins its seat many times. Removing repeats by the join's key adds no shuffle.
     return (
