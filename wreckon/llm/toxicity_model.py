@@ -28,7 +28,8 @@ GRAM_BUCKETS = 1 << 19
 
 MINING_ROUNDS = 3
 STEPS_PER_ROUND = 50
-WINDOWS_PER_STEP = 128
+# A step takes this many each of toxic texts' suspects, clean texts' suspects and any clean windows.
+WINDOWS_PER_KIND = 56
 NETWORK_RATE = 0.02
 EMBEDDING_RATE = 0.1
 # The log likelihood ratio that some of thousands of harmless words reach by chance.
@@ -85,7 +86,9 @@ class ToxicityModel:
         for first in range(0, len(result), WINDOWS_PER_CALL):
             chosen = slice(first, first + WINDOWS_PER_CALL)
             index, present = _window_words(words, windows, chosen)
-            result[chosen] = logits(self.weights, vectors.take(index, axis=0), present)
+            inputs = vectors.take(index, axis=0)
+            inputs[~present] = 0
+            result[chosen] = logits(self.weights, inputs, present)
         return result
 
     def spell(self, distinct: pa.Array) -> Spellings:
@@ -130,12 +133,12 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0)
     optimizer = Adam(model.weights)
     for finished in range(MINING_ROUNDS):
         suspects = np.lexsort((-suspicion, owners(windows.offsets)))[windows.offsets[:-1]]
-        kinds = (suspects[toxic], suspects[~toxic])
+        kinds = (suspects[toxic], suspects[~toxic], np.flatnonzero(~window_toxic))
         for _ in range(STEPS_PER_ROUND):
-            chosen = np.concatenate([chance.choice(kind, WINDOWS_PER_STEP // 2) for kind in kinds])
-            gradients = _learn(
-                model, spellings, *_window_words(words, windows, chosen), window_toxic[chosen]
-            )
+            chosen = np.concatenate([chance.choice(kind, WINDOWS_PER_KIND) for kind in kinds])
+            index, present = _window_words(words, windows, chosen)
+            strength = _fade_last_kind(present, chance)
+            gradients = _learn(model, spellings, index, strength, window_toxic[chosen])
             optimizer.step(gradients, NETWORK_RATE / (1 + finished))
         suspicion = model.window_logits(words, windows)
     model.calibration = _calibrate(_summarize(suspicion, windows), toxic, toxic_share)
@@ -143,21 +146,20 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0)
 
 
 def _grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that start at each byte of each word, its two ends marked."""
+    """The buckets of each word's n-grams, with its two ends marked. The word's end cuts one short."""
     data, offsets = unpack(pc.binary_join_element_wise(b"<", distinct, b">", b""))
+    counts = np.maximum(np.diff(offsets) - min(GRAM_BYTES), 0) + 1
+    starts = ranges(offsets[:-1], counts)
     padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    left = offsets[1:][owners(offsets)] - np.arange(len(data))
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))[starts]
+    left = np.repeat(offsets[1:], counts) - starts
     grams = [eight_bytes << (64 - 8 * np.minimum(left, n)).astype(np.uint64) for n in GRAM_BYTES]
     buckets = mix(np.stack(grams, axis=1).ravel()) & GRAM_BUCKETS - 1
-    return buckets.astype(np.int32), len(GRAM_BYTES) * offsets
+    return buckets.astype(np.int32), len(GRAM_BYTES) * offsets_of(counts)
 
 
 def _window_words(words: Words, windows: Windows, chosen) -> tuple[np.ndarray, np.ndarray]:
-    """The words of some windows as (step, window), and which steps lie within the text.
-
-    A short window is filled with its last word, so no score depends on the neighbouring text.
-    """
+    """The words of some windows as (step, window), and which steps lie within the text."""
     steps, lengths = np.arange(WINDOW_WORDS)[:, None], windows.lengths[chosen]
     return words.index[windows.starts[chosen] + np.minimum(steps, lengths - 1)], steps < lengths
 
@@ -222,22 +224,35 @@ def _evidence(clean: np.ndarray, abusive: np.ndarray) -> np.ndarray:
     return np.maximum(toward - away, 0) * sigmoid(surprise - CHANCE_SURPRISE)
 
 
+def _fade_last_kind(present: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """How strongly each word enters. The ordinary clean windows are cut short and faded.
+
+    They stay clean that way, so the network learns that short or unfamiliar text is no offence.
+    """
+    strength = present.astype(np.float32)
+    lengths = chance.geometric(4 / WINDOW_WORDS, WINDOWS_PER_KIND)
+    kept = np.arange(WINDOW_WORDS)[:, None] < lengths
+    strength[:, -WINDOWS_PER_KIND:] *= kept * chance.uniform(0.01, 1, WINDOWS_PER_KIND)
+    return strength
+
+
 def _learn(
     model: ToxicityModel,
     spellings: Spellings,
     index: np.ndarray,
-    present: np.ndarray,
+    strength: np.ndarray,
     toxic: np.ndarray,
 ) -> Weights:
     """Move the embeddings down the log loss of some windows, and give the network's gradients."""
     distinct, index = np.unique(index, return_inverse=True)
     used = spellings.take(distinct)
     vectors = model.embed(used)
-    result, backward = logits_and_backward(model.weights, vectors[index], present)
+    inputs = vectors[index] * strength[:, :, None]
+    result, backward = logits_and_backward(model.weights, inputs, strength > 0)
     gradients, d_inputs = backward((sigmoid(result) - toxic) / len(toxic))
 
     steps = np.zeros_like(vectors)
-    np.subtract.at(steps, index, EMBEDDING_RATE * d_inputs)
+    np.subtract.at(steps, index, EMBEDDING_RATE * d_inputs * strength[:, :, None])
     word_steps, spelling_steps = np.hsplit(steps, 2)
     gram_steps = (spelling_steps * used.gram_scale())[owners(used.gram_offsets)]
     np.add.at(model.word_table, used.word_rows, word_steps)
