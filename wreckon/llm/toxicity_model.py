@@ -5,7 +5,9 @@ unseen spelling of a known insult still counts. The network scores every half-ov
 and a small logistic layer turns a text's window scores into one probability.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wreckon.llm.arrays import mix, offsets_of, owners, ranges, unpack
+from wreckon.llm.arrays import bounded_spans, mix, offsets_of, owners, ranges, unpack
 from wreckon.llm.gru import Adam, Weights, initial_weights, logits, logits_and_backward, sigmoid
 from wreckon.llm.words import Words, plain_words, run_hashes, word_hashes
 
@@ -26,8 +28,10 @@ EMBEDDING_WIDTH = 4
 GRAM_BYTES = (4, 7)
 GRAM_BUCKETS = 1 << 19
 
-MINING_ROUNDS = 3
-STEPS_PER_ROUND = 50
+# Training reads its sample this much at a time, so it needs little more memory than scoring.
+PART_BYTES = 1 << 20
+MINING_PASSES = 3
+STEPS_PER_PASS = 50
 # A step takes this many each of toxic texts' suspects, clean texts' suspects and any clean windows.
 WINDOWS_PER_KIND = 56
 NETWORK_RATE = 0.02
@@ -45,6 +49,11 @@ class Windows(NamedTuple):
     offsets: np.ndarray
 
 
+class Labelled(NamedTuple):
+    words: Words
+    toxic: np.ndarray
+
+
 class Spellings(NamedTuple):
     """For each distinct word, its row of the word table and its rows of the n-gram table."""
 
@@ -74,12 +83,19 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic; 0 for a text without words."""
         words = plain_words(texts)
-        windows = windows_of(words)
-        summary = _summarize(self.window_logits(words, windows), windows)
         scores = np.zeros(len(texts))
-        scores[np.diff(windows.offsets) > 0] = sigmoid(summary @ self.calibration)
+        scores[np.diff(words.offsets) > 0] = sigmoid(self.summarize(words) @ self.calibration)
         return pa.array(scores)
 
+    def summarize(self, words: Words) -> np.ndarray:
+        """For each text with words: a constant, its worst window, and how many look toxic."""
+        windows = windows_of(words)
+        found = self.window_logits(words, windows)
+        firsts = windows.offsets[:-1][np.diff(windows.offsets) > 0]
+        worst = np.maximum.reduceat(found, firsts)
+        alarms = np.add.reduceat(np.maximum(np.tanh(found / 2), 0), firsts)
+        return np.column_stack([np.ones(len(firsts)), worst, np.log1p(alarms)])
+
     def window_logits(self, words: Words, windows: Windows) -> np.ndarray:
         vectors = self.embed(self.spell(words.distinct))
         result = np.empty(len(windows.starts), np.float32)
@@ -119,29 +135,25 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0)
     (multiple-instance learning). Without texts of both kinds, the model scores `toxic_share`.
     """
     chance = np.random.default_rng(seed)
-    usable = _unlike_earlier(plain_words(texts))
-    words, toxic = plain_words(texts.filter(usable)), toxic[usable]
-    model = _untrained(words, toxic_share, chance)
-    if toxic.all() or not toxic.any():
+    parts = list(_distinct_texts(texts, toxic))
+    model = _untrained(parts, toxic_share, chance)
+    if len({label for part in parts for label in part.toxic}) < 2:
         return model
 
-    spellings, windows = model.spell(words.distinct), windows_of(words)
-    _start_from_counts(model, words, spellings, toxic)
-    evidence = model.embed(spellings).sum(axis=1)
-    suspicion = evidence[_window_words(words, windows, slice(None))[0]].max(axis=0)
-    window_toxic = toxic[owners(windows.offsets)]
+    _start_from_counts(model, parts)
     optimizer = Adam(model.weights)
-    for finished in range(MINING_ROUNDS):
-        suspects = np.lexsort((-suspicion, owners(windows.offsets)))[windows.offsets[:-1]]
-        kinds = (suspects[toxic], suspects[~toxic], np.flatnonzero(~window_toxic))
-        for _ in range(STEPS_PER_ROUND):
+    for finished in range(MINING_PASSES):
+        suspicion = model.window_logits if finished else partial(_strongest_word, model)
+        distinct, index, present, kinds = _mine(parts, suspicion, chance)
+        spellings = model.spell(distinct)
+        for _ in range(STEPS_PER_PASS):
             chosen = np.concatenate([chance.choice(kind, WINDOWS_PER_KIND) for kind in kinds])
-            index, present = _window_words(words, windows, chosen)
-            strength = _fade_last_kind(present, chance)
-            gradients = _learn(model, spellings, index, strength, window_toxic[chosen])
+            strength = _fade_last_kind(present[:, chosen], chance)
+            is_toxic = np.arange(len(chosen)) < WINDOWS_PER_KIND
+            gradients = _learn(model, spellings, index[:, chosen], strength, is_toxic)
             optimizer.step(gradients, NETWORK_RATE / (1 + finished))
-        suspicion = model.window_logits(words, windows)
-    model.calibration = _calibrate(_summarize(suspicion, windows), toxic, toxic_share)
+    summary = np.vstack([model.summarize(part.words) for part in parts])
+    model.calibration = _calibrate(summary, np.hstack([part.toxic for part in parts]), toxic_share)
     return model
 
 
@@ -164,53 +176,54 @@ def _window_words(words: Words, windows: Windows, chosen) -> tuple[np.ndarray, n
     return words.index[windows.starts[chosen] + np.minimum(steps, lengths - 1)], steps < lengths
 
 
-def _summarize(window_logits: np.ndarray, windows: Windows) -> np.ndarray:
-    """For each text with words: a constant, its worst window, and how many windows look toxic."""
-    firsts = windows.offsets[:-1][np.diff(windows.offsets) > 0]
-    worst = np.maximum.reduceat(window_logits, firsts)
-    alarms = np.add.reduceat(np.maximum(np.tanh(window_logits / 2), 0), firsts)
-    return np.column_stack([np.ones(len(firsts)), worst, np.log1p(alarms)])
-
-
-def _unlike_earlier(words: Words) -> np.ndarray:
-    """Which texts have words and are no rough copy of an earlier one.
+def _distinct_texts(texts: pa.Array, toxic: np.ndarray) -> Iterator[Labelled]:
+    """In parts of a bounded size, the texts that have words and are no rough copy of an earlier one.
 
     Otherwise every rare word of a much-copied toxic text would pass for an insult.
     """
-    hashes, seen, usable = words.hashes(), set(), []
-    for first, end in zip(words.offsets, words.offsets[1:]):
-        runs = run_hashes(hashes[first:end], min(3, max(end - first, 1)))
-        lowest = set(np.sort(runs)[:8].tolist())
-        usable.append(2 * len(lowest & seen) < len(lowest))
-        seen |= lowest
-    return np.array(usable, bool)
-
-
-def _untrained(words: Words, toxic_share: float, chance: np.random.Generator) -> ToxicityModel:
-    recurring = np.bincount(words.index, minlength=len(words.distinct)) > 1
+    seen = set()
+    for first, end in bounded_spans(unpack(texts)[1], PART_BYTES):
+        words, usable = plain_words(texts[first:end]), []
+        for row, hashes in enumerate(np.split(words.hashes(), words.offsets[1:-1]), first):
+            lowest = set(np.sort(run_hashes(hashes, min(3, max(len(hashes), 1))))[:8].tolist())
+            if 2 * len(lowest & seen) < len(lowest):
+                usable.append(row)
+            seen |= lowest
+        if usable:
+            yield Labelled(plain_words(texts.take(usable)), toxic[usable])
+
+
+def _untrained(
+    parts: list[Labelled], toxic_share: float, chance: np.random.Generator
+) -> ToxicityModel:
+    """A model that scores the toxic share, and knows the words that occur at least twice."""
+    sightings = [np.zeros(0, np.uint64)]
+    for words, _ in parts:
+        sightings.append(word_hashes(words.distinct).repeat(np.bincount(words.index).clip(max=2)))
+    hashes, counts = np.unique(np.concatenate(sightings), return_counts=True)
     share = np.clip(toxic_share, 1e-9, 1 - 1e-9)
     return ToxicityModel(
-        vocabulary=pd.Index(word_hashes(words.distinct)[recurring]).unique(),
-        word_table=np.zeros((recurring.sum() + 1, EMBEDDING_WIDTH), np.float32),
+        vocabulary=pd.Index(hashes[counts > 1]),
+        word_table=np.zeros(((counts > 1).sum() + 1, EMBEDDING_WIDTH), np.float32),
         gram_table=np.zeros((GRAM_BUCKETS, EMBEDDING_WIDTH), np.float32),
         weights=initial_weights(2 * EMBEDDING_WIDTH, HIDDEN_UNITS, chance),
         calibration=np.array([np.log(share / (1 - share)), 0, 0]),
     )
 
 
-def _start_from_counts(
-    model: ToxicityModel, words: Words, spellings: Spellings, toxic: np.ndarray
-) -> None:
+def _start_from_counts(model: ToxicityModel, parts: list[Labelled]) -> None:
     """Start one component of each embedding at its log count ratio (Wang and Manning, 2012).
 
     The network then knows where to look from the first step, and a few hundred labels suffice.
     """
-    word_texts = np.zeros((2, len(model.word_table)))
-    gram_texts = np.zeros((2, len(model.gram_table)))
-    for first, end, kind in zip(words.offsets, words.offsets[1:], toxic.astype(int)):
-        used = spellings.take(words.index[first:end])
-        word_texts[kind, used.word_rows] += 1
-        gram_texts[kind, used.gram_rows] += 1
+    word_texts = np.zeros((2, len(model.word_table)), np.float32)
+    gram_texts = np.zeros((2, len(model.gram_table)), np.float32)
+    for words, toxic in parts:
+        spellings = model.spell(words.distinct)
+        for index, kind in zip(np.split(words.index, words.offsets[1:-1]), toxic.astype(int)):
+            used = spellings.take(index)
+            word_texts[kind, used.word_rows] += 1
+            gram_texts[kind, used.gram_rows] += 1
     model.word_table[:, 0] = _evidence(*word_texts)
     model.gram_table[:, 0] = _evidence(*gram_texts)
 
@@ -224,6 +237,33 @@ def _evidence(clean: np.ndarray, abusive: np.ndarray) -> np.ndarray:
     return np.maximum(toward - away, 0) * sigmoid(surprise - CHANCE_SURPRISE)
 
 
+def _strongest_word(model: ToxicityModel, words: Words, windows: Windows) -> np.ndarray:
+    """How suspect each window is by the count ratios alone."""
+    evidence = model.embed(model.spell(words.distinct)).sum(axis=1)
+    return evidence[_window_words(words, windows, slice(None))[0]].max(axis=0)
+
+
+def _mine(
+    parts: list[Labelled], suspicion: Callable, chance: np.random.Generator
+) -> tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The windows to learn from: their distinct words, their `_window_words`, and each kind's."""
+    spelt, present, kinds = [], [], []
+    for words, toxic in parts:
+        windows = windows_of(words)
+        firsts, ends = windows.offsets[:-1], windows.offsets[1:]
+        suspects = np.lexsort((-suspicion(words, windows), owners(windows.offsets)))[firsts]
+        ordinary = chance.integers(firsts, ends)
+        for kind, chosen in enumerate([suspects[toxic], suspects[~toxic], ordinary[~toxic]]):
+            index, inside = _window_words(words, windows, chosen)
+            spelt.append(words.distinct.take(index.T.ravel()))
+            present.append(inside)
+            kinds += [kind] * len(chosen)
+    encoded = pa.concat_arrays(spelt).dictionary_encode()
+    index = encoded.indices.to_numpy().reshape(-1, WINDOW_WORDS).T
+    by_kind = [np.flatnonzero(np.equal(kinds, kind)) for kind in range(3)]
+    return encoded.dictionary, index, np.hstack(present), by_kind
+
+
 def _fade_last_kind(present: np.ndarray, chance: np.random.Generator) -> np.ndarray:
     """How strongly each word enters. The ordinary clean windows are cut short and faded.
 
