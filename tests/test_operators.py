@@ -53,9 +53,9 @@ def test_skew_join_spreads_a_hot_key(spark, hot_key):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_product_join_equals_a_plain_join(spark, how):
-    nulls = {(None, "1"): 20}
-    left = keyed(spark, "x", {("a", "1"): 30, ("b", "1"): 1, ("c", "1"): 12, ("d", "1"): 1} | nulls)
-    right = keyed(spark, "y", {("a", "1"): 11, ("b", "1"): 90, ("d", "1"): 1, ("e", "1"): 9} | nulls)
+    both = {(None, "1"): 20, ("d", "1"): 1}
+    left = keyed(spark, "x", {("a", "1"): 30, ("b", "1"): 1, ("c", "1"): 12} | both)
+    right = keyed(spark, "y", {("a", "1"): 11, ("b", "1"): 90, ("e", "1"): 9} | both)
     # The stand-in has partners for c, which the right side itself lacks.
     stand_in = right.union(keyed(spark, "y", {("c", "1"): 50}))
     keys = ["crash", "unit"]

@@ -53,10 +53,14 @@ def test_a_job_that_repeats_cannot_change_reads_only_its_columns(spark, small_di
 
 
 def test_few_crashes_cut_the_other_side_down_before_its_first_shuffle(spark, small_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
-        plan = plan_of(analyses.body_style_breakdown(spark, small_dir))
+    plan = plan_of(analyses.body_style_breakdown(spark, small_dir))
     assert re.search(r"Exchange .*_digest.*\n.*HashAggregate.*\n.*Broadcast.*LeftSemi", plan)
-    assert "LeftSemi" not in plan_of(analyses.body_style_breakdown(spark, small_dir))
+
+
+def test_both_top_lists_come_from_one_count(spark, small_dir):
+    result = analyses.speeding_makes(spark, small_dir)
+    result.collect()
+    assert re.search(r"ReusedExchange \[veh_lic_state_id#\d+, veh_color_id", plan_of(result))
 
 
 def test_top_per_group_is_cut_before_its_shuffle(spark, small_dir):

@@ -51,10 +51,11 @@ def keep_top_values(
 ) -> DataFrame:
     """The rows whose value is one of the k with most rows, or most `weight`, in `among`.
 
-    Null may take one of the k places, but matches no row.
+    Null may take one of the k places, but matches no row. A value without any weight takes none.
     """
     totals = among.groupBy(column).agg(F.sum(weight or F.lit(1)).alias("_total"))
-    best = totals.orderBy(*ranking_order("_total", column)).limit(k).select(column)
+    weighed = totals.dropna(subset=["_total"])
+    best = weighed.orderBy(*ranking_order("_total", column)).limit(k).select(column)
     return df.join(F.broadcast(best), column, "left_semi")
 
 

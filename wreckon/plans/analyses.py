@@ -13,10 +13,9 @@ from wreckon.functions import labels
 from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import count_combinations, rows_with_key_in, skew_join
+from wreckon.operators.joins import count_combinations, product_join, rows_with_key_in, skew_join
 from wreckon.schema import FACTOR_COLUMNS
 from wreckon.sources.catalog import Catalog, Source, open_catalog
-from wreckon.workspace import materialize
 
 
 def male_fatality_crashes(spark: SparkSession, source: Source, more_than: int = 2) -> DataFrame:
@@ -173,10 +172,13 @@ def speeding_makes(
     """
     catalog = open_catalog(spark, source)
     state, colour = "veh_lic_state_id", "veh_color_id"
-    # The units are read three times, so the wide table is scanned and deduplicated only once.
-    units = materialize(catalog.rows("units", "crash_id", "veh_make_id", state, colour))
-    common = ranking.keep_top_values(units, state, states, units.where(as_integer(state).isNull()))
-    common = ranking.keep_top_values(common, colour, colours, units.where(labels.is_known(colour)))
+    units = catalog.stored_rows("units", "crash_id", "veh_make_id", state, colour)
+    # Labels that cannot rank get no weight. A filter would keep Spark from sharing the one count.
+    counts = units.groupBy(state, colour).count()
+    plates = counts.withColumn("count", F.when(as_integer(state).isNull(), F.col("count")))
+    paints = counts.withColumn("count", F.when(labels.is_known(colour), F.col("count")))
+    common = ranking.keep_top_values(units, state, states, plates, weight="count")
+    common = ranking.keep_top_values(common, colour, colours, paints, weight="count")
     charges = catalog.rows("charges", "crash_id", "charge")
     persons = catalog.rows("persons", "crash_id", "drvr_lic_type_id")
     triples = count_combinations(
@@ -225,4 +227,4 @@ def _units_with_no_damage_notes(catalog: Catalog, condition: Column) -> DataFram
     # Few crashes have such a note, so narrow the wide table before removing its repeats.
     units = catalog.raw("units").where(condition)
     noted = rows_with_key_in(units, notes, ["crash_id"])
-    return skew_join(noted.distinct(), notes, ["crash_id"], sized_by=[units, notes])
+    return product_join(noted.distinct(), notes, ["crash_id"], sized_by=(units, notes))

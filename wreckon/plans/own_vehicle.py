@@ -12,7 +12,8 @@ from wreckon.functions.aggregates import any_true
 from wreckon.functions.numbers import matches_whole
 from wreckon.operators import ranking
 from wreckon.operators.frames import stack
-from wreckon.operators.units import per_unit, unit_keys
+from wreckon.operators.joins import product_join, rows_with_possible_key
+from wreckon.operators.units import has_unit_key, per_unit, unit_keys
 from wreckon.plans.analyses import is_severe_and_insured
 from wreckon.schema import ALL_FACTOR_COLUMNS, UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
@@ -168,6 +169,29 @@ def speeding_makes_by_offence_states(
     return _top_makes_among(common, charged.where("sped").select(*UNIT_KEY), k)
 
 
+def casualty_counterparts(spark: SparkSession, source: Source) -> DataFrame:
+    """Everyone killed or seriously hurt, with each record of another unit in their crash.
+
+    Both tables have ids and a death count, so those are marked ``person_`` and ``other_``.
+    """
+    catalog = open_catalog(spark, source)
+    person, vehicle = ["prsn_type_id", "prsn_injry_sev_id"], ["veh_make_id", "veh_body_styl_id"]
+    is_casualty = F.col("prsn_injry_sev_id").isin(*labels.SEVERE_INJURIES)
+    filed = catalog.raw("persons").where(is_casualty)
+
+    def side(rows: DataFrame, mark: str, described: list[str]) -> DataFrame:
+        *ids, deaths = (F.col(name).alias(f"{mark}_{name}") for name in (*UNIT_KEY, "death_cnt"))
+        return rows.where(has_unit_key()).select("crash_id", *ids, *described, deaths)
+
+    persons = catalog.rows("persons", *UNIT_KEY, *person, "death_cnt").where(is_casualty)
+    units = catalog.rows("units", *UNIT_KEY, *vehicle, "death_cnt")
+    casualties = side(persons, "person", person)
+    others = side(rows_with_possible_key(units, filed, "crash_id"), "other", vehicle)
+    pairs = product_join(others, casualties, ["crash_id"], sized_by=(catalog.raw("units"), filed))
+    different = pairs.where("person_unit_nbr != other_unit_nbr")
+    return different.select(*casualties.columns[1:], *others.columns[1:])
+
+
 def _top_makes_among(units: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
     """The known makes with most of the chosen units. A unit with two makes counts for both."""
     makes = unit_keys(units.where(labels.is_known("veh_make_id")), "veh_make_id")

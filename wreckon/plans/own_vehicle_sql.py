@@ -93,3 +93,12 @@ SPEEDING_MAKES_BY_OFFENCE_STATES = ranked(
     "veh_make_id",
     last=5,
 )
+
+CASUALTY_COUNTERPARTS = f"""
+    SELECT p.crash_id AS person_crash_id, p.unit_nbr AS person_unit_nbr, prsn_type_id,
+           prsn_injry_sev_id, p.death_cnt AS person_death_cnt, u.crash_id AS other_crash_id,
+           u.unit_nbr AS other_unit_nbr, veh_make_id, veh_body_styl_id,
+           u.death_cnt AS other_death_cnt
+    FROM {sql.PERSONS} p JOIN {sql.UNITS} u ON p.crash_id = u.crash_id AND p.unit_nbr <> u.unit_nbr
+    WHERE prsn_injry_sev_id IN ('KILLED', 'SERIOUS')
+"""

@@ -7,7 +7,7 @@ from wreckon.functions import labels
 from wreckon.functions.aggregates import any_true, ordered_text, sorted_set_text, total
 from wreckon.functions.numbers import add_texts, as_integer
 from wreckon.operators.frames import cells, stack
-from wreckon.operators.joins import skew_join
+from wreckon.operators.joins import product_join, skew_join
 from wreckon.operators.units import per_unit
 from wreckon.schema import ALL_FACTOR_COLUMNS, FACTOR_COLUMNS, TABLES, UNIT_KEY
 from wreckon.sources.catalog import Catalog, Source, open_catalog
@@ -129,15 +129,17 @@ def unit_driver_table(
         sorted_set_text("drvr_lic_restric_id", "|").alias("restriction_list"),
     )
 
-    driven = skew_join(
-        units.withColumnRenamed("death_cnt", "unit_death_cnt"),
+    detailed = skew_join(units, details, UNIT_KEY, "left", sized_by=[catalog.raw("units")]).fillna(
+        {"charge_rows": 0, "endorsement_list": "", "restriction_list": ""}
+    )
+    # The join that multiplies rows comes last, so that nothing shuffles its output.
+    table = product_join(
+        detailed.withColumnRenamed("death_cnt", "unit_death_cnt"),
         persons.withColumnRenamed("death_cnt", "person_death_cnt"),
         UNIT_KEY,
         "left",
-        sized_by=[catalog.raw("units"), catalog.raw("persons")],
-    )
-    either = stack(*(catalog.raw(name).select(*UNIT_KEY) for name in ("units", "persons")))
-    table = skew_join(driven, details, UNIT_KEY, "left", sized_by=[either]).fillna(
-        {"charge_rows": 0, "endorsement_list": "", "restriction_list": ""}
+        sized_by=(catalog.raw("units"), catalog.raw("persons")),
     )
-    return store(table, output_dir or new_folder(spark, "unit-drivers"))
+    described = [*vehicle, "unit_death_cnt", *person, "person_death_cnt", *details.columns[2:]]
+    folder = output_dir or new_folder(spark, "unit-drivers")
+    return store(table.select(*UNIT_KEY, *described), folder)

@@ -103,16 +103,24 @@ def stream_alcohol_zip_counts(
 
 
 def stream_hit_and_run_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, watch: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watch: str | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """Append each hit-and-run charge and licence type of one crash once both have arrived.
 
     Both streams are cut down to their distinct labels per crash before they enter the join's state.
+    A crash's wordings are free text without bound, so they are dealt over `salts` state keys, and
+    its few licence types are copied to each. A restart must use the same number.
     """
     folder = output_dir or new_folder(spark, "stream")
     licences = analyses.licence_types_by_crash(stream_table(spark, data_dir, "persons"))
     charges = analyses.hit_and_run_wordings_by_crash(stream_table(spark, data_dir, "charges"))
-    matches = first_arrivals(licences).join(first_arrivals(charges), "crash_id")
+    copied = first_arrivals(licences).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    dealt = first_arrivals(charges).withColumn("salt", F.pmod(F.hash("charge"), F.lit(salts)))
+    matches = copied.join(dealt, ["crash_id", "salt"]).drop("salt")
     table = child(folder, "table")
     run_stream(spark, matches.writeStream.format("parquet").option("path", table), folder, watch)
     return spark.read.schema(matches.schema).parquet(table)
