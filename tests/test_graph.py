@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_if_huge, bag, groups_by_hand, listed
-from wreckon.operators import graph, similarity
+from wreckon.operators import components, graph, similarity
 from wreckon.operators.frames import literal_rows
 
 
@@ -33,9 +33,8 @@ def nearest_by_hand(edges: list[tuple], origins: list[str]) -> list[tuple]:
 
 
 def components_of(spark, edges: list[tuple], task_edges: int) -> set[frozenset]:
-    labels = listed(
-        graph.connected_components(literal_rows(spark, edges, "a string, b string"), task_edges)
-    )
+    table = literal_rows(spark, edges, "a string, b string").repartition(8)
+    labels = listed(components.connected_components(table, task_edges))
     assert len(labels) == len(dict(labels))
     groups = defaultdict(set)
     for node, component in labels:
@@ -43,16 +42,17 @@ def components_of(spark, edges: list[tuple], task_edges: int) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
-@pytest.mark.parametrize("task_edges", [30, graph.TASK_EDGES])
+@pytest.mark.parametrize("task_edges", [30, components.TASK_EDGES])
 def test_components_of_a_long_chain_and_a_tangle(spark, task_edges):
     edges = chain("c", 1000) + tangle(300, 200) + [("loop", "loop"), ("", "x"), ("x", "")]
     assert components_of(spark, edges, task_edges) == groups_by_hand(edges)
 
 
-def test_components_around_a_hub_without_broadcasts(spark):
+@pytest.mark.parametrize("task_edges", [40, components.TASK_EDGES])
+def test_components_around_a_hub_without_broadcasts(spark, task_edges):
     edges = [("hub", f"t{n}") for n in range(60)] + tangle(200, 100)
     with as_if_huge(spark):
-        assert components_of(spark, edges, 40) == groups_by_hand(edges)
+        assert components_of(spark, edges, task_edges) == groups_by_hand(edges)
 
 
 @pytest.mark.parametrize("task_edges", [60, graph.TASK_EDGES])

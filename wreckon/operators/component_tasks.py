@@ -14,7 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def local_roots(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node, root`` for the trees that every `task_edges` rows of ``a, b, rank_a, rank_b`` form."""
+    """``node, root`` for the trees in every `task_edges` rows of ``a, b, rank_a, rank_b``."""
     held, count = [], 0
     for batch in batches:
         for first in range(0, len(batch), task_edges):

@@ -54,7 +54,7 @@ def _tasks(df: DataFrame) -> int:
 
 
 def _contract(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
-    """Each ``node`` with the ``root`` of every tree that holds it, and their lowest as ``leader``."""
+    """Each ``node`` with the ``root`` of each of its trees, and their lowest as ``leader``."""
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
     trees = ranked.mapInArrow(

@@ -1,17 +1,16 @@
-"""Connected components and nearest origins in an undirected graph of text nodes ``a, b``.
+"""Nearest origins in an undirected graph of text nodes ``a, b``.
 
 Every pass is written to shared storage, so plans stay short and a lost executor repeats one pass.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wreckon.operators.components import connected_components
 from wreckon.operators.frames import stack
-from wreckon.operators.graph_tasks import label_components, search_outward
+from wreckon.operators.graph_tasks import search_outward
 from wreckon.operators.joins import rows_with_key_in, shuffle_partitions, skew_join
-from wreckon.workspace import materialize
+from wreckon.workspace import discard, materialize
 
 # The number of edges that one task is given to hold in memory.
 TASK_EDGES = 200_000
@@ -19,24 +18,8 @@ TASK_EDGES = 200_000
 # still uses up this share of the edges.
 WIDENING_STEPS = 3
 MIN_STEP_SHARE = 0.05
-
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node, component`` for every node of an edge. A component is named after one of its nodes.
-
-    Each node merges into the neighbour with the lowest hash, with a new hash in every pass. That
-    removes a fixed share of the nodes whatever the graph's shape, so a chain of n nodes takes
-    about log n passes (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    2020). What is left once it has shrunk to `task_edges` is finished by union-find.
-    """
-    return _merge_neighbours(materialize(edges.select("a", "b")), task_edges, math.inf)
-
-
-def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of the node in a column. A node without edges is its own."""
-    labels = connected_components(edges).withColumnRenamed("node", column)
-    labelled = nodes.join(labels, column, "left")
-    return materialize(labelled.withColumn("component", F.coalesce("component", column)))
+# Regions differ in size, so their average is kept this many times below what a task can hold.
+REGION_HEADROOM = 4
 
 
 def nearest_origins(
@@ -50,46 +33,16 @@ def nearest_origins(
     """
     frontier = materialize(origins.selectExpr("node", "0 AS distance", "node AS origin").distinct())
     edges = materialize(edges.select("a", "b"))
-    passed, remaining, is_wide = [], edges.count(), True
-    while is_wide and remaining > task_edges:
+    passed, is_wide = [], True
+    total = remaining = edges.count()
+    while is_wide and remaining:
         passed.append(frontier)
         edges, frontier = _step(edges, frontier, distance=len(passed))
         before, remaining = remaining, edges.count()
-        is_wide = len(passed) < WIDENING_STEPS or remaining <= (1 - MIN_STEP_SHARE) * before
+        is_wide = len(passed) < WIDENING_STEPS or before - remaining >= MIN_STEP_SHARE * total
     return stack(*passed, _search_blocks(_cut_into_blocks(edges, task_edges), frontier))
 
 
-def _merge_neighbours(edges: DataFrame, task_edges: int, max_share: float) -> DataFrame:
-    """Label connected sets of nodes, each with up to about `max_share` of the graph."""
-    merges = []
-    while (remaining := edges.count()) > task_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        edges = materialize(_between_leaders(edges, leaders))
-        merges.append(leaders)
-
-    max_nodes = max_share * (remaining + 1)
-    labels = materialize(
-        edges.groupBy().applyInPandas(
-            lambda rest: label_components(rest, max_nodes), "node string, component string"
-        )
-    )
-    for leaders in reversed(merges):
-        known = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(known.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-
-    def hashed(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
-
-    lower_end = F.when(hashed("a") <= hashed("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", hashed("leader")).alias("leader"))
-
-
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, value: str, how: str) -> DataFrame:
     """Add a node's value to the edges as ``<value>_a`` and ``<value>_b``."""
     joined = edges
@@ -99,16 +52,6 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame, value: str, how: str) -> D
     return joined
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    ends = ("leader_a", "leader_b")
-    return (
-        _at_both_ends(edges, leaders, "leader", "inner")
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
 def _step(edges: DataFrame, frontier: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
     """The edges that do not touch the frontier, and the nodes one step beyond it."""
     marked = materialize(_at_both_ends(edges, frontier, "origin", "left"))
@@ -123,22 +66,72 @@ def _step(edges: DataFrame, frontier: DataFrame, distance: int) -> tuple[DataFra
 
 
 def _cut_into_blocks(edges: DataFrame, task_edges: int) -> DataFrame:
-    """Give each edge a ``block`` of about a task's size, keeping neighbours together."""
-    tasks = 1 + edges.count() // task_edges
-    regions = _merge_neighbours(edges, task_edges, 1 / tasks).toDF("a", "region")
-    located = skew_join(edges, regions, ["a"])
-    sized = skew_join(located, materialize(located.groupBy("region").count()), ["region"])
+    """Give each edge a ``block`` of about a task's size, keeping neighbours together.
+
+    A component that fits a task is one region, and a larger one is cut into connected regions.
+    """
+    whole = _in_regions(edges, connected_components(edges))
+    fits = F.col("count") <= task_edges
+    oversized = whole.where(~fits).select("a", "b")
+    sized = whole.where(fits)
+    if count := oversized.count():
+        regions = _grow_regions(oversized, REGION_HEADROOM * count // task_edges)
+        sized = stack(sized, _in_regions(oversized, regions))
     # Small regions share a block, and one that a hub has made too large is dealt over several.
     part = F.pmod(F.xxhash64("a", "b"), F.ceil(F.col("count") / (2 * task_edges)))
-    blocks = max(4 * tasks, shuffle_partitions(edges.sparkSession))
+    blocks = max(4 * (1 + edges.count() // task_edges), shuffle_partitions(edges.sparkSession))
     block = F.pmod(F.xxhash64("region", part), F.lit(blocks))
     return materialize(sized.select("a", "b", block.alias("block")))
 
 
+def _in_regions(edges: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each edge with the ``region`` of its first node, and the ``count`` of that region's edges."""
+    located = skew_join(edges, regions.toDF("a", "region"), ["a"])
+    sizes = materialize(located.groupBy("region").count())
+    return materialize(skew_join(located, sizes, ["region"]))
+
+
+def _grow_regions(edges: DataFrame, borders: int) -> DataFrame:
+    """``node, region``: merge neighbours evenly until at most `borders` edges join the regions."""
+    merges = []
+    while not merges or edges.count() > borders:
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
+        superseded, edges = edges, materialize(_between_leaders(edges, merges[-1]))
+        discard(superseded)
+    regions = merges.pop()
+    for leaders in reversed(merges):
+        known = skew_join(leaders, regions.toDF("leader", "region"), ["leader"], "left")
+        superseded = regions
+        regions = materialize(known.selectExpr("node", "coalesce(region, leader) AS region"))
+        discard(superseded, leaders)
+    return regions
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    lower_end = F.when(hashed("a") <= hashed("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", hashed("leader")).alias("leader"))
+
+
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    ends = ("leader_a", "leader_b")
+    return (
+        _at_both_ends(edges, leaders, "leader", "inner")
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
 def _search_blocks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Search each block by itself, and again whenever another brings one of its nodes nearer."""
     members = edges.select(F.explode(F.array("a", "b")).alias("node"), "block")
-    members, best = materialize(members.distinct()), seeds
+    members, best, stored = materialize(members.distinct()), seeds, []
     pending = skew_join(members, seeds, ["node"])
     while not (pending := materialize(pending)).isEmpty():
         offers = (
@@ -151,6 +144,7 @@ def _search_blocks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         nearest = F.min(F.struct("distance", "origin", F.col("block").alias("improved_by")))
         merged = stack(best, offers).groupBy("node").agg(nearest.alias("nearest"))
         merged = materialize(merged.select("node", "nearest.*"))
-        best = merged.drop("improved_by")
+        discard(pending, *stored)
+        best, stored = merged.drop("improved_by"), [merged]
         pending = skew_join(members, merged.dropna(), ["node"]).where("block != improved_by")
     return best

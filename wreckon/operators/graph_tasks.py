@@ -13,24 +13,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pd.DataFrame, max_nodes: float) -> pd.DataFrame:
-    """Union-find over ``a, b``, giving ``node, component``. No set grows beyond `max_nodes`."""
-    parent = {node: node for node in (*edges.a, *edges.b)}
-    size = dict.fromkeys(parent, 1)
-
-    def root(node: str) -> str:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(map(root, edges.a), map(root, edges.b)):
-        if a != b and size[a] + size[b] <= max_nodes:
-            parent[a] = b
-            size[b] += size[a]
-    return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-
 def search_outward(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra's search of one block, giving ``node, distance, origin, block``."""
     neighbours = defaultdict(list)

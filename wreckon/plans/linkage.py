@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wreckon.functions import labels
 from wreckon.functions.digests import short_key
 from wreckon.operators import graph, similarity
+from wreckon.operators.components import with_component
 from wreckon.operators.joins import skew_join
 from wreckon.operators.units import unit_keys
 from wreckon.schema import UNIT_KEY
@@ -48,7 +49,7 @@ def linked_crash_groups(spark: SparkSession, source: Source) -> DataFrame:
     # Linking a vehicle's crashes to its first connects what all their pairs would.
     links = repeat_sightings(units).select("crash_id", "first_crash_id").toDF("a", "b")
     crashes = units.select("crash_id").dropna().distinct()
-    members = graph.with_component(crashes, "crash_id", links.where("a != b").distinct())
+    members = with_component(crashes, "crash_id", links.where("a != b").distinct())
     groups = members.groupBy("component").agg(
         F.min("crash_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -107,7 +108,7 @@ def tow_operator_spellings(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("node", short_key(F.col("spelling")))
     )
     links = similarity.one_edit_edges(spellings, "spelling", "node")
-    members = graph.with_component(spellings, "node", links)
+    members = with_component(spellings, "node", links)
     groups = members.groupBy("component").agg(
         F.min_by("spelling", F.struct(-F.col("unit_rows"), "spelling")).alias("canonical"),
         F.sum("unit_rows").alias("group_rows"),
