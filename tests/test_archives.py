@@ -4,6 +4,7 @@ import hashlib
 import io
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,10 @@ def inbox(request, tmp_path, monkeypatch):
     return str(tmp_path / "data")
 
 
+def unpacked(spark, folder) -> Path:
+    return Path(ingest.unpacked_folder(spark, str(folder)))
+
+
 def rejects_in(spark, folder):
     return bag(
         read_result(spark, str(folder / archives.REJECTS), "archive_path string, reason string")
@@ -99,13 +104,12 @@ def test_a_storage_failure_is_not_taken_for_a_damaged_archive(monkeypatch):
 
 def test_unpacking_skips_damaged_archives_and_a_rerun_replaces_files(spark, inbox, tmp_path):
     out = tmp_path / "out"
-    units = out / "files" / "good.zip" / MEMBERS["units"]
     ingest.unpack_archives(spark, inbox, str(out))
-    units.write_text("changed in between")
+    (unpacked(spark, out) / "good.zip" / MEMBERS["units"]).write_text("changed in between")
     listing = listed(ingest.unpack_archives(spark, inbox, str(out)))
 
     content = GOOD[MEMBERS["units"]].encode()
-    assert units.read_bytes() == content
+    assert (unpacked(spark, out) / "good.zip" / MEMBERS["units"]).read_bytes() == content
     assert (
         "good.zip",
         MEMBERS["units"],
@@ -113,7 +117,7 @@ def test_unpacking_skips_damaged_archives_and_a_rerun_replaces_files(spark, inbo
         hashlib.sha256(content).hexdigest(),
     ) in listing
     assert {row[0] for row in listing} == {"good.zip", "sent again/good.zip", "incomplete.zip"}
-    assert sum(path.is_file() for path in (out / "files").rglob("*")) == len(listing) == 16
+    assert sum(path.is_file() for path in unpacked(spark, out).rglob("*")) == len(listing) == 16
     assert {path for path, _ in rejects_in(spark, out)} == {
         "bad_note.zip",
         "bad_member.zip",
@@ -121,6 +125,25 @@ def test_unpacking_skips_damaged_archives_and_a_rerun_replaces_files(spark, inbo
     }
 
 
+def test_lost_members_and_damaged_archives_leave_the_unpacked_files(spark, tmp_path):
+    both = zip_bytes([("a.csv", "1"), ("old.csv", "2")])
+    out, later = tmp_path / "out", {"x.zip": zip_bytes([("a.csv", "3")]), "y.zip": both[:20]}
+    for delivered in ({"x.zip": both, "y.zip": both}, later):
+        write_files(tmp_path / "archives", delivered)
+        listing = ingest.unpack_archives(spark, str(tmp_path), str(out)).collect()
+        # What a later run leaves behind if it is stopped.
+        write_files(out / "files" / str(int(unpacked(spark, out).name) + 1), {"x.zip/half": ""})
+        folder = unpacked(spark, out)
+        files = {path.relative_to(folder).parts for path in folder.rglob("*") if path.is_file()}
+        assert files == {row[:2] for row in listing}
+    assert files == {("x.zip", "a.csv")}
+
+
+def test_pieces_before_a_failed_checksum_are_taken_back(spark, tmp_path):
+    data = write_tables(tmp_path, archives=packed({"bad.zip": ARCHIVES["bad_member.zip"]}))
+    assert bag(ingest.ingest_archives(spark, data)) == bag((name, 0, 0, 0) for name in TABLES)
+
+
 def test_every_member_stays_in_its_archives_folder(spark, tmp_path):
     names = [
         "../../up",
@@ -138,7 +161,7 @@ def test_every_member_stays_in_its_archives_folder(spark, tmp_path):
     listing = ingest.unpack_archives(spark, data, str(tmp_path / "out"))
 
     assert bag(listing.select("member_name")) == bag(zip(names))
-    (own_folder,) = (tmp_path / "out" / "files").iterdir()
+    (own_folder,) = unpacked(spark, tmp_path / "out").iterdir()
     assert sorted(
         path.read_text() for path in own_folder.rglob("*") if path.is_file()
     ) == sorted(names)

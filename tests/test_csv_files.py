@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import bag, listed, write_files
+from wreckon.operators.frames import literal_rows
 from wreckon.plans import ingest, quality
 from wreckon.sources import csv_files
-from wreckon.sources.records import read_columns
+from wreckon.sources.records import count_fields, read_columns
 
 
 @pytest.fixture(params=["whole", "in ranges"])
@@ -52,6 +53,22 @@ def test_random_values_survive_a_round_trip(spark, tmp_path, unknown_columns):
     assert read(spark, folder, ["a", "b"]) == bag(("f.csv", row["a"], row["b"]) for row in rows)
 
 
+@pytest.mark.parametrize("unknown_columns", [0, 20])
+def test_stray_quotes_and_backslashes_read_alike_under_any_header(spark, tmp_path, unknown_columns):
+    lines = {
+        '2,"a" ,z': ["2", '"a" ', "z"],
+        '4,"a,b,z': ["4", '"a', "b", "z"],
+        '5,a"b,"c""d"': ["5", 'a"b', '"c""d"'],
+        r'6,a\b,"c\d\"e"': ["6", r"a\b", r'c\d"e'],
+        r"7,a\,b": ["7", "a\\", "b"],
+    }
+    header = ",".join(["A", "B", "C", *(f"X{n}" for n in range(unknown_columns))])
+    folder = write_files(tmp_path, {"f.csv": "\n".join([header, *lines])})
+    assert read(spark, folder, ["a", "b", "c"]) == bag(("f.csv", *f[:3]) for f in lines.values())
+    counted = literal_rows(spark, zip(lines), "line string").select(count_fields(F.col("line")))
+    assert listed(counted) == [(len(fields),) for fields in lines.values()]
+
+
 def test_a_folder_reads_like_the_packed_table(spark, small_dir, tmp_path):
     texts = {
         row["file_path"]: row["csv_text"] for row in support.stored_rows(small_dir, "csv_files")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.filesystem import child
+from wreckon.filesystem import child, list_names
 from wreckon.functions.digests import quoted
 from wreckon.operators.frames import first_distinct_rows, literal_rows, stack
 from wreckon.schema import COLUMNS, MEMBERS, TABLES
@@ -19,7 +19,7 @@ from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.sources.file_tasks import safe_name
 from wreckon.sources.files import locate
 from wreckon.sources.records import read_columns, stage_pieces
-from wreckon.sources.sinks import FORMATS, store, write_result
+from wreckon.sources.sinks import FORMATS, is_complete, store, write_result
 from wreckon.workspace import concurrently, materialize, new_folder
 
 
@@ -66,12 +66,32 @@ def preview_tables(spark: SparkSession, source: Source, rows: int = 5) -> DataFr
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract every archive to a folder of its own under ``files``, and list what came out."""
+    """Extract every archive to a folder of its own, and list what came out.
+
+    Each run fills a new numbered folder under ``files``, which then holds exactly what it lists,
+    and takes the place of the one before only when it is complete; see `unpacked_folder`.
+    """
     folder = output_dir or new_folder(spark, "unpacked")
-    listing = archives.extract(archives.in_data_folder(spark, data_dir), child(folder, "files"))
+    run = str(1 + max(_unpacking_runs(spark, folder), default=0))
+    delivered = archives.in_data_folder(spark, data_dir)
+    listing = archives.extract(delivered, child(folder, "files", run))
     is_damaged = F.col("reason").isNotNull()
     archives.report_rejects(listing.where(is_damaged), child(folder, archives.REJECTS))
-    return listing.where(~is_damaged).drop("stored_at", "reason")
+    manifest = store(listing.where(~is_damaged).drop("reason"), child(folder, "manifests", run))
+    return manifest.drop("stored_at")
+
+
+def unpacked_folder(spark: SparkSession, output_dir: str) -> str:
+    """The files of the last complete run of `unpack_archives`, for reading them as deliveries."""
+    for run in sorted(_unpacking_runs(spark, output_dir), reverse=True):
+        if is_complete(spark, child(output_dir, "manifests", str(run))):
+            return child(output_dir, "files", str(run))
+    raise FileNotFoundError(f"No archives were unpacked to {output_dir}.")
+
+
+def _unpacking_runs(spark: SparkSession, folder: str) -> set[int]:
+    listings = (list_names(spark, child(folder, part)) for part in ("files", "manifests"))
+    return {int(name) for names in listings for name in names if name.isdecimal()}
 
 
 def scan_zip_csv(

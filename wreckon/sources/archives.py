@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.filesystem import qualified
+from wreckon.operators.joins import rows_without_key_in
 from wreckon.schema import COLUMNS, MEMBERS, TABLES
 from wreckon.sources import file_tasks
 from wreckon.sources.files import expand_rows, has_suffix, list_files, locate, stream_parquet
@@ -80,12 +81,18 @@ def extract(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_into_pieces(
-    archives: DataFrame, tables: Sequence[str] = TABLES, members: Mapping[str, str] = MEMBERS
+    archives: DataFrame,
+    tables: Sequence[str] = TABLES,
+    members: Mapping[str, str] = MEMBERS,
+    check_first: bool = False,
 ) -> DataFrame:
-    """The CSV pieces of usable archives by ``table_name``, and a ``reason`` for each other one."""
+    """The CSV pieces of the archives by ``table_name``, and a ``reason`` for each unusable one.
+
+    Unless it is checked first, an unusable archive may give pieces too.
+    """
     return expand_rows(
         archives.select("path", "content", "location"),
-        partial(file_tasks.cut_archive, dict(members), list(tables)),
+        partial(file_tasks.cut_archive, dict(members), list(tables), check_first=check_first),
         "archive_path string, table_name string, header string, text string, reason string",
     )
 
@@ -102,11 +109,15 @@ def read_tables(
     Archives are inflated once, into shared storage, however often the tables are read.
     """
     pieces = stage_pieces(cut_into_pieces(archives, tables, members), "table_name")
-    report_rejects(pieces.where(F.col("table_name").isNull()), rejects_dir)
-    return {
-        table: read_columns(pieces.where(F.col("table_name") == table), COLUMNS[table], origin)
-        for table in tables
-    }
+    rejects = pieces.where(F.col("table_name").isNull())
+    report_rejects(rejects, rejects_dir)
+
+    def records(table: str) -> DataFrame:
+        own = pieces.where(F.col("table_name") == table)
+        usable = rows_without_key_in(own, rejects.select("archive_path"), ["archive_path"])
+        return read_columns(usable, COLUMNS[table], origin)
+
+    return {table: records(table) for table in tables}
 
 
 def report_rejects(rejects: DataFrame, folder: str) -> None:

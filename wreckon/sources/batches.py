@@ -11,6 +11,11 @@ from wreckon.operators.joins import rows_not_in
 from wreckon.sources.sinks import is_complete, write_result
 
 
+def is_batch_table(spark: SparkSession, folder: str) -> bool:
+    """Whether a `BatchTable` wrote the folder. Spark's own partitions have no marker inside."""
+    return is_complete(spark, child(folder, "batch=0"))
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table partitioned by ``batch``, with one writer at a time.

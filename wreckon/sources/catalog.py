@@ -12,9 +12,11 @@ from wreckon.filesystem import child
 from wreckon.functions.digests import quoted
 from wreckon.operators.frames import narrowed
 from wreckon.schema import ANALYSIS_COLUMNS, TABLES
+from wreckon.sources import csv_files
+from wreckon.sources.batches import BatchTable, is_batch_table
 from wreckon.sources.files import has_suffix, locate
 from wreckon.sources.sinks import store
-from wreckon.workspace import concurrently, new_folder
+from wreckon.workspace import concurrently, materialize, new_folder
 
 
 class Catalog:
@@ -53,6 +55,18 @@ class Catalog:
             return table.select(*columns) if columns else table
         return narrowed(table, columns).distinct().select(*columns) if columns else table.distinct()
 
+    def stored_rows(self, name: str, *columns: str) -> DataFrame:
+        """`rows` for a job that reads them several times, so that repeats are removed only once."""
+        rows = self.rows(name, *columns)
+        return rows if self._deduplicated else materialize(rows)
+
+    def has(self, name: str) -> bool:
+        try:
+            self.raw(name)
+        except FileNotFoundError:
+            return False
+        return True
+
     def deduplicate(
         self,
         spark: SparkSession,
@@ -93,10 +107,11 @@ def _entry(entries: Mapping, name: str):
 def _read(spark: SparkSession, name: str, location: str) -> DataFrame:
     try:
         if has_suffix(location, ".csv"):
-            # Without enforceSchema, a file with another header fails instead of being mislabelled.
-            return spark.read.csv(location, header=True, enforceSchema=False)
-        # A table that grew in batches has their number as a column, which is no part of a record.
-        return spark.read.parquet(location).drop("batch")
+            return csv_files.read_table(spark, location)
+        table = spark.read.parquet(location)
+        if "batch" in table.columns and is_batch_table(spark, location):
+            return BatchTable(spark, location, table.drop("batch").schema).read()
+        return table
     except AnalysisException as error:
         raise FileNotFoundError(f"Table {name} cannot be read from {location}.") from error
 

@@ -1,5 +1,6 @@
-"""Unpacked CSV deliveries as pieces, and the types that their values suggest."""
+"""Unpacked CSV deliveries as pieces and as tables, and the types that their values suggest."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,16 @@ from pyspark.sql import functions as F
 from wreckon.functions.numbers import DECIMAL_DIGITS, matches_whole
 from wreckon.operators.frames import stack
 from wreckon.operators.joins import shuffle_partitions
+from wreckon.schema import COLUMNS, MEMBERS, TABLES
 from wreckon.sources import file_tasks
 from wreckon.sources.files import expand_rows, has_suffix, list_files
-from wreckon.sources.records import header_names, parse_records
+from wreckon.sources.records import (
+    header_names,
+    parse_records,
+    read_columns,
+    stage_pieces,
+    value_at,
+)
 
 PIECE_LENGTH = 1 << 20
 # A file up to this size travels as a row. Executors read a larger one in ranges, where it lies.
@@ -36,6 +44,33 @@ def read_pieces(spark: SparkSession, location: str, name_ending: str = "") -> Da
     return stack(_cut_texts(texts), _read_ranges(files.where(F.col("content").isNull())))
 
 
+def with_table_name(pieces: DataFrame, members: Mapping[str, str] = MEMBERS) -> DataFrame:
+    """The pieces of files whose path ends in a member's name, with that member's ``table_name``."""
+    longest_first = sorted(TABLES, key=lambda table: -len(members[table]))
+    names = (F.when(F.col("file_path").endswith(members[table]), table) for table in longest_first)
+    return pieces.withColumn("table_name", F.coalesce(*names)).dropna(subset=["table_name"])
+
+
+def read_tables(
+    spark: SparkSession, location: str, members: Mapping[str, str] = MEMBERS
+) -> dict[str, DataFrame]:
+    """The records of all deliveries by table, repeats included. The files are read once."""
+    pieces = stage_pieces(with_table_name(read_pieces(spark, location), members), "table_name")
+    return {
+        table: read_columns(pieces.where(F.col("table_name") == table), COLUMNS[table])
+        for table in TABLES
+    }
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The CSV files at a location as one text table, with every column that some header names."""
+    pieces = read_pieces(spark, location)
+    headers = pieces.select("header").distinct()
+    names = headers.select(F.posexplode(header_names()).alias("position", "name")).dropna()
+    ordered = sorted(names.groupBy("name").min("position").collect(), key=lambda row: row[::-1])
+    return read_columns(pieces, [name for name, _ in ordered]) if ordered else pieces.select()
+
+
 def _cut_texts(files: DataFrame) -> DataFrame:
     header = F.regexp_extract("csv_text", r"\A[^\n]*+\n?", 0)
     body = F.substr("csv_text", F.length("header") + 1)
@@ -68,11 +103,10 @@ def infer_types(pieces: DataFrame, pool: str) -> DataFrame:
     column's earliest ``position`` in a header.
     """
     named = pieces.withColumn("names", F.array_distinct(F.array_compact(header_names())))
-    width = named.agg(F.max(F.size("names"))).first()[0] or 1
     values = (
-        parse_records(named, F.col("names"), width)
+        parse_records(named, F.col("names"))
         .select(pool, "fields", F.inline(F.arrays_zip("names", "positions")))
-        .selectExpr(pool, "names AS column_name", "get(fields, positions) AS value")
+        .selectExpr(pool, "names AS column_name", f"{value_at('positions')} AS value")
     )
     # A column without a single record still has its name in a header.
     declared = named.select(pool, F.posexplode("names").alias("position", "column_name"))

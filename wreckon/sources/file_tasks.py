@@ -11,7 +11,7 @@ import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
@@ -84,23 +84,30 @@ def inspect_archive(members: Mapping[str, str], path, content, location, deliver
             yield path, delivered_at, digest, *_check(archive, members.values())
 
 
-def cut_archive(members: Mapping[str, str], tables: Iterable[str], path, content, location):
+def cut_archive(
+    members: Mapping[str, str], tables: Iterable[str], path, content, location, check_first=False
+):
     """Yield ``(path, table, header, text, reason)`` for each piece of the wanted tables.
 
-    An unusable archive yields only its reason. It is checked to the end first, because pieces
-    cannot be taken back once a later member fails its checksum.
+    An unusable archive ends with its reason. With `check_first` that is all it yields, at the cost
+    of inflating every member twice; otherwise the reader must take back the pieces before it.
     """
+    wanted = {members[table] for table in tables}
     with _open_file(content, location) as file, _open_zip(file) as archive:
-        status, bad_members = _check(archive, members.values())
-        if status != "ok":
-            yield path, None, None, None, f"{status}: {bad_members}" if bad_members else status
-            return
-        entries = _entries(archive)
-        for table in tables:
-            with archive.open(entries[members[table]]) as member:
-                header = _text(member.readline())
-                while block := member.read(PIECE_BYTES):
-                    yield path, table, header, _text(block + member.readline()), None
+        status, bad_members = _check(archive, members.values(), () if check_first else wanted)
+        if status == "ok":
+            try:
+                for table in tables:
+                    with archive.open(_entries(archive)[members[table]]) as member:
+                        header = _text(member.readline())
+                        while block := member.read(PIECE_BYTES):
+                            yield path, table, header, _text(block + member.readline()), None
+                return
+            except _DAMAGE:
+                status = "corrupt_member"
+        if status == "corrupt_member":
+            _, bad_members = _check(archive, members.values())
+        yield path, None, None, None, f"{status}: {bad_members}" if bad_members else status
 
 
 def extract_archive(target: str, path, content, location):
@@ -156,13 +163,16 @@ def _member_path(name: str, folders: set[str]) -> str:
     return "/".join(map(safe_name, parts))
 
 
-def _check(archive: zipfile.ZipFile | None, required: Iterable[str]) -> tuple[str, str | None]:
+def _check(
+    archive: zipfile.ZipFile | None, required: Iterable[str], unread: Container[str] = ()
+) -> tuple[str, str | None]:
     if archive is None:
         return "unreadable", None
     entries, names = _entries(archive), sorted(required)
     if missing := [name for name in names if name not in entries]:
         return "missing_member", ",".join(missing)
-    if failing := [name for name in names if not _is_intact(archive, entries[name])]:
+    tested = (name for name in names if name not in unread)
+    if failing := [name for name in tested if not _is_intact(archive, entries[name])]:
         return "corrupt_member", ",".join(failing)
     return "ok", None
 

@@ -6,7 +6,9 @@ a file's ``header`` line and a ``text`` of further whole lines, each with its li
 matched here by name.
 
 A line is one record. Commas separate fields, double quotes may enclose one, and inside them a
-backslash makes a quote literal. An empty or absent field is null; other text stays as written.
+backslash makes a quote literal. An empty or absent field is null; other text stays as written, and
+so do quotes that do not enclose a whole field. Spark's own parser repairs those, and takes other
+backslashes for escapes, so it is not used.
 """
 
 from collections.abc import Sequence
@@ -20,9 +22,6 @@ from wreckon.workspace import materialize
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\"?+)*+"'
 _FIELD = rf"({_QUOTED_FIELD}|[^,]*+),"
 
-# Unknown columns that a file may add before its records take the slower, unlimited splitter.
-SPARE_FIELDS = 4
-
 # Parquet expects small rows. Left alone it would gather hundreds of pieces in a row group, which
 # one task must then hold in memory, and a dictionary hides their size from it.
 _SMALL_ROW_GROUPS = {
@@ -48,55 +47,56 @@ def count_fields(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, however many it has."""
+    """The texts of a line's fields, however many it has."""
 
     def unquoted(field: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-        text = F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
-        return F.when(~field.isin("", '""'), text)
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
+        return F.when(is_quoted, inside).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    # Without a quote in the line, the pattern cuts at every comma.
+    return F.when(line.contains('"'), F.transform(matched, unquoted)).otherwise(F.split(line, ","))
 
 
 def header_names() -> Column:
-    """A piece's column names in lower case, without a byte order mark."""
-    return split_fields(F.lower(F.ltrim(split_lines("header")[0], F.lit("\ufeff"))))
+    """A piece's column names in lower case, without a byte order mark. An empty one is null."""
+    names = split_fields(F.lower(F.ltrim(split_lines("header")[0], F.lit("\ufeff"))))
+    return F.transform(names, lambda name: F.when(name != "", name))
 
 
-def parse_records(pieces: DataFrame, names: Column, width: int) -> DataFrame:
+def parse_records(pieces: DataFrame, names: Column) -> DataFrame:
     """One row per record, with its ``fields`` and the ``positions`` of the names among them.
 
-    Positions count from 0, and are -1 for a name that the header lacks. Spark's CSV parser needs
-    to know the `width` that files usually have.
+    Positions count from 0, and are -1 for a name that the header lacks.
     """
-    width += SPARE_FIELDS
     line = F.col("line")
-    located = pieces.withColumn("header", header_names()).withColumns(
-        {
-            "positions": F.transform(
-                names, lambda name: F.array_position("header", name).cast("int") - 1
-            ),
-            "_is_wide": F.size("header") > width,
-        }
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    # The last explode only keeps filters from being pushed below it, where each would split again.
+    return (
+        pieces.withColumn("header", header_names())
+        .withColumn("positions", positions)
+        .withColumn("line", F.explode(split_lines("text")))
+        .where(line != "")
+        .withColumn("fields", F.explode(F.array(split_fields(line))))
+        .drop("header", "text", "line")
     )
-    records = located.withColumn("line", F.explode(split_lines("text"))).where(line != "")
-    by_position = ", ".join(f"field{index} string" for index in range(width))
-    parsed = records.withColumn("_parsed", F.from_csv(line, by_position))
-    # Spark's parser also treats a backslash that no quote follows as an escape.
-    needs_splitter = F.col("_is_wide") | line.contains("\\")
-    fields = F.when(needs_splitter, split_fields(line)).otherwise(F.array("_parsed.*"))
-    return parsed.withColumn("fields", fields).drop("header", "text", "line", "_is_wide", "_parsed")
+
+
+def value_at(position: str) -> str:
+    """SQL for a parsed record's value at a position: null if the field is empty or absent."""
+    return f"nullif(get(fields, {position}), '')"
 
 
 def field_at(index: int) -> str:
     """SQL for a parsed record's value under the name with that index."""
-    return f"get(fields, get(positions, {index}))"
+    return value_at(f"get(positions, {index})")
 
 
 def read_columns(
     pieces: DataFrame, columns: Sequence[str], origin: Sequence[str] = ()
 ) -> DataFrame:
     """The named columns of every record as text, after the `origin` columns of its piece."""
-    records = parse_records(pieces, F.lit(list(columns)), len(columns))
+    records = parse_records(pieces, F.lit(list(columns)))
     values = (f"{field_at(at)} AS {quoted(name)}" for at, name in enumerate(columns))
     return records.selectExpr(*origin, *values)

@@ -45,8 +45,8 @@ def stream_archive_ingest(
 
     arriving = archives.in_data_folder(spark, data_dir, streaming=True)
     # One task inflates an archive, however large, but all of them share the parsing.
-    pieces = archives.cut_into_pieces(arriving).repartition("archive_path", "text")
-    rows = _rows_of_all_tables(pieces)
+    pieces = archives.cut_into_pieces(arriving, check_first=True)
+    rows = _rows_of_all_tables(pieces.repartition("archive_path", "text"))
     digested = rows.withColumn("digest", array_digest("values"))
     unseen = first_arrivals(digested, "table_name", "digest").drop("digest")
     run_stream(spark, unseen.writeStream.foreachBatch(append), folder, watch)
@@ -61,7 +61,7 @@ def _rows_of_all_tables(pieces: DataFrame) -> DataFrame:
     # An unusable archive has no lines, so its reason stands in as one to carry it through.
     pieces = pieces.withColumn("text", F.coalesce("text", "reason"))
     width = max(map(len, COLUMNS.values()))
-    records = parse_records(pieces, columns, width)
+    records = parse_records(pieces, columns)
     values = F.expr(f"slice(array({', '.join(map(field_at, range(width)))}), 1, size(positions))")
     return records.select(
         F.coalesce(table, F.lit(archives.REJECTS)).alias("table_name"),
