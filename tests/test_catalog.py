@@ -4,13 +4,16 @@ import json
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import support
 from tests.support import bag, listed, run_sql, stored_rows, write_files, write_tables
 from wreckon import Catalog
+from wreckon.operators.frames import literal_rows
 from wreckon.plans import analyses, ingest, quality, revisions, revisions_sql, tables
 from wreckon.schema import COLUMNS, TABLES
+from wreckon.sources.change_log import ChangeLog
 
 
 def test_an_absent_table_is_named(spark, small_dir, tmp_path):
@@ -36,6 +39,22 @@ def test_csv_tables_stay_text_and_their_own_columns_count_in_repeats(spark, tmp_
     assert listed(catalog.rows("charges", "crash_id", "charge")) == [("01", "NA")] * 2
 
 
+def test_csv_files_of_one_table_may_differ_in_their_columns(spark, tmp_path):
+    files = {"1.csv": "CRASH_ID,CHARGE\n1,A\n", "2.csv": "charge,Note,crash_id\nB,x,2\n"}
+    write_files(tmp_path / "charges.csv", files)
+    charges = Catalog.from_folder(spark, str(tmp_path)).rows("charges")
+    expected = [("1", "A", None), ("2", "B", "x")]
+    assert bag(charges.select("crash_id", "charge", "note")) == bag(expected)
+
+
+@pytest.mark.parametrize("partitions", [[], ["batch"]])
+def test_a_users_own_batch_column_is_part_of_the_record(spark, tmp_path, partitions):
+    rows = [("1", "GATE", "0"), ("1", "GATE", "1")]
+    table = literal_rows(spark, rows, "crash_id string, damaged_property string, batch string")
+    table.write.partitionBy(*partitions).parquet(str(tmp_path / "damages"))
+    assert bag(ingest.dedup_rows(spark, str(tmp_path), "damages")) == bag(rows)
+
+
 def test_loading_a_loaded_catalog_removes_nothing(spark, awkward_dir, tmp_path):
     first = ingest.load_crash_catalog(spark, awkward_dir, str(tmp_path))
     expected = [(name, kept, kept, crashes) for name, _, kept, crashes in first.collect()]
@@ -90,7 +109,7 @@ def test_revisions_merge_to_the_same_table_in_any_batches(spark, awkward_dir, tm
     for run, batch in enumerate([feed[::2], feed[1::2], feed[::3]]):
         data = write_tables(tmp_path / str(run), units=units, unit_revisions=batch)
         # What a run that was killed while writing leaves behind; the bytes are made up.
-        write_files(out / "versions" / f"batch={run}", {"part-0.parquet": b"half written"})
+        write_files(out / "changes" / f"slot_0{run}", {"part-0.parquet": b"half written"})
         merged = revisions.merge_unit_revisions(spark, data, str(out))
 
     assert bag(merged) == bag(run_sql(awkward_dir, revisions_sql.MERGE_UNIT_REVISIONS).fetchall())
@@ -98,3 +117,30 @@ def test_revisions_merge_to_the_same_table_in_any_batches(spark, awkward_dir, tm
     assert bag(
         spark.read.parquet(str(out / "set_aside")).select("revision_id")
     ) == bag(zip(keyless))
+
+
+def test_a_later_merge_writes_only_the_revisions_that_win(spark, tmp_path):
+    def revision(number: int, crash: str) -> dict:
+        return {"revision_id": number, "crash_id": crash, "unit_nbr": "1"}
+
+    units, out = [{"crash_id": str(n), "unit_nbr": "1"} for n in range(50)], tmp_path / "out"
+    feeds = [[revision(5, "1"), revision(6, "2")], [revision(4, "1"), revision(7, "2")]]
+    written, seen = [], set()
+    for run, feed in enumerate([*feeds, feeds[1]]):
+        data = write_tables(tmp_path / str(run), units=units, unit_revisions=feed)
+        merged = revisions.merge_unit_revisions(spark, data, str(out))
+        new_files = set(out.rglob("*.parquet")) - seen
+        written.append(sum(pq.read_metadata(path).num_rows for path in new_files))
+        seen |= new_files
+    assert written == [52, 1, 0]
+    assert bag(merged.select("revision_id")) == bag([(5,), (7,)] + [(None,)] * 48)
+
+
+def test_superseded_rows_expire_as_the_ring_turns(spark, tmp_path):
+    empty = literal_rows(spark, [], "key string, version int")
+    log = ChangeLog(spark, str(tmp_path), empty.schema, ["key"], ["version"], cycle=2)
+    for version in range(6):
+        log.add(literal_rows(spark, [("busy", version), ("calm", 0)], empty.schema.toDDL()))
+    assert bag(log.read()) == bag([("busy", 5), ("calm", 0)])
+    stored = spark.read.parquet(f"{tmp_path}/*").where("key = 'busy'").select("version")
+    assert bag(stored) == bag(zip([2, 3, 4, 5]))

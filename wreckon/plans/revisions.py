@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from wreckon.filesystem import child
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import rows_not_in, skew_join
-from wreckon.operators.ranking import latest_per_key, with_previous
-from wreckon.operators.units import has_unit_key, unit_keys
+from wreckon.operators.joins import rows_not_in, rows_without_key_in
+from wreckon.operators.ranking import with_previous
+from wreckon.operators.units import has_unit_key
 from wreckon.schema import COLUMNS, UNIT_KEY
 from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import Source, open_catalog
+from wreckon.sources.change_log import ChangeLog
+from wreckon.sources.sinks import is_complete, write_result
 from wreckon.workspace import new_folder
 
 FILING_ORDER = ["filed_at", "revision_id"]
@@ -40,8 +42,9 @@ def merge_unit_revisions(
 ) -> DataFrame:
     """Replace all stored rows of each revised unit by its winning revision, and add new units.
 
-    The first run starts from the source's ``units``. Each run writes the whole table as a new
-    batch, so a stopped run leaves the last one in force. Revisions that name no unit are set aside.
+    The first run stores the source's ``units`` as the ``base``, which is never written again. After
+    that a run writes only the revisions that win, to the ``changes``, and a stopped run leaves the
+    last one in force. Revisions that name no unit are set aside.
     """
     catalog = open_catalog(spark, source)
     folder = output_dir or new_folder(spark, "merged")
@@ -49,17 +52,18 @@ def merge_unit_revisions(
     set_aside = BatchTable(spark, child(folder, "set_aside"), revisions.schema)
     set_aside.add_new(revisions.where(~has_unit_key()))
 
-    versions = BatchTable(spark, child(folder, "versions"), applicable(revisions).schema)
-    last = versions.last_batch()
-    # Stored winners keep their filing order and compete again, so an older filing cannot win.
-    held, is_revised = versions.read_batches(last, last), F.col("revision_id").isNotNull()
-    contenders = stack(held.where(is_revised), applicable(revisions))
-    originals = held.where(~is_revised) if last >= 0 else catalog.raw("units")
-    untouched = skew_join(originals, unit_keys(revisions), UNIT_KEY, "left_anti")
-    if last < 0:
-        untouched = untouched.distinct()
-    versions.write(stack(untouched, latest_per_key(contenders, UNIT_KEY, FILING_ORDER)), last + 1)
-    return versions.read_batches(last + 1, last + 1).drop("filed_at", "batch")
+    base = child(folder, "base")
+    if not is_complete(spark, base):
+        write_result(catalog.rows("units"), base, "parquet")
+    offered = applicable(revisions)
+    changes = ChangeLog(spark, child(folder, "changes"), offered.schema, UNIT_KEY, FILING_ORDER)
+    changes.add(offered)
+    return with_winners(spark.read.parquet(base), changes.read()).drop("filed_at")
+
+
+def with_winners(units: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning revisions, and the rows of the units that have none."""
+    return stack(rows_without_key_in(units, winners.select(*UNIT_KEY), UNIT_KEY), winners)
 
 
 def unit_field_changes(
