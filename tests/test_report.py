@@ -12,7 +12,7 @@ from tests import support
 from tests.support import bag, listed, run_sql, write_files
 from wreckon import cli
 from wreckon.config import ReportConfig
-from wreckon.plans import analyses_sql, report
+from wreckon.plans import analyses_sql, report, revisions_sql
 from wreckon.schema import COLUMNS, MEMBERS
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "report.json"
@@ -56,6 +56,47 @@ def test_report_stores_and_answers_all_ten_analyses(spark, request, tmp_path, da
     assert "; ".join(map("=".join, read_csv_folder(out / "analysis_07")[1])) == answers[6][2]
 
 
+def test_unpacked_deliveries_give_the_answers_of_zipped_ones(spark, small_dir, tmp_path):
+    rows = {name: support.stored_rows(small_dir, name) for name in COLUMNS}
+    first = support.delivery(**{name: rows[name][::2] for name in rows})
+    second = support.delivery(**{name: rows[name][1::2] for name in rows})
+    second[MEMBERS["persons"]] = support.csv_text(COLUMNS["persons"][-2::-1], rows["persons"][1::2])
+    for name, members in {"a": first, "b": second, "b again": second}.items():
+        write_files(tmp_path / "csv_files" / name, members)
+        write_files(tmp_path / "archives", {f"{name}.zip": support.zip_bytes(members.items())})
+    settings = {
+        "UnpackedInput": f"{tmp_path}/csv_files",
+        "Output": {f"Analytics {n}": f"{tmp_path}/out/{n}" for n in range(1, 11)},
+    }
+    write_files(tmp_path, {"c.json": json.dumps(settings)})
+    answers = listed(report.run_report(spark, ReportConfig.from_file(f"{tmp_path}/c.json")))
+    assert answers == listed(report.crash_report_from_archives(spark, str(tmp_path)))
+    assert len(read_csv_folder(tmp_path / "out" / "2")[1]) == answers[1][1] > 0
+
+
+def test_a_refresh_adds_deliveries_and_then_revisions(spark, small_dir, tmp_path):
+    pooled = {name: support.stored_rows(small_dir, name) for name in [*COLUMNS, "unit_revisions"]}
+    unzipped = support.unzip_by_hand(small_dir)
+    for name, columns in COLUMNS.items():
+        records = [record[1:] for record in unzipped[name]]
+        for file in support.stored_rows(small_dir, "csv_files"):
+            if file["file_path"].endswith(MEMBERS[name]):
+                records += support.parse_by_hand(file["csv_text"], columns)
+        pooled[name] += [dict(zip(columns, record)) for record in records]
+    enlarged = support.write_tables(tmp_path / "enlarged", **pooled)
+    merged = [row[:-1] for row in run_sql(enlarged, revisions_sql.MERGE_UNIT_REVISIONS).fetchall()]
+    pooled["units"] = [dict(zip(COLUMNS["units"], row)) for row in merged]
+    old, new = (
+        sorted(run_sql(folder, analyses_sql.STUDY_ANSWERS).fetchall())[:10]
+        for folder in (small_dir, support.write_tables(tmp_path / "revised", **pooled))
+    )
+
+    found = listed(report.refresh_crash_report(spark, small_dir, f"{tmp_path}/out"))
+    assert found == [(*was, *now[1:], was[2] != now[2]) for was, now in zip(old, new)]
+    assert {row[-1] for row in found} == {True, False}
+    assert bag(spark.read.parquet(f"{tmp_path}/out/tables/units")) == bag(merged)
+
+
 @pytest.mark.parametrize("clash", ["out/analysis_05/", "out/x/../analysis_05/inner", "out", "in"])
 def test_overlapping_folders_are_refused_before_any_write(spark, tmp_path, clash):
     config = ReportConfig.under(f"{tmp_path}/in/Data.zip", f"{tmp_path}/out")

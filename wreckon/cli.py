@@ -36,7 +36,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all jobs")
 
-    report = commands.add_parser("report", help="from ZIP archives to the ten stored analyses")
+    report = commands.add_parser("report", help="from deliveries to the ten stored analyses")
     report.add_argument("config", help="a JSON file like examples/report.json")
 
     run = commands.add_parser("run", help="run one job")
@@ -55,7 +55,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the arguments name, and show or save its result."""
     if arguments.command == "report":
         config = ReportConfig.from_file(arguments.config)
-        _protect(spark, [config.archives, *config.outputs.values()], [arguments.save])
+        _protect(spark, [config.deliveries, *config.outputs.values()], [arguments.save])
         result = run_report(spark, config)
     else:
         job, source = find_jobs()[arguments.job], _source(arguments.source)

@@ -24,23 +24,25 @@ _TABLE_KEYS = {
 
 @dataclass(frozen=True)
 class ReportConfig:
-    """Where the report finds its archives, and where and how it writes.
+    """Where the report finds its deliveries, and where and how it writes.
 
-    `outputs` maps the analyses 1 to 10 to folders, and `members` maps the six tables to file names
-    in an archive. Unusable archives are listed in `rejects`, by default beside the first output.
+    The deliveries are ZIP archives, or CSV files if `unpacked`. `outputs` maps the analyses 1 to 10
+    to folders, and `members` maps the six tables to file names in a delivery. Unusable archives are
+    listed in `rejects`, by default beside the first output.
     """
 
-    archives: str
+    deliveries: str
     outputs: Mapping[int, str]
     members: Mapping[str, str] = field(default_factory=MEMBERS.copy)
     file_format: str = "csv"
     rejects: str | None = None
+    unpacked: bool = False
 
     def __post_init__(self) -> None:
         if sorted(self.outputs) != list(REPORTED_ANALYSES):
             raise ValueError(f"Analyses 1 to 10 need a folder each; got {sorted(self.outputs)}.")
         if missing := [table for table in TABLES if table not in self.members]:
-            raise ValueError(f"No archive member is named for {', '.join(missing)}.")
+            raise ValueError(f"No file is named for {', '.join(missing)}.")
 
     @property
     def rejects_dir(self) -> str:
@@ -48,20 +50,24 @@ class ReportConfig:
         return self.rejects or f"{parent}{slash}rejected_archives"
 
     @classmethod
-    def under(cls, archives: str, output_dir: str, file_format: str = "csv") -> ReportConfig:
+    def under(cls, deliveries: str, output_dir: str, **settings) -> ReportConfig:
         """The usual members, and one numbered folder per analysis inside `output_dir`."""
         outputs = {n: child(output_dir, f"analysis_{n:02}") for n in REPORTED_ANALYSES}
-        return cls(archives, outputs, file_format=file_format)
+        return cls(deliveries, outputs, **settings)
 
     @classmethod
     def from_file(cls, path: str) -> ReportConfig:
         """Read a JSON file like ``examples/report.json``. Any further keys are ignored."""
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
+        unpacked = "UnpackedInput" in settings
+        if unpacked and "ZippedInput" in settings:
+            raise ValueError(f"{path} must name either ZippedInput or UnpackedInput, not both.")
         try:
             named = settings.get("ExtractedInput", {})
             return cls(
-                archives=settings["ZippedInput"],
+                deliveries=settings["UnpackedInput" if unpacked else "ZippedInput"],
+                unpacked=unpacked,
                 outputs={n: settings["Output"][f"Analytics {n}"] for n in REPORTED_ANALYSES},
                 members=MEMBERS | {_TABLE_KEYS[key]: member for key, member in named.items()},
                 file_format=settings.get("OutputFormat", "csv"),

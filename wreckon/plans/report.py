@@ -1,7 +1,7 @@
 """Storing the analyses' results and stating their answers: one at a time, or all in one job."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -9,37 +9,50 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.config import ReportConfig
-from wreckon.filesystem import contains
+from wreckon.filesystem import child, contains
 from wreckon.functions import labels
 from wreckon.functions.aggregates import ordered_text, sorted_set_text, total
-from wreckon.operators.frames import first_distinct_rows, literal_rows
+from wreckon.operators.frames import literal_rows, stack
 from wreckon.operators.joins import count_combinations
+from wreckon.operators.ranking import latest_per_key
+from wreckon.operators.units import has_unit_key
 from wreckon.plans import analyses
-from wreckon.schema import ANALYSIS_COLUMNS, TABLES
-from wreckon.sources import archives
+from wreckon.plans.revisions import FILING_ORDER, applicable, with_winners
+from wreckon.schema import ANALYSIS_COLUMNS, TABLES, UNIT_KEY
+from wreckon.sources import archives, csv_files
 from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.sources.files import locate
 from wreckon.sources.sinks import write_result
-from wreckon.workspace import checkpoint, concurrently, new_folder
+from wreckon.workspace import checkpoint, concurrently, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 ANSWER_SCHEMA = "analysis int, result_rows long, answer string"
+REFRESH_SCHEMA = (
+    "analysis int, old_rows long, old_answer string, new_rows long, new_answer string,"
+    " changed boolean"
+)
 PREVIEW_ROWS = 5
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """A result table, the aggregate that sums it up, and the columns kept out of its files."""
+    """A result table, the aggregate that sums it up, and the columns kept out of its files.
+
+    A result is read twice, so it is checkpointed unless computing it `ends_in_checkpoint` anyway.
+    """
 
     compute: Callable[[SparkSession, Source], DataFrame]
     answer: Callable[[], Column]
     unwritten: Sequence[str] = ("place",)
+    ends_in_checkpoint: bool = False
 
     def store(
         self, spark: SparkSession, source: Source, folder: str, file_format: str
     ) -> DataFrame:
-        result = checkpoint(self.compute(spark, source))
+        result = self.compute(spark, source)
+        if not self.ends_in_checkpoint:
+            result = checkpoint(result)
         write_result(result.drop(*self.unwritten), folder, file_format)
         return result
 
@@ -74,7 +87,9 @@ ANALYSES = {
         ("count",),
     ),
     6: Analysis(analyses.casualty_makes, _makes),
-    7: Analysis(analyses.top_ethnicity_by_body_style, _styles, ("place", "count")),
+    7: Analysis(
+        analyses.top_ethnicity_by_body_style, _styles, ("place", "count"), ends_in_checkpoint=True
+    ),
     8: Analysis(analyses.alcohol_zip_codes, _list_of("drvr_zip", ",")),
     9: Analysis(analyses.insured_severe_no_property, _crash_count),
     10: Analysis(analyses.speeding_makes, _makes),
@@ -150,24 +165,25 @@ def store_speeding_makes(spark: SparkSession, source: Source, **output) -> DataF
 
 
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
-    """The whole batch job: from ZIP deliveries to ten stored results and their answers.
+    """The whole batch job: from zipped or unpacked deliveries to ten stored results and answers.
 
-    The archives are inflated and deduplicated once, and the analyses then run side by side. Each
+    The deliveries are read and deduplicated once, and the analyses then run side by side. Each
     replaces its own folder, so running the job again repairs a run that was stopped.
     """
     _refuse_overlapping_folders(spark, config)
-    delivered = archives.read_archives(spark, config.archives)
-    tables = archives.read_tables(delivered, config.rejects_dir, members=config.members)
     # Only units and damages appear whole in a result.
     narrow = {name: ANALYSIS_COLUMNS[name] for name in ("persons", "charges")}
-    catalog = Catalog.from_frames(tables).deduplicate(spark, columns=narrow)
+    catalog = delivered_tables(spark, config).deduplicate(spark, columns=narrow)
+    return _answer_table(spark, _store_and_summarize(spark, catalog, config))
 
-    def stored_summary(number: int) -> Row:
-        analysis = ANALYSES[number]
-        result = analysis.store(spark, catalog, config.outputs[number], config.file_format)
-        return analysis.summarize(result)
 
-    return _answer_table(spark, concurrently(spark, stored_summary, sorted(config.outputs)))
+def delivered_tables(spark: SparkSession, config: ReportConfig) -> Catalog:
+    """The six text tables of a report's deliveries, which any job takes as its source."""
+    if config.unpacked:
+        return Catalog.from_frames(csv_files.read_tables(spark, config.deliveries, config.members))
+    zipped = archives.read_archives(spark, config.deliveries)
+    tables = archives.read_tables(zipped, config.rejects_dir, members=config.members)
+    return Catalog.from_frames(tables)
 
 
 def crash_report_from_archives(
@@ -176,17 +192,76 @@ def crash_report_from_archives(
     """The whole batch job over the archives of a data folder, with the usual member names."""
     location = locate(spark, data_dir, "archives")
     folder = output_dir or new_folder(spark, "report")
-    return run_report(spark, ReportConfig.under(location, folder, file_format))
+    return run_report(spark, ReportConfig.under(location, folder, file_format=file_format))
+
+
+def crash_report_from_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """The whole batch job over a data folder's unpacked deliveries, incomplete ones included."""
+    location = locate(spark, data_dir, "csv_files")
+    folder = output_dir or new_folder(spark, "report")
+    config = ReportConfig.under(location, folder, file_format=file_format, unpacked=True)
+    return run_report(spark, config)
+
+
+def refresh_crash_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Add all deliveries and revisions to the record tables, and show which answers that changes.
+
+    The new ``tables`` and the ten results replace those of an earlier run. They follow from the
+    data folder alone, which is never written, so a repeated or stopped run does no harm. Revisions
+    come last, so a winning one replaces the delivered rows of its unit too.
+    """
+    folder = output_dir or new_folder(spark, "refresh")
+    location = locate(spark, data_dir, "archives")
+    config = ReportConfig.under(location, folder, file_format=file_format)
+    if contains(spark, folder, data_dir):
+        raise ValueError(f"Writing to {folder} would overwrite {data_dir}.")
+    held = open_catalog(spark, data_dir)
+    zipped = delivered_tables(spark, config)
+    unpacked = csv_files.read_tables(spark, locate(spark, data_dir, "csv_files"))
+    tables = {name: stack(held.raw(name), zipped.raw(name), unpacked[name]) for name in TABLES}
+
+    feed = held.raw("unit_revisions")
+    write_result(feed.where(~has_unit_key()).distinct(), child(folder, "set_aside"), "parquet")
+    winners = materialize(latest_per_key(applicable(feed), UNIT_KEY, FILING_ORDER))
+    tables["units"] = with_winners(tables["units"], winners).drop(*FILING_ORDER)
+
+    def summaries(is_new: bool) -> dict[int, Row]:
+        if is_new:
+            stored = Catalog.from_frames(tables).deduplicate(spark, child(folder, "tables"))
+            return _store_and_summarize(spark, stored, config)
+        return _summarize(spark, held.deduplicate(spark, columns=ANALYSIS_COLUMNS), config.outputs)
+
+    old, new = concurrently(spark, summaries, (False, True)).values()
+    rows = [(n, *old[n], *new[n], old[n][1] != new[n][1]) for n in sorted(new)]
+    return literal_rows(spark, rows, REFRESH_SCHEMA)
 
 
 def crash_study_answers(spark: SparkSession, source: Source) -> DataFrame:
     """Show a few rows of each table, then answer all thirteen analyses without storing results."""
-    loaded = open_catalog(spark, source)
-    catalog = loaded.deduplicate(spark, columns=ANALYSIS_COLUMNS)
-    for table in TABLES:
-        print(table)
-        first_distinct_rows(loaded.raw(table), PREVIEW_ROWS).show(truncate=False)
+    catalog = open_catalog(spark, source).deduplicate(spark)
+    heads = concurrently(spark, lambda name: catalog.raw(name).take(PREVIEW_ROWS), TABLES)
+    for name, rows in heads.items():
+        print(name)
+        literal_rows(spark, rows, catalog.raw(name).schema.toDDL()).show(truncate=False)
+    return _answer_table(spark, _summarize(spark, catalog, ANALYSES))
+
+
+def _store_and_summarize(
+    spark: SparkSession, catalog: Catalog, config: ReportConfig
+) -> dict[int, Row]:
+    def stored_summary(number: int) -> Row:
+        analysis = ANALYSES[number]
+        result = analysis.store(spark, catalog, config.outputs[number], config.file_format)
+        return analysis.summarize(result)
+
+    return concurrently(spark, stored_summary, sorted(config.outputs))
+
 
+def _summarize(spark: SparkSession, catalog: Catalog, numbers: Iterable[int]) -> dict[int, Row]:
     paired_units = {
         9: analyses.is_severe_and_insured(labels.PROVEN_INSURANCE),
         12: analyses.is_severe_and_insured(labels.ANY_INSURANCE),
@@ -198,7 +273,7 @@ def crash_study_answers(spark: SparkSession, source: Source) -> DataFrame:
             return _count_unit_note_pairs(catalog, paired_units[number])
         return ANALYSES[number].summarize(ANALYSES[number].compute(spark, catalog))
 
-    return _answer_table(spark, concurrently(spark, summary, ANALYSES))
+    return concurrently(spark, summary, numbers)
 
 
 def _count_unit_note_pairs(catalog: Catalog, condition: Column) -> Row:
@@ -219,7 +294,7 @@ def _refuse_overlapping_folders(spark: SparkSession, config: ReportConfig) -> No
     """A folder is replaced when written, so it must hold neither another output nor the input."""
     written = {f"analysis {number}": folder for number, folder in config.outputs.items()}
     written["the rejected archives"] = config.rejects_dir
-    places = {**written, "the archives": config.archives}
+    places = {**written, "the deliveries": config.deliveries}
     for outer, inner in permutations(places, 2):
         if outer in written and contains(spark, places[outer], places[inner]):
             raise ValueError(f"Writing {outer} to {written[outer]} would overwrite {inner}.")
