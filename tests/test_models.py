@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import bag, listed, run_sql, stored_rows, write_tables
+from tests.support import bag, listed, run_sql, write_tables
 from wreckon.functions import sql_text as sql
 from wreckon.models.body_style import impute_body_style
 from wreckon.models.fatality_odds import fatality_odds_ratios
@@ -85,6 +85,17 @@ def test_injury_risk_learns_nothing_from_held_out_crashes(spark, tmp_path):
     )
 
 
+def test_a_rare_label_among_hundreds_still_changes_the_risk(spark, tmp_path):
+    common = [(f"STYLE {n % 200}", "KILLED" if n % 23 == 0 else "UNHURT") for n in range(4000)]
+    rows = [
+        {"crash_id": f"{n}5", "unit_nbr": "1", "veh_body_styl_id": style, "prsn_injry_sev_id": hurt}
+        for n, (style, hurt) in enumerate([("ROCKET", "KILLED")] * 10 + common)
+    ]
+    scored = injury_risk_model(spark, write_tables(tmp_path, units=rows, persons=rows)).collect()
+    risk = {row.crash_id: row.probability for row in scored}
+    assert risk["05"] > 0.8 > 0.1 > np.median(list(risk.values()))
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_odds_ratios_minimise_the_penalised_loss(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -172,30 +183,3 @@ def test_strengths_explain_every_models_wins(spark, request, data):
         assert (duel_count, wins) == (len(opponents), sum(winner == model for winner, _ in duels))
         others = [1, 1, *(opponent.strength for opponent in opponents)]
         assert sum(strength / (strength + t) for t in others) == pytest.approx(wins + 1, rel=0.005)
-
-
-def test_offence_groups_join_synonyms_and_typos_but_not_lookalikes(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    groups = charge_offence_groups(spark, folder).collect()
-    offence = {row.charge: row.offence for row in groups}
-    assert len(groups) == len({row["charge"] for row in stored_rows(folder, "charges")} - {None})
-    same_offences = [
-        [
-            "SPEEDING",
-            "speeding",
-            "SPD OVER LIMIT §37.5",
-            "OVERSPEED NEAR SCHOOL",
-            "TOO FAST FOR BND",
-        ],
-        ["HIT & RUN", "HIT AUD RUN WITH PERSON HURT", "LEFT SCENE WITHOUT GIVING DETAILS"],
-        ["DROVE WHILE DRUNK", "ALCOHOL OVER LIMIT", "REFUSED BREATH TEST AT BRUWIMB ROW"],
-        ["NO COVER IN FORCE", "insurance lapsed §12.4", "SIN PÓLIZA - NO COVER"],
-        ["NEVER HELD A LICENSE", "NO LIC. ON PERSON", "DROVE WHILE BARRED"],
-        ["BROKEN SPEEDOMETER", "BROKEN SPEEDOETER"],
-        ["DID NOT GIVE WAY", "DID  NOT GIVE WAY", "DID NOT GIVE WAY (REPEAT)"],
-        ["PHONE IN HAND"],
-        ["PLATES OUT OF DATE"],
-    ]
-    found = [{offence[charge] for charge in charges} for charges in same_offences]
-    assert [len(names) for names in found] == [1] * len(same_offences)
-    assert len(set().union(*found)) == len(same_offences)

@@ -25,6 +25,9 @@ PROVEN_INSURANCE = ("PROOF OF LIABILITY INSURANCE",)
 ANY_INSURANCE = ("PROOF OF LIABILITY INSURANCE", "INSURANCE BINDER", "LIABILITY INSURANCE POLICY")
 # Entries of a contributing-factor field that name no factor.
 NO_FACTOR = ("NA", "NONE")
+# The worse and the lesser grades of injury.
+SEVERE_INJURIES = ("SERIOUS", "KILLED")
+LESSER_INJURIES = ("UNHURT", "POSSIBLE", "MINOR")
 # A higher number in the age field is a code for an unknown age.
 MAX_AGE = 120
 

@@ -1,24 +1,22 @@
 """The chance that a person is seriously hurt or killed, by logistic regression."""
 
+import json
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import labels
 from wreckon.functions.digests import row_digest
 from wreckon.models.holdout import is_held_out
-from wreckon.operators.frames import cells
 from wreckon.operators.units import per_unit
 from wreckon.schema import FACTOR_COLUMNS, UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.workspace import checkpoint, materialize
 
-SEVERE_INJURIES = ("SERIOUS", "KILLED")
-LESSER_INJURIES = ("UNHURT", "POSSIBLE", "MINOR")
-
-# The commonest labels get a weight of their own; the rare spellings share the intercept.
-WEIGHTED_LABELS = 48
+# Every label is hashed to one of this many weights, so none is left out however many there are.
+WEIGHTS = 1 << 16
 # The ridge penalty, as a number of observations. It keeps a rare label's weight small.
 PRIOR_ROWS = 20
 
@@ -37,7 +35,8 @@ def injury_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     units = _sole_records(catalog.raw("units"), _UNIT_COLUMNS)
     persons = _sole_records(catalog.raw("persons"), _PERSON_COLUMNS)
     injury = F.col("prsn_injry_sev_id")
-    severe = F.when(injury.isin(*SEVERE_INJURIES), True).when(injury.isin(*LESSER_INJURIES), False)
+    severe = F.when(injury.isin(*labels.SEVERE_INJURIES), True)
+    severe = severe.when(injury.isin(*labels.LESSER_INJURIES), False)
     numbers, categories = _predictors()
     identity = [*UNIT_KEY, "held_out", "severe"]
     people = materialize(
@@ -76,28 +75,29 @@ def _predictors() -> tuple[dict[str, Column], dict[str, Column]]:
 
 
 def _learn_probability(training: DataFrame, numbers: list[str], categories: list[str]) -> Column:
-    """The fitted model as a plain expression, so that scoring runs in generated code."""
+    """The fitted model as a plain expression, so that scoring needs no model on the executors."""
+    # A person is a bag of terms: one for each label, and a number's term as often as its value.
+    terms = F.concat(
+        F.array(*(F.xxhash64(F.lit(name), name) for name in categories)),
+        *(F.array_repeat(F.xxhash64(F.lit(name)), name) for name in numbers),
+    )
     # People who agree in everything become one weighted row, so the solver's many passes read a
     # table that stops growing with the data.
     label = F.col("severe").cast("double").alias("label")
-    cases = checkpoint(training.groupBy(label, *numbers, *categories).count())
+    cases = checkpoint(training.groupBy(label, terms.alias("terms")).count())
     outcomes = dict(cases.groupBy("label").sum("count").collect())
     observations = sum(outcomes.values())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (observations + 2))
 
-    common_labels = (
-        cells(cases.select("count", *categories), ["count"])
-        .groupBy("column_name", "value")
-        .agg(F.sum("count").alias("rows"))
-        .dropna()
-        .orderBy(F.desc("rows"), "column_name", "value")
-    )
-    features = [F.col(name) for name in numbers]
-    for name, value, _ in common_labels.take(WEIGHTED_LABELS):
-        features.append(F.col(name).eqNullSafe(value).cast("int"))
-
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WEIGHTS)
     learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / observations, tol=1e-3)
-    model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = learner.fit(hashing.transform(cases))
+    # As one text the weights reach the JVM in one call. HashingTF places a term by `hash` too.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    log_odds = F.aggregate(
+        terms,
+        F.lit(model.intercept),
+        lambda so_far, term: so_far + weights[F.pmod(F.hash(term), F.lit(WEIGHTS))],
+    )
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,104 +1,161 @@
-"""Learning which free-text charges mean the same offence, from the charges alone.
+"""Learning which free-text charges mean the same offence.
 
-1. The phrases that officers write most often are the *standard wordings*.
-2. Every charge is matched to the standard wording whose letter triples it covers best. That sees
-   through typos, case, punctuation, statute numbers and added remarks.
-3. Spark counts how often the standard wordings meet on one unit, and `wreckon.models.synonyms`
-   groups them into offences by those counts and by the words that they share.
+Every distinct charge takes part, and every step is a grouping or an equi-join:
+
+1. A charge is read whole and without what may be a remark. Readings that are a typo apart are
+   spellings of one *wording*, and a charge takes the wording that officers use most on its own.
+2. A wording that has all the telling words of another, abbreviated or not, is in its *family*. The
+   two meet on the rarest of those words; words that any offence might have link nothing.
+3. No rule on words sees that ``TOO FAST`` is speeding. If the source has ``coded_charges``, the
+   wordings and families that clerks mostly filed under one code are one *offence*.
 """
 
-import numpy as np
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.functions import labels
-from wreckon.models.synonyms import group_wordings
-from wreckon.operators.baskets import distinct_baskets, item_counts, pair_counts
+from wreckon.functions.digests import short_key
+from wreckon.operators.components import with_component
 from wreckon.operators.frames import literal_rows
-from wreckon.operators.joins import skew_join
-from wreckon.operators.units import has_unit_key
-from wreckon.schema import UNIT_KEY
+from wreckon.operators.joins import product_join, skew_join
+from wreckon.operators.similarity import one_edit_edges
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.workspace import materialize
 
-# A standard wording has this share of all charges, so there are at most 500, of a bounded length.
-STANDARD_SHARE = 0.002
-STANDARD_MIN_ROWS = 3
-STANDARD_MAX_LENGTH = 200
-# The share of a wording's letter triples that a charge must hold. One typo spoils three.
-MIN_COVERAGE = 0.6
+# What officers put between a charge and a remark on it.
+REMARK_MARKS = ("(", " - ", "§", ",", ";", ":", " AT ")
+# Words that say nothing about which offence is meant.
+EMPTY_WORDS = (
+    "A AN AND AT BY DRIVE DRIVING FAIL FAILED FAILURE FOR ILLEGAL IMPROPER IN MOTOR OF ON OPERATE "
+    "OR THE TO UNLAWFUL UNSAFE VEH VEHICLE VIOLATION WHILE WITH"
+).split()
+# Words that must agree, but name no offence by themselves.
+NEGATIONS = ["NO", "NOT"]
+
+# Shorter texts, such as DUI and DWI, may differ in one letter on purpose.
+MIN_TYPO_LENGTH = 6
+# A spelling is no typo if it has this many rows, and this share of its commonest neighbour's.
+DELIBERATE_ROWS, DELIBERATE_SHARE = 5, 1 / 3
+# A text that recurs is a wording of its own unless a part of it is this many times as common.
+DOMINANCE = 10
 
 
 def charge_offence_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct charge with its standard ``wording`` and its ``offence``.
 
-    An offence is named after its commonest wording. A charge that is like no standard wording is
-    a wording and an offence of its own.
+    A wording is named after its commonest spelling, and an offence after its commonest wording. A
+    charge that is like no other is a wording and an offence of its own.
     """
-    charges = open_catalog(spark, source).rows("charges", *UNIT_KEY, "charge")
-    charges = materialize(charges.dropna(subset=["charge"]).withColumn("phrase", _phrase("charge")))
-    wordings = materialize(_match_wordings(materialize(charges.groupBy("phrase").count())))
-    worded = skew_join(charges, wordings, ["phrase"], "left")
-    offences = _learn_offences(worded.where(has_unit_key() & F.col("wording").isNotNull()))
-    texts = worded.groupBy("charge", "phrase", "wording").agg(F.count("*").alias("charge_rows"))
-    return texts.join(F.broadcast(offences), "wording", "left").select(
-        "charge",
-        F.coalesce("wording", "phrase").alias("wording"),
-        F.coalesce("offence", "wording", "phrase").alias("offence"),
-        "charge_rows",
+    catalog = open_catalog(spark, source)
+    texts = catalog.rows("charges", "charge").dropna().groupBy("charge").count()
+    worded = materialize(_with_wording(texts.withColumnRenamed("count", "charge_rows")))
+    wordings = worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows"))
+    families = materialize(_with_family(wordings))
+    if catalog.has("coded_charges"):
+        codings = catalog.raw("coded_charges")
+    else:
+        codings = literal_rows(spark, [], "charge string, offence_code string")
+    votes = codings.groupBy("charge", "offence_code").count().dropna().join(worded, "charge")
+    offences = materialize(_offences(families, votes))
+    grouped = skew_join(worded, offences, ["wording"])
+    return grouped.select("charge", "wording", "offence", "charge_rows")
+
+
+def _phrase(text: Column) -> Column:
+    """The words of a text in upper case, without digits and punctuation."""
+    spelt_out = F.replace(text, F.lit("&"), F.lit(" AND "))
+    return F.trim(F.regexp_replace(spelt_out, r"\P{L}+", " "))
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each charge whole, and up to the first and the last of each remark mark in it."""
+    text, cuts = F.upper("charge"), []
+    for mark in REMARK_MARKS:
+        last_remark = F.length(F.substring_index(text, mark, -1)) + len(mark)
+        cuts += [F.substring_index(text, mark, 1), F.left(text, F.length(text) - last_remark)]
+    whole = F.coalesce(F.nullif(_phrase(text), F.lit("")), text)
+    parts = F.array_remove(F.transform(F.array_distinct(F.array(*cuts)), _phrase), "")
+    readings = F.posexplode(F.array_union(F.array(whole), parts)).alias("cut", "spelling")
+    return texts.select("*", readings).withColumn("node", short_key(F.col("spelling")))
+
+
+def _with_wording(texts: DataFrame) -> DataFrame:
+    readings = materialize(_readings(texts))
+    uses = F.sum(F.when(F.col("cut") == 0, F.col("charge_rows")).otherwise(0)).alias("uses")
+    spellings = materialize(readings.groupBy("node", "spelling").agg(uses))
+    long_enough = spellings.where(F.length("spelling") >= MIN_TYPO_LENGTH)
+    members = with_component(spellings, "node", one_edit_edges(long_enough, "spelling", "node"))
+    usual = members.groupBy("component").agg(
+        F.min_by("spelling", F.struct(-F.col("uses"), "spelling")).alias("usual"),
+        F.max("uses").alias("usual_uses"),
+    )
+    enough = F.greatest(F.lit(DELIBERATE_ROWS), DELIBERATE_SHARE * F.col("usual_uses"))
+    wording = F.when(F.col("uses") >= enough, F.col("spelling")).otherwise(F.col("usual"))
+    corrected = skew_join(members, usual, ["component"]).select(
+        "node", "usual_uses", wording.alias("wording")
     )
 
+    recurs_whole = (F.col("cut") == 0) & (F.col("usual_uses") > 1)
+    support = F.col("usual_uses") * F.when(recurs_whole, DOMINANCE).otherwise(1)
+    best_first = F.struct(-support, F.length("wording"), "wording")
+    return (
+        skew_join(readings, corrected, ["node"])
+        .groupBy("charge", "charge_rows")
+        .agg(F.min_by("wording", best_first).alias("wording"))
+    )
 
-def _phrase(column: str) -> Column:
-    """The text's words in upper case, with no digits or punctuation but an abbreviation's dot."""
-    spelt_out = F.replace(F.upper(column), F.lit("&"), F.lit(" AND "))
-    return F.array_join(F.regexp_extract_all(spelt_out, F.lit(r"(\p{L}+\.?)")), " ")
 
+def _terms(wording: str) -> Column:
+    """A wording's telling words as they might be abbreviated: SPEEDING, SPEED and SPD are SPD."""
 
-def _triples(column: str) -> Column:
-    padded = F.concat(F.lit(" "), column, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...)).")))
+    def abbreviated(word: Column) -> Column:
+        stem = F.regexp_replace(word, r"(?<=\p{L}{4})(ING|ED|S)$", "")
+        consonants = F.regexp_replace(stem, "(?<=.)[AEIOU]", "")
+        return F.when(F.length(consonants) >= 3, consonants).otherwise(stem)
 
+    telling = F.array_except(F.split(wording, " "), F.lit(EMPTY_WORDS))
+    return F.array_distinct(F.transform(telling, abbreviated))
 
-def _match_wordings(phrases: DataFrame) -> DataFrame:
-    """``phrase, wording`` for the phrases that are like a standard wording."""
-    enough = F.greatest(
-        phrases.agg(F.sum("count") * STANDARD_SHARE).scalar(), F.lit(STANDARD_MIN_ROWS)
-    )
-    standard = (
-        phrases.where((F.col("count") >= enough) & (F.length("phrase") <= STANDARD_MAX_LENGTH))
-        .where(labels.is_known("phrase", labels.NOT_KNOWN))
-        .select(F.col("phrase").alias("wording"), _triples("phrase").alias("triples"))
-        .select("wording", F.size("triples").alias("size"), F.explode("triples").alias("triple"))
+
+def _with_family(wordings: DataFrame) -> DataFrame:
+    """Add the ``family``: the most general wording, not far rarer, whose terms this one has too."""
+    termed = materialize(wordings.withColumn("terms", _terms("wording")))
+    keyed = termed.withColumn("key", short_key(F.col("wording")))
+    uses = keyed.select("key", F.explode(F.array_except("terms", F.lit(NEGATIONS))).alias("term"))
+    rarest = (
+        skew_join(uses, uses.groupBy("term").count(), ["term"])
+        .groupBy("key")
+        .agg(F.min_by("term", F.struct("count", "term")).alias("term"))
     )
-    lacking_less_held = F.col("size") - 2 * F.col("count")
-    return (
-        phrases.repartition("phrase")
-        .select("phrase", F.explode(_triples("phrase")).alias("triple"))
-        .join(F.broadcast(standard), "triple")
-        .groupBy("phrase", "wording", "size")
-        .count()
-        .where(F.col("count") >= MIN_COVERAGE * F.col("size"))
-        .groupBy("phrase")
-        .agg(F.min_by("wording", F.struct(lacking_less_held, "wording")).alias("wording"))
+    head = F.struct("wording", "rows", "terms").alias("head")
+    general = materialize(keyed.where("rows > 1").join(rarest, "key").select("term", head))
+    fits = F.expr(f"size(array_except(head.terms, terms)) = 0 AND head.rows * {DOMINANCE} >= rows")
+    most_general = F.struct(F.size("head.terms"), -F.col("head.rows"), "head.wording")
+    heads = (
+        product_join(uses, general, ["term"])
+        .join(keyed, "key")
+        .where(fits)
+        .groupBy("wording")
+        .agg(F.min_by("head.wording", most_general).alias("family"))
     )
+    joined = termed.join(heads, "wording", "left")
+    return joined.select("wording", "rows", F.coalesce("family", "wording").alias("family"))
+
 
+def _offences(families: DataFrame, votes: DataFrame) -> DataFrame:
+    """``wording, offence``. A wording goes by its own codings, else by those of its family."""
+    own = materialize(votes.groupBy("wording", "offence_code").agg(F.sum("count").alias("count")))
+    pooled = own.join(families, "wording").groupBy("family", "offence_code").sum("count")
 
-def _learn_offences(worded: DataFrame) -> DataFrame:
-    """``wording, offence``, from how often the standard wordings occur, alone and together."""
-    baskets = materialize(distinct_baskets(worded, UNIT_KEY, "wording"))
-    units = dict(item_counts(baskets).collect())
-    names = sorted(units, key=lambda name: (-units[name], name))
-    index = {name: at for at, name in enumerate(names)}
-    observed = np.zeros((len(names), len(names)))
-    for a, b, meetings in pair_counts(baskets).collect():
-        observed[index[a], index[b]] = observed[index[b], index[a]] = meetings
-    counts = np.array([units[name] for name in names], dtype=float)
-    expected = np.outer(counts, counts) / (baskets.agg(F.sum("groups")).first()[0] or 1)
-    np.fill_diagonal(expected, 0)
-
-    stop_words = {word.upper() for word in StopWordsRemover.loadDefaultStopWords("english")}
-    offence = group_wordings([set(name.split()) - stop_words for name in names], observed, expected)
-    rows = [(name, names[offence[at]]) for at, name in enumerate(names)]
-    return literal_rows(worded.sparkSession, rows, "wording string, offence string")
+    def majority(tallies: DataFrame, name: str) -> DataFrame:
+        key, code, count = tallies.columns
+        return tallies.groupBy(key).agg(F.min_by(code, F.struct(-tallies[count], code)).alias(name))
+
+    coded = skew_join(families, majority(pooled, "family_code"), ["family"], "left").join(
+        majority(own, "own_code"), "wording", "left"
+    )
+    code = F.coalesce("own_code", "family_code")
+    group = F.struct(code.isNull().alias("uncoded"), F.coalesce(code, "family").alias("name"))
+    grouped = materialize(coded.select("wording", "rows", group.alias("group")))
+    commonest = F.min_by("wording", F.struct(-F.col("rows"), "wording")).alias("offence")
+    named = skew_join(grouped, grouped.groupBy("group").agg(commonest), ["group"])
+    return named.select("wording", "offence")
