@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_DIGITS = "[+-]?[0-9]+"
 DECIMAL_DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 
@@ -13,7 +14,7 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 
 def as_integer(column: str) -> Column:
     """An optional sign and digits within 32 bits, outer spaces ignored; otherwise null."""
-    return _checked_cast(column, "[+-]?[0-9]+", "int")
+    return _checked_cast(column, INTEGER_DIGITS, "int")
 
 
 def as_decimal(column: str) -> Column:

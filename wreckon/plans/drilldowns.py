@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import labels
 from wreckon.functions.aggregates import ordered_list, ordered_text
+from wreckon.functions.conditions import lenient_condition
 from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
 from wreckon.operators.joins import count_combinations, skew_join
@@ -31,10 +32,14 @@ def records_where(
     spark: SparkSession,
     source: Source,
     table: str = "persons",
-    condition: str = "prsn_gndr_id = 'MALE' AND prsn_injry_sev_id = 'KILLED'",
+    condition: str = "prsn_gndr_id = 'MALE' AND death_cnt = 1",
 ) -> DataFrame:
-    """The whole records of a table that meet a condition written in Spark SQL."""
-    return open_catalog(spark, source).rows(table).where(condition)
+    """The whole records of a table that meet a condition written in Spark SQL.
+
+    A column that is compared with a number is read as an integer, and as null if it holds none.
+    """
+    rows = open_catalog(spark, source).rows(table)
+    return rows.where(lenient_condition(condition, rows.columns))
 
 
 def killed_persons(spark: SparkSession, source: Source) -> DataFrame:
@@ -174,9 +179,12 @@ def two_wheeler_count(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def no_damage_crash_count(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of crashes with a note that no property was damaged."""
+    """The number of crashes with a note that no property was damaged.
+
+    Notes without a crash number count as one crash of their own.
+    """
     notes = analyses.no_damage_notes(open_catalog(spark, source))
-    return notes.agg(F.count_distinct("crash_id").alias("crashes"))
+    return notes.select("crash_id").distinct().agg(F.count("*").alias("crashes"))
 
 
 def makes_by_crash(spark: SparkSession, source: Source) -> DataFrame:
@@ -202,7 +210,8 @@ def unit_person_pairs_by_crash(spark: SparkSession, source: Source) -> DataFrame
     units = catalog.rows("units", "crash_id").groupBy("crash_id").count().alias("units")
     persons = catalog.rows("persons", "crash_id").groupBy("crash_id").count().alias("persons")
     return units.join(persons, F.col("units.crash_id") == F.col("persons.crash_id")).selectExpr(
-        "units.crash_id",
+        "units.crash_id AS unit_crash_id",
+        "persons.crash_id AS person_crash_id",
         "units.count AS unit_rows",
         "persons.count AS person_rows",
         "units.count * persons.count AS pairs",
@@ -210,7 +219,7 @@ def unit_person_pairs_by_crash(spark: SparkSession, source: Source) -> DataFrame
 
 
 def speeding_triples_by_licence_and_make(spark: SparkSession, source: Source) -> DataFrame:
-    """The speeding charge, person and unit triples of a crash, before any is filtered out."""
+    """How many speeding charge, person and unit triples share a crash, by licence and make."""
     catalog = open_catalog(spark, source)
     return count_combinations(
         "crash_id",

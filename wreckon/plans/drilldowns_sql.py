@@ -13,7 +13,7 @@ def _persons(columns: str, condition: str = "true") -> str:
     return f"SELECT crash_id, unit_nbr, {columns} FROM {PERSONS} WHERE {condition}"
 
 
-RECORDS_WHERE = f"FROM {PERSONS} WHERE prsn_gndr_id = 'MALE' AND prsn_injry_sev_id = 'KILLED'"
+RECORDS_WHERE = f"FROM {PERSONS} WHERE prsn_gndr_id = 'MALE' AND {sql.KILLED}"
 KILLED_PERSONS = _persons("prsn_gndr_id, death_cnt", sql.KILLED)
 DRIVERS_KILLED_WITHOUT_AIRBAG = f"FROM {PERSONS} WHERE {sql.KILLED_WITHOUT_AIRBAG}"
 PERSON_CASUALTIES = _persons(f"tot_injry_cnt, death_cnt, {sql.CASUALTIES} AS casualties")
@@ -60,7 +60,7 @@ ALCOHOL_ZIP_CODE_LIST = f"""
 TWO_WHEELER_COUNT = f"SELECT count(*) AS two_wheelers FROM ({analyses_sql.TWO_WHEELERS})"
 
 NO_DAMAGE_CRASH_COUNT = f"""
-    SELECT count(DISTINCT crash_id) AS crashes FROM damages WHERE {sql.NO_DAMAGE_NOTE}
+    SELECT count(DISTINCT [crash_id]) AS crashes FROM damages WHERE {sql.NO_DAMAGE_NOTE}
 """
 
 MAKES_BY_CRASH = "SELECT DISTINCT crash_id, veh_make_id FROM units"
@@ -72,8 +72,8 @@ DAMAGE_NOTES_BY_MAKE = """
 PILE_UPS = f'SELECT crash_id, count(*) AS "count" FROM {UNITS} GROUP BY 1 HAVING count(*) > 5'
 
 UNIT_PERSON_PAIRS_BY_CRASH = f"""
-    SELECT crash_id, count(DISTINCT u) AS unit_rows, count(DISTINCT p) AS person_rows,
-           count(*) AS pairs
+    SELECT crash_id AS unit_crash_id, crash_id AS person_crash_id,
+           count(DISTINCT u) AS unit_rows, count(DISTINCT p) AS person_rows, count(*) AS pairs
     FROM {UNITS} u JOIN {PERSONS} p USING (crash_id) GROUP BY crash_id
 """
 

@@ -11,7 +11,7 @@ from wreckon.operators.frames import cells, literal_rows, stack, value_counts
 from wreckon.operators.joins import rows_with_key_in, skew_join
 from wreckon.operators.ranking import ranking_order
 from wreckon.operators.units import per_unit, unit_keys
-from wreckon.schema import COLUMNS, MEMBERS, TABLES, UNIT_KEY
+from wreckon.schema import COLUMNS, TABLES, UNIT_KEY
 from wreckon.sources import archives, csv_files
 from wreckon.sources.catalog import Source, open_catalog
 from wreckon.sources.files import locate
@@ -42,10 +42,7 @@ def validate_csv_files(
     Those records are set aside in the output folder with their file and line number.
     """
     pieces = csv_files.read_pieces(spark, locate(spark, data_dir, "csv_files"))
-    path = F.col("file_path")
-    table_name = F.coalesce(*(F.when(path.endswith(MEMBERS[table]), table) for table in TABLES))
-    known = pieces.withColumn("table_name", table_name).where(F.col("table_name").isNotNull())
-    checked = materialize(_find_malformed(known))
+    checked = materialize(_find_malformed(csv_files.with_table_name(pieces)))
     folder = output_dir or new_folder(spark, "malformed")
     write_result(_number_malformed(checked), folder, "parquet")
 
@@ -134,7 +131,7 @@ def orphan_rows_audit(
         rows = catalog.raw(name)
         known = units if "unit_nbr" in rows.columns else crashes
         unmatched = materialize(skew_join(rows, known, known.columns, "left_anti").distinct())
-        orphans = store(_with_orphan_status(unmatched, crashes), child(folder, name))
+        orphans = store(with_orphan_status(unmatched, crashes), child(folder, name))
         counts = dict(orphans.groupBy("status").count().collect())
         counts["matched"] = catalog.rows(name, "crash_id").count() - sum(counts.values())
         return [(name, status, count) for status, count in counts.items() if count]
@@ -144,7 +141,8 @@ def orphan_rows_audit(
     return literal_rows(spark, rows, "table_name string, status string, row_count long")
 
 
-def _with_orphan_status(unmatched: DataFrame, crashes: DataFrame) -> DataFrame:
+def with_orphan_status(unmatched: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Add the ``status`` that says why each row matches no unit."""
     status = F.when(F.col("crash_id").isNull(), "null_crash")
     status = status.when(F.col("crash_is_known").isNull(), "unknown_crash")
     if "unit_nbr" in unmatched.columns:
@@ -223,6 +221,35 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
     return variants.where(F.col("variant") != F.col("usual_label"))
 
 
+def candidate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """For each table, whether the crash, the unit or the person number identifies a record.
+
+    Null is one value like any other, but a key with a null in it is no key.
+    """
+    catalog = open_catalog(spark, source)
+
+    def audit(name: str) -> DataFrame:
+        ids = [column for column in (*UNIT_KEY, "prsn_nbr") if column in COLUMNS[name]]
+        # The shorter keys are summed from the longest, so the table is deduplicated once.
+        finest = materialize(catalog.rows(name, *ids).groupBy(*ids).count())
+        return stack(*(_audit_key(name, finest, ids[: n + 1]) for n in range(len(ids))))
+
+    return stack(*concurrently(spark, audit, TABLES).values())
+
+
+def _audit_key(table: str, counts: DataFrame, key: list[str]) -> DataFrame:
+    groups, rows = counts.groupBy(*key).agg(F.sum("count").alias("rows")), F.col("rows")
+    return groups.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(",".join(key)).alias("key_columns"),
+        total(rows).alias("total_rows"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(rows > 1).alias("repeated_keys"),
+        F.zeroifnull(F.max(rows)).alias("largest_group"),
+        total(F.when(F.concat(*key).isNull(), rows)).alias("null_key_rows"),
+    ).withColumn("is_key", F.expr("repeated_keys = 0 AND null_key_rows = 0"))
+
+
 def reused_citation_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Citation numbers filed in more than one crash, which points to a misfiled charge."""
     return (

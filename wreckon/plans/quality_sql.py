@@ -111,3 +111,17 @@ REUSED_CITATION_NUMBERS = f"""
     FROM charges WHERE citation_nbr <> '' AND citation_nbr NOT IN {sql.SENTINELS}
     GROUP BY citation_nbr HAVING crashes > 1
 """
+
+CANDIDATE_KEY_AUDIT = sql.union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{",".join(key)}' AS key_columns,
+           coalesce(sum(n), 0)::BIGINT AS total_rows, count(*) AS distinct_keys,
+           count(*) FILTER (n > 1) AS repeated_keys, coalesce(max(n), 0) AS largest_group,
+           coalesce(sum(n) FILTER (({" || ".join(key)}) IS NULL), 0)::BIGINT AS null_key_rows,
+           repeated_keys + null_key_rows = 0 AS is_key
+    FROM (SELECT {", ".join(key)}, count(*) AS n FROM {sql.distinct(table)} GROUP BY ALL)
+    """
+    for table in TABLES
+    for key in (["crash_id"], ["crash_id", "unit_nbr"], ["crash_id", "unit_nbr", "prsn_nbr"])
+    if key[-1] in COLUMNS[table]
+)
