@@ -61,10 +61,10 @@ def stored_rows(folder: Path | str, name: str) -> list[dict]:
 
 def run_sql(folder: str, query: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        table = Path(folder, f"{name}.parquet")
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    for table in Path(folder).glob("*.parquet"):
+        if table.stem in query:
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
     return connection.execute(query)
 
 

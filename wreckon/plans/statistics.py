@@ -221,12 +221,13 @@ def fault_ratio_by_age(spark: SparkSession, source: Source, band_years: int = 10
 
     The records do not say how much anyone drives. But where only one of two units has a
     contributing factor, the other is close to a random draw from the traffic, so the ratio allows
-    for mileage (quasi-induced exposure).
+    for mileage (quasi-induced exposure). ``NONE`` and ``NA`` blame nobody, in any case or spacing.
     """
     catalog = open_catalog(spark, source)
+    tidied = {column: F.upper(F.trim(column)) for column in FACTOR_COLUMNS}
     has_factor = F.size(labels.named_factors(FACTOR_COLUMNS)) > 0
     roles = (
-        per_unit(catalog.raw("units"))
+        per_unit(catalog.raw("units").withColumns(tidied))
         .agg(any_true(has_factor).alias("at_fault"))
         .groupBy("crash_id")
         .agg(

@@ -129,7 +129,8 @@ UNRECORDED_ALCOHOL_BY_STATE = f"""
 FAULT_RATIO_BY_AGE = f"""
     WITH roles AS (
         SELECT crash_id, unit_nbr, max(if(
-            contrib_factr_1_id NOT IN ('NA', 'NONE') OR contrib_factr_2_id NOT IN ('NA', 'NONE'),
+            upper(trim(contrib_factr_1_id, ' ')) NOT IN ('NA', 'NONE')
+            OR upper(trim(contrib_factr_2_id, ' ')) NOT IN ('NA', 'NONE'),
             1, 0)) AS caused
         FROM units WHERE {sql.HAS_UNIT_KEY} GROUP BY crash_id, unit_nbr
         WINDOW crash AS (PARTITION BY crash_id)
