@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wreckon.functions import labels
 from wreckon.operators.joins import skew_join
 from wreckon.sources.catalog import Catalog, Source, open_catalog
-from wreckon.workspace import materialize
+from wreckon.workspace import discard, materialize
 
 MAX_ITERATIONS = 1_000
 # The share of the full update that an iteration takes. A half never overshoots, but more is faster
@@ -29,8 +29,10 @@ def model_toughness_ratings(
     start = {"strength": F.lit(1.0), "opponent_strength": F.lit(1.0), "move": F.lit(0.0)}
     current, step, streak = meetings.withColumns(start), FIRST_STEP, 0
     surplus = F.col("unexpected_wins") - F.col("unexpected_losses")
+    ratings = current
     for _ in range(MAX_ITERATIONS):
-        ratings = materialize(_assess(current))
+        superseded, ratings = ratings, materialize(_assess(current))
+        discard(superseded)
         error, slope = ratings.agg(
             F.max(F.abs(surplus) / (F.col("wins") + 1)), F.sum(surplus * F.col("move"))
         ).first()

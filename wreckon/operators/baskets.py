@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wreckon.operators.frames import stack
 from wreckon.operators.joins import shuffle_partitions, skew_join
-from wreckon.workspace import materialize
+from wreckon.workspace import discard, materialize
 
 # A set is paired up this many items at a time, so that a very large one spans many tasks.
 ITEMS_PER_STRIP = 64
@@ -61,12 +61,13 @@ def frequent_sets(baskets: DataFrame, min_groups: int) -> DataFrame:
     found = []
     while not found or not rows.isEmpty():
         counts = rows.withColumn("item", F.explode("items")).groupBy("prefix", "item").agg(groups)
-        frequent = counts.where(F.col("groups") >= min_groups)
+        frequent = materialize(counts.where(F.col("groups") >= min_groups))
         found.append(frequent.select(grown.alias("items"), "groups"))
 
         # An item that is too rare beside a prefix is too rare beside any longer one.
         viable = frequent.groupBy("prefix").agg(F.collect_list("item").alias("viable"))
         later_items = F.slice("items", F.col("at") + 2, F.size("items"))
+        superseded = rows
         rows = materialize(
             skew_join(rows, viable, ["prefix"])
             .select("prefix", "groups", F.array_intersect("items", "viable").alias("items"))
@@ -75,4 +76,5 @@ def frequent_sets(baskets: DataFrame, min_groups: int) -> DataFrame:
             .groupBy(grown.alias("prefix"), later_items.alias("items"))
             .agg(groups)
         )
+        discard(superseded)
     return stack(*found)
