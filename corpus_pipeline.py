@@ -8,7 +8,7 @@ filter and encode to no tokens.
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.llm import bpe, decontamination, near_duplicates, toxicity
-from wreckon.llm.tables import read_table
+from wreckon.llm.tables import on_all_cores, read_table
 from wreckon.workspace import discard, materialize
 
 
@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of its five-word shingles, and one row of it."""
+    """Keep one row, with the least id, of each group that shares 80% of its five-word shingles."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -43,7 +43,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = on_all_cores(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(superseded)
