@@ -3,11 +3,10 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, run_sql
 from wreckon.operators.frames import literal_rows
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -52,9 +51,7 @@ def odd_rows(long_text: str) -> list[tuple]:
     return [*enumerate([*ODD_TEXTS, long_text]), (3, "word"), (None, "no id")]
 
 
-def assert_equals_sql(result: DataFrame, folder: str, table: str, query: str) -> None:
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-    expected = connection.execute(query)
+def assert_equals_sql(result: DataFrame, folder: str, query: str) -> None:
+    expected = run_sql(folder, query)
     assert result.columns == [column[0] for column in expected.description]
     assert bag(result) == bag(expected.fetchall())

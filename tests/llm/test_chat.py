@@ -15,7 +15,8 @@ FRAGMENTS = r"<s> </s> [INST] [/INST] [ROLE] [/ROLE] <|im_end|> [ < \ s> /s> INS
 
 
 def table(spark, rows):
-    return with_clashes(literal_rows(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(literal_rows(spark, rows, schema))
 
 
 def digests_by_hand(conv_id, turns: list[tuple]) -> tuple:
@@ -63,8 +64,9 @@ def test_the_mask_covers_what_the_assistant_says(spark):
 
 def test_nulls_ties_repeats_and_a_long_text(spark):
     long = "[INST]" * 400_000
-    rows = [(1, 5, "user", "b"), (1, 5, "assistant", None), (1, None, None, "x"), (1, 5, "user", "a")]
-    rows += [(None, 0, "assistant", "same")] * 2 + [(2, 10**15, "assistant", long)]
+    rows = [(1, 5, "user", "b"), (1, 5, "assistant", None), (1, None, None, "x")]
+    rows += [(1, 5, "user", "a"), (2, 10**15, "assistant", long)]
+    rows += [(None, 0, "assistant", "same")] * 2
     digests = chat.read_back(chat.format_conversations(table(spark, rows)))
     assert bag(digests.drop("formatted_chars")) == bag(
         [

@@ -26,7 +26,8 @@ def match_by_hand(pattern: list, text: list) -> tuple[int, int]:
 
 
 def benchmark(spark, items, **options) -> Benchmark:
-    return Benchmark(with_clashes(literal_rows(spark, items, "item_id long, text string")), **options)
+    table = literal_rows(spark, items, "item_id long, text string")
+    return Benchmark(with_clashes(table), **options)
 
 
 def test_bit_vectors_give_the_edit_distance():
@@ -66,7 +67,8 @@ def test_edited_leaks_go_and_odd_rows_stay(spark):
         (None, QUESTION),
     ]
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "word"), (None, "日本で一番高い山は何")]
-    kept = decontamination.drop_contaminated(documents(spark, clean + leaking), benchmark(spark, items))
+    docs = documents(spark, clean + leaking)
+    kept = decontamination.drop_contaminated(docs, benchmark(spark, items))
     assert listed(kept) == listed(documents(spark, clean))
 
 

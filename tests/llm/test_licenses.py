@@ -9,7 +9,11 @@ from tests.support import bag, listed, stored_rows
 from wreckon.llm import licenses
 from wreckon.llm.license_templates import NOTICES, Template
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 BASE_COLUMNS = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 
 
@@ -68,4 +72,5 @@ def test_sample_documents(spark, medium_dir):
     found = licenses.license_labels(spark, medium_dir).collect()
     assert bag(row[:6] for row in found) == bag((n, *base_by_hand(t)) for n, t in texts.items())
     for row in found:
-        assert ("gpl-3" in row.labels) == ("GNU General Public License, version 3" in texts[row.doc_id])
+        is_copyleft = "GNU General Public License, version 3" in texts[row.doc_id]
+        assert ("gpl-3" in row.labels) == is_copyleft

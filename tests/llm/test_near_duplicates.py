@@ -20,7 +20,8 @@ def shingles_by_hand(text: str | None, size: int) -> set[tuple]:
 
 def expected_groups(rows: list[tuple], size: int) -> list[tuple]:
     sets = [(doc_id, shingles_by_hand(text, size)) for doc_id, text in rows if doc_id is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(sets, 2) if x and 5 * len(x & y) >= 4 * len(x | y)]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
     least = {member: min(group) for group in groups_by_hand(links) for member in group}
     sizes = {doc_id: len(found) for doc_id, found in sorted(sets, key=lambda row: len(row[1]))}
     return [(n, count, least.get(n, n), least.get(n, n) == n) for n, count in sizes.items()]
@@ -52,7 +53,7 @@ def test_odd_bits_estimate_high_similarities(shared, tolerance):
 
 def test_sample_documents_equal_their_sql(spark, medium_dir):
     result = near_duplicates.near_duplicate_groups(spark, medium_dir)
-    assert_equals_sql(result, medium_dir, "documents", near_duplicates.NEAR_DUPLICATE_GROUPS_SQL)
+    assert_equals_sql(result, medium_dir, near_duplicates.NEAR_DUPLICATE_GROUPS_SQL)
 
 
 def test_crowds_and_chains_that_span_many_blocks_and_tiles(spark, monkeypatch):
@@ -64,7 +65,7 @@ def test_crowds_and_chains_that_span_many_blocks_and_tiles(spark, monkeypatch):
     for step in range(60):
         drifting.append(edited(drifting[-1], 2000 + step, 5))
     boilerplate = [original[:50] + made_up_words(seed, 15) for seed in range(40)]
-    texts = [" ".join(words) for words in crowd + outskirts + drifting + boilerplate + crowd[:1] * 130]
+    texts = list(map(" ".join, crowd + outskirts + drifting + boilerplate + crowd[:1] * 130))
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
     with as_if_huge(spark):

@@ -21,14 +21,16 @@ def library_counts(vocabulary: UnigramVocabulary, texts) -> list[int]:
     reserved = ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]
     pieces = [*((piece, 0.0) for piece in reserved), *vocabulary.scores.items()]
     model = Unigram(pieces, 0, vocabulary.byte_fallback)
-    return [len(model.tokenize(f" {text}".replace(" ", WORD_MARK))) if text else 0 for text in texts]
+    marked = (f" {text}".replace(" ", WORD_MARK) if text else "" for text in texts)
+    return [len(model.tokenize(text)) for text in marked]
 
 
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_ties_and_unknown_characters_in_random_vocabularies(vocabulary, byte_fallback):
     chance = random.Random(0)
     for _ in range(30):
-        pieces = ("".join(chance.choices(f"abcé{WORD_MARK}", k=chance.randint(1, 4))) for _ in range(25))
+        lengths = [chance.randint(1, 4) for _ in range(25)]
+        pieces = ["".join(chance.choices(f"abcé{WORD_MARK}", k=length)) for length in lengths]
         scores = {piece: -float(chance.randint(1, 3)) for piece in pieces}
         tiny = UnigramVocabulary(scores, byte_fallback, vocabulary.model)
         texts = ["".join(chance.choices("aabbcé 日", k=chance.randrange(30))) for _ in range(100)]

@@ -41,7 +41,8 @@ def test_ties_negative_and_huge_scores_over_many_tiles(spark, largest):
     chance = random.Random(largest)
     vectors = [[chance.randint(-largest, largest) for _ in range(5)] for _ in range(600)]
     docs = list(enumerate(vectors + vectors[:1] * 300, -20))
-    found = top_k.top_k(table(spark, docs[::9]), table(spark, docs), 7, shard_rows=200, group_rows=40)
+    queries = table(spark, docs[::9])
+    found = top_k.top_k(queries, table(spark, docs), 7, shard_rows=200, group_rows=40)
     assert bag(found) == bag(best_by_hand(docs[::9], docs, 7))
 
 
@@ -63,4 +64,4 @@ def test_quantizing_rounds_down_and_drops_what_is_not_finite(spark):
 def test_sample_embeddings_equal_their_sql(spark, data_root):
     folder = str(data_root / "sf0.1")
     result = top_k.nearest_embeddings(spark, folder)
-    assert_equals_sql(result, folder, "embeddings", top_k.NEAREST_EMBEDDINGS_SQL)
+    assert_equals_sql(result, folder, top_k.NEAREST_EMBEDDINGS_SQL)

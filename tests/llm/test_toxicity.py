@@ -78,7 +78,8 @@ def test_odd_rows_are_scored_and_kept(spark, model):
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1), (1, 0)], 1)])
 def test_without_both_labels_every_text_gets_the_toxic_share(spark, labels, score):
     fitted = toxicity.fit(documents(spark, [(1, "some words")]), labelled(spark, labels))
-    assert fitted.score(pa.array(["other words", ""])).to_pylist() == pytest.approx([score, 0], abs=1e-6)
+    scores = fitted.score(pa.array(["other words", ""])).to_pylist()
+    assert scores == pytest.approx([score, 0], abs=1e-6)
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):

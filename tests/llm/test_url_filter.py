@@ -79,7 +79,8 @@ def test_the_prior_and_the_bound_of_a_simulated_domain(spark):
     outcomes = [(h, bool(x < rate)) for h, rate in rates.items() for x in chance.random(40)]
     reputation = host_reputation.fit(literal_rows(spark, outcomes, "host string, bad boolean"))
     assert reputation.levels[-1].prior_pages == pytest.approx(20, rel=0.25)
-    assert listed(reputation.levels[1].counts.select("suffix", "domain")) == [("co.uk", "site.co.uk")]
+    domains = reputation.levels[1].counts.select("suffix", "domain")
+    assert listed(domains) == [("co.uk", "site.co.uk")]
     hosts = literal_rows(spark, zip(rates), "host string")
     posterior = host_reputation.with_posterior(hosts, reputation, 1.645).collect()
     assert 0.92 < np.mean([row.bad_rate_bound <= rates[row.host] for row in posterior]) < 0.98

@@ -121,4 +121,4 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
 
 def test_sample_pages_equal_their_sql(spark, medium_dir):
     result = warc.archived_pages(spark, medium_dir)
-    assert_equals_sql(result, medium_dir, "pages", warc.ARCHIVED_PAGES_SQL)
+    assert_equals_sql(result, medium_dir, warc.ARCHIVED_PAGES_SQL)

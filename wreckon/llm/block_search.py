@@ -19,7 +19,7 @@ HIT = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
 def search_tile(k: int, skip_own: bool, queries: pa.Table, docs: pa.Table) -> pa.Table:
-    """The `k` best rows of `docs` for each query. Both tables have ``id`` and an integer ``vector``."""
+    """The `k` best rows of `docs` for each query. Both have ``id`` and an integer ``vector``."""
     if not len(queries) or not len(docs):
         return HIT.empty_table()
     docs = docs.sort_by("id")
@@ -89,7 +89,7 @@ class BlockIndex:
 
 
 def _alike_together(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Halve the rows along their most varied component, down to blocks. That tightens the bounds."""
+    """Halve the rows along their most varied component, down to blocks with tight bounds."""
     if len(rows) <= BLOCK_ROWS:
         return [rows]
     part = vectors[rows].astype(float)
@@ -99,7 +99,7 @@ def _alike_together(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _exact_matrices(queries: pa.ChunkedArray, docs: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides padded with zeros: as doubles while every key fits one, else as Python integers."""
+    """Both sides padded with zeros: doubles while every key fits one, else Python integers."""
     lists = pa.concat_arrays(queries.chunks + docs.cast(queries.type).chunks)
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), max(lengths.max(), 1)), np.int64)

@@ -38,7 +38,7 @@ def load_vocabulary(path: str | Path | None = None) -> BpeVocabulary:
 def tokenize(
     docs: DataFrame, vocabulary: BpeVocabulary, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Each row's id, ``token_ids``, ``n_tokens``, and whether decoding ``round_trips`` to its text."""
+    """Each row's id, ``token_ids``, ``n_tokens``, and whether decoding ``round_trips``."""
     texts = docs.select(named(id_column).alias("id"), whole_text(text_column).alias("text"))
     return texts.withColumn("coded", round_trip(vocabulary)).select(
         F.col("id").alias(id_column),

@@ -90,7 +90,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
 
 def _with_opens(rows: DataFrame) -> DataFrame:
-    """Mark the rows of each conversation's first block. Few conversations lack block 0 as that."""
+    """Mark the rows of each conversation's first block. Only exceptions to block 0 are joined."""
     keyed = rows.withColumn("key", F.struct("conv_id"))
     firsts = keyed.groupBy("key").agg(F.min("block").alias("first_block")).where("first_block != 0")
     joined = skew_join(keyed, materialize(firsts), ["key"], "left")
@@ -143,7 +143,8 @@ def _digest_conversations(
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, len(batch), BATCH_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, BATCH_ROWS).columns))
+            columns = batch.slice(first, BATCH_ROWS).columns
+            yield from zip(*(column.to_pylist() for column in columns))
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,9 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(lambda head: head[0][0], text)
 
-    def render(self, turns: Sequence[Turn], opens: bool = True) -> tuple[str, list[ParsedTurn], int]:
+    def render(
+        self, turns: Sequence[Turn], opens: bool = True
+    ) -> tuple[str, list[ParsedTurn], int]:
         """A text that parses back to exactly these turns, that parse, and how many were escaped.
 
         Turns are first tried as they are. If the parse differs, those that do not survive a round
@@ -81,7 +83,7 @@ class ChatTemplate:
         raise ValueError("The template is ambiguous: its marks overlap with the text around them.")
 
     def parse(self, text: str) -> list[ParsedTurn]:
-        """Read turns from left to right. The next mark always decides, so nothing is tried twice."""
+        """Read turns from left to right. The next mark decides, so nothing is tried twice."""
         at, parsed = len(self.opening) * text.startswith(self.opening), []
         while at < len(text):
             first = found[0] if (found := self._mark.match(text, at)) else ""

@@ -64,7 +64,7 @@ def with_leaks(
     the ``end_word`` after that match, counted from 0; of tied matches, the first. A null or empty
     text holds nothing, and so does any text if the benchmark is empty. Rows are never merged.
     """
-    found = unused_name(docs, "found")
+    found = unused_name(docs, f"{output}_so_far")
     checked, stored = docs.withColumn(found, F.array().cast(LEAKS_TYPE)), []
     for number, leaks in enumerate(_leaks_by_shard(benchmark, text_column)):
         if number:
@@ -72,10 +72,12 @@ def with_leaks(
             discard(*stored)
             stored = [checked]
         checked = checked.withColumn(found, F.concat(found, leaks))
-    return checked.withColumn(found, F.sort_array(found)).drop(output).withColumnRenamed(found, output)
+    return checked.withColumn(output, F.sort_array(found)).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: Benchmark, text_column: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: Benchmark, text_column: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, in which `with_leaks` finds nothing."""
     leaks = unused_name(docs, "leaks")
     return with_leaks(docs, benchmark, text_column, leaks).where(F.size(leaks) == 0).drop(leaks)

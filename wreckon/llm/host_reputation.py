@@ -9,7 +9,7 @@ takes after its relatives. Everything here is a DataFrame expression.
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.joins import skew_join
@@ -45,11 +45,12 @@ class Reputation(NamedTuple):
 
 def fit(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_SUFFIXES) -> Reputation:
     """Learn from rows of ``host`` and a boolean ``bad``. Null outcomes are ignored."""
-    by_host = outcomes.dropna().groupBy("host").agg(F.count("*").alias("n"), F.count_if("bad").alias("b"))
+    by_host = outcomes.groupBy("host", "bad").count().dropna()
+    pages = F.col("count").cast("double")
     counts = (
         with_lineage(by_host, long_suffixes)
         .groupBy(*_LINEAGE)
-        .agg(F.sum("n").cast("double").alias("pages"), F.sum("b").cast("double").alias("bad"))
+        .agg(F.sum(pages).alias("pages"), F.sum(pages * F.col("bad").cast("int")).alias("bad"))
     )
     levels = []
     for depth in reversed(range(len(_LINEAGE))):
@@ -61,8 +62,8 @@ def fit(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_SUFFIXES) ->
         counts = counts.groupBy(*parent).agg(
             *(F.sum(discount * F.col(name)).alias(name) for name in ("pages", "bad"))
         )
-    pages, bad = counts.first()
-    return Reputation(bad / pages if pages else 0.0, levels, long_suffixes)
+    overall_rate = counts.select(F.try_divide("bad", "pages")).first()[0]
+    return Reputation(overall_rate or 0.0, levels, long_suffixes)
 
 
 def with_posterior(hosts: DataFrame, reputation: Reputation, deviations: float) -> DataFrame:
@@ -95,10 +96,11 @@ def with_lineage(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
         suffix_labels = F.when(is_listed, labels).otherwise(suffix_labels)
     is_address = site.rlike(r"^([0-9.]+|\[.*\])$")
 
-    def last(labels):
+    def last(labels: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -labels)
 
-    return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")).withColumns(
+    sites = hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", ""))
+    return sites.withColumns(
         {
             "domain": F.when(is_address, site).otherwise(last(suffix_labels + 1)),
             "suffix": F.when(is_address, "").otherwise(last(suffix_labels)),
@@ -107,7 +109,7 @@ def with_lineage(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
 
 
 def _prior_pages(counts: DataFrame, parent: tuple[str, ...]) -> float:
-    """The beta's alpha + beta by the method of moments: variance within over that between siblings."""
+    """Alpha + beta by the method of moments: the variance within over that between siblings."""
     families = counts.groupBy(*parent).agg(
         F.expr("count(*) - 1").alias("between_freedom"),
         F.expr("sum(pages) - count(*)").alias("within_freedom"),

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice, and the phrases in it that a match must have word for word; by default all of it."""
+    """A notice, and its phrases that a match must have word for word; by default all of it."""
 
     label: str
     text: str

@@ -98,7 +98,7 @@ def _indexes_of(array: str, wanted: set[str]) -> Column:
 
 
 def _licence_words(docs: DataFrame, vocabulary: set[str], id_column: str, text: str) -> DataFrame:
-    """Each row as a ``file`` with the ``terms`` of the vocabulary that it has, and their ``places``."""
+    """Each row as a ``file`` with its ``terms`` from the vocabulary, and their ``places``."""
     words = F.regexp_extract_all(lower_ascii(whole_text(text)), F.lit(WORD), 0)
     return (
         docs.select(named(id_column).alias("id"), words.alias("words"))
@@ -115,8 +115,8 @@ def _licence_words(docs: DataFrame, vocabulary: set[str], id_column: str, text:
 
 def _inverse_frequencies(files: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """Counted over all files. One row for each word of the templates comes back."""
-    holders = dict(files.select(F.explode(F.array_distinct("terms"))).groupBy("col").count().collect())
-    total = files.count()
+    terms = files.select(F.explode(F.array_distinct("terms")).alias("term"))
+    holders, total = dict(terms.groupBy("term").count().collect()), files.count()
     return {word: 1 + math.log((1 + total) / (1 + holders.get(word, 0))) for word in vocabulary}
 
 
@@ -170,6 +170,9 @@ def _matches(hits: DataFrame, min_score: float) -> DataFrame:
         .drop("start")
         .distinct()
         .groupBy("file", "template", "label", "key_phrases", "band")
-        .agg(F.round(F.sum("weight"), 6).alias("score"), F.count_if("is_key_phrase").alias("verified"))
+        .agg(
+            F.round(F.sum("weight"), 6).alias("score"),
+            F.count_if("is_key_phrase").alias("verified"),
+        )
         .where((F.col("verified") == F.col("key_phrases")) & (F.col("score") >= min_score))
     )

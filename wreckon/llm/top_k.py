@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -68,16 +68,17 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive.")
     spark = docs.sparkSession
-    queries, docs = (materialize(_usable(side, id_column, vector_column)) for side in (queries, docs))
+    queries = materialize(_usable(queries, id_column, vector_column))
+    docs = materialize(_usable(docs, id_column, vector_column))
     groups = max(math.ceil(queries.count() / group_rows), 1)
     for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / groups)
     shards = max(math.ceil(docs.count() / shard_rows), for_all_cores)
     tasks = min(2 * groups * shards, 4 * shuffle_partitions(spark))
 
-    def tiled(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def tiled(side: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         return (
-            side.withColumn(own, F.pmod(F.hash("id"), F.lit(own_count)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+            side.withColumn(own, F.pmod(F.hash("id"), F.lit(parts)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             .repartition(tasks, "group", "shard")
             .groupBy("group", "shard")
         )

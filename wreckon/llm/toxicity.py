@@ -15,7 +15,7 @@ TOXIC_FROM = 0.3
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's ``score`` and verdict, and whether its label was ``held_out`` of training."""
+    """Every document's ``score`` and verdict, and whether its label was ``held_out``."""
     return (
         on_all_cores(read_table(spark, folder, "documents"))
         .select(

@@ -158,7 +158,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0)
 
 
 def _grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word's n-grams, with its two ends marked. The word's end cuts one short."""
+    """The buckets of each word's n-grams, its two ends marked. The word's end cuts one short."""
     data, offsets = unpack(pc.binary_join_element_wise(b"<", distinct, b">", b""))
     counts = np.maximum(np.diff(offsets) - min(GRAM_BYTES), 0) + 1
     starts = ranges(offsets[:-1], counts)
@@ -177,7 +177,7 @@ def _window_words(words: Words, windows: Windows, chosen) -> tuple[np.ndarray, n
 
 
 def _distinct_texts(texts: pa.Array, toxic: np.ndarray) -> Iterator[Labelled]:
-    """In parts of a bounded size, the texts that have words and are no rough copy of an earlier one.
+    """In bounded parts, the texts that have words and are no rough copy of an earlier one.
 
     Otherwise every rare word of a much-copied toxic text would pass for an insult.
     """

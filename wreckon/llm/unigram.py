@@ -19,7 +19,7 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 CACHED_SEGMENTS = 1 << 18
-MAX_CACHED_SEGMENT_LENGTH = 32
+MAX_CACHED_LENGTH = 32
 
 
 class UnigramVocabulary(NamedTuple):
@@ -51,7 +51,8 @@ class TokenCounter:
         self._normalizer = SentencePieceProcessor(model_proto=vocabulary.model)
         self._byte_fallback = vocabulary.byte_fallback
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        scores = {piece.replace(WORD_MARK, " "): score for piece, score in vocabulary.scores.items()}
+        spaced = (piece.replace(WORD_MARK, " ") for piece in vocabulary.scores)
+        scores = dict(zip(spaced, vocabulary.scores.values()))
         self._letters = {piece for piece in scores if len(piece) == 1}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -69,7 +70,7 @@ class TokenCounter:
         starts = np.flatnonzero(cuts)
         segments = pack(data, starts).dictionary_encode()
         counts = [
-            (self._remembered_count if len(text) <= MAX_CACHED_SEGMENT_LENGTH else self._count)(text)
+            (self._remembered_count if len(text) <= MAX_CACHED_LENGTH else self._count)(text)
             for text in segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         ]
         totals = offsets_of(np.array(counts, np.int64)[segments.indices.to_numpy()])

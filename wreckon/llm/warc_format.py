@@ -72,7 +72,8 @@ def page_record(
     if page_id is not None:
         fields["Page-ID"] = page_id
     if original_id is not None:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original_id, digest)}
+        fields["WARC-Profile"] = REVISIT_PROFILE
+        fields["WARC-Refers-To"] = _record_id(original_id, digest)
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     record = header.encode() + BLANK_LINE + block + BLANK_LINE
     return zlib.compress(record, COMPRESSION_LEVEL, _GZIP_FRAMING)
@@ -84,7 +85,7 @@ def _record_id(page_id, digest: str) -> str:
 
 
 class SalvageReader:
-    """Splits a seekable file of gzip members or plain records into stretches that cover all of it."""
+    """Splits a seekable file of gzip members or plain records into stretches that cover it all."""
 
     def __init__(self, file: BinaryIO, max_record_bytes: int):
         self._file, self._limit = file, max_record_bytes
