@@ -23,12 +23,15 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     Brand and Todor, "In-database connected component analysis", 2020). A hub costs one row per
     tree, not one per neighbour.
 
-    Every pass is written to shared storage, so plans stay short and a lost executor repeats one.
+    Every pass reads from shared storage, so plans stay short, and a retried task gets its edges in
+    the same order and forms the same trees.
     """
+    given = edges = materialize(edges.select("a", "b"))
     passes = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_contract(edges, len(passes), task_edges)))
         edges = passes[-1].where("root != leader").selectExpr("root AS a", "leader AS b")
+    discard(given)
 
     leaders = [trees.where("root = leader").select("node", "leader") for trees in passes]
     labels = leaders.pop().toDF("node", "component")
