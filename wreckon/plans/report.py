@@ -12,7 +12,7 @@ from wreckon.config import ReportConfig
 from wreckon.filesystem import child, contains
 from wreckon.functions import labels
 from wreckon.functions.aggregates import ordered_text, sorted_set_text, total
-from wreckon.operators.frames import literal_rows, stack
+from wreckon.operators.frames import first_distinct_rows, literal_rows, stack
 from wreckon.operators.joins import count_combinations
 from wreckon.operators.ranking import latest_per_key
 from wreckon.operators.units import has_unit_key
@@ -110,7 +110,9 @@ def store_analysis(
     analysis = ANALYSES[number]
     folder = output_dir or new_folder(spark, f"analysis_{number:02}")
     result = analysis.store(spark, source, folder, file_format)
-    log.info("Analysis %d: %s (stored in %s)", number, analysis.summarize(result).answer, folder)
+    if log.isEnabledFor(logging.INFO):
+        answer = analysis.summarize(result).answer
+        log.info("Analysis %d: %s (stored in %s)", number, answer, folder)
     return result
 
 
@@ -242,11 +244,17 @@ def refresh_crash_report(
 
 def crash_study_answers(spark: SparkSession, source: Source) -> DataFrame:
     """Show a few rows of each table, then answer all thirteen analyses without storing results."""
-    catalog = open_catalog(spark, source).deduplicate(spark)
-    heads = concurrently(spark, lambda name: catalog.raw(name).take(PREVIEW_ROWS), TABLES)
-    for name, rows in heads.items():
+    loaded = open_catalog(spark, source)
+    catalog = loaded.deduplicate(spark, columns=ANALYSIS_COLUMNS)
+
+    def preview(name: str) -> DataFrame:
+        # The wide tables are stored with only the columns that the analyses read.
+        is_whole = catalog.raw(name).columns == loaded.raw(name).columns
+        return first_distinct_rows((catalog if is_whole else loaded).raw(name), PREVIEW_ROWS)
+
+    for name, rows in concurrently(spark, preview, TABLES).items():
         print(name)
-        literal_rows(spark, rows, catalog.raw(name).schema.toDDL()).show(truncate=False)
+        rows.show(truncate=False)
     return _answer_table(spark, _summarize(spark, catalog, ANALYSES))
 
 
