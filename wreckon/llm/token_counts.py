@@ -21,7 +21,7 @@ def load_vocabulary(path: str | Path | None = None) -> UnigramVocabulary:
     """Read the pieces and scores of a SentencePiece model.
 
     A BPE model, such as the default one, is read as a unigram vocabulary too. Its counts are then
-    those of the best-scoring segmentation, which its own merging does not always find.
+    those of the best-scoring segmentation, and not those that its own merging gives.
     """
     return parse_vocabulary(Path(path or default_tokenizer("piece_bpe_32k.model")).read_bytes())
 
