@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents: MinHash bands propose, odd sketches verify, full sets confirm.
+"""Groups of near duplicates: MinHash bands propose, odd sketches verify, full sets confirm.
 
 No step lists the pairs of a bucket or of a group, and no task holds more than a block of either:
 
@@ -164,7 +164,7 @@ def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sharing_a_bucket(prints: DataFrame) -> DataFrame:
-    """The fingerprints with their shared ``buckets``, whose sizes add up to their ``popularity``."""
+    """The fingerprints with their shared ``buckets``, whose sizes add up to ``popularity``."""
     entries = prints.where("size > 0").select(*_TEXT, F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     likely = rows_with_possible_key(entries, shared, "bucket")
@@ -181,8 +181,9 @@ def _in_blocks(distinct: DataFrame) -> DataFrame:
     entries = distinct.withColumn("bucket", F.explode("buckets"))
     most_popular = F.max(F.struct("popularity", *_TEXT)).alias("hub")
     hubs = entries.groupBy("bucket").agg(most_popular, F.count("*").alias("texts"))
+    hubs = materialize(hubs.where("texts > 1"))
     choices = (
-        skew_join(entries.select(*_TEXT, "bucket"), materialize(hubs.where("texts > 1")), ["bucket"])
+        skew_join(entries.select(*_TEXT, "bucket"), hubs, ["bucket"])
         .groupBy(*_TEXT)
         .agg(F.max("hub").alias("hub"))
     )
@@ -265,10 +266,8 @@ def _meet(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     if seats.isEmpty():
         return seats.selectExpr("id AS a", "id AS b")
     wanted = rows_with_possible_key(texts, seats, "id")
-    attending = seats.join(wanted.withColumn("version", F.hash("text")), _TEXT)
-    # A repeated row joins its seat many times. Removing repeats by the join's key adds no shuffle.
     return (
-        attending.dropDuplicates([*_TEXT, "meeting"])
+        seats.join(wanted.withColumn("version", F.hash("text")).dropDuplicates(_TEXT), _TEXT)
         .groupBy("meeting")
         .applyInArrow(lambda meeting: spanning_links(similarity, meeting), "a long, b long")
     )

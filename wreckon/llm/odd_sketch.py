@@ -55,7 +55,8 @@ class Similarity:
         even = math.exp(-2 * flips / SKETCH_BITS)
         from_clashes = SKETCH_BITS * (1 - even**2) / 4 - flips * even**2
         from_sampling = 2 * flips * share * even**2
-        return SKETCH_BITS * (1 - even) / 2 + SKETCH_MARGIN * math.sqrt(from_clashes + from_sampling)
+        deviation = math.sqrt(from_clashes + from_sampling)
+        return SKETCH_BITS * (1 - even) / 2 + SKETCH_MARGIN * deviation
 
 
 def odd_bits(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -135,7 +136,7 @@ def spanning_links(similarity: Similarity, meeting: pa.Table) -> pa.Table:
     Sketches rule out most pairs, full sets decide the others, and a pair that is connected by then
     is not looked at. Texts on the same ``side`` were compared in an earlier meeting.
     """
-    meeting = meeting.sort_by([("popularity", "descending")])
+    meeting = meeting.sort_by([("popularity", "descending"), ("id", "ascending")])
     sketches, side = _sketches(meeting), meeting["side"].to_numpy()
     component = meeting["component"].to_numpy().copy()
     sets, links = None, []
