@@ -23,7 +23,7 @@ def member(page_id: int, payload: bytes = b"<p>a page made up for the test</p>")
 
 
 def salvage(content: bytes, limit: int = 1 << 20) -> tuple[list[int], list[tuple]]:
-    stretches = list(SalvageReader(io.BytesIO(content), limit))
+    stretches = list(SalvageReader(io.BytesIO(content), limit).stretches())
     assert [0, *(s.end for s in stretches)] == [*(s.start for s in stretches), len(content)]
     pages = [int(record.fields["page-id"]) for s in stretches for record in s.records]
     return pages, [(s.start, s.end, s.problem) for s in stretches if s.problem]
@@ -89,10 +89,22 @@ def test_archives_of_other_writers_and_nested_ones():
     assert salvage(b"") == ([], [])
 
 
-def test_a_folder_gives_records_and_the_log_of_gaps(spark, tmp_path):
+def test_ranges_give_what_one_pass_does(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_HEADER_BYTES", 600)
+    chance = random.Random(0)
+    kinds = [member(1), member(2)[:99], gzip.decompress(member(3, member(4) * 2)), b"junk" * 900]
+    reader = SalvageReader(io.BytesIO(content := b"".join(chance.choices(kinds, k=60))), 1500)
+    for size in (97, 1000, 5000):
+        starts = range(0, len(content), size)
+        in_ranges = [found for start in starts for found in reader.stretches(start, start + size)]
+        assert in_ranges == list(reader.stretches())
+
+
+@pytest.mark.parametrize("range_bytes", [100, 10_000])
+def test_a_folder_gives_records_and_the_log_of_gaps(spark, tmp_path, range_bytes):
     files = {"a.warc.gz": member(1) + member(2)[:50] + member(3), "deep/b.warc": b"junk"}
-    entries = warc.read_archives(spark, write_files(tmp_path, files))
-    assert [row.fields["page-id"] for row in warc.records(entries).collect()] == ["1", "3"]
+    entries = warc.read_archives(spark, write_files(tmp_path, files), range_bytes=range_bytes)
+    assert sorted(row.fields["page-id"] for row in warc.records(entries).collect()) == ["1", "3"]
     gaps = warc.quarantined_gaps(entries).select("offset", "length")
     assert bag(gaps) == bag([(len(member(1)), 50), (0, 4)])
 

@@ -1,6 +1,6 @@
 """Storing web pages as WARC archives, and reading archives back past any damage.
 
-Executors reach the files through PyArrow's file systems and stream them, one task for each file.
+Executors reach the files through PyArrow's file systems and stream them.
 """
 
 import hashlib
@@ -20,7 +20,7 @@ from wreckon.llm.columns import named
 from wreckon.llm.tables import on_all_cores, read_table
 from wreckon.llm.warc_format import SalvageReader, page_record
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import rows_without_key_in, skew_join
+from wreckon.operators.joins import rows_without_key_in, shuffle_partitions, skew_join
 from wreckon.sources.file_tasks import new_file, resolve, row_task
 from wreckon.workspace import materialize, new_folder
 
@@ -115,7 +115,9 @@ def write_archives(
     return materialize(stack(responses, revisits).mapInArrow(task, "archive string, records long"))
 
 
-def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 1 << 29) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_record_bytes: int = 1 << 28, range_bytes: int = 1 << 31
+) -> DataFrame:
     """Every sound record and every damaged gap of the archives at a location, plain or gzipped.
 
     A record must pass its member's CRC, have a version line and the mandatory fields, end where its
@@ -125,10 +127,19 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 1
     Each row has its ``archive``, ``offset`` and ``length``; together they account for every byte.
     A record has ``fields`` and a ``payload``, and a gap has the ``problem`` at its start. A record
     or member beyond `max_record_bytes` is a gap too. See `records` and `quarantined_gaps`.
+
+    A task reads `range_bytes` of a file, so several share one that is longer.
     """
-    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True).select("path")
-    task = row_task(partial(_salvage, max_record_bytes), ENTRY)
-    return files.mapInArrow(task, from_arrow_schema(ENTRY))
+    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    step = F.lit(range_bytes).cast("long")
+    later_ranges = (
+        files.where(F.col("length") > step)
+        .select("path", F.explode(F.sequence(step, F.col("length") - 1, step)).alias("start"))
+        .repartition(shuffle_partitions(spark), "path", "start")
+    )
+    ranges = later_ranges.union(files.select("path", F.lit(0)))
+    task = row_task(partial(_salvage, max_record_bytes, range_bytes), ENTRY)
+    return ranges.mapInArrow(task, from_arrow_schema(ENTRY))
 
 
 def records(entries: DataFrame) -> DataFrame:
@@ -167,10 +178,11 @@ def _write_partition(
     yield pa.record_batch({"archive": [archive], "records": [count]})
 
 
-def _salvage(max_record_bytes: int, archive: str) -> Iterator[tuple]:
+def _salvage(max_record_bytes: int, range_bytes: int, archive: str, first: int) -> Iterator[tuple]:
     system, path = resolve(archive)
     with system.open_input_file(path) as file:
-        for start, end, found, problem in SalvageReader(file, max_record_bytes):
+        reader = SalvageReader(file, max_record_bytes)
+        for start, end, found, problem in reader.stretches(first, first + range_bytes):
             if problem:
                 yield archive, start, end - start, problem, None, None
             for record in found:

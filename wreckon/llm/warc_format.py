@@ -1,6 +1,7 @@
 """Writing WARC 1.1 records, and reading all that can be saved from a damaged archive."""
 
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -92,20 +93,24 @@ class SalvageReader:
         self._size = file.seek(0, 2)
         self._window_start, self._window = 0, b""
 
-    def __iter__(self) -> Iterator[Stretch]:
-        at, gap = 0, None
-        while at < self._size:
+    def stretches(self, start: int = 0, end: float = math.inf) -> Iterator[Stretch]:
+        """The stretches that begin in a range of the file.
+
+        A record may hold another archive, whose records would pass every check. Reading therefore
+        begins the longest record before the range, so it is back in step when it gets there.
+        """
+        at, gap = max(start - self._limit - MAX_HEADER_BYTES, 0), None
+        while at < self._size and (at < end or gap and gap.start >= start):
             try:
                 sound = self._sound_stretch(at)
             except Damage as damage:
                 gap = gap or Stretch(at, self._size, [], str(damage))
                 at = self._next_start(at + 1)
             else:
-                if gap:
-                    yield gap._replace(end=at)
-                yield sound
+                found = [gap._replace(end=at), sound] if gap else [sound]
+                yield from (stretch for stretch in found if start <= stretch.start < end)
                 at, gap = sound.end, None
-        if gap:
+        if gap and gap.start >= start:
             yield gap
 
     def _sound_stretch(self, start: int) -> Stretch:
