@@ -6,17 +6,18 @@ up tells where its template would start; a template matches where enough of its
 that, and its key phrases are there word for word. Everything here is a DataFrame expression.
 """
 
+import json
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from wreckon.llm.columns import lower_ascii, named, whole_text
 from wreckon.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from wreckon.llm.tables import on_all_cores, read_table
-from wreckon.operators.frames import literal_rows
 from wreckon.workspace import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -145,14 +146,16 @@ def _look_up(files: DataFrame, postings: list[tuple]) -> DataFrame:
 
     The index is broadcast; it has a few rows for each template, whatever the corpus.
     """
-    index = F.broadcast(literal_rows(files.sparkSession, postings, _POSTING))
+    schema = StructType.fromDDL(_POSTING)
+    listed = F.lit(json.dumps([dict(zip(schema.names, posting)) for posting in postings]))
+    index = files.sparkSession.range(1).select(F.inline(F.from_json(listed, ArrayType(schema))))
     first, length = F.col("at") - F.col("phrase_offset"), F.size("phrase")
     unbroken = F.get("places", first + length - 1) - F.get("places", first) == length - 1
     has_phrase = F.when(unbroken, F.slice("terms", first + 1, length) == F.col("phrase"))
     return (
         files.withColumn("rare", _indexes_of("terms", {term for term, *_ in postings}))
         .withColumn("at", F.explode_outer("rare"))
-        .join(index, F.get("terms", "at") == F.col("term"))
+        .join(F.broadcast(index), F.get("terms", "at") == F.col("term"))
         .where(F.col("phrase").isNull() | has_phrase)
         .select(
             *("file", "template", "label", "is_base", "key_phrases", "slot", "weight"),
