@@ -11,7 +11,7 @@ from wreckon.functions.aggregates import ordered_list, ordered_text
 from wreckon.functions.conditions import lenient_condition
 from wreckon.functions.numbers import as_integer
 from wreckon.operators import ranking
-from wreckon.operators.joins import count_combinations, skew_join
+from wreckon.operators.joins import count_combinations, product_join
 from wreckon.plans import analyses
 from wreckon.schema import FACTOR_COLUMNS, UNIT_KEY
 from wreckon.sources.catalog import Source, open_catalog
@@ -195,7 +195,7 @@ def makes_by_crash(spark: SparkSession, source: Source) -> DataFrame:
 def damage_notes_by_make(spark: SparkSession, source: Source) -> DataFrame:
     """Each property note with each make that was in its crash."""
     notes = open_catalog(spark, source).rows("damages")
-    return skew_join(notes, makes_by_crash(spark, source), ["crash_id"])
+    return product_join(notes, makes_by_crash(spark, source), ["crash_id"])
 
 
 def pile_ups(spark: SparkSession, source: Source, more_than: int = 5) -> DataFrame:
