@@ -218,11 +218,18 @@ def _across_blocks(placed: DataFrame, components: DataFrame, similarity: Similar
     tiles = _tiles(skew_join(entries, materialize(_open_buckets(entries)), ["bucket"]))
     invited = tiles.groupBy("bucket", "tile").applyInArrow(
         lambda tile: invitations(similarity, tile),
-        "id long, version int, component long, block long, other_block long",
+        "id long, version int, component long, block long, other_blocks array<long>",
+    )
+    # Most of a text's buckets name the same blocks, so lists are merged before they become rows.
+    hosts = F.array_distinct(F.flatten(F.collect_set("other_blocks"))).alias("hosts")
+    meeting = F.xxhash64(F.least("side", "host"), F.greatest("side", "host"))
+    return (
+        invited.groupBy(*_TEXT, "component", F.col("block").alias("side"))
+        .agg(hosts)
+        .join(placed.select(*_TEXT, "sketch", "popularity"), _TEXT)
+        .withColumn("host", F.explode("hosts"))
+        .select(*_TEXT, "component", "side", "sketch", "popularity", meeting.alias("meeting"))
     )
-    meeting = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
-    seats = invited.select(*_TEXT, "component", meeting.alias("meeting"), F.col("block").alias("side"))
-    return seats.distinct().join(placed.select(*_TEXT, "sketch", "popularity"), _TEXT)
 
 
 def _open_buckets(entries: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def fingerprint(similarity: Similarity, texts: pa.Array) -> pa.Array:
 
 
 def invitations(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Which texts of one band bucket must be compared with which other ``block``.
+    """The texts of one band bucket that must be compared with ``other_blocks``, one row for each.
 
     Each row that is not ``settled`` is held against the rows of the other ``side``, or of its own
     if the tile has only one. Pairs within a component or within a block are known already.
@@ -125,9 +125,11 @@ def invitations(similarity: Similarity, tile: pa.Table) -> pa.Table:
         others = np.flatnonzero(unknown & (one_sided | (side != side[row])))
         close = others[odd_bits(sketches[row], sketches[others]) <= similarity.max_odd_bits()]
         invited[row, block[close]] = invited[close, block[row]] = True
-    guests, hosts = np.nonzero(invited)
+    guests = np.flatnonzero(invited.any(axis=1))
+    offsets = offsets_of(invited[guests].sum(axis=1)).astype(np.int32)
+    hosts = pa.ListArray.from_arrays(offsets, names[np.nonzero(invited)[1]])
     chosen = tile.select(["id", "version", "component", "block"]).take(guests)
-    return chosen.append_column("other_block", pa.array(names[hosts]))
+    return chosen.append_column("other_blocks", hosts)
 
 
 def spanning_links(similarity: Similarity, meeting: pa.Table) -> pa.Table:
