@@ -22,7 +22,8 @@ from wreckon.workspace import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-RARE_WORDS_PER_TEMPLATE = 8
+# Beside its key phrases, a template is indexed under this many words, or this share of a short one.
+RARE_WORDS_PER_TEMPLATE, RARE_SHARE = 8, 1 / 3
 # Words still agree on a template's start if up to this many were added or left out between them.
 MAX_DRIFT_WORDS = 8
 
@@ -124,17 +125,21 @@ def _inverse_frequencies(files: DataFrame, vocabulary: set[str]) -> dict[str, fl
 def _postings(
     number: int, template: Template, is_base: bool, idf: Mapping[str, float]
 ) -> Iterator[tuple]:
-    """Index a template's rarest words, and each key phrase under the rarest word in it."""
+    """Index each key phrase under its rarest word, and the rarest of the template's other words."""
     words = _words(template.text)
     by_rarity = sorted(range(len(words)), key=lambda at: -idf[words[at]])
-    entries = [(at, None, 0) for at in by_rarity[:RARE_WORDS_PER_TEMPLATE]]
     phrases = [_words(phrase) for phrase in template.key_phrases or [template.text]]
+    entries, others = [], by_rarity
     for phrase in phrases:
         starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
         if not phrase or not starts:
             raise ValueError(f"A key phrase of {template.label} is not in its text.")
-        anchor = next(at for at in by_rarity if 0 <= at - starts[0] < len(phrase))
-        entries.append((anchor, phrase, anchor - starts[0]))
+        span = range(starts[0], starts[0] + len(phrase))
+        anchor = next(at for at in by_rarity if at in span)
+        entries.append((anchor, phrase, anchor - span.start))
+        others = [at for at in others if at not in span]
+    rare = min(RARE_WORDS_PER_TEMPLATE, int(RARE_SHARE * len(others)))
+    entries += [(at, None, 0) for at in others[:rare]]
     total = sum(idf[words[at]] for at, _, _ in entries)
     about = number, template.label, is_base, len(phrases)
     for slot, (at, phrase, phrase_offset) in enumerate(entries):
