@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from wreckon.llm.arrays import offsets_of, owners, pack, ranges, unpack
 from wreckon.llm.pretokenizer import Pretokenizer
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 MAX_CACHED_WORD_BYTES = 32
 
 ID_TYPE = np.dtype("<u4")

@@ -1,9 +1,10 @@
 """Running Arrow and NumPy code over a column in slices, so that task memory stays bounded."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.llm.arrays import bounded_spans, unpack
@@ -11,20 +12,33 @@ from wreckon.llm.arrays import bounded_spans, unpack
 Kernel = Callable[[pa.Array], pa.Array]
 
 # A kernel's working arrays are some tens of times as large as its slice.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type: str) -> Column:
     """One result for each non-null text or binary value. A value is never cut.
 
     A task makes its kernel when the first rows arrive, so it can hold tables and caches.
+
+    Spark would send 64 MB at a time, which the JVM and the worker each hold several times over. So
+    unless the session has chosen a batch size, it gets that of a slice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
             kernel = kernel or make_kernel()
-            for first, end in bounded_spans(unpack(batch)[1], SLICE_BYTES):
+            # A batch ends with the row that crosses its limit, which needs no slice of its own.
+            for first, end in bounded_spans(unpack(batch)[1], SLICE_BYTES + SLICE_BYTES // 4):
                 yield kernel(batch[first:end])
+        # Workers are reused, so what this task freed must not stay with the process.
+        kernel = None
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(values)
