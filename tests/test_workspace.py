@@ -31,6 +31,23 @@ def test_cleaning_up_spares_folders_that_the_process_did_not_make(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["wreckon-of-another-run"]
 
 
+def test_a_temporary_shared_folder_is_removed_and_then_replaced(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_made_folders", set())
+    context = spark.sparkContext
+    unconfigured = SimpleNamespace(conf={}, sparkContext=context)
+    earlier = context.getCheckpointDir()
+    context.setCheckpointDir(None)
+    try:
+        folders = set()
+        for _ in range(2):
+            folders.add(workspace.shared_folder(unconfigured))
+            assert workspace.checkpoint(spark.range(3)).count() == 3
+            workspace.clean_up(spark)
+        assert [exists(spark, folder) for folder in folders] == [False, False]
+    finally:
+        context.setCheckpointDir(earlier)
+
+
 @pytest.mark.parametrize(
     "job",
     [analyses.no_property_damage_units, linkage.linked_crash_groups, revisions.unit_field_changes],

@@ -14,7 +14,7 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.filesystem import child, hadoop_path
+from wreckon.filesystem import child, exists, hadoop_path
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wreckon-")
+        _made_folders.add(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -46,12 +47,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def clean_up(spark: SparkSession) -> None:
-    """Remove the folders that this process got from `new_folder`, and no others.
+    """Remove this process's own folders: those from `new_folder`, and a temporary shared one.
 
     DataFrames that jobs returned earlier may read from them, so call this last.
     """
     for folder in list(_made_folders):
         _remove_own(spark, folder)
+    context = spark.sparkContext
+    if (checkpoints := context.getCheckpointDir()) and not exists(spark, checkpoints):
+        context.setCheckpointDir(None)
 
 
 def materialize(df: DataFrame, *partition_by: str, **options) -> DataFrame:
