@@ -1,15 +1,25 @@
 """Parquet tables that grow in numbered batches, so that a repeated write changes nothing."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wreckon.filesystem import child, list_names
-from wreckon.operators.frames import literal_rows
+from wreckon.operators.frames import estimated_bytes, literal_rows, stack
 from wreckon.operators.joins import rows_not_in
 from wreckon.sources.sinks import is_complete, write_result
 
+# So many batches form a run, so many runs a longer one, and so on.
+BATCHES_PER_RUN = 32
+# A run is compacted into files of about this size, if each takes the place of this many or more.
+FILE_BYTES = 128 << 20
+MIN_FILES_MERGED = 4
+
+# The underscore hides the compacted copies from Spark's own readers of the table's folder.
+_RUNS = "_runs"
+
 
 def is_batch_table(spark: SparkSession, folder: str) -> bool:
     """Whether a `BatchTable` wrote the folder. Spark's own partitions have no marker inside."""
@@ -22,6 +32,9 @@ class BatchTable:
 
     A batch counts once it is complete, and writing it again replaces it. Spark's append mode
     cannot promise that: it also commits the task files that a killed job left behind.
+
+    `append` also compacts finished runs of small batches, so a reader of n of them opens about
+    log n folders. The batches themselves stay, since a stream may be following them.
     """
 
     spark: SparkSession
@@ -39,20 +52,59 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         write_result(rows.select(*self.schema.names), self._path(batch), "parquet")
 
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch, after which no earlier one may be written again."""
+        length = BATCHES_PER_RUN
+        while batch > 0 and batch % length == 0:
+            self._compact(batch - length, batch - 1)
+            length *= BATCHES_PER_RUN
+        self.write(rows, batch)
+
     def read_batches(self, first: int, last: int) -> DataFrame:
         """The rows of a run of batches, each with its ``batch``."""
         schema = f"{self.schema.toDDL()}, batch long"
         if last < max(first, 0):
             return literal_rows(self.spark, [], schema)
-        paths = map(self._path, range(first, last + 1))
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        runs, singles = self._cover(first, last)
+        parts = [(runs, {}), (singles, {"basePath": self.folder})]
+        return stack(
+            *(
+                self.spark.read.schema(schema).options(**options).parquet(*paths)
+                for paths, options in parts
+                if paths
+            )
+        )
 
     def read(self) -> DataFrame:
         return self.read_batches(0, self.last_batch()).drop("batch")
 
     def add_new(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table does not hold yet."""
-        self.write(rows_not_in(rows, self.read()), self.last_batch() + 1)
+        self.append(rows_not_in(rows, self.read()), self.last_batch() + 1)
+
+    def _cover(self, first: int, last: int) -> tuple[list[str], list[str]]:
+        """The folders of the longest complete runs within a range, and of its other batches."""
+        names = list_names(self.spark, child(self.folder, _RUNS))
+        spans = (tuple(map(int, name.split("-"))) for name in names if name[0].isdigit())
+        runs, singles = [], []
+        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            path = self._run_path(start, end)
+            if first <= start and end <= last and is_complete(self.spark, path):
+                runs.append(path)
+                singles += range(first, start)
+                first = end + 1
+        return runs, [self._path(batch) for batch in (*singles, *range(first, last + 1))]
+
+    def _compact(self, first: int, last: int) -> None:
+        if is_complete(self.spark, path := self._run_path(first, last)):
+            return
+        rows = self.read_batches(first, last)
+        files = max(math.ceil(estimated_bytes(rows) / FILE_BYTES), 1)
+        if files * MIN_FILES_MERGED <= len(rows.inputFiles()):
+            write_result(rows.coalesce(files), path, "parquet")
 
     def _path(self, batch: int) -> str:
         return child(self.folder, f"batch={batch}")
+
+    def _run_path(self, first: int, last: int) -> str:
+        return child(self.folder, _RUNS, f"{first}-{last}")

@@ -40,7 +40,7 @@ def stream_archive_ingest(
     def append(new_rows: DataFrame, batch: int) -> None:
         with materialized(new_rows, "table_name") as rows:
             parts = {name: _rows_of(rows, name) for name in tables}
-            concurrently(spark, lambda name: tables[name].write(parts[name], batch), tables)
+            concurrently(spark, lambda name: tables[name].append(parts[name], batch), tables)
         archives.log_rejects(tables[archives.REJECTS].read_batches(batch, batch))
 
     arriving = archives.in_data_folder(spark, data_dir, streaming=True)
