@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from tests import support
 from tests.support import add_rows, bag, listed, run_sql, stored_rows
+from wreckon import workspace
 from wreckon.operators.frames import literal_rows
 from wreckon.plans import analyses_sql, drilldowns, revisions_sql
 from wreckon.schema import TABLES
 from wreckon.sources import archives
 from wreckon.sources.batches import BatchTable
 from wreckon.streaming import answers, answers_sql, ingest, runner, upserts
+from wreckon.streaming.lookup import CrashLookup
 
 
 @pytest.fixture(autouse=True)
@@ -166,3 +168,21 @@ def test_readers_need_no_batch_before_the_last_snapshot(spark, tmp_path, monkeyp
     for expired in tmp_path.glob("batch=[01]/*"):
         expired.unlink()
     assert bag(table.read()) == bag([("a", 0), ("b", 1), ("c", 2), ("d", 3)])
+
+
+def test_a_batch_reads_only_the_stored_rows_near_its_crashes(spark, tmp_path, monkeypatch):
+    def crashes(*numbers: str | None):
+        return literal_rows(spark, [(number,) for number in numbers], "crash_id string")
+
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    lookup = CrashLookup(crashes("15000001", "15000002", "15100001", "15200001", "9", "", None))
+    assert bag(lookup.join(crashes("9", "", "8", None))) == bag([("9",), ("",)])
+    assert lookup.join(crashes()).isEmpty()
+
+    # The damage is made up for the test: reading any other shelf would now fail.
+    files = tmp_path.rglob("*.parquet")
+    others = [file for file in files if b"15000001" not in file.read_bytes()]
+    assert len(others) == len(["151", "152", "short numbers", "null"])
+    for file in others:
+        file.write_bytes(b"")
+    assert listed(lookup.join(crashes("15000002", "15000003"))) == [("15000002",)]

@@ -13,15 +13,15 @@ from pyspark.sql.types import StructType
 from wreckon.filesystem import child
 from wreckon.functions import labels
 from wreckon.operators.frames import narrowed
-from wreckon.operators.joins import skew_join
 from wreckon.operators.ranking import rank_all
 from wreckon.plans import analyses
 from wreckon.sources.batches import BatchTable
 from wreckon.sources.catalog import open_catalog
+from wreckon.streaming.lookup import CrashLookup
 from wreckon.streaming.repeats import first_arrivals
 from wreckon.streaming.runner import run_stream, stream_table
 from wreckon.streaming.upserts import UpsertTable
-from wreckon.workspace import materialize, materialized, new_folder
+from wreckon.workspace import materialized, new_folder
 
 
 def stream_male_fatality_alerts(
@@ -83,12 +83,12 @@ def stream_alcohol_zip_counts(
     schema = StructType.fromDDL("drvr_zip string, count long")
     totals = UpsertTable(BatchTable(spark, child(folder, "table"), schema), ["drvr_zip"])
     persons = open_catalog(spark, data_dir).rows("persons", "crash_id", "drvr_zip").dropna()
-    homes = materialize(persons.groupBy("crash_id", "drvr_zip").agg(F.count("*").alias("people")))
+    homes = CrashLookup(persons.groupBy("crash_id", "drvr_zip").agg(F.count("*").alias("people")))
 
     def add_to_totals(units: DataFrame, batch: int) -> None:
         with materialized(units.groupBy("crash_id").agg(F.count("*").alias("units"))) as crashes:
             changed = (
-                skew_join(homes, crashes, ["crash_id"])
+                homes.join(crashes)
                 .groupBy("drvr_zip")
                 .agg(F.sum(F.col("units") * F.col("people")).alias("added"))
                 .join(totals.read(as_of=batch - 1), "drvr_zip", "left")
