@@ -11,11 +11,12 @@ from wreckon.llm import host_reputation, url_filter
 from wreckon.operators.frames import literal_rows
 
 
-def judged(spark, pages, outcomes=(), rules=url_filter.RULES):
+def judged(spark, pages, outcomes=(), rules=url_filter.RULES, **options):
     return url_filter.judge_urls(
         with_clashes(literal_rows(spark, pages, "page_id long, url string")),
         with_clashes(literal_rows(spark, outcomes, "url string, bad boolean")),
         rules,
+        **options,
     )
 
 
@@ -86,6 +87,16 @@ def test_the_prior_and_the_bound_of_a_simulated_domain(spark):
     assert 0.92 < np.mean([row.bad_rate_bound <= rates[row.host] for row in posterior]) < 0.98
 
 
+def test_hosts_under_a_given_suffix_take_after_their_own_owner(spark):
+    outcomes = []
+    for number in range(8):
+        outcomes += labels(f"s{number}.spam.blogs.net", 19, 1)
+        outcomes += labels(f"s{number}.good.blogs.net", 1, 19)
+    pages = [(1, "http://new.spam.blogs.net/"), (2, "http://new.good.blogs.net/")]
+    found = judged(spark, pages, outcomes, long_suffixes=["blogs.net"])
+    assert bag(found.select("page_id", "verdict")) == bag([(1, "block"), (2, "allow")])
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], rules={}).count() == 0
 

@@ -1,6 +1,6 @@
 """Allowing or blocking pages by their URL: first by rules, then by the reputation of their host."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ def judge_urls(
     deviations: float = 1.645,
     id_column: str = "page_id",
     url_column: str = "url",
+    long_suffixes: Collection[str] = host_reputation.LONG_SUFFIXES,
 ) -> DataFrame:
     """Each row's id, ``host``, ``path``, fitting ``rule``, ``verdict`` and host reputation.
 
@@ -53,6 +54,7 @@ def judge_urls(
     fitting rule decides; of two as long, the one with the longer host. Without one, a page is
     blocked if even the lower posterior bound of its host's bad rate exceeds `max_bad_rate`. The
     default `deviations` make that a 95% bound. `outcomes` holds labelled pages as ``url, bad``.
+    `long_suffixes` are the public suffixes of several labels, whose subdomains are unrelated.
 
     A null URL or one without ``://`` has an empty host and path. A host without labels is judged by
     its relatives, and without any labels all are allowed. Every row is judged, also a repeated one
@@ -65,7 +67,8 @@ def judge_urls(
         host_of(url_column).alias("host"),
         path_of(url_column).alias("path"),
     )
-    reputation = host_reputation.fit(outcomes.select(host_of("url").alias("host"), "bad"))
+    labelled = outcomes.select(host_of("url").alias("host"), "bad")
+    reputation = host_reputation.fit(labelled, long_suffixes)
     hosts = host_reputation.with_posterior(urls.select("host").distinct(), reputation, deviations)
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     return (
