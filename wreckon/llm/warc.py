@@ -4,14 +4,15 @@ Executors reach the files through PyArrow's file systems and stream them.
 """
 
 import hashlib
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,10 +21,20 @@ from wreckon.llm.columns import named
 from wreckon.llm.tables import on_all_cores, read_table
 from wreckon.llm.warc_format import SalvageReader, page_record
 from wreckon.operators.frames import stack
-from wreckon.operators.joins import rows_without_key_in, shuffle_partitions, skew_join
+from wreckon.operators.joins import (
+    rows_with_possible_key,
+    rows_without_key_in,
+    shuffle_partitions,
+    skew_join,
+)
 from wreckon.sources.file_tasks import new_file, resolve, row_task
 from wreckon.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
+# The log names this many damaged gaps. The written list always has them all.
+LOGGED_GAPS = 20
+
 ENTRY = pa.schema(
     {
         "archive": pa.string(),
@@ -58,25 +69,12 @@ def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = No
     """
     output_dir = output_dir or new_folder(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), output_dir)
-    fields = F.col("fields")
-    held = materialize(
-        records(read_archives(spark, output_dir)).select(
-            fields["page-id"].cast("long").alias("page_id"),
-            fields["warc-type"].alias("record_type"),
-            F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response"),
-            F.octet_length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-        )
-    )
-    responses = held.where("record_type = 'response'")
-    revisits = skew_join(
-        held.where("record_type = 'revisit'").select("page_id", "record_type", "response"),
-        responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct(),
-        ["response"],
-        "left",
-    )
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return stack(responses, revisits).select(columns)
+    summary = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    pages = restore_pages(read_archives(spark, output_dir), content=summary)
+    return pages.select("page_id", *summary, "record_type", "refers_to")
 
 
 def write_archives(
@@ -126,7 +124,8 @@ def read_archives(
 
     Each row has its ``archive``, ``offset`` and ``length``; together they account for every byte.
     A record has ``fields`` and a ``payload``, and a gap has the ``problem`` at its start. A record
-    or member beyond `max_record_bytes` is a gap too. See `records` and `quarantined_gaps`.
+    or member beyond `max_record_bytes` is a gap too. See `restore_pages`, `records` and
+    `quarantined_gaps`.
 
     A task reads `range_bytes` of a file, so several share one that is longer.
     """
@@ -142,6 +141,47 @@ def read_archives(
     return ranges.mapInArrow(task, from_arrow_schema(ENTRY))
 
 
+def restore_pages(
+    entries: DataFrame,
+    quarantine_dir: str | None = None,
+    content: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``page_id, url, record_type, refers_to, payload`` for the pages that `read_archives` found.
+
+    A revisit gets the payload of the response that it names, and that page's id as ``refers_to``;
+    both are null if the response was lost. A repeated record gives a repeated row, records of other
+    types give none, and a page from another writer has a null id. `content` names expressions over
+    ``payload`` to return in its place, so that no payload is stored or shuffled.
+
+    The archives are read once. Damaged gaps are logged, and if there are any, all are listed as
+    Parquet in `quarantine_dir`, which must not exist yet. By default it is a scratch folder.
+    """
+    content = content or {"payload": F.col("payload")}
+    fields, is_gap = F.col("fields"), F.col("problem").isNotNull()
+    is_revisit = fields["warc-type"] == "revisit"
+    response = F.when(is_revisit, fields["warc-refers-to"]).otherwise(fields["warc-record-id"])
+    held = materialize(
+        entries.select(
+            fields["page-id"].try_cast("long").alias("page_id"),
+            fields["warc-target-uri"].alias("url"),
+            fields["warc-type"].alias("record_type"),
+            response.alias("response"),
+            F.struct(*(value.alias(name) for name, value in content.items())).alias("content"),
+            F.when(is_gap, F.struct("archive", "offset", "length", "problem")).alias("gap"),
+        )
+    )
+    _report_gaps(held.where("gap.problem IS NOT NULL").select("gap.*"), quarantine_dir)
+
+    responses = held.where("record_type = 'response'")
+    revisits = held.where("record_type = 'revisit'").drop("content")
+    originals = rows_with_possible_key(responses, revisits, "response").selectExpr(
+        "response", "page_id AS refers_to", "content"
+    )
+    resolved = skew_join(revisits, originals.dropDuplicates(["response"]), ["response"], "left")
+    pages = stack(responses, resolved)
+    return pages.select("page_id", "url", "record_type", "refers_to", "content.*")
+
+
 def records(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("problem").isNull()).drop("problem")
 
@@ -151,6 +191,15 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("problem").isNotNull()).drop("fields", "payload")
 
 
+def _report_gaps(gaps: DataFrame, folder: str | None) -> None:
+    if first_gaps := gaps.take(LOGGED_GAPS):
+        folder = folder or new_folder(gaps.sparkSession, "quarantine")
+        gaps.write.parquet(folder)
+        for archive, offset, length, problem in first_gaps:
+            log.warning("Quarantined %d bytes at %d of %s (%s)", length, offset, archive, problem)
+        log.warning("All quarantined gaps are listed in %s", folder)
+
+
 def _revisits(pages: DataFrame) -> DataFrame:
     """The pages that have an ``original_id`` with the same digest. No payload is shuffled."""
     digests = materialize(pages.drop("payload"))
