@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wreckon.operators import baskets, joins, ranking
 from wreckon.schema import COLUMNS, MEMBERS
 from wreckon.sources import csv_files
+from wreckon.workspace import concurrently
 
 _TIME = pa.timestamp("us")
 SCHEMAS = {name: [(column, pa.string()) for column in columns] for name, columns in COLUMNS.items()}
@@ -90,6 +91,34 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def steps_of_writes(spark: SparkSession) -> Iterator[list]:
+    """After the block, the executed plan nodes of all frames that were written in it."""
+    frame_type, frames, steps = type(spark.range(0)), [], []
+    write = frame_type.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda df: frames.append(df) or write(df)))
+        yield steps
+    concurrently(spark, frame_type.collect, frames)
+    pending = [frame._jdf.queryExecution().executedPlan() for frame in frames]
+    while pending:
+        steps.append(step := pending.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += map(step.children().apply, range(step.children().size()))
+
+
+def measured(steps: Iterable, node_name: str, metric: str) -> list[int]:
+    return [s.metrics().apply(metric).value() for s in steps if s.nodeName() == node_name]
+
+
+def shuffled_bytes(steps: Iterable) -> int:
+    return sum(measured(steps, "Exchange", "dataSize"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.digests import quoted
@@ -148,14 +148,20 @@ def rows_with_possible_key(
     The other keys are hashed into a bitmap of a fixed size, which is broadcast however many they
     are. So most rows skip the shuffle of an exact join. A full bitmap merely saves nothing.
     """
-    bits = unused_name(rows, "bits")
     # Equal numbers of different types must hash alike.
     hashed = F.xxhash64(F.col(quoted(key)).cast(rows.schema[key].dataType))
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = others.groupBy(word.alias(f"{bits}_word")).agg(F.bit_or(bit).alias(bits))
-    is_set = (word == F.col(f"{bits}_word")) & (F.col(bits).bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)
+    return _look_up(rows, hashed, _bitmap(others, hashed), how)
+
+
+def split_by_hash(
+    rows: DataFrame, hashed: Column, hashes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be in the one column of `hashes`, and all the rest.
+
+    No row is shuffled, and rows of equal hash stay together; see `rows_with_possible_key`.
+    """
+    bitmap = materialize(_bitmap(hashes.toDF("hash"), F.col("hash")))
+    return _look_up(rows, hashed, bitmap, "left_semi"), _look_up(rows, hashed, bitmap, "left_anti")
 
 
 def rows_without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -181,6 +187,22 @@ def rows_not_in(incoming: DataFrame, held: DataFrame) -> DataFrame:
     return compared.where(F.col("_held") == 0).drop("_held")
 
 
+def _word_and_bit(hashed: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), bit
+
+
+def _bitmap(rows: DataFrame, hashed: Column) -> DataFrame:
+    word, bit = _word_and_bit(hashed)
+    return rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def _look_up(rows: DataFrame, hashed: Column, bitmap: DataFrame, how: str) -> DataFrame:
+    bits, (word, bit) = unused_name(rows, "bits"), _word_and_bit(hashed)
+    is_set = (word == F.col(f"{bits}_word")) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap.toDF(f"{bits}_word", bits)), is_set, how)
+
+
 def _is_broadcast_size(df: DataFrame) -> bool:
     """Whether Spark's own size check will have it broadcast the frame."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

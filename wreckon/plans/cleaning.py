@@ -1,6 +1,6 @@
 """Acting on the data checks: publishing clean tables, and holding records to configured rules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from wreckon.filesystem import child
 from wreckon.functions.aggregates import total
 from wreckon.functions.conditions import lenient_condition
 from wreckon.functions.digests import quoted, row_digest
-from wreckon.operators.frames import literal_rows
-from wreckon.operators.joins import skew_join
+from wreckon.operators.frames import cells, literal_rows, stack
+from wreckon.operators.joins import skew_join, split_by_hash
 from wreckon.operators.units import has_unit_key, per_unit
 from wreckon.plans.quality import label_variants, with_orphan_status
 from wreckon.schema import TABLES, UNIT_KEY
@@ -79,33 +79,33 @@ def clean_crash_tables(
     unit's records, the one with the fewest nulls stays. The other tables keep what belongs to a
     kept unit. All else goes to ``set_aside`` with its ``reason``, and the result accounts for every
     row. The output folder can be the source of any job, and cleaning it again changes nothing.
+
+    The keys alone single out the rows that may need any of this, and only those are shuffled.
     """
     catalog = open_catalog(spark, source)
     folder = output_dir or new_folder(spark, "clean")
     variants = materialize(label_variants(spark, catalog))
     misspelt = variants.select("table_name", "column_name").distinct().collect()
 
-    def mend(name: str) -> DataFrame:
+    def publish(name: str, known: DataFrame | None, judge: Callable) -> tuple:
+        raw, own = catalog.stored_raw(name), variants.where(F.col("table_name") == name)
         columns = [column for table, column in misspelt if table == name]
-        own = variants.where(F.col("table_name") == name)
-        return materialize(_mended_records(catalog.raw(name), own, columns))
-
-    def publish(name: str, judged: DataFrame) -> tuple:
-        rows, goes = judged.drop("_copies", "_mended"), F.col("reason").isNotNull()
-        kept = store(rows.where(~goes).drop("reason"), child(folder, name)).count()
+        in_doubt, sound = _split_off_sound_rows(raw, own, columns, known)
+        records = materialize(_mended_records(in_doubt, own, columns))
+        rows, goes = judge(records).drop("_copies", "_mended"), F.col("reason").isNotNull()
+        kept = store(sound.union(rows.where(~goes).drop("reason")), child(folder, name)).count()
         aside = store(rows.where(goes), child(folder, "set_aside", name)).count()
-        raw, mended = records[name].agg(total("_copies"), total("_mended")).first()
-        return name, raw, mended, raw - aside - kept, aside, kept
+        repeated, mended = records.agg(total(F.col("_copies") - 1), total("_mended")).first()
+        return name, repeated + aside + kept, mended, repeated, aside, kept
+
+    def publish_other(name: str) -> tuple:
+        known = units if "unit_nbr" in catalog.raw(name).columns else crashes
+        return publish(name, known, lambda records: _with_orphan_reason(records, known, crashes))
 
-    records = concurrently(spark, mend, TABLES)
-    unit_counts = publish("units", _with_unit_reason(records["units"]))
+    unit_counts = publish("units", None, _with_unit_reason)
     units = spark.read.parquet(child(folder, "units")).select(*UNIT_KEY)
     crashes = materialize(units.select("crash_id").distinct())
-    other_counts = concurrently(
-        spark,
-        lambda name: publish(name, _with_orphan_reason(records[name], units, crashes)),
-        [name for name in TABLES if name != "units"],
-    )
+    other_counts = concurrently(spark, publish_other, [name for name in TABLES if name != "units"])
     return literal_rows(
         spark,
         [unit_counts, *other_counts.values()],
@@ -114,6 +114,31 @@ def clean_crash_tables(
     )
 
 
+def _split_off_sound_rows(
+    raw: DataFrame, variants: DataFrame, columns: list[str], known: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that cleaning may change or remove, and those that stay as they are.
+
+    The latter have no variant, and are alone with a key that is complete and, if that is given,
+    `known`. Mending changes no key, so rows that it makes equal are all among the former.
+    """
+    keys = UNIT_KEY if known is None else known.columns
+    if known is None:
+        groups, is_lost = raw.groupBy(*keys).count(), ~has_unit_key()
+    else:
+        both = stack(raw.select(*keys, F.lit(True).alias("own")), known).groupBy(*keys)
+        groups = both.agg(F.count("own").alias("count"), F.every(F.isnotnull("own")).alias("lost"))
+        is_lost = F.col("lost")
+    flawed = groups.where(is_lost | (F.col("count") > 1))
+    if columns:
+        labels = cells(raw.select(*keys, *map(quoted, columns)), keys)
+        spellings = variants.select(F.xxhash64("column_name", "variant"))
+        misspelt, _ = split_by_hash(labels, F.xxhash64("column_name", "value"), spellings)
+        flawed = stack(flawed, misspelt)
+    hashed = F.xxhash64(*keys)
+    return split_by_hash(raw, hashed, flawed.select(hashed))
+
+
 def _mended_records(raw: DataFrame, variants: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct mended records, with their raw ``_copies`` and how many were ``_mended``."""
     rows = raw.withColumn("_changed", F.lit(False))
@@ -137,11 +162,10 @@ def _with_unit_reason(records: DataFrame) -> DataFrame:
     contested = materialize(contests.where("_rivals > 1").drop("_rivals"))
     reason = F.when(~has_unit_key(), "null_id").when(F.expr("_rank < _best"), "further_record")
     judged = skew_join(ranked, contested, UNIT_KEY, "left", sized_by=[records])
-    return judged.select(*map(quoted, records.columns), reason.alias("reason"))
+    return materialize(judged.select(*map(quoted, records.columns), reason.alias("reason")))
 
 
-def _with_orphan_reason(records: DataFrame, units: DataFrame, crashes: DataFrame) -> DataFrame:
-    known = units if "unit_nbr" in records.columns else crashes
+def _with_orphan_reason(records: DataFrame, known: DataFrame, crashes: DataFrame) -> DataFrame:
     marked = skew_join(records, known.withColumn("_known", F.lit(True)), known.columns, "left")
     reason = F.when(F.col("_known").isNull(), F.col("status")).alias("reason")
     judged = with_orphan_status(marked, crashes)

@@ -206,7 +206,7 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
 
     def tally(name: str) -> DataFrame:
         columns = [c for c in catalog.raw(name).columns if c.endswith("_id") and c != "crash_id"]
-        return value_counts(catalog.rows(name, *columns)).withColumn("table_name", F.lit(name))
+        return value_counts(catalog.all_rows(name, *columns)).withColumn("table_name", F.lit(name))
 
     spellings = stack(*concurrently(spark, tally, _LABELLED_TABLES).values())
     label = Window.partitionBy("table_name", "column_name", F.upper(F.trim("value")))

@@ -59,6 +59,8 @@ MEMBERS = {
 
 # A unit is a vehicle, trailer, cyclist or pedestrian in one crash.
 UNIT_KEY = ["crash_id", "unit_nbr"]
+# What names a record in the wide tables. These are no keys: they may repeat or be null.
+RECORD_IDS = {"units": UNIT_KEY, "persons": [*UNIT_KEY, "prsn_nbr"]}
 
 FACTOR_COLUMNS = ["contrib_factr_1_id", "contrib_factr_2_id"]
 ALL_FACTOR_COLUMNS = [*FACTOR_COLUMNS, "contrib_factr_p1_id"]

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.filesystem import child
 from wreckon.functions.digests import quoted
-from wreckon.operators.frames import narrowed
-from wreckon.schema import ANALYSIS_COLUMNS, TABLES
+from wreckon.operators.repeats import distinct_records, without_repeats
+from wreckon.schema import ANALYSIS_COLUMNS, RECORD_IDS, TABLES
 from wreckon.sources import csv_files
 from wreckon.sources.batches import BatchTable, is_batch_table
 from wreckon.sources.files import has_suffix, locate
@@ -23,22 +23,39 @@ class Catalog:
     """Tables that are opened and checked when a job first asks for them.
 
     Jobs that count rows read `rows`. Jobs that repeats cannot change read `raw` and save the
-    shuffle. A catalog that is marked `deduplicated` makes `rows` just as cheap.
+    shuffle. A catalog that is marked `deduplicated` makes `rows` just as cheap. `is_stored` tells
+    which tables are read from Parquet, so that reading them again parses nothing.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], deduplicated: bool = False):
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        deduplicated: bool = False,
+        is_stored: Callable[[str], bool] = lambda name: False,
+    ):
         self._open = cache(lambda name: _checked(name, load(name)))
         self._deduplicated = deduplicated
+        self.is_stored = is_stored
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, deduplicated: bool = False) -> Catalog:
         """Tables stored in one folder under their own names."""
-        return cls(lambda name: _read(spark, name, locate(spark, data_dir, name)), deduplicated)
+        return cls._located(spark, lambda name: locate(spark, data_dir, name), deduplicated)
 
     @classmethod
     def from_locations(cls, spark: SparkSession, locations: Mapping[str, str]) -> Catalog:
         """Tables at configured locations: CSV where one ends in ``.csv``, otherwise Parquet."""
-        return cls(lambda name: _read(spark, name, _entry(locations, name)))
+        return cls._located(spark, lambda name: _entry(locations, name))
+
+    @classmethod
+    def _located(
+        cls, spark: SparkSession, location: Callable[[str], str], deduplicated: bool = False
+    ) -> Catalog:
+        return cls(
+            lambda name: _read(spark, name, location(name)),
+            deduplicated,
+            lambda name: not has_suffix(location(name), ".csv"),
+        )
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame], deduplicated: bool = False) -> Catalog:
@@ -53,7 +70,18 @@ class Catalog:
         table = self.raw(name)
         if self._deduplicated:
             return table.select(*columns) if columns else table
-        return narrowed(table, columns).distinct().select(*columns) if columns else table.distinct()
+        return distinct_records(table, columns)
+
+    def all_rows(self, name: str, *columns: str) -> DataFrame:
+        """`rows` for a job that filters none out. Of a stored table, only possible repeats move."""
+        if self._deduplicated or not self.is_stored(name):
+            return self.rows(name, *columns)
+        table, ids = self.raw(name), RECORD_IDS.get(name, [])
+        return without_repeats(table, columns, ids if set(ids) <= set(table.columns) else [])
+
+    def stored_raw(self, name: str) -> DataFrame:
+        """`raw` for a job that reads it several times, so that text is parsed only once."""
+        return self.raw(name) if self.is_stored(name) else materialize(self.raw(name))
 
     def stored_rows(self, name: str, *columns: str) -> DataFrame:
         """`rows` for a job that reads them several times, so that repeats are removed only once."""
