@@ -4,10 +4,18 @@ import hashlib
 
 import pytest
 
-from tests.support import as_if_huge, bag, listed, shuffled_bytes, steps_of_writes, write_tables
+from tests.support import (
+    as_if_huge,
+    bag,
+    listed,
+    measured,
+    shuffled_bytes,
+    steps_of_writes,
+    write_tables,
+)
 from wreckon.operators.frames import literal_rows
 from wreckon.operators.repeats import without_repeats
-from wreckon.plans import cleaning
+from wreckon.plans import cleaning, tables
 from wreckon.sources.catalog import Catalog
 
 CRASHES = 1000
@@ -51,3 +59,11 @@ def test_cleaning_leaves_sound_records_out_of_the_shuffles(spark, wide_dir):
         ("endorsements", CRASHES + 1, 0, 1, 0, CRASHES),
     ]
     assert shuffled_bytes(steps) < CRASHES * REMARK_BYTES / 4
+
+
+def test_the_summary_holds_only_possible_repeats_in_memory(spark, wide_dir):
+    with steps_of_writes(spark) as steps:
+        crashes = tables.crash_summary(spark, wide_dir)
+    assert bag(crashes.select("unit_rows", "endorsement_rows")) == {(1, 1): CRASHES}
+    by_record = [step for step in steps if "drvr_lic_endors_id" in step.simpleString(100)]
+    assert max(measured(by_record, "HashAggregate", "numOutputRows")) < CRASHES / 10

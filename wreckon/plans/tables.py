@@ -12,7 +12,7 @@ from wreckon.operators.units import per_unit
 from wreckon.schema import ALL_FACTOR_COLUMNS, FACTOR_COLUMNS, TABLES, UNIT_KEY
 from wreckon.sources.catalog import Catalog, Source, open_catalog
 from wreckon.sources.sinks import store
-from wreckon.workspace import new_folder
+from wreckon.workspace import concurrently, new_folder
 
 _SAMPLING_SLOTS = 1 << 32
 
@@ -69,13 +69,13 @@ def charge_lists_per_crash(spark: SparkSession, source: Source) -> DataFrame:
 def crash_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the crash table that the records lack: row counts, casualties and three causes."""
     catalog = open_catalog(spark, source)
-    facts = {name: catalog.rows(name, "crash_id") for name in TABLES}
-    facts["charges"] = catalog.rows("charges", "crash_id", "charge")
-    facts["units"] = catalog.rows(
-        "units", "crash_id", "tot_injry_cnt", "death_cnt", *FACTOR_COLUMNS
-    )
+    measured = {"charges": ["charge"], "units": ["tot_injry_cnt", "death_cnt", *FACTOR_COLUMNS]}
+
+    def facts(name: str) -> DataFrame:
+        return catalog.all_rows(name, "crash_id", *measured.get(name, ()))
+
     crashes = _per_crash(
-        facts,
+        concurrently(spark, facts, TABLES),
         total(as_integer("tot_injry_cnt")).alias("injuries"),
         total(as_integer("death_cnt")).alias("deaths"),
         any_true(labels.has_factor("ALCOHOL")).alias("alcohol"),
