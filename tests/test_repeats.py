@@ -15,7 +15,7 @@ from tests.support import (
 )
 from wreckon.operators.frames import literal_rows
 from wreckon.operators.repeats import without_repeats
-from wreckon.plans import cleaning, tables
+from wreckon.plans import cleaning, report, tables
 from wreckon.sources.catalog import Catalog
 
 CRASHES = 1000
@@ -67,3 +67,11 @@ def test_the_summary_holds_only_possible_repeats_in_memory(spark, wide_dir):
     assert bag(crashes.select("unit_rows", "endorsement_rows")) == {(1, 1): CRASHES}
     by_record = [step for step in steps if "drvr_lic_endors_id" in step.simpleString(100)]
     assert max(measured(by_record, "HashAggregate", "numOutputRows")) < CRASHES / 10
+
+
+def test_a_refresh_does_not_shuffle_the_held_records(spark, wide_dir, tmp_path):
+    with steps_of_writes(spark) as steps:
+        report.refresh_crash_report(spark, wide_dir, str(tmp_path))
+    held = spark.read.parquet(f"{wide_dir}/units.parquet")
+    assert bag(spark.read.parquet(f"{tmp_path}/tables/units")) == bag(set(listed(held)))
+    assert shuffled_bytes(steps) < CRASHES * REMARK_BYTES / 4

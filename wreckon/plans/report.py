@@ -13,7 +13,7 @@ from wreckon.filesystem import child, contains
 from wreckon.functions import labels
 from wreckon.functions.aggregates import ordered_text, sorted_set_text, total
 from wreckon.operators.frames import first_distinct_rows, literal_rows, stack
-from wreckon.operators.joins import count_combinations
+from wreckon.operators.joins import count_combinations, split_by_hash
 from wreckon.operators.ranking import latest_per_key
 from wreckon.operators.units import has_unit_key
 from wreckon.plans import analyses
@@ -224,16 +224,18 @@ def refresh_crash_report(
     held = open_catalog(spark, data_dir)
     zipped = delivered_tables(spark, config)
     unpacked = csv_files.read_tables(spark, locate(spark, data_dir, "csv_files"))
-    tables = {name: stack(held.raw(name), zipped.raw(name), unpacked[name]) for name in TABLES}
-
     feed = held.raw("unit_revisions")
     write_result(feed.where(~has_unit_key()).distinct(), child(folder, "set_aside"), "parquet")
-    winners = materialize(latest_per_key(applicable(feed), UNIT_KEY, FILING_ORDER))
-    tables["units"] = with_winners(tables["units"], winners).drop(*FILING_ORDER)
+
+    def enlarged(name: str) -> DataFrame:
+        # The delivered rows are read several times, so their text is parsed only here.
+        rows = stack(held.raw(name), materialize(stack(zipped.raw(name), unpacked[name])))
+        return _revised(rows, feed) if name == "units" else rows
 
     def summaries(is_new: bool) -> dict[int, Row]:
         if is_new:
-            stored = Catalog.from_frames(tables).deduplicate(spark, child(folder, "tables"))
+            tables = Catalog.from_frames(concurrently(spark, enlarged, TABLES), stored=True)
+            stored = tables.deduplicate(spark, child(folder, "tables"))
             return _store_and_summarize(spark, stored, config)
         return _summarize(spark, held.deduplicate(spark, columns=ANALYSIS_COLUMNS), config.outputs)
 
@@ -258,6 +260,14 @@ def crash_study_answers(spark: SparkSession, source: Source) -> DataFrame:
     return _answer_table(spark, _summarize(spark, catalog, ANALYSES))
 
 
+def _revised(units: DataFrame, feed: DataFrame) -> DataFrame:
+    """The units with the winning revisions applied. Only those that may have one are joined."""
+    winners = materialize(latest_per_key(applicable(feed), UNIT_KEY, FILING_ORDER))
+    hashed = F.xxhash64(*(F.col(key).cast("string") for key in UNIT_KEY))
+    in_doubt, unrevised = split_by_hash(units, hashed, winners.select(hashed))
+    return stack(unrevised, materialize(with_winners(in_doubt, winners).drop(*FILING_ORDER)))
+
+
 def _store_and_summarize(
     spark: SparkSession, catalog: Catalog, config: ReportConfig
 ) -> dict[int, Row]:

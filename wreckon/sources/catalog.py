@@ -58,8 +58,10 @@ class Catalog:
         )
 
     @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame], deduplicated: bool = False) -> Catalog:
-        return cls(lambda name: _entry(frames, name), deduplicated)
+    def from_frames(
+        cls, frames: Mapping[str, DataFrame], deduplicated: bool = False, stored: bool = False
+    ) -> Catalog:
+        return cls(lambda name: _entry(frames, name), deduplicated, lambda name: stored)
 
     def raw(self, name: str) -> DataFrame:
         """A table as it is stored, repeats included."""
@@ -109,7 +111,7 @@ class Catalog:
         folder = folder or new_folder(spark, "catalog")
 
         def stored(name: str) -> DataFrame:
-            return store(self.rows(name, *(columns or {}).get(name, ())), child(folder, name))
+            return store(self.all_rows(name, *(columns or {}).get(name, ())), child(folder, name))
 
         return Catalog.from_frames(concurrently(spark, stored, TABLES), deduplicated=True)
 
